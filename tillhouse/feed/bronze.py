@@ -1,5 +1,7 @@
 """Typed views of the bronze tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from tillhouse.operators.rows import last_per_key, spread
 from tillhouse.tables import BRONZE_BY_ENTITY
 
 
-def typed(bronze: DataFrame, entity: str) -> DataFrame:
+def typed(bronze: DataFrame, entity: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every row of an entity's bronze table, typed and judged. Its key becomes `record_key`."""
     (key,) = BRONZE_BY_ENTITY[entity].key
-    rows = spread(bronze.select(F.col(key).alias("record_key"), "content"))
+    rows = spread(bronze.select(F.col(key).alias("record_key"), "content", *keep))
     parsed = with_fields(rows, F.struct(json_values.parse(F.col("content")).alias("record")))
     return records.typed(parsed, entity)
 

@@ -10,6 +10,7 @@ from tillhouse.feed.records import PRODUCT_FIELDS
 from tillhouse.feed.snapshots import product_snapshots
 from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.operators.json_paths import path_census
+from tillhouse.quality.gate import PASSED, GateError
 from tillhouse.tables import ENTITIES
 
 MAX_VOLUME_DRIFT = 0.5
@@ -33,10 +34,26 @@ def volume_check(payloads: DataFrame, max_drift: float = MAX_VOLUME_DRIFT) -> Da
         .fillna({"records": 0})
         .withColumn("previous_records", F.lag(records).over(by_run))
         .withColumn("drift", F.try_divide(F.abs(records - previous), previous))
-        .withColumn("verdict", verdict.otherwise("passed"))
+        .withColumn("verdict", verdict.otherwise(PASSED))
     )
 
 
+def require_volume(payloads: DataFrame, max_drift: float = MAX_VOLUME_DRIFT) -> None:
+    """Raise `GateError` unless the feed's latest run passes `volume_check` for every entity."""
+    runs = payloads.select("run_id").distinct().orderBy(F.desc("run_id"))
+    last_two = [run_id for (run_id,) in runs.take(2)]
+    if not last_two:
+        raise GateError("the feed holds no responses")
+    checked = volume_check(payloads.where(F.col("run_id").isin(last_two)), max_drift).collect()
+    failures = [
+        f"{row.entity}: {row.verdict}, {row.records} records after {row.previous_records or 0}"
+        for row in sorted(checked)
+        if row.run_id == last_two[0] and row.verdict != PASSED
+    ]
+    if failures:
+        raise GateError("; ".join(failures))
+
+
 def lost_pages(payloads: DataFrame) -> DataFrame:
     """The pages of which no try was usable, with the last failure: the list to fetch again."""
     pages = (

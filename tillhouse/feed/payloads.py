@@ -1,5 +1,7 @@
 """Which responses can be used, which try of a page counts, and the records inside them."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,25 +30,7 @@ def classify(payloads: DataFrame) -> DataFrame:
     The status is the first that applies: `http_error` (no answer, or 400 and above), `blank`,
     `malformed` (not exactly one JSON value), `no_array` (no array named by the entity) or `ok`.
     """
-    body = F.col("body")
-    answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-
-    def judge(envelope: Column) -> Column:
-        def verdict(array: Column) -> Column:
-            usable = json_values.elements_at(array).isNotNull()
-            refusal = (
-                F.when(~answered, "http_error")
-                .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "blank")
-                .when(envelope.isNull(), "malformed")
-                .otherwise("no_array")
-            )
-            accepted = F.struct(F.lit(USABLE).alias("status"), array.alias("array"))
-            refused = F.struct(refusal.alias("status"), F.lit(None).cast("variant").alias("array"))
-            return F.when(usable, accepted).otherwise(refused)
-
-        return let(F.try_element_at(json_values.members(envelope), F.col("entity")), verdict)
-
-    return with_fields(spread(payloads), let(F.when(answered, json_values.parse(body)), judge))
+    return with_fields(spread(payloads), _classification())
 
 
 def usable(classified: DataFrame) -> DataFrame:
@@ -69,8 +53,7 @@ def validation_report(payloads: DataFrame) -> DataFrame:
 
 def screen(payloads: DataFrame) -> DataFrame:
     """Classified responses as they are stored: the parsed array gives way to `element_types`."""
-    types = F.transform(json_values.elements_at(F.col("array")), json_values.json_type)
-    return classify(payloads).withColumn("element_types", types).drop("array")
+    return classify(payloads).withColumn("element_types", _element_types()).drop("array")
 
 
 def pages_to_land(screened: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -96,3 +79,31 @@ def feed_records(payloads: DataFrame) -> DataFrame:
     """The landed elements that are objects with a readable id, which is all that bronze asks."""
     record_id = read_field(F.col("record"), "id", "bigint")
     return landed_elements(payloads).where(record_id.isNotNull())
+
+
+@cache
+def _classification() -> Column:
+    body = F.col("body")
+    answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
+
+    def judge(envelope: Column) -> Column:
+        refusal = (
+            F.when(~answered, "http_error")
+            .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "blank")
+            .when(envelope.isNull(), "malformed")
+            .otherwise("no_array")
+        )
+        refused = F.struct(refusal.alias("status"), F.lit(None).cast("variant").alias("array"))
+
+        def judge_member(member: Column) -> Column:
+            accepted = F.struct(F.lit(USABLE).alias("status"), member.alias("array"))
+            return F.when(json_values.elements_at(member).isNull(), refused).otherwise(accepted)
+
+        return let(F.try_element_at(json_values.members(envelope), F.col("entity")), judge_member)
+
+    return let(F.when(answered, json_values.parse(body)), judge)
+
+
+@cache
+def _element_types() -> Column:
+    return F.transform(json_values.elements_at(F.col("array")), json_values.json_type)

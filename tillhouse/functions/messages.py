@@ -1,36 +1,42 @@
-"""Rendering of column values into the messages of the audit log."""
+"""SQL expressions that render column values into the messages of the audit log."""
 
 from collections.abc import Mapping
 from string import Formatter
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillhouse.functions.times import EPOCH
 
-from tillhouse.functions.times import utc_clock
 
+def literal(text: str) -> str:
+    """Python text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def quoted(text: Column) -> Column:
+
+def message(template: str, column_types: Mapping[str, str]) -> str:
+    """Fill each `{column}` of a template: text quoted, times in UTC, null numbers left empty."""
+    renderers = {"string": _quoted, "timestamp": _in_utc}
+    pieces = []
+    for text, name, _, _ in Formatter().parse(template):
+        pieces.append(literal(text))
+        if name:
+            pieces.append(renderers.get(column_types[name], _plain)(f"`{name}`"))
+    return f"concat_ws('', array({', '.join(pieces)}))"
+
+
+def _plain(column: str) -> str:
+    return f"string({column})"
+
+
+def _quoted(column: str) -> str:
     """Text as an SQL literal, which makes blanks visible and can be pasted into a query.
 
     Inner quotes are doubled. So are backslashes, and then `E` marks the literal as escaped.
     """
-    doubled = F.regexp_replace(text, r"['\\]", "$0$0")
-    opening = F.when(text.contains("\\"), "E'").otherwise("'")
-    return F.coalesce(F.concat(opening, doubled, F.lit("'")), F.lit("NULL"))
+    quote, backslash = literal("'"), literal("\\")
+    doubled = rf"regexp_replace({column}, '[\'\\\\]', '$0$0')"
+    marker = f"if(contains({column}, {backslash}), 'E', '')"
+    return f"coalesce(concat({marker}, {quote}, {doubled}, {quote}), 'NULL')"
 
 
-def utc_text(instant: Column) -> Column:
+def _in_utc(column: str) -> str:
     """An instant written like `2024-06-01 12:30:00.5+00`."""
-    return F.concat(utc_clock(instant).cast("string"), F.lit("+00"))
-
-
-def message(template: str, column_types: Mapping[str, str]) -> Column:
-    """Fill each `{column}` of a template: text quoted, times in UTC, null numbers left empty."""
-    renderers = {"string": quoted, "timestamp": utc_text}
-    pieces = []
-    for literal, name, _, _ in Formatter().parse(template):
-        pieces.append(F.lit(literal))
-        if name:
-            render = renderers.get(column_types[name], lambda value: value.cast("string"))
-            pieces.append(render(F.col(name)))
-    return F.concat_ws("", *pieces)
+    return f"concat(string(timestampadd(MICROSECOND, unix_micros({column}), {EPOCH})), '+00')"

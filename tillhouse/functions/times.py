@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def microseconds(duration: timedelta) -> int:
     """A duration for use with `unix_micros`. An SQL interval would follow local clock changes."""
@@ -13,8 +15,7 @@ def microseconds(duration: timedelta) -> int:
 
 def utc_clock(instant: Column) -> Column:
     """What a clock in UTC shows at that instant, as a timestamp without time zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH))
 
 
 def date_in(instant: Column, zone: str = "UTC") -> Column:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
-from datetime import datetime
 from functools import partial
 from threading import Lock
 from typing import Any
@@ -14,24 +13,23 @@ from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.rows import stacked
 from tillhouse.plans import gold, silver
 from tillhouse.plans.ingest import ingest
-from tillhouse.plans.silver import STANDARD_POLICY, QualityPolicy
 from tillhouse.quality import gate
+from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
 from tillhouse.session import together
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CORE_TABLES, ENTITIES, GOLD_SALES_BY_CATEGORY, QUALITY_VERDICTS, Table
+from tillhouse.tables import (
+    CORE_TABLES,
+    ENTITIES,
+    GOLD_HISTORY,
+    GOLD_SALES_BY_CATEGORY,
+    QUALITY_VERDICTS,
+    Table,
+)
 
 # The loads of a run, in order. Products and carts don't depend on each other, and run side by side.
 LOADS = ("bronze_products", "bronze_carts", "silver_products", "silver_carts")
 
-# What gold showed when each run ended: the run that published it, and its net revenue.
-GOLD_HISTORY = Table(
-    "gold_history",
-    {"run_id": "string", "gold_run_id": "string", "gold_ca_net": MONEY},
-    key=("run_id",),
-    partition="run_id",
-)
-
 # The amount by which a table is compared between two warehouses.
 CONTROL_COLUMNS = {
     "silver_products": "price",
@@ -122,15 +120,6 @@ def check_and_publish(
     return verdicts
 
 
-def backfill(
-    warehouse: Warehouse, payloads: DataFrame, at: datetime, policy: QualityPolicy = STANDARD_POLICY
-) -> None:
-    """Perform one daily run per `run_id` of the feed, in order. A failed gate stops no later run."""
-    run_ids = sorted(run_id for (run_id,) in payloads.select("run_id").distinct().collect())
-    for run_id in run_ids:
-        run_daily(warehouse, payloads.where(F.col("run_id") == run_id), Run(run_id, at), policy)
-
-
 def run_history(warehouse: Warehouse) -> DataFrame:
     """Each finished run's verdicts, next to what gold showed after it."""
     return warehouse.read(QUALITY_VERDICTS).join(warehouse.read(GOLD_HISTORY), "run_id")

@@ -1,36 +1,42 @@
 """The gold job: reload the business tables from silver, whole, so that no stale row survives."""
 
+from decimal import Decimal
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from tillhouse.analytics import sales
 from tillhouse.run import Run
 from tillhouse.session import together
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import (
-    GOLD_SALES_BY_CATEGORY,
-    GOLD_TOP_PRODUCTS,
-    SILVER_CART_ITEMS,
-    SILVER_PRODUCTS,
-    Table,
-)
+from tillhouse.tables import GOLD_SALES_BY_CATEGORY, GOLD_TOP_PRODUCTS, Silver, Table
 
 # Each gold table, and the function of items and products that fills it.
 DEFINITIONS = {GOLD_SALES_BY_CATEGORY: sales.by_category, GOLD_TOP_PRODUCTS: sales.top_products}
 
 
-def publish_gold(warehouse: Warehouse, run: Run) -> None:
+def publish_gold(warehouse: Warehouse, run: Run, silver: Silver | None = None) -> None:
     """Replace both gold tables. No gate applies here; the daily job decides when to call it."""
     warehouse.create(*DEFINITIONS)
-    steps = [partial(publish_table, warehouse, table, run) for table in DEFINITIONS]
+    steps = [partial(publish_table, warehouse, table, run, silver) for table in DEFINITIONS]
     together(warehouse.spark, *steps)
 
 
-def publish_table(warehouse: Warehouse, table: Table, run: Run) -> None:
-    """Replace all rows of one gold table, stamping them with `computed_at`."""
-    rows = DEFINITIONS[table](warehouse.read(SILVER_CART_ITEMS), warehouse.read(SILVER_PRODUCTS))
+def publish_table(
+    warehouse: Warehouse, table: Table, run: Run, silver: Silver | None = None
+) -> None:
+    """Replace all rows of one gold table, by default from the warehouse's own silver."""
+    silver = silver or Silver(warehouse.read)
+    rows = DEFINITIONS[table](silver.items, silver.products)
     warehouse.replace(table, rows.withColumn("computed_at", run.now), notes={"run_id": run.run_id})
 
 
+def net_revenue(silver: Silver) -> Decimal | None:
+    """The net revenue over all categories that gold would show."""
+    sold = sales.with_attributes(sales.product_totals(silver.items), silver.products)
+    return sold.agg(F.sum("ca_net")).first()[0]
+
+
 def published_by(warehouse: Warehouse) -> str | None:
     """The run whose figures gold shows, if any run has published."""
     return warehouse.notes(GOLD_SALES_BY_CATEGORY).get("run_id")

@@ -36,7 +36,8 @@ def load_updated_products(warehouse: Warehouse, payloads: DataFrame, run: Run) -
     future. The mark before each run follows from the earlier runs' times alone, so any number of
     pending runs is applied in one write, stored together with the new mark and the last run.
     """
-    stored, notes = warehouse.read(TRACKED_PRODUCTS), warehouse.notes(TRACKED_PRODUCTS)
+    stored = warehouse.read(TRACKED_PRODUCTS).fillna({"times_taken": 0})
+    notes = warehouse.notes(TRACKED_PRODUCTS)
     updated = F.when(F.col("source_updated_at") <= run.now, F.unix_micros("source_updated_at"))
     mark = notes["mark"] if "mark" in notes else stored.agg(F.max(updated)).first()[0]
 
@@ -63,7 +64,7 @@ def load_updated_products(warehouse: Warehouse, payloads: DataFrame, run: Run) -
 
 def _taken(snapshots: DataFrame, stored: DataFrame, is_update: Column) -> DataFrame:
     """Per product, the net effect of its taken records: the first one, updated by the last."""
-    known = stored.select("product_id", F.coalesce("times_taken", F.lit(0)).alias("taken_before"))
+    known = stored.select("product_id", F.col("times_taken").alias("taken_before"))
     first_run = F.min("run_id").over(Window.partitionBy("product_id"))
     is_new = F.isnull("taken_before") & (F.col("run_id") == first_run)
     return (

@@ -2,8 +2,6 @@
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,9 +11,8 @@ from tillhouse.feed import bronze
 from tillhouse.feed.records import HEADER_COLUMNS, PRODUCT_COLUMNS, cart_items
 from tillhouse.operators.constraints import enforce
 from tillhouse.operators.upsert import upsert
-from tillhouse.quality import audit, gate, sql_rules
-from tillhouse.quality.rulebook import RULES
-from tillhouse.quality.rules import Rule, check
+from tillhouse.quality import audit
+from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
 from tillhouse.session import cached, together
 from tillhouse.sources.scratch import Scratch
@@ -36,18 +33,6 @@ from tillhouse.tables import (
 )
 
 
-@dataclass(frozen=True)
-class QualityPolicy:
-    """The rules that a run applies, a folder of further SQL rules, and the gate's limit."""
-
-    rules: Sequence[Rule] = RULES
-    sql_rules_folder: str | None = None
-    max_reject_rate: Decimal = gate.MAX_REJECT_RATE
-
-
-STANDARD_POLICY = QualityPolicy()
-
-
 def refresh_silver(
     warehouse: Warehouse, run: Run, policy: QualityPolicy = STANDARD_POLICY
 ) -> list[Row]:
@@ -83,9 +68,8 @@ def load(
     """
     source, tables = BRONZE_BY_ENTITY[entity], tables or SILVER_BY_ENTITY[entity]
     typed = bronze.typed(warehouse.read(source) if bronze_rows is None else bronze_rows, entity)
-    # Only refused records still need their text, which keeps the cached rows narrow.
-    content = F.when(F.isnotnull("reason"), F.col("content"))
-    with cached(typed.drop("record", "lines").withColumn("content", content)) as records:
+    with Scratch(warehouse.spark) as scratch:
+        records = scratch.save(slimmed(typed))
 
         def load_table(table: Table) -> tuple[str, int]:
             batch = silver_batch(records, table)
@@ -99,6 +83,12 @@ def load(
     return dict(counts)
 
 
+def slimmed(typed: DataFrame) -> DataFrame:
+    """Typed bronze without what a load no longer needs. Only refused records keep their text."""
+    content = F.when(F.isnotnull("reason"), F.col("content"))
+    return typed.drop("record", "lines", "unreadable").withColumn("content", content)
+
+
 def silver_batch(typed: DataFrame, table: Table) -> DataFrame:
     """What a silver table takes from typed bronze records: one row per key."""
     if table is SILVER_PRODUCTS:
@@ -148,19 +138,9 @@ def check_silver(
 ) -> list[Row]:
     """Apply the rules to the stored tables, write the audit trail and return the verdicts."""
     silver = Silver(warehouse.read)
-    found = check(policy.rules, silver, run)
-    if policy.sql_rules_folder:
-        found = found.unionByName(sql_rules.check_folder(policy.sql_rules_folder, silver))
-
-    loaded = [F.when(F.col("target_table") == name, n) for name, n in (upserted or {}).items()]
-    stamps = {
-        "run_id": F.lit(run.run_id),
-        "upserted_rows": F.coalesce(*loaded, F.lit(0)),
-        "checked_at": run.now,
-    }
     with Scratch(warehouse.spark) as scratch:
-        violations = scratch.save(found)
-        audit.record(warehouse, violations, run)
-        verdicts = gate.verdicts(violations, silver.by_name(), policy.max_reject_rate)
-        warehouse.replace(QUALITY_VERDICTS, verdicts.withColumns(stamps), parts=[run.run_id])
+        violations = scratch.save(policy.violations(silver, run))
+        audit.record(warehouse, violations, [run.run_id])
+        verdicts = policy.verdicts(violations, silver, run, upserted or {})
+        warehouse.replace(QUALITY_VERDICTS, verdicts, [run.run_id])
     return warehouse.read(QUALITY_VERDICTS, [run.run_id]).collect()

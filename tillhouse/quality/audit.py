@@ -6,37 +6,34 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import with_new_ids
+from tillhouse.operators.rows import stacked, with_new_ids
 from tillhouse.quality.rules import REJECT, VIOLATION_COLUMNS
-from tillhouse.run import Run
 from tillhouse.session import together
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import QUALITY_CHECK_LOG, QUALITY_REJECTS, SILVER_TABLES, Table
 
-SILVER_NAMES = tuple(table.name for table in SILVER_TABLES)
 COMPACTED_LOG = QUALITY_CHECK_LOG.widened({"copies": "bigint"})
 
 
-def record(warehouse: Warehouse, violations: DataFrame, run: Run) -> None:
-    """Write a run's violations of the three silver tables to both audit tables."""
+def record(warehouse: Warehouse, violations: DataFrame, run_ids: Collection[str]) -> None:
+    """Write the violations that `QualityPolicy` found in these runs to both audit tables."""
     writers = (log_violations, quarantine_rejects)
-    together(warehouse.spark, *(partial(write, warehouse, violations, run) for write in writers))
+    steps = [partial(write, warehouse, violations, run_ids) for write in writers]
+    together(warehouse.spark, *steps)
 
 
-def log_violations(
-    warehouse: Warehouse, violations: DataFrame, run: Run, checked: Collection[str] = SILVER_NAMES
-) -> None:
-    """Log violations of any severity, in place of what this run logged for the `checked` tables."""
-    entries = violations.withColumn("checked_at", run.now)
-    _replace_entries(warehouse, QUALITY_CHECK_LOG, entries, run, checked)
+def log_violations(warehouse: Warehouse, violations: DataFrame, run_ids: Collection[str]) -> None:
+    """Log violations of any severity, in place of what these runs logged about silver before."""
+    _replace_entries(warehouse, QUALITY_CHECK_LOG, violations, run_ids)
 
 
 def quarantine_rejects(
-    warehouse: Warehouse, violations: DataFrame, run: Run, checked: Collection[str] = SILVER_NAMES
+    warehouse: Warehouse, violations: DataFrame, run_ids: Collection[str]
 ) -> None:
     """Record the `reject` violations likewise. The rows themselves stay in silver."""
-    entries = violations.where(F.col("severity") == REJECT).withColumn("rejected_at", run.now)
-    _replace_entries(warehouse, QUALITY_REJECTS, entries, run, checked)
+    rejects = violations.where(F.col("severity") == REJECT)
+    entries = rejects.withColumnRenamed("checked_at", "rejected_at")
+    _replace_entries(warehouse, QUALITY_REJECTS, entries, run_ids)
 
 
 def compact_log(warehouse: Warehouse) -> None:
@@ -58,11 +55,10 @@ def compact_log(warehouse: Warehouse) -> None:
 
 
 def _replace_entries(
-    warehouse: Warehouse, table: Table, entries: DataFrame, run: Run, checked: Collection[str]
+    warehouse: Warehouse, table: Table, entries: DataFrame, run_ids: Collection[str]
 ) -> None:
-    """Rewrite the run's own part of the table, and no other."""
-    entries = entries.withColumn("run_id", F.lit(run.run_id))
+    """Rewrite the runs' own parts of the table, and no others."""
     numbered = with_new_ids(entries, "id", stored=warehouse.read(table))
-    others = warehouse.read(table, [run.run_id]).where(~F.col("target_table").isin(*checked))
-    rows = others.unionByName(table.conform(numbered), allowMissingColumns=True)
-    warehouse.replace(table, rows, parts=[run.run_id])
+    about_silver = F.col("target_table").isin(*(checked.name for checked in SILVER_TABLES))
+    others = warehouse.read(table, run_ids).where(~about_silver)
+    warehouse.replace(table, stacked([others, table.conform(numbered)]), run_ids)

@@ -3,10 +3,9 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.messages import message
+from tillhouse.functions.messages import literal, message
 from tillhouse.operators.rows import stacked
 from tillhouse.run import Run
 from tillhouse.tables import Silver, Table
@@ -48,9 +47,7 @@ class Rule:
 def check(rules: Iterable[Rule], silver: Silver, run: Run) -> DataFrame:
     """One row per violation, with its `target_table`. Rules on one subject share a single scan."""
     return stacked(
-        violations_in(subject.rows(silver).withColumn("run_at", run.now), group).withColumn(
-            "target_table", F.lit(subject.table.name)
-        )
+        violations_in(subject.rows(silver).withColumn("run_at", run.now), group)
         for subject, group in _by_subject(rules).items()
     )
 
@@ -59,19 +56,18 @@ def violations_in(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str] =
     """Apply rules of one subject to any rows that have its columns, carrying `keep` along."""
     (subject,) = _by_subject(rules)
     column_types = dict(rows.dtypes)
-    key = F.concat_ws("/", *(F.col(name).cast("string") for name in subject.key))
-
-    def finding(rule: Rule) -> Column:
-        violation = F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.severity).alias("severity"),
-            (key if subject.key else F.lit(None).cast("string")).alias("entity_key"),
-            message(rule.details, column_types).alias("details"),
-        )
-        return F.when(F.expr(rule.broken_when), violation)
-
-    findings = F.inline(F.array(*(finding(rule) for rule in rules)))
-    return rows.where(_any_broken(rules)).select(*keep, findings).where("rule_name IS NOT NULL")
+    key_parts = ", ".join(f"string(`{name}`)" for name in subject.key)
+    key = f"concat_ws('/', {key_parts})" if subject.key else "string(NULL)"
+
+    def finding(rule: Rule) -> str:
+        values = literal(rule.name), literal(rule.severity), key, message(rule.details, column_types)
+        named = (f"{value} AS {name}" for name, value in zip(VIOLATION_COLUMNS, values, strict=True))
+        return f"CASE WHEN {rule.broken_when} THEN struct({', '.join(named)}) END"
+
+    findings = f"inline(array({', '.join(map(finding, rules))}))"
+    target = f"{literal(subject.table.name)} AS target_table"
+    suspects = rows.where(_any_broken(rules))
+    return suspects.selectExpr(*keep, findings, target).where("rule_name IS NOT NULL")
 
 
 def offenders(rules: Iterable[Rule], silver: Silver, run: Run, key: tuple[str, ...]) -> DataFrame:

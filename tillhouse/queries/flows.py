@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans import daily, gold, repair, silver
+from tillhouse.plans.backfill import backfill
 from tillhouse.queries import DRY_RUN
 from tillhouse.run import Run
 from tillhouse.sources.folder import TableFolder
@@ -90,7 +91,7 @@ def backfill_runs(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -> Dat
     """Replay every run of the feed on a new warehouse; return its verdicts and what gold showed."""
     data = TableFolder(spark, data_dir)
     warehouse = data.working_copy()
-    daily.backfill(warehouse, data.read(FEED_PAYLOADS), run.at)
+    backfill(warehouse, data.read(FEED_PAYLOADS), run.at)
     return daily.run_history(warehouse).select(
         "run_id", "target_table", "total_rows", *OUTCOME, "gold_run_id", "gold_ca_net"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.quality import audit, gate, rulebook, sql_rules, subjects
+from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.quality.rulebook import rules_named, rules_on
 from tillhouse.quality.rules import VIOLATION_COLUMNS, Rule, check
 from tillhouse.queries import DRY_RUN
@@ -73,7 +74,8 @@ def custom_sql_check(
     """Run and log a folder of SQL rules; return the logged violations with their effect."""
     data = TableFolder(spark, data_dir)
     warehouse = data.working_copy()
-    audit.log_violations(warehouse, sql_rules.check_folder(rules_folder, data.silver), run)
+    policy = QualityPolicy(rules=(), sql_rules_folder=rules_folder)
+    audit.log_violations(warehouse, policy.violations(data.silver, run), [run.run_id])
     effect = sql_rules.effect(F.col("severity")).alias("effect")
     return warehouse.read(QUALITY_CHECK_LOG).select(*VIOLATION_COLUMNS, effect)
 
@@ -88,7 +90,7 @@ def append_quality_log(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -
     """The audit log after the run's violations have been added to it."""
     data = TableFolder(spark, data_dir)
     warehouse = data.working_copy(QUALITY_CHECK_LOG)
-    audit.log_violations(warehouse, check(rulebook.RULES, data.silver, run), run)
+    audit.log_violations(warehouse, STANDARD_POLICY.violations(data.silver, run), [run.run_id])
     return warehouse.read(QUALITY_CHECK_LOG)
 
 
@@ -97,7 +99,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -
     data = TableFolder(spark, data_dir)
     warehouse = data.working_copy()
     warehouse.create(QUALITY_REJECTS)
-    audit.quarantine_rejects(warehouse, check(rulebook.RULES, data.silver, run), run)
+    audit.quarantine_rejects(warehouse, STANDARD_POLICY.violations(data.silver, run), [run.run_id])
     return warehouse.read(QUALITY_REJECTS)
 
 

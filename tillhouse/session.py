@@ -22,6 +22,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that can only be chosen when the session starts. They shorten the planning of each step.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+STEPS_AT_ONCE = 8
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that somebody else built."""
@@ -32,12 +42,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a prepared session. Master and resources come from `settings` or `spark-submit`."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
-    return prepare(builder.getOrCreate())
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    return prepare(SparkSession.builder.appName(name).config(map=chosen).getOrCreate())
 
 
 @contextmanager
@@ -55,6 +61,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step runs to its end before the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=STEPS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

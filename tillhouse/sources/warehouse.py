@@ -38,7 +38,7 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self._folders: dict[str, VersionedFolder] = {}
-        self._locks: dict[str, Lock] = {}
+        self._publishing = Lock()
 
     def folder(self, name: str) -> VersionedFolder:
         """The versioned folder that holds the table or other state called `name`."""
@@ -100,24 +100,26 @@ class Warehouse:
         A named part that gets no rows ends up empty. `notes` are small JSON values, such as a
         high-water mark, that become visible together with the rows.
         """
-        with self._locks.setdefault(table.name, Lock()):
-            base = self._latest(table)
-            stored = table.widened(base.properties.get("columns", {}))
-            unfilled = stored.columns.keys() - table.columns.keys() - set(rows.columns)
-            rows = stored.conform(rows.withColumns({name: F.lit(None) for name in unfilled}))
-
-            kept = {}
-            if parts is not None and _is_laid_out_as(table, base):
-                kept = {part: path for part, path in base.folders.items() if part not in parts}
-            elif parts is not None:
-                rows = self.read(table).where(~part_of(table).isin(*parts)).unionByName(rows)
-
-            written = self._write(table, rows)
-            if strays := sorted(written.keys() & kept.keys()):
-                raise ValueError(f"{table.name}: rows fall outside the replaced parts: {strays}")
+        base = self._latest(table)
+        stored = table.widened(base.properties.get("columns", {}))
+        if added := stored.columns.keys() - table.columns.keys():
+            rows = rows.withColumns({name: F.lit(None) for name in added - set(rows.columns)})
+        rows = stored.conform(rows)
+        if parts is not None and not _is_laid_out_as(table, base):
+            rows = self.read(table).where(~part_of(table).isin(*parts)).unionByName(rows)
+            parts = None
+
+        folders = self._write(table, rows)
+        with self._publishing:
+            if parts is not None:
+                if strays := sorted(folders.keys() - set(parts)):
+                    raise ValueError(f"{table.name}: rows fall outside the replaced parts: {strays}")
+                # Steps that run side by side may have replaced other parts in the meantime.
+                base = self._latest(table)
+                folders |= {part: path for part, path in base.folders.items() if part not in parts}
             self.folder(table.name).publish(
                 base,
-                kept | written,
+                folders,
                 columns=stored.columns,
                 partition=table.partition,
                 notes={**base.properties.get("notes", {}), **(notes or {})},
@@ -141,4 +143,4 @@ class Warehouse:
 
 def _is_laid_out_as(table: Table, version: Version) -> bool:
     """Whether the stored folders are the table's parts. Attached files, for one, are not."""
-    return version.properties.get("partition") == table.partition
+    return not version.folders or version.properties["partition"] == table.partition

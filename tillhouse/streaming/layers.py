@@ -16,7 +16,7 @@ from tillhouse.operators.rows import stacked
 from tillhouse.plans import silver
 from tillhouse.plans.daily import check_and_publish
 from tillhouse.plans.ingest import bronze_rows, feed_rejects
-from tillhouse.plans.silver import STANDARD_POLICY, QualityPolicy
+from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
 from tillhouse.session import cached, together
 from tillhouse.sources.envelopes import read_elements, write_envelopes

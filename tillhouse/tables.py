@@ -5,12 +5,13 @@ Gold and gate columns keep the French names that the shop's dashboards use: *pan
 *quantite vendue* the units sold and *rang* a rank.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,6 +47,13 @@ class Table:
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
         return rows.selectExpr(*casts)
 
+    def of_values(self, spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+        """A few rows of plain values, in column order."""
+        structs = [
+            F.struct(*(F.lit(value) for value in row)).cast(f"struct<{self.ddl}>") for row in rows
+        ]
+        return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins against them."""
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
@@ -267,6 +275,14 @@ QUALITY_VERDICTS = Table(
     partition="run_id",
 )
 
+# What gold showed when each run ended: the run that had published it, and its net revenue.
+GOLD_HISTORY = Table(
+    "gold_history",
+    {"run_id": "string", "gold_run_id": "string", "gold_ca_net": "decimal(22,2)"},
+    key=("run_id",),
+    partition="run_id",
+)
+
 # What never reached bronze: refused responses (null record_no) and elements without an id.
 FEED_REJECTS = Table(
     "feed_rejects",
