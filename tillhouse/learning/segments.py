@@ -42,11 +42,10 @@ def segment_users(items: DataFrame, segments: int = 5) -> DataFrame:
         return habits.withColumn("segment", F.lit(0))
     axes = [F.log("carts"), F.log("lines_per_cart"), F.log("mean_quantity"), F.col("mean_discount")]
     points = habits.withColumn("features", array_to_vector(F.array(*_standardised(habits, axes))))
-    starts = [
-        KMeans(k=segments, seed=seed, maxIter=MAX_STEPS, tol=SETTLED_WITHIN, predictionCol="segment")
-        for seed in SEEDS
-    ]
-    models = together(items.sparkSession, *(partial(start.fit, points) for start in starts))
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    kmeans = partial(KMeans, k=segments, solver="row", maxIter=MAX_STEPS, tol=SETTLED_WITHIN)
+    starts = [partial(kmeans(seed=seed, predictionCol="segment").fit, points) for seed in SEEDS]
+    models = together(items.sparkSession, *starts)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
 

@@ -6,6 +6,7 @@ silver as it stood after any run is just a filter, and the runs can be judged si
 """
 
 from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -42,6 +43,31 @@ from tillhouse.tables import (
 )
 
 
+class Timeline(NamedTuple):
+    """A silver table through the runs.
+
+    `versions` holds each row from its `run_id` until its `until_run`. `in_bronze` counts, for
+    such spans of runs, the rows that bronze supplied all along.
+    """
+
+    versions: DataFrame
+    in_bronze: Sequence[tuple[str, str | None, int]]
+
+    def after(self, run: Run) -> DataFrame:
+        """The table as it stood after a run."""
+        replaced = F.coalesce(F.col("until_run") <= run.run_id, F.lit(False))
+        current = self.versions.where((F.col("run_id") <= run.run_id) & ~replaced)
+        return current.drop("run_id", "until_run").withColumn("transformed_at", run.now)
+
+    def upserted_by(self, run: Run) -> int:
+        """How many rows the run took from bronze, changed or not."""
+        return sum(
+            rows
+            for since, until, rows in self.in_bronze
+            if since <= run.run_id and (until is None or run.run_id < until)
+        )
+
+
 class Judgement(NamedTuple):
     """What the gates found after one run and, if all passed, the net revenue that gold got."""
 
@@ -69,53 +95,45 @@ def backfill(
 
     with Scratch(spark) as scratch:
         loads = [partial(_load, warehouse, scratch, e, payloads, runs[-1]) for e in ENTITIES]
-        versions = ChainMap(*together(spark, *loads))
-        judged = together(spark, *(partial(_judge, scratch, versions, policy, r) for r in runs))
+        timelines = ChainMap(*together(spark, *loads))
+        judged = together(spark, *(partial(_judge, scratch, timelines, policy, r) for r in runs))
 
+        final = {table: timeline.after(runs[-1]) for table, timeline in timelines.items()}
         violations = stacked(judgement.violations for judgement in judged)
         verdicts = stacked(judgement.verdicts for judgement in judged)
         together(
             spark,
-            *(partial(warehouse.replace, t, _after(versions, runs[-1], t)) for t in versions),
+            *(partial(warehouse.replace, table, rows) for table, rows in final.items()),
             partial(audit.record, warehouse, violations, run_ids),
             partial(warehouse.replace, QUALITY_VERDICTS, verdicts, run_ids),
         )
-
-        published, shown = None, []
-        for judgement in judged:
-            published = judgement if judgement.passed else published
-            gold_state = (published.run.run_id, published.net_revenue) if published else (None, None)
-            shown.append((judgement.run.run_id, *gold_state))
-        if published:
-            as_passed = Silver(partial(_after, versions, published.run))
-            gold.publish_gold(warehouse, published.run, as_passed)
-        warehouse.replace(GOLD_HISTORY, GOLD_HISTORY.of_values(spark, shown), run_ids)
+        _publish(warehouse, timelines, judged)
 
 
 def _load(
     warehouse: Warehouse, scratch: Scratch, entity: str, payloads: DataFrame, last_run: Run
-) -> dict[Table, DataFrame]:
-    """Ingest an entity's whole feed, and return the versions of its silver tables' rows."""
+) -> dict[Table, Timeline]:
+    """Ingest an entity's whole feed, and return the timelines of its silver tables."""
     ingest(warehouse, entity, payloads, last_run)
     source = BRONZE_BY_ENTITY[entity]
     records = Landing(warehouse, entity).elements().where(F.isnotnull("record_id"))
     records = records.select(F.col("record_id").alias(source.key[0]), "content", *FEED_ORDER)
     upserted = last_per_key(records, [*source.key, "run_id"], FEED_ORDER)
-    typed = scratch.save(silver.slimmed(bronze.typed(upserted, entity, keep=["run_id"])))
+    typed = silver.slimmed(bronze.typed(upserted, entity, keep=["run_id"]))
+    typed = scratch.save(_until_next(typed, ["record_key"]))
 
     tables = SILVER_BY_ENTITY[entity]
-    *versions, _ = together(
+    _, *timelines = together(
         warehouse.spark,
-        *(partial(scratch.save, _versions(loadable(typed), table)) for table in tables),
-        partial(silver.set_aside, warehouse, source, last_per_key(typed, ["record_key"], ["run_id"])),
+        partial(silver.set_aside, warehouse, source, typed.where(F.isnull("until_run"))),
+        *(partial(_timeline, scratch, loadable(typed), table) for table in tables),
     )
-    return dict(zip(tables, versions, strict=True))
+    return dict(zip(tables, timelines, strict=True))
 
 
-def _versions(records: DataFrame, table: Table) -> DataFrame:
-    """What each run's upsert leaves in a row, `until_run` the next; one row per key and run."""
+def _timeline(scratch: Scratch, records: DataFrame, table: Table) -> Timeline:
     if table is SILVER_CART_ITEMS:
-        records = cart_items(records, "user_id", "run_id")
+        records = cart_items(records, "user_id", "run_id", "until_run")
     in_order = Window.partitionBy(*table.key).orderBy("run_id")
     fixed = FIXED_PRODUCT_COLUMNS if table is SILVER_PRODUCTS else ()
     values = [
@@ -123,26 +141,42 @@ def _versions(records: DataFrame, table: Table) -> DataFrame:
         for name in table.columns
         if name in records.columns
     ]
-    return records.select(*values, "run_id", F.lead("run_id").over(in_order).alias("until_run"))
+    versions = scratch.save(_until_next(records.select(*values, "run_id"), table.key))
+    return Timeline(versions, records.groupBy("run_id", "until_run").count().collect())
+
+
+def _until_next(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For rows that are unique by key and run, add `until_run`: the next run with that key."""
+    in_order = Window.partitionBy(*key).orderBy("run_id")
+    return rows.withColumn("until_run", F.lead("run_id").over(in_order))
 
 
-def _after(versions: ChainMap[Table, DataFrame], run: Run, table: Table) -> DataFrame:
-    """A silver table as it stood after a run."""
-    replaced = F.coalesce(F.col("until_run") <= run.run_id, F.lit(False))
-    current = versions[table].where((F.col("run_id") <= run.run_id) & ~replaced)
-    return current.drop("run_id", "until_run").withColumn("transformed_at", run.now)
+def _silver_after(timelines: Mapping[Table, Timeline], run: Run) -> Silver:
+    return Silver(lambda table: timelines[table].after(run))
 
 
 def _judge(
-    scratch: Scratch, versions: ChainMap[Table, DataFrame], policy: QualityPolicy, run: Run
+    scratch: Scratch, timelines: Mapping[Table, Timeline], policy: QualityPolicy, run: Run
 ) -> Judgement:
-    tables = Silver(partial(_after, versions, run))
-    upserted = {
-        table.name: rows.where(F.col("run_id") == run.run_id).count()
-        for table, rows in versions.items()
-    }
+    tables = _silver_after(timelines, run)
+    upserted = {table.name: timeline.upserted_by(run) for table, timeline in timelines.items()}
     violations = scratch.save(policy.violations(tables, run))
     verdicts = scratch.save(policy.verdicts(violations, tables, run, upserted))
     passed = gate.all_passed(verdicts.collect())
     net_revenue = gold.net_revenue(tables) if passed else None
     return Judgement(run, violations, verdicts, passed, net_revenue)
+
+
+def _publish(
+    warehouse: Warehouse, timelines: Mapping[Table, Timeline], judged: Sequence[Judgement]
+) -> None:
+    """Write gold as of the last run that passed, and what gold showed after each run."""
+    published, history = None, {}
+    for judgement in judged:
+        published = judgement if judgement.passed else published
+        shown = (published.run.run_id, published.net_revenue) if published else (None, None)
+        history[judgement.run.run_id] = (judgement.run.run_id, *shown)
+    if published:
+        gold.publish_gold(warehouse, published.run, _silver_after(timelines, published.run))
+    rows = GOLD_HISTORY.of_values(warehouse.spark, list(history.values()))
+    warehouse.replace(GOLD_HISTORY, rows, parts=history)

@@ -5,6 +5,7 @@ tables that returns a row per violation, with four columns taken by position: ru
 entity key and details. No rows means that the rule passes.
 """
 
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,6 +20,8 @@ from tillhouse.tables import SILVER_TABLES, Silver
 # The shop's own rules that ship with the package.
 SHOP_RULES = f"file:{Path(__file__).resolve().parent / 'shop_rules'}"
 
+FINAL_SEMICOLON = re.compile(r";(?:\s|--.*+)*\Z")
+
 EFFECTS = {BLOCKING: "stop", REJECT: "quarantine", WARNING: "warn"}
 
 
@@ -38,7 +41,7 @@ class SqlRule:
         """Run the query. As a subquery it can only read, and leaves no view in the session."""
         tables = silver.by_name()
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        query = self.query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        query = FINAL_SEMICOLON.sub("", self.query).replace("{", "{{").replace("}", "}}")
         spark = silver.products.sparkSession
         found = spark.sql(f"WITH {bindings} SELECT * FROM (\n{query}\n)", **tables)
         if len(found.columns) != len(VIOLATION_COLUMNS):
