@@ -2,6 +2,9 @@
 
 import json
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -19,6 +22,20 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def computed_ahead(request, test: Callable, compute: Callable) -> Iterator[dict[str, Future]]:
+    """Start `compute(name)` for every selected case of a test, a few at a time.
+
+    Jobs on small data mostly wait for their own planning, so running them side by side is quicker.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.obj is test]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(compute, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times that carry their zone."""
     return rows.toArrow().to_pylist()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.pagerank import pagerank
+from tillhouse.operators.rows import join_summary
 
 
 def pair_affinity(items: DataFrame, min_carts: int = 5) -> DataFrame:
@@ -32,11 +33,11 @@ def similar_products(
     with carts this short, that examines fewer candidates than MinHash bands would.
     """
     fewest_shared = math.ceil(round(2 * min_carts * min_similarity / (1 + min_similarity), 9))
-    common = _carts_per_product(items).where(F.col("carts") >= min_carts)
-    pairs = _counted_pairs(items.join(common, "product_id", "left_semi"), max(fewest_shared, 1))
+    pairs = _counted_pairs(items, max(fewest_shared, 1))
     union = F.col("carts_a") + F.col("carts_b") - F.col("shared_carts")
     return (
-        pairs.withColumn("similarity", F.col("shared_carts") / union)
+        pairs.where(F.least("carts_a", "carts_b") >= min_carts)
+        .withColumn("similarity", F.col("shared_carts") / union)
         .where(F.col("similarity") >= min_similarity)
         .drop("carts_a", "carts_b")
     )
@@ -61,16 +62,9 @@ def _lines(items: DataFrame) -> DataFrame:
     return items.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item"))
 
 
-def _carts_per_product(items: DataFrame) -> DataFrame:
-    return items.groupBy("product_id").agg(F.count("*").alias("carts"))
-
-
 def _counted_pairs(items: DataFrame, min_carts: int) -> DataFrame:
-    carts = _carts_per_product(items)
-    return (
-        frequent_pairs(_lines(items), min_carts)
-        .toDF("product_a", "product_b", "shared_carts")
-        .join(carts.toDF("product_a", "carts_a"), "product_a")
-        .join(carts.toDF("product_b", "carts_b"), "product_b")
-        .select("product_a", "product_b", "shared_carts", "carts_a", "carts_b")
-    )
+    carts = items.groupBy("product_id").count()
+    pairs = frequent_pairs(_lines(items), min_carts).toDF("product_a", "product_b", "shared_carts")
+    pairs = join_summary(pairs, carts.toDF("product_a", "carts_a"), ["product_a"])
+    pairs = join_summary(pairs, carts.toDF("product_b", "carts_b"), ["product_b"])
+    return pairs.select("product_a", "product_b", "shared_carts", "carts_a", "carts_b")

@@ -13,7 +13,7 @@ from tillhouse.functions.json_values import elements_at, json_type, text_at
 from tillhouse.functions.numbers import MONEY, rounded_ratio, sum_or_zero
 from tillhouse.functions.text import stripped
 from tillhouse.functions.times import date_in
-from tillhouse.operators.rows import stacked
+from tillhouse.operators.rows import join_summary, stacked
 from tillhouse.quality.rulebook import RULES
 from tillhouse.quality.rules import REJECT, offenders
 from tillhouse.run import Run
@@ -121,7 +121,7 @@ def by_category_without_rejects(silver: Silver, run: Run) -> DataFrame:
     def marked(rows: DataFrame, *keys: tuple[str, ...]) -> DataFrame:
         for key in keys:
             rejected = offenders(rejecting, silver, run, key).withColumn("rejected", F.lit(True))
-            rows = rows.join(rejected, list(key), "left")
+            rows = join_summary(rows, rejected, key, "left")
             rows = rows.withColumn("excluded", F.coalesce("rejected", "excluded")).drop("rejected")
         return rows
 

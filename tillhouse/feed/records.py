@@ -67,6 +67,7 @@ LINE_FIELDS = _fields(
     },
 )
 LINES_MEMBER = "products"
+ON_LINE = f"{LINES_MEMBER}."
 
 PRODUCT_COLUMNS = tuple(field.column for field in PRODUCT_FIELDS)
 PRODUCT_VALUES = tuple(name for name in PRODUCT_COLUMNS if name != "product_id")
@@ -117,19 +118,18 @@ def _product_stages() -> tuple[Column, ...]:
 @cache
 def _cart_stages() -> tuple[Column, ...]:
     record, path = F.col("record"), f"$.{LINES_MEMBER}"
-    arrays = let(
-        F.transform(elements_at(record, path), lambda line: read_fields(line, LINE_FIELDS)),
-        lambda lines: F.struct(lines.alias("lines"), _merged(lines).alias("items")),
+    typed_lines = F.transform(
+        elements_at(record, path), lambda line: read_fields(line, LINE_FIELDS, ON_LINE)
     )
+    arrays = let(typed_lines, lambda it: F.struct(it.alias("lines"), _merged(it).alias("items")))
     on_lines = F.coalesce(F.flatten("items.unreadable"), F.array())
-    prefixed = F.transform(on_lines, lambda name: F.concat(F.lit(f"{LINES_MEMBER}."), name))
     missing_on_lines = {
-        f"{LINES_MEMBER}.{field.name}": F.exists(f"items.{field.column}", F.isnull)
+        ON_LINE + field.name: F.exists(f"items.{field.column}", F.isnull)
         for field in LINE_FIELDS
         if field.required
     }
     refusal = _refusal(
-        unreadable=F.concat("unreadable", prefixed),
+        unreadable=F.concat("unreadable", on_lines),
         missing=names_where(_missing(HEADER_FIELDS) | missing_on_lines),
         not_array=F.isnull("lines") & value_at(record, path).isNotNull(),
     )
@@ -181,7 +181,7 @@ def _merged_line(group: Column) -> Column:
         if field.column in SUMMED:
             total = array_sum(group[field.column], SUMMED[field.column])
             value = total.try_cast(field.kind)
-            overflows[field.name] = value.isNull() & total.isNotNull()
+            overflows[ON_LINE + field.name] = value.isNull() & total.isNotNull()
         else:
             value = F.array_min(group[field.column])
         values.append(value.alias(field.column))

@@ -4,16 +4,19 @@ A field is read from its text, so `12` and `"12"` are alike. Spark would also ta
 for integers, and a bare year for a time; here such values are *unreadable*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import getitem
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let
-from tillhouse.functions.json_values import text_at, value_at
 from tillhouse.functions.text import names_where
 
+INTEGER_KINDS = ("int", "bigint")
+
 # The accepted spellings. Spaces around a value are ignored.
 INTEGER = r"\A *([+-]?\d++) *\z"
 DECIMAL = r"\A *([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?) *\z"
@@ -37,39 +40,62 @@ def read_field(record: Column, name: str, kind: str) -> Column:
 
     Decimals round half away from zero from their digits, without a detour through binary floats.
     """
-    path = f"$.{name}"
-    if kind == "string":
-        return text_at(record, path)
-    if kind in ("int", "bigint"):
-        return _read_integer(record, path, kind)
-    if kind.startswith("decimal"):
-        return F.regexp_extract(text_at(record, path), DECIMAL, 1).try_cast(kind)
-    if kind == "timestamp":
-        return let(text_at(record, path), _read_time)
-    raise ValueError(f"cannot read JSON field {name!r} as {kind}")
+    return _read(F.try_variant_get(record, f"$.{name}", _raw_type(kind)), kind)
+
+
+def read_fields(record: Column, fields: Sequence[Field], prefix: str = "") -> Column:
+    """A struct of the fields' columns, and in `unreadable` the prefixed names of those at fault.
+
+    The record is taken apart in one pass, rather than searched once per field.
+    """
 
+    def typed(raw: Column) -> Column:
+        given = {field: reduce(getitem, field.name.split("."), raw) for field in fields}
 
-def read_fields(record: Column, fields: Sequence[Field]) -> Column:
-    """A struct of the fields' columns, and in `unreadable` the names of those at fault."""
+        def with_faults(values: Column) -> Column:
+            faults = {
+                prefix + field.name: values[field.column].isNull() & value.cast("string").isNotNull()
+                for field, value in given.items()
+                if field.kind != "string"
+            }
+            columns = [values[field.column].alias(field.column) for field in fields]
+            return F.struct(*columns, names_where(faults).alias("unreadable"))
 
-    def with_faults(values: Column) -> Column:
-        faults = {
-            field.name: values[field.column].isNull()
-            & text_at(record, f"$.{field.name}").isNotNull()
-            for field in fields
-        }
-        return values.withField("unreadable", names_where(faults))
+        read = [_read(value, field.kind).alias(field.column) for field, value in given.items()]
+        return let(F.struct(*read), with_faults)
 
-    columns = [read_field(record, field.name, field.kind).alias(field.column) for field in fields]
-    return let(F.struct(*columns), with_faults)
+    layout = _struct_type({field.name: _raw_type(field.kind) for field in fields})
+    return let(F.try_variant_get(record, "$", layout), typed)
 
 
-def _read_integer(record: Column, path: str, kind: str) -> Column:
-    # A variant prints 2.0 as "2", so for a number it is the parsed type that tells them apart.
-    parsed_as = F.schema_of_variant(value_at(record, path))
-    digits = F.regexp_extract(text_at(record, path), INTEGER, 1)
-    from_number = F.when(parsed_as == "BIGINT", F.try_variant_get(record, path, kind))
-    return from_number.when(parsed_as == "STRING", digits.try_cast(kind))
+def _raw_type(kind: str) -> str:
+    """As text, a variant's 2.0 would be "2". Only its parsed type shows that it is no integer."""
+    return "variant" if kind in INTEGER_KINDS else "string"
+
+
+def _struct_type(leaves: Mapping[str, str]) -> str:
+    """The type of a struct with these leaves, nested at the dots in their names."""
+    members: dict[str, dict[str, str]] = {}
+    for name, kind in leaves.items():
+        member, _, below = name.partition(".")
+        members.setdefault(member, {})[below] = kind
+    declared = [f"`{name}`: {it.get('') or _struct_type(it)}" for name, it in members.items()]
+    return f"struct<{', '.join(declared)}>"
+
+
+def _read(raw: Column, kind: str) -> Column:
+    if kind == "string":
+        return raw
+    if kind in INTEGER_KINDS:
+        parsed_as = F.schema_of_variant(raw)
+        from_text = F.regexp_extract(raw.cast("string"), INTEGER, 1).try_cast(kind)
+        from_number = F.when(parsed_as == "BIGINT", raw.try_cast(kind))
+        return from_number.when(parsed_as == "STRING", from_text)
+    if kind.startswith("decimal"):
+        return F.regexp_extract(raw, DECIMAL, 1).try_cast(kind)
+    if kind == "timestamp":
+        return _read_time(raw)
+    raise ValueError(f"cannot read a JSON field as {kind}")
 
 
 def _read_time(text: Column) -> Column:

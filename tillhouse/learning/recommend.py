@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import ranked_running_total
+from tillhouse.operators.rows import join_summary
 from tillhouse.sources.scratch import saved
 
 # How many purchases' worth of weight the shop-wide popularity has.
@@ -79,7 +80,7 @@ def _places_to_look(owned: DataFrame, places: DataFrame, count: int) -> DataFram
     last = F.least("last", F.col("first") + F.col("owned") + count - 1)
     piece_end = F.least(last, F.col("piece") + PLACES_PER_PIECE - 1)
     return (
-        owned.join(shelves, "shelf")
+        join_summary(owned, shelves, ["shelf"])
         .withColumn("piece", F.explode(F.sequence("first", last, F.lit(PLACES_PER_PIECE))))
         .withColumn("rank", F.explode(F.sequence("piece", piece_end)))
     )

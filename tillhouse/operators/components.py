@@ -8,6 +8,7 @@ of edges never rises. A node's neighbours are only ever reduced with `min`, neve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import join_summary
 from tillhouse.sources.scratch import Scratch, saved
 
 
@@ -20,13 +21,12 @@ def groups_by_shared_label(rows: DataFrame, node: str, labels: str) -> DataFrame
     nodes = saved(rows.select(F.col(node).alias("child"), labels))
     holders = nodes.select("child", F.explode(labels).alias("label")).dropna()
     shared = holders.groupBy("label").agg(F.min("child").alias("parent"), F.count("*").alias("n"))
-    edges = holders.join(shared.where("n > 1"), "label").select("child", "parent")
+    edges = join_summary(holders, shared.where("n > 1"), ["label"]).select("child", "parent")
     members = smallest_reachable(edges)
     sizes = members.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
+    grouped = nodes.join(members, "child", "left").withColumn("parent", F.ifnull("parent", "child"))
     return (
-        nodes.join(members, "child", "left")
-        .withColumn("parent", F.coalesce("parent", "child"))
-        .join(sizes, "parent", "left")
+        join_summary(grouped, sizes, ["parent"], "left")
         .select(F.col("child").alias(node), F.col("parent").alias("group_id"), "group_size")
         .fillna({"group_size": 1})
     )
@@ -50,7 +50,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest neighbour, if that is below it."""
     lowest = edges.groupBy("child").agg(F.min("parent")).toDF("parent", "lowest")
-    moved = edges.join(lowest, "parent", "left")
+    moved = join_summary(edges, lowest, ["parent"], "left")
     return moved.select("child", F.coalesce("lowest", "parent").alias("parent"))
 
 
@@ -58,7 +58,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"))
     moving = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    tied = edges.join(lowest, "child").select(moving, "lowest")
+    tied = join_summary(edges, lowest, ["child"]).select(moving, "lowest")
     return tied.toDF("child", "parent").distinct()
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import stacked
+from tillhouse.operators.rows import join_summary, stacked
 from tillhouse.sources.scratch import Scratch, saved
 
 SMALL_BASKET = 64
@@ -56,7 +56,7 @@ def frequent_sets(
 
 def _of_frequent_items(lines: DataFrame, min_baskets: int) -> DataFrame:
     frequent = lines.groupBy("item").count().where(F.col("count") >= min_baskets)
-    return lines.join(frequent, "item", "left_semi").select("basket", "item")
+    return join_summary(lines, frequent, ["item"], "left_semi").select("basket", "item")
 
 
 class _PairSearch:
@@ -106,13 +106,12 @@ class _PairSearch:
     def _ask(self, large_lines: DataFrame) -> DataFrame:
         """The large baskets that hold each candidate, found from the side of its rarer item."""
         reach = large_lines.groupBy(*self.item).count()
-        proposed = self._propose(large_lines).withColumn("baskets", F.lit(0))
+        pairs = self.small_counts.union(self._propose(large_lines).withColumn("baskets", F.lit(0)))
+        for end in ("a", "b"):
+            pairs = join_summary(pairs, reach.toDF(*self.by, end, f"reach_{end}"), [*self.by, end])
         a_is_rarer = F.col("reach_a") <= F.col("reach_b")
         candidates = (
-            self.small_counts.unionByName(proposed)
-            .join(reach.toDF(*self.by, "a", "reach_a"), [*self.by, "a"])
-            .join(reach.toDF(*self.by, "b", "reach_b"), [*self.by, "b"])
-            .where(F.col("baskets") + F.least("reach_a", "reach_b") >= self.min_baskets)
+            pairs.where(F.col("baskets") + F.least("reach_a", "reach_b") >= self.min_baskets)
             .select(*self.pair, F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias("item"))
             .distinct()
         )

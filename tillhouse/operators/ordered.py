@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import stacked
+from tillhouse.operators.rows import join_summary, stacked
 from tillhouse.sources.scratch import saved
 
 
@@ -110,4 +110,4 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, period: str) ->
         .where("asked")
         .drop("asked")
     )
-    return facts.join(answered, [key, period], "left")
+    return join_summary(facts, answered, [key, period], "left")

@@ -3,12 +3,14 @@
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import Scratch, saved
 
 STEPS_PER_SAVE = 6
+# A hub's arcs are dealt into bundles of about this many, which different tasks work on.
+ARCS_PER_BUNDLE = 4096
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
@@ -19,28 +21,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009)
     Chebyshev's method, which needs about a third as many as plain power iteration.
     """
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    arcs = edges.select(F.inline(ends), "weight").toDF("node", "to", "weight")
     with Scratch(edges.sparkSession) as scratch:
-        arcs = scratch.save(edges.select(F.inline(ends), "weight").toDF("node", "to", "weight"))
         nodes = scratch.save(
             arcs.groupBy("node").agg(
                 F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
             )
         )
+        bundles = scratch.save(_bundled(arcs.join(nodes, "node")))
         count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
         teleport = (1 - damping) / max(count, 1)
         guess = teleport + damping * F.col("strength") / (total_strength or 1)
         state = nodes.withColumns({"score": guess, "before": guess})
 
-        # An arc of weight 0 from each node to itself carries its own state through the same join.
-        arcs = arcs.union(nodes.select("node", "node", F.lit(0)))
         weights = _chebyshev_weights(damping)
         while True:
             for weight in islice(weights, STEPS_PER_SAVE):
-                state = _step(state, arcs, teleport, damping, weight)
+                state = _step(state, bundles, teleport, damping, weight)
             state = scratch.save(state)
             if _is_within(state, teleport, damping, tolerance):
-                scores = state.select("node", F.col("plain").alias("score"))
-                return saved(nodes.join(scores, "node"))
+                return saved(state.select(*nodes.columns, F.col("plain").alias("score")))
+
+
+def _bundle_count() -> Column:
+    return F.ceil(F.col("neighbours") / ARCS_PER_BUNDLE)
+
+
+def _bundled(arcs: DataFrame) -> DataFrame:
+    """Each node's arcs, with the share of its score that each carries, in bounded bundles.
+
+    The first bundle also holds an arc without share from the node to itself. It brings the node's
+    own state through the same join and sum as what its neighbours send.
+    """
+    bundle = F.pmod(F.xxhash64("to"), _bundle_count()).alias("bundle")
+    listed = F.collect_list(F.struct("to", (F.col("weight") / F.col("strength")).alias("share")))
+    loop = F.struct(F.col("node").alias("to"), F.lit(0.0).alias("share"))
+    with_loop = F.when(F.col("bundle") == 0, F.array_append("arcs", loop)).otherwise(F.col("arcs"))
+    return arcs.groupBy("node", bundle).agg(listed.alias("arcs")).withColumn("arcs", with_loop)
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -52,25 +69,23 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
 
 def _step(
-    state: DataFrame, arcs: DataFrame, teleport: float, damping: float, weight: float
+    state: DataFrame, bundles: DataFrame, teleport: float, damping: float, weight: float
 ) -> DataFrame:
     """`plain` is one ordinary step from the scores, and the new `score` extrapolates from it."""
-    inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    plain = teleport + damping * F.expr("sum(score * share)")
     own = [
-        F.max(F.when(F.col("weight") == 0, F.col(name))).alias(name)
-        for name in ("strength", "score", "before")
+        F.expr(f"max({name}) FILTER (WHERE `to` = node) AS {name}")
+        for name in ("neighbours", "strength", "score", "before")
     ]
-    gathered = (
-        arcs.join(state, "node")
+    extrapolated = weight * F.expr("plain - before") + F.col("before")
+    return (
+        state.withColumn("bundle", F.explode(F.sequence(F.lit(0), _bundle_count() - 1)))
+        .join(bundles, ["node", "bundle"])
+        .select("*", F.inline("arcs"))
         .groupBy("to")
-        .agg((teleport + damping * inflow).alias("plain"), *own)
-    )
-    return gathered.select(
-        F.col("to").alias("node"),
-        "strength",
-        "plain",
-        (weight * (F.col("plain") - F.col("before")) + F.col("before")).alias("score"),
-        F.col("score").alias("before"),
+        .agg(plain.alias("plain"), *own)
+        .withColumns({"score": extrapolated, "before": F.col("score")})
+        .withColumnRenamed("to", "node")
     )
 
 

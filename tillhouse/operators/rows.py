@@ -1,4 +1,4 @@
-"""Picking, stacking and spreading rows."""
+"""Picking, stacking, joining and spreading rows."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -43,6 +43,19 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     return left.join(right, list(key), "full")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same key, such that a hot key is split over many tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
+    plain join would reuse the aggregate's partitioning instead, and send all rows of the hot key
+    to one task. Passing the summary through a generator hides that partitioning.
+    """
+    reshuffled = summary.select(F.inline(F.array(F.struct(*summary.columns))))
+    return rows.join(reshuffled, list(key), how)
+
+
 def with_new_ids(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
     """Fill the nulls of `column` with positive ids above all those in `stored`.
 

@@ -8,8 +8,7 @@ from tillhouse.feed.records import LINE_COLUMNS, cart_items
 from tillhouse.operators.rows import side_by_side, stacked
 from tillhouse.plans import gold, silver
 from tillhouse.run import Run
-from tillhouse.session import cached
-from tillhouse.sources.scratch import saved
+from tillhouse.sources.scratch import Scratch, saved
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BRONZE_CARTS, SILVER_CART_ITEMS
 
@@ -32,7 +31,8 @@ def sync_cart_items(warehouse: Warehouse, run: Run) -> DataFrame:
     same = F.struct(*(old[name] for name in compared)) == F.struct(*(new[name] for name in compared))
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(~same, "update")
 
-    with cached(bronze.current_carts(warehouse.read(BRONZE_CARTS), "user_id", "items")) as carts:
+    with Scratch(warehouse.spark) as scratch:
+        carts = scratch.save(bronze.current_carts(warehouse.read(BRONZE_CARTS), "user_id", "items"))
         affected = stored.join(carts.select("cart_id"), "cart_id", "left_semi")
         compared_lines = side_by_side(affected, cart_items(carts, "user_id"), key)
         changes = saved(compared_lines.withColumn("action", action).dropna(subset=["action"]))

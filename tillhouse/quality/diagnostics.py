@@ -9,7 +9,7 @@ from tillhouse.functions.fields import read_field
 from tillhouse.functions.text import differing, stripped
 from tillhouse.operators.components import groups_by_shared_label
 from tillhouse.operators.ordered import exact_median
-from tillhouse.operators.rows import side_by_side
+from tillhouse.operators.rows import join_summary, side_by_side
 from tillhouse.sources.scratch import saved
 from tillhouse.tables import CHANGING_PRODUCT_COLUMNS, FIXED_PRODUCT_COLUMNS
 
@@ -83,7 +83,7 @@ def resubmitted_carts(carts: DataFrame, items: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     return (
-        described.join(groups, ["user_id", "content"])
+        join_summary(described, groups, ["user_id", "content"])
         .where(F.col("cart_id") != F.col("original_cart_id"))
         .select("cart_id", "user_id", "original_cart_id", "group_size", "discounted_total")
     )
@@ -114,7 +114,7 @@ def price_outliers(items: DataFrame, factor: int = 3, min_lines: int = 5) -> Dat
         F.col("size").alias("product_lines"),
     )
     return (
-        priced.join(medians.where(F.col("product_lines") >= min_lines), "product_id")
+        join_summary(priced, medians.where(F.col("product_lines") >= min_lines), ["product_id"])
         .where((price > median * factor) | (price * factor < median))
         .select("cart_id", "product_id", price, median, "product_lines")
     )

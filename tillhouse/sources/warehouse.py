@@ -109,7 +109,7 @@ class Warehouse:
             rows = self.read(table).where(~part_of(table).isin(*parts)).unionByName(rows)
             parts = None
 
-        folders = self._write(table, rows)
+        folders = self._write(table, rows, one_part=parts is not None and len(parts) == 1)
         with self._publishing:
             if parts is not None:
                 if strays := sorted(folders.keys() - set(parts)):
@@ -128,16 +128,18 @@ class Warehouse:
     def _latest(self, table: Table) -> Version:
         return self.folder(table.name).latest()
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, one_part: bool) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each part."""
         folder = self.folder(table.name)
         path = folder.new_data_path()
         if table.partition is None:
             rows.write.parquet(path)
             return {WHOLE: path}
-        # Rebalancing gathers a small part in one file and splits a large one over many tasks.
-        by_part = rows.withColumn("part", part_of(table)).hint("rebalance", "part")
-        by_part.write.partitionBy("part").parquet(path)
+        rows = rows.withColumn("part", part_of(table))
+        if not one_part:
+            # This gathers a small part in one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(path)
         return folder.files.partitions(path)
 
 

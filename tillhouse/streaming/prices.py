@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feed.payloads import FETCH_ORDER
 from tillhouse.operators.ordered import with_previous
-from tillhouse.operators.rows import last_per_key
+from tillhouse.operators.rows import join_summary, last_per_key
 from tillhouse.run import Run
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob, add_new_rows, by_day, loadable_records
@@ -52,10 +52,11 @@ def price_changes_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJob
 
         def history(of_days: set[str]) -> DataFrame:
             stored = warehouse.read(DELIVERED_PRICES, of_days)
-            return stored.join(products, "product_id", "left_semi")
+            return join_summary(stored, products, ["product_id"], "left_semi")
 
         opening = last_per_key(history(all_days - days), ["product_id"], FETCH_ORDER)
-        others = warehouse.read(PRICE_CHANGES, days).join(products, "product_id", "left_anti")
+        known = warehouse.read(PRICE_CHANGES, days)
+        others = join_summary(known, products, ["product_id"], "left_anti")
         events = changes(opening.unionByName(history(days)))
         warehouse.replace(PRICE_CHANGES, others.unionByName(events), days)
 
