@@ -105,7 +105,8 @@ def test_a_clean_day_publishes_the_figures_worked_out_by_hand(after_day_1):
 
 
 def test_a_stored_product_takes_only_its_changing_columns_and_is_never_deleted(after_day_2):
-    assert values(after_day_2.read(SILVER_PRODUCTS), "product_id", "price", "stock", "category") == [
+    products = after_day_2.read(SILVER_PRODUCTS)
+    assert values(products, "product_id", "price", "stock", "category") == [
         (1, 12, None, "beauty"),
         (2, 5.5, None, "beauty"),
         (3, 100, None, "furniture"),

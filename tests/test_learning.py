@@ -130,8 +130,8 @@ def test_planted_faults_that_break_no_rule_get_the_highest_scores(spark):
         line = {"cart_id": cart_id, "product_id": 1, "quantity": quantity, "unit_price": price}
         items.append(line | amounts | {"discount_percentage": 0})
 
-    scores = anomalies.anomaly_scores(silver_of(spark, [{"product_id": 1, "price": 10}], carts, items))
-    ranked = values(scores, "score", "cart_id", "main_trait")
+    silver = silver_of(spark, [{"product_id": 1, "price": 10}], carts, items)
+    ranked = values(anomalies.anomaly_scores(silver), "score", "cart_id", "main_trait")
     assert {cart_id for _, cart_id, _ in ranked[-4:]} == set(faults)
     assert (ranked[0][0], ranked[0][2]) == (0, None)
 

@@ -14,7 +14,8 @@ from tillhouse.tables import QUALITY_CHECK_LOG, QUALITY_REJECTS
 
 
 def found(spark, rules, **tables):
-    return values(check(rules, silver_of(spark, **tables), RUN), "rule_name", "entity_key", "details")
+    violations = check(rules, silver_of(spark, **tables), RUN)
+    return values(violations, "rule_name", "entity_key", "details")
 
 
 def test_the_rulebook_holds_the_rules_in_force(duck):
@@ -142,7 +143,8 @@ def test_a_replay_replaces_its_own_entries_even_by_none(spark, warehouse):
 
 
 def test_compacting_keeps_the_first_entry_as_it_is_and_can_be_repeated(spark, warehouse):
-    log = [entry(id=2), entry(id=8, checked_at=NOW), entry(id=9, details=""), entry(id=3, run_id="b")]
+    log = [entry(id=2), entry(id=8, checked_at=NOW)]
+    log += [entry(id=9, details=""), entry(id=3, run_id="run-2")]
     warehouse.replace(QUALITY_CHECK_LOG, rows_of(spark, QUALITY_CHECK_LOG, log))
     for _ in range(2):
         audit.compact_log(warehouse)

@@ -67,8 +67,9 @@ def test_merged_lines_equal_a_brute_force_merge_even_in_a_very_long_cart(spark):
     chance = random.Random(2)
 
     def random_line(products):
-        optional = {name: chance.choice([None, 0, 3, 8]) for name in ("total", "discountPercentage")}
-        return line(chance.randrange(products), chance.randint(-2, 9), chance.randint(1, 5)) | optional
+        usual = line(chance.randrange(products), chance.randint(-2, 9), chance.randint(1, 5))
+        total, discount = chance.choices([None, 0, 3, 8], k=2)
+        return usual | {"total": total, "discountPercentage": discount}
 
     sizes = [*range(12), 20_000]
     carts = [cart(n, products=[random_line(n // 2 + 1) for _ in range(n)]) for n in sizes]

@@ -2,14 +2,15 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOW, arrow_table, cart, line, product, response
-from tests.helpers import assert_same_rows, values
+from tests.builders import NOW, arrow_table, cart, line, product, response, rows_of
+from tests.helpers import assert_same_rows, computed_ahead, values
 from tillhouse.cli import STREAMS
 from tillhouse.quality.policy import STANDARD_POLICY
 from tillhouse.queries import streams
@@ -41,7 +42,7 @@ class Inbox:
     """A folder that files arrive in. After each one, the stream is started anew to catch up."""
 
     def __init__(self, folder: Path, warehouse, name: str):
-        self.folder, self.warehouse, self.name = folder / "inbox", warehouse, name
+        self.folder, self.warehouse, self.name = folder / name, warehouse, name
         self.source = QUALITY_CHECK_LOG if name == "gate-alerts" else FEED_PAYLOADS
         self.folder.mkdir()
 
@@ -54,13 +55,10 @@ class Inbox:
         self.job_after(arrow_table(FEED_PAYLOADS, list(responses))).catch_up(NOW)
 
 
-@pytest.mark.parametrize("name", RESULTS)
-def test_shuffled_overlapping_batches_and_a_crash_give_the_same_result(
-    spark, sample, duck, tmp_path, name
-):
-    data = TableFolder(spark, sample)
+def after_a_rough_ride(data: TableFolder, folder: Path, name: str):
+    """A stream's table after two shuffled, overlapping batches, the second applied twice."""
     warehouse = data.working_copy(BRONZE_CARTS, SILVER_PRODUCTS)
-    inbox = Inbox(tmp_path, warehouse, name)
+    inbox = Inbox(folder, warehouse, name)
     rows = pq.read_table(data.path(inbox.source))
     order = random.Random(8).sample(range(len(rows)), len(rows))
     inbox.job_after(rows.take(order[: len(order) * 3 // 5])).catch_up(NOW)
@@ -73,17 +71,28 @@ def test_shuffled_overlapping_batches_and_a_crash_give_the_same_result(
     with pytest.raises(StreamingQueryException, match="the cluster is gone"):
         replace(job, apply=crash_before_the_checkpoint).catch_up(NOW)
     job.catch_up(NOW)
+    return warehouse.read(RESULTS[name]).select(*RESULTS[name].columns).toArrow()
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample, tmp_path_factory, request):
+    ride = partial(after_a_rough_ride, TableFolder(spark, sample), tmp_path_factory.mktemp("in"))
+    with computed_ahead(request, test_order_repeats_and_crashes_change_nothing, ride) as futures:
+        yield futures
 
-    result = warehouse.read(RESULTS[name]).select(*RESULTS[name].columns)
+
+@pytest.mark.parametrize("name", RESULTS)
+def test_order_repeats_and_crashes_change_nothing(results, duck, name):
     expected = duck.sql(duckdb_sql(f"stream_{name.replace('-', '_')}"))
-    assert_same_rows(result.toArrow(), expected.to_arrow_table())
+    assert_same_rows(results[name].result(), expected.to_arrow_table())
 
 
 def test_an_emptied_cart_is_withdrawn_for_good_and_other_blocks_stay(spark, warehouse, tmp_path):
     catalogue = [{"product_id": 1}, {"product_id": 2, "category": "toys"}]
-    warehouse.replace(SILVER_PRODUCTS, spark.createDataFrame(arrow_table(SILVER_PRODUCTS, catalogue)))
+    warehouse.replace(SILVER_PRODUCTS, rows_of(spark, SILVER_PRODUCTS, catalogue))
     inbox = Inbox(tmp_path, warehouse, "category-sales")
-    inbox.deliver(response(1, "carts", [cart(1, line(1), line(2)), cart(IDS_PER_BLOCK, line(1, 3))]))
+    carts = [cart(1, line(1), line(2)), cart(IDS_PER_BLOCK, line(1, 3))]
+    inbox.deliver(response(1, "carts", carts))
     other_block = warehouse.read(sales.CART_CONTRIBUTIONS, ["1"]).inputFiles()
 
     inbox.deliver(response(3, "carts", [cart(1)], hours=2))
@@ -101,7 +110,8 @@ def test_a_late_product_covers_lines_up_to_both_ends_of_the_window(warehouse, tm
     )
     assert warehouse.read(checks.UNCOVERED_LINES).count() == 4
 
-    times = [after_midnight - 26, after_midnight - 26.01, before_midnight + 2, before_midnight + 2.01]
+    earliest, latest = after_midnight - 26, before_midnight + 2
+    times = [earliest, earliest - 0.01, latest, latest + 0.01]
     inbox.deliver(*(response(n, "products", [product(n)], at) for n, at in enumerate(times, 1)))
     assert values(warehouse.read(checks.UNCOVERED_LINES), "product_id") == [(2,), (4,)]
 

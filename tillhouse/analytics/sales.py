@@ -125,7 +125,8 @@ def by_category_without_rejects(silver: Silver, run: Run) -> DataFrame:
             rows = rows.withColumn("excluded", F.coalesce("rejected", "excluded")).drop("rejected")
         return rows
 
-    products = marked(silver.products.withColumn("excluded", F.lit(False)), ("sku",), ("product_id",))
+    products = silver.products.withColumn("excluded", F.lit(False))
+    products = marked(products, ("sku",), ("product_id",))
     lines = with_attributes(silver.items, products, "category", "excluded")
     lines = marked(lines, ("cart_id", "product_id"), ("cart_id",))
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.feed import monitoring
 from tillhouse.operators.rows import stacked
-from tillhouse.plans import backfill, daily, enrich, gold, history, incremental, repair, silver, star
+from tillhouse.plans import daily, enrich, gold, history, incremental, repair, silver, star
+from tillhouse.plans.backfill import backfill
 from tillhouse.plans.ingest import ingest
 from tillhouse.quality import audit, gate
 from tillhouse.quality.policy import QualityPolicy
@@ -127,7 +128,7 @@ def _gold(warehouse: Warehouse, run: Run, _: Namespace) -> None:
 @job("backfill", "feed", *POLICY)
 def _backfill(warehouse: Warehouse, run: Run, args: Namespace) -> None:
     """Build a new warehouse from all the runs of a feed."""
-    backfill.backfill(warehouse, _payloads(warehouse, run, args), run.at, _policy(args))
+    backfill(warehouse, _payloads(warehouse, run, args), run.at, _policy(args))
 
 
 @job("rebuild")

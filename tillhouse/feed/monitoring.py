@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feed.payloads import PAGE, TRY_ORDER, USABLE, classify, feed_records
+from tillhouse.feed.payloads import PAGE, TRY_ORDER, USABLE, classify, keyed_elements, landed
 from tillhouse.feed.records import PRODUCT_FIELDS
 from tillhouse.feed.snapshots import product_snapshots
 from tillhouse.functions.numbers import rounded_ratio
@@ -23,7 +23,8 @@ def volume_check(payloads: DataFrame, max_drift: float = MAX_VOLUME_DRIFT) -> Da
     It catches a source that answers 200 with an empty or half-filled list. The extract is counted
     rather than bronze, which never shrinks.
     """
-    counts = feed_records(payloads).groupBy("entity", "run_id").agg(F.count("*").alias("records"))
+    pages = landed(payloads, F.size(keyed_elements()))
+    counts = pages.groupBy("entity", "run_id").agg(F.sum("digest").alias("records"))
     runs = payloads.select("run_id").distinct()
     expected = runs.select(F.explode(F.lit(list(ENTITIES))).alias("entity"), "run_id")
     records, previous = F.col("records"), F.col("previous_records")
@@ -71,7 +72,8 @@ def lost_pages(payloads: DataFrame) -> DataFrame:
 
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """The JSON paths and types that each run's records hold, and the run that first had each."""
-    census = path_census(feed_records(payloads), "record", by=["entity", "run_id"])
+    records = landed(payloads, keyed_elements()).withColumn("record", F.explode("digest"))
+    census = path_census(records, "record", by=["entity", "run_id"])
     same_field = Window.partitionBy("entity", "path", "json_type")
     return census.withColumn("first_run_id", F.min("run_id").over(same_field))
 

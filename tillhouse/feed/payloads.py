@@ -62,23 +62,19 @@ def pages_to_land(screened: DataFrame, payloads: DataFrame) -> DataFrame:
     return last_per_key(usable(screened), PAGE, TRY_ORDER).join(tries, list(PAGE))
 
 
-def elements(classified: DataFrame) -> DataFrame:
-    """One row per element of each `array`: the variant `record` and its `record_no`, from 1."""
-    origin = [name for name in classified.columns if name not in ("array", "body")]
-    exploded = F.posexplode(json_values.elements_at(F.col("array"))).alias("record_no", "record")
-    return classified.select(*origin, exploded).withColumn("record_no", F.col("record_no") + 1)
+def landed(payloads: DataFrame, digest: Column) -> DataFrame:
+    """Per page, a `digest` of its last usable try's `array`, without a stop in the landing zone.
 
-
-def landed_elements(payloads: DataFrame) -> DataFrame:
-    """The elements of each page's last usable try, without a stop in the landing zone."""
-    tries = usable(classify(payloads)).select(*PAGE, *TRY_ORDER, "array")
-    return elements(last_per_key(tries, PAGE, TRY_ORDER))
+    The digest is taken from every try before the last is picked, so bodies are never shuffled.
+    """
+    tries = usable(classify(payloads)).select(*PAGE, *TRY_ORDER, digest.alias("digest"))
+    return last_per_key(tries, PAGE, TRY_ORDER)
 
 
-def feed_records(payloads: DataFrame) -> DataFrame:
-    """The landed elements that are objects with a readable id, which is all that bronze asks."""
-    record_id = read_field(F.col("record"), "id", "bigint")
-    return landed_elements(payloads).where(record_id.isNotNull())
+def keyed_elements() -> Column:
+    """The elements of `array` that are objects with a readable id, which is all bronze asks."""
+    elements = json_values.elements_at(F.col("array"))
+    return F.filter(elements, lambda element: read_field(element, "id", "bigint").isNotNull())
 
 
 @cache

@@ -5,7 +5,7 @@ state is involved, so batch jobs and streams share these functions.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,8 +86,17 @@ def typed(records: DataFrame, entity: str) -> DataFrame:
     are null for a loadable record. A cart also gets two arrays: `lines` as they stand in the
     record, and `items`, one merged line per product. A fault on any line refuses the whole cart.
     """
-    stages = {"products": _product_stages, "carts": _cart_stages}[entity]()
-    return reduce(with_fields, stages, records)
+    return with_fields(records, _typed_record(entity))
+
+
+def loadable_elements(entity: str, *columns: str) -> Column:
+    """The loadable records in a response's `array`: structs of `record_no` and these columns."""
+
+    def chosen(record: Column, place: Column) -> Column:
+        values = [record[name].alias(name) for name in columns]
+        return F.when(record["reason"].isNull(), F.struct((place + 1).alias("record_no"), *values))
+
+    return F.filter(F.transform(_typed_elements(entity), chosen), F.isnotnull)
 
 
 def loadable(records: DataFrame) -> DataFrame:
@@ -108,49 +117,71 @@ def cart_lines(carts: DataFrame, *keep: str) -> DataFrame:
 
 
 @cache
-def _product_stages() -> tuple[Column, ...]:
-    """The structs that `typed` expands in turn; each may use the fields of those before it."""
-    missing = names_where(_missing(PRODUCT_FIELDS))
-    refusal = _refusal(F.col("unreadable"), missing, not_array=F.lit(False))
-    return read_fields(F.col("record"), PRODUCT_FIELDS), refusal
+def _typed_record(entity: str) -> Column:
+    return _read(F.col("record"), entity)
 
 
 @cache
-def _cart_stages() -> tuple[Column, ...]:
-    record, path = F.col("record"), f"$.{LINES_MEMBER}"
-    typed_lines = F.transform(
-        elements_at(record, path), lambda line: read_fields(line, LINE_FIELDS, ON_LINE)
-    )
-    arrays = let(typed_lines, lambda it: F.struct(it.alias("lines"), _merged(it).alias("items")))
-    on_lines = F.coalesce(F.flatten("items.unreadable"), F.array())
-    missing_on_lines = {
-        ON_LINE + field.name: F.exists(f"items.{field.column}", F.isnull)
-        for field in LINE_FIELDS
-        if field.required
-    }
-    refusal = _refusal(
-        unreadable=F.concat("unreadable", on_lines),
-        missing=names_where(_missing(HEADER_FIELDS) | missing_on_lines),
-        not_array=F.isnull("lines") & value_at(record, path).isNotNull(),
-    )
-    return read_fields(record, HEADER_FIELDS), arrays, refusal
+def _typed_elements(entity: str) -> Column:
+    return F.transform(elements_at(F.col("array")), lambda record: _read(record, entity))
+
+
+def _read(record: Column, entity: str) -> Column:
+    return {"products": _product, "carts": _cart}[entity](record)
+
+
+def _product(record: Column) -> Column:
+    def judged(product: Column) -> Column:
+        missing = names_where(_missing(product, PRODUCT_FIELDS))
+        return _with_refusal(product, record, product["unreadable"], missing, F.lit(False))
+
+    return let(read_fields(record, PRODUCT_FIELDS), judged)
+
+
+def _cart(record: Column) -> Column:
+    path = f"$.{LINES_MEMBER}"
+
+    def assembled(lines: Column) -> Column:
+        return let(
+            read_fields(record, HEADER_FIELDS),
+            lambda header: header.withField("lines", lines).withField("items", _merged(lines)),
+        )
+
+    def judged(cart: Column) -> Column:
+        items = cart["items"]
+        on_lines = F.coalesce(F.flatten(items["unreadable"]), F.array())
+        missing = _missing(cart, HEADER_FIELDS) | {
+            ON_LINE + field.name: F.exists(items[field.column], F.isnull)
+            for field in LINE_FIELDS
+            if field.required
+        }
+        not_array = cart["lines"].isNull() & value_at(record, path).isNotNull()
+        unreadable = F.concat(cart["unreadable"], on_lines)
+        return _with_refusal(cart, record, unreadable, names_where(missing), not_array)
+
+    lines = F.transform(elements_at(record, path), lambda it: read_fields(it, LINE_FIELDS, ON_LINE))
+    return let(let(lines, assembled), judged)
+
 
+def _missing(values: Column, fields: Sequence[Field]) -> dict[str, Column]:
+    return {field.name: values[field.column].isNull() for field in fields if field.required}
 
-def _missing(fields: Sequence[Field]) -> dict[str, Column]:
-    return {field.name: F.isnull(field.column) for field in fields if field.required}
 
+def _with_refusal(
+    values: Column, record: Column, unreadable: Column, missing: Column, not_array: Column
+) -> Column:
+    """The struct `values` with the first `reason` that applies, and its `fields`."""
 
-def _refusal(unreadable: Column, missing: Column, not_array: Column) -> Column:
-    def because(reason: str | None, fields: Column) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), fields.alias("fields"))
+    def because(reason: str, fields: Column) -> Column:
+        return F.array(F.lit(reason), fields)
 
-    return (
-        F.when(~is_object(F.col("record")), because("not_object", F.lit(None)))
+    refusal = (
+        F.when(~is_object(record), because("not_object", F.lit(None)))
         .when(not_array, because("not_array", F.lit(LINES_MEMBER)))
         .when(F.size(unreadable) > 0, because("bad_value", listed(unreadable)))
         .when(F.size(missing) > 0, because("missing_required", listed(missing)))
-        .otherwise(because(None, F.lit(None)))
     )
+    return let(refusal, lambda it: values.withField("reason", it[0]).withField("fields", it[1]))
 
 
 def _merged(lines: Column) -> Column:

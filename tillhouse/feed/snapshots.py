@@ -1,9 +1,10 @@
 """What each daily extract says: per run and id, the run's last loadable record."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.feed import records
-from tillhouse.feed.payloads import FEED_ORDER, landed_elements, of_entity
+from tillhouse.feed.payloads import FEED_ORDER, landed, of_entity
+from tillhouse.feed.records import loadable_elements
 from tillhouse.operators.rows import last_per_key
 
 
@@ -18,6 +19,6 @@ def cart_snapshots(payloads: DataFrame, *columns: str) -> DataFrame:
 
 
 def _snapshots(payloads: DataFrame, entity: str, key: str, columns: tuple[str, ...]) -> DataFrame:
-    typed = records.typed(landed_elements(of_entity(payloads, entity)), entity)
-    candidates = records.loadable(typed).select(*FEED_ORDER, key, *columns)
+    pages = landed(of_entity(payloads, entity), loadable_elements(entity, key, *columns))
+    candidates = pages.select("run_id", "page_no", F.inline("digest"))
     return last_per_key(candidates, ["run_id", key], FEED_ORDER).select("run_id", key, *columns)

@@ -54,8 +54,8 @@ def read_fields(record: Column, fields: Sequence[Field], prefix: str = "") -> Co
 
         def with_faults(values: Column) -> Column:
             faults = {
-                prefix + field.name: values[field.column].isNull() & value.cast("string").isNotNull()
-                for field, value in given.items()
+                prefix + field.name: F.isnull(values[field.column]) & ~F.isnull(it.cast("string"))
+                for field, it in given.items()
                 if field.kind != "string"
             }
             columns = [values[field.column].alias(field.column) for field in fields]

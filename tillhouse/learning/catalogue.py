@@ -54,7 +54,7 @@ def classify(examples: DataFrame) -> DataFrame:
         blanks = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         return examples.select(*kept).withColumns(blanks)
     if labels > MAX_LABELS:
-        raise ValueError(f"{labels} distinct labels are more than the {MAX_LABELS} a model can hold")
+        raise ValueError(f"a model holds up to {MAX_LABELS} distinct labels, not {labels}")
 
     indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(training)
     counter = CountVectorizer(

@@ -45,6 +45,7 @@ def change_feed(payloads: DataFrame) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    changed = F.when(action == "update", differing(old, new, PRODUCT_VALUES))
     return (
         side_by_side(carried_forward, snapshots, ["run_id", "product_id"])
         .where(~old.eqNullSafe(new))
@@ -52,7 +53,7 @@ def change_feed(payloads: DataFrame) -> DataFrame:
             "run_id",
             "product_id",
             action.alias("action"),
-            F.when(action == "update", differing(old, new, PRODUCT_VALUES)).alias("changed_columns"),
+            changed.alias("changed_columns"),
             old["price"].alias("old_price"),
             new["price"].alias("new_price"),
         )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feed import bronze
 from tillhouse.feed.records import LINE_COLUMNS, cart_items
+from tillhouse.functions.text import differing
 from tillhouse.operators.rows import side_by_side, stacked
 from tillhouse.plans import gold, silver
 from tillhouse.run import Run
@@ -28,7 +29,7 @@ def sync_cart_items(warehouse: Warehouse, run: Run) -> DataFrame:
     key, compared = SILVER_CART_ITEMS.key, ("user_id", *LINE_COLUMNS)
     stored = warehouse.read(SILVER_CART_ITEMS)
     old, new = F.col("old"), F.col("new")
-    same = F.struct(*(old[name] for name in compared)) == F.struct(*(new[name] for name in compared))
+    same = differing(old, new, compared) == ""
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(~same, "update")
 
     with Scratch(warehouse.spark) as scratch:

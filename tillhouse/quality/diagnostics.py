@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.feed import bronze
 from tillhouse.feed.records import LINE_COLUMNS, PRODUCT_VALUES, cart_lines
 from tillhouse.functions.fields import read_field
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.text import differing, stripped
 from tillhouse.operators.components import groups_by_shared_label
 from tillhouse.operators.ordered import exact_median
-from tillhouse.operators.rows import join_summary, side_by_side
+from tillhouse.operators.rows import join_summary, last_per_key, side_by_side
 from tillhouse.sources.scratch import saved
 from tillhouse.tables import CHANGING_PRODUCT_COLUMNS, FIXED_PRODUCT_COLUMNS
 
@@ -70,9 +71,7 @@ def resubmitted_carts(carts: DataFrame, items: DataFrame) -> DataFrame:
     Contents are compared by their number of lines and a 128-bit fingerprint that ignores order,
     so no cart's lines and no group's carts are ever gathered.
     """
-    halves = [
-        F.bit_xor(F.xxhash64(F.lit(seed), "product_id", "quantity", "product_id")) for seed in (1, 2)
-    ]
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "product_id", "quantity")) for seed in (1, 2)]
     contents = items.groupBy("cart_id").agg(F.struct(F.count("*"), *halves).alias("content"))
     described = saved(
         carts.select("cart_id", "user_id", "discounted_total").join(contents, "cart_id")
@@ -101,6 +100,35 @@ def headers_without_lines(carts: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def unknown_products(
+    items: DataFrame, products: DataFrame, bronze_products: DataFrame
+) -> DataFrame:
+    """The products that are sold but not in the catalogue, with the sales that gold loses by it.
+
+    `cause` says what to do: `not_loaded_yet` heals at the next load, `unloadable` needs the named
+    `fields` fixed at the source, and `never_delivered` needs the product fetched.
+    """
+    sales = items.groupBy("product_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        sum_or_zero("line_discounted_total").alias("net"),
+    )
+    # A record too broken to show its id is known by its bronze key.
+    delivered = bronze.typed(bronze_products, "products").select(
+        F.coalesce("product_id", "record_key").alias("product_id"),
+        F.isnull("reason").alias("loadable"),
+        "record_key",
+        "fields",
+    )
+    best = last_per_key(delivered, ["product_id"], ["loadable", "record_key"])
+    cause = F.when(F.col("loadable"), "not_loaded_yet").when(~F.col("loadable"), "unloadable")
+    return (
+        sales.join(products, "product_id", "left_anti")
+        .join(best, "product_id", "left")
+        .select(*sales.columns, cause.otherwise("never_delivered").alias("cause"), "fields")
+    )
+
+
 def price_outliers(items: DataFrame, factor: int = 3, min_lines: int = 5) -> DataFrame:
     """Lines priced more than `factor` times above or below their product's exact median.
 

@@ -60,9 +60,12 @@ def violations_in(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str] =
     key = f"concat_ws('/', {key_parts})" if subject.key else "string(NULL)"
 
     def finding(rule: Rule) -> str:
-        values = literal(rule.name), literal(rule.severity), key, message(rule.details, column_types)
-        named = (f"{value} AS {name}" for name, value in zip(VIOLATION_COLUMNS, values, strict=True))
-        return f"CASE WHEN {rule.broken_when} THEN struct({', '.join(named)}) END"
+        return f"""CASE WHEN {rule.broken_when} THEN struct(
+            {literal(rule.name)} AS rule_name,
+            {literal(rule.severity)} AS severity,
+            {key} AS entity_key,
+            {message(rule.details, column_types)} AS details
+        ) END"""
 
     findings = f"inline(array({', '.join(map(finding, rules))}))"
     target = f"{literal(subject.table.name)} AS target_table"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import audit, diagnostics, profile, trends
+from tillhouse.quality import audit, bridge, diagnostics, profile, trends
 from tillhouse.sources.folder import TableFolder
 from tillhouse.tables import BRONZE_CARTS, BRONZE_PRODUCTS, QUALITY_CHECK_LOG, QUALITY_RULES
 
@@ -58,6 +58,18 @@ def headers_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.headers_without_lines(silver.carts, silver.items)
 
 
+def unknown_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are sold but missing from the catalogue, with the cause and the lost sales."""
+    data = TableFolder(spark, data_dir)
+    silver = data.silver
+    return diagnostics.unknown_products(silver.items, silver.products, data.read(BRONZE_PRODUCTS))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps that lead from the net revenue that headers state to the one that gold shows."""
+    return bridge.revenue_bridge(TableFolder(spark, data_dir).silver)
+
+
 def line_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced far from their product's median."""
     return diagnostics.price_outliers(TableFolder(spark, data_dir).silver.items)

@@ -69,7 +69,7 @@ def ingest_gold(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -> DataF
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -> DataFrame:
-    """Take the whole feed through a new warehouse; return gold, which a failed gate leaves empty."""
+    """Take the whole feed through a new warehouse; return gold, or nothing if a gate fails."""
     data = TableFolder(spark, data_dir)
     warehouse = data.working_copy()
     daily.run_daily(warehouse, data.read(FEED_PAYLOADS), run)
@@ -77,7 +77,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -> Da
 
 
 def daily_run_with_restart(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -> DataFrame:
-    """A restart drill: stop the daily run between two silver writes, resume, and count the tables."""
+    """A drill: stop the daily run between two silver writes, resume it, and count the tables."""
     data = TableFolder(spark, data_dir)
     warehouse = data.working_copy(*BRONZE_TABLES, *SILVER_TABLES, QUALITY_CHECK_LOG)
     daily.run_daily(warehouse, data.read(FEED_PAYLOADS), run, stop_after="silver_products")

@@ -103,4 +103,5 @@ def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and users that hold more than a thousandth of all lines."""
-    return estimates.heavy_keys(TableFolder(spark, data_dir).silver.items, ["product_id", "user_id"])
+    items = TableFolder(spark, data_dir).silver.items
+    return estimates.heavy_keys(items, ["product_id", "user_id"])

@@ -50,8 +50,11 @@ def unloadable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bronze records that silver refuses; return the reason and fields of each."""
     data = TableFolder(spark, data_dir)
     warehouse = data.working_copy()
-    for entity, table in BRONZE_BY_ENTITY.items():
-        silver.set_aside(warehouse, table, bronze.typed(data.read(table), entity))
+    steps = [
+        partial(silver.set_aside, warehouse, table, bronze.typed(data.read(table), entity))
+        for entity, table in BRONZE_BY_ENTITY.items()
+    ]
+    together(spark, *steps)
     return warehouse.read(UNLOADABLE_RECORDS).drop("content")
 
 

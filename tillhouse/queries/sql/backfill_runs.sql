@@ -23,8 +23,8 @@ products AS (
         newest.source_updated_at AS source_updated_at
     )
     FROM (SELECT DISTINCT ON (stage, product_id) * FROM product_loads ORDER BY run_id) AS oldest
-    JOIN (SELECT DISTINCT ON (stage, product_id) * FROM product_loads ORDER BY run_id DESC) AS newest
-        ON newest.stage = oldest.stage AND newest.product_id = oldest.product_id
+    JOIN (SELECT DISTINCT ON (stage, product_id) * FROM product_loads ORDER BY run_id DESC)
+        AS newest ON newest.stage = oldest.stage AND newest.product_id = oldest.product_id
 ),
 carts AS (SELECT DISTINCT ON (stage, cart_id) * FROM cart_loads ORDER BY run_id DESC),
 items AS (

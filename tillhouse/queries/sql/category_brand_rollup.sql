@@ -1,5 +1,6 @@
 SELECT
-    CASE grouping(category, brand) WHEN 0 THEN 'brand' WHEN 1 THEN 'category' ELSE 'all' END AS grain,
+    CASE grouping(category, brand) WHEN 0 THEN 'brand' WHEN 1 THEN 'category' ELSE 'all' END
+        AS grain,
     category,
     brand,
     count(DISTINCT product_id) AS nb_produits,

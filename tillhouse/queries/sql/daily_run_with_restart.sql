@@ -19,13 +19,15 @@ totals (table_name, row_count, control_total) AS (
     UNION ALL SELECT 'bronze_carts', count(*), NULL FROM bronze_carts
     UNION ALL SELECT 'silver_products', count(*), sum(price) FROM silver_products
     UNION ALL SELECT 'silver_carts', count(*), sum(discounted_total) FROM silver_carts
-    UNION ALL SELECT 'silver_cart_items', count(*), sum(line_discounted_total) FROM silver_cart_items
+    UNION ALL
+    SELECT 'silver_cart_items', count(*), sum(line_discounted_total) FROM silver_cart_items
     UNION ALL SELECT 'quality_rejects', count(*), NULL FROM found WHERE severity = 'reject'
     UNION ALL
     SELECT 'quality_check_log', count(*) + (SELECT count(*) FROM found), NULL
     FROM quality_check_log WHERE run_id != 'run-1'
     UNION ALL
-    SELECT 'gold_sales_by_category', count(*), sum(ca_net) FROM {{sales_by_category}} WHERE (FROM gate)
+    SELECT 'gold_sales_by_category', count(*), sum(ca_net)
+    FROM {{sales_by_category}} WHERE (FROM gate)
     UNION ALL
     SELECT 'gold_top_products', count(*), sum(ca_net) FROM {{top_products}} WHERE (FROM gate)
 )

@@ -27,14 +27,18 @@ WITH offered (target_table, batch, row_key, bad, missing) AS (
 SELECT
     target_table,
     batch,
-    count(*) AS batch_rows,
+    count(row_key) AS batch_rows,
     count(*) FILTER (bad) AS bad_values,
     count(*) FILTER (missing AND NOT bad) AS missing_required,
     count(DISTINCT row_key) FILTER (holders > 1 AND NOT bad AND NOT missing) AS repeated_keys,
     bad_values + missing_required + repeated_keys = 0 AS loaded,
     if(loaded, batch_rows, 0) AS stored_rows
 FROM (
+    SELECT target_table, unnest(['raw', 'prepared']) AS batch
+    FROM unnest(['silver_products', 'silver_carts', 'silver_cart_items']) AS names (target_table)
+)
+LEFT JOIN (
     SELECT *, count(*) OVER (PARTITION BY target_table, batch, row_key, bad, missing) AS holders
     FROM offered
-)
+) USING (target_table, batch)
 GROUP BY target_table, batch

@@ -6,7 +6,8 @@ SELECT
     review ->> 'comment' AS review_text,
     review ->> 'reviewerName' AS reviewer_name
 FROM (
-    SELECT product_id, unnest(nested) AS review, generate_subscripts(nested, 1)::INTEGER AS review_no
+    SELECT
+        product_id, unnest(nested) AS review, generate_subscripts(nested, 1)::INTEGER AS review_no
     FROM (SELECT product_id, json_extract(doc, '$.reviews[*]') AS nested FROM {{current_products}})
 )
 WHERE json_type(review) = 'OBJECT'

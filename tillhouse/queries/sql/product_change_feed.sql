@@ -9,8 +9,7 @@ changes AS (
     SELECT
         side AS run_id,
         product_id,
-        CASE WHEN o.present IS NULL THEN 'insert' WHEN n.present IS NULL THEN 'delete' ELSE 'update' END
-            AS action,
+        if(o.present, if(n.present, 'update', 'delete'), 'insert') AS action,
         string_agg(name, ',' ORDER BY name)
             FILTER (o.present AND n.present AND o.cell IS DISTINCT FROM n.cell) AS changed_columns,
         max(o.cell) FILTER (name = 'price')::DECIMAL(10, 2) AS old_price,

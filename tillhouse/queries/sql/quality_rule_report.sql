@@ -9,7 +9,8 @@ WITH keyed AS (
 paired AS (
     SELECT
         *,
-        coalesce(lag(current_keys) OVER (PARTITION BY rule_name ORDER BY run_id), []) AS earlier_keys,
+        coalesce(lag(current_keys) OVER (PARTITION BY rule_name ORDER BY run_id), [])
+            AS earlier_keys,
         len(list_intersect(current_keys, earlier_keys)) AS lasting
     FROM keyed
 )

@@ -1,6 +1,9 @@
 WITH tags AS (
     SELECT DISTINCT product_id, lower(trim(element ->> '$', ' ')) AS tag
-    FROM (SELECT product_id, unnest(json_extract(doc, '$.tags[*]')) AS element FROM {{current_products}})
+    FROM (
+        SELECT product_id, unnest(json_extract(doc, '$.tags[*]')) AS element
+        FROM {{current_products}}
+    )
     WHERE json_type(element) = 'VARCHAR' AND tag != ''
 )
 SELECT

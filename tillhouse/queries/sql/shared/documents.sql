@@ -1,3 +1,3 @@
 -- The rows of `records`, with `doc` set where the content is a JSON object.
-SELECT *, CASE WHEN json_valid(content) AND regexp_matches(content, '^\s*\{') THEN content END AS doc
+SELECT *, if(json_valid(content) AND regexp_matches(content, '^\s*\{'), content, NULL) AS doc
 FROM records

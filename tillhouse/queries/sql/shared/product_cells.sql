@@ -4,8 +4,8 @@ FROM (
     SELECT COLUMNS(*)::VARCHAR
     FROM (
         SELECT
-            side, product_id, title, category, brand, sku, price, discount_percentage, rating, stock,
-            availability_status, minimum_order_quantity, source_created_at, source_updated_at
+            side, product_id, title, category, brand, sku, price, discount_percentage, rating,
+            stock, availability_status, minimum_order_quantity, source_created_at, source_updated_at
         FROM compared
     )
 ) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (side, product_id))))

@@ -45,6 +45,7 @@ UNION ALL
 SELECT stage, 'products_brand_completeness', 'warning', NULL,
     concat('taux de brand nuls = ', (2000 * unbranded + size) // (2 * size) * 0.1, ' pourcent')
 FROM (
-    SELECT stage, count(*) AS size, count(*) - count(brand) AS unbranded FROM products GROUP BY stage
+    SELECT stage, count(*) AS size, count(*) - count(brand) AS unbranded
+    FROM products GROUP BY stage
 )
 WHERE 10 * unbranded > 3 * size

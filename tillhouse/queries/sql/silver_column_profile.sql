@@ -1,20 +1,21 @@
+-- A row of nulls with weight 0 gives an empty table its profile too.
 WITH cells AS (
     SELECT 'silver_products' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_products)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT 1 AS n, COLUMNS(*)::VARCHAR FROM silver_products UNION ALL BY NAME SELECT 0 AS n)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (n))))
     UNION ALL
     SELECT 'silver_carts', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_carts)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT 1 AS n, COLUMNS(*)::VARCHAR FROM silver_carts UNION ALL BY NAME SELECT 0 AS n)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (n))))
     UNION ALL
     SELECT 'silver_cart_items', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_cart_items)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT 1 AS n, COLUMNS(*)::VARCHAR FROM silver_cart_items UNION ALL BY NAME SELECT 0 AS n)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (n))))
 ),
 counted AS (
     SELECT
-        *,
-        count(*) AS times,
+        * EXCLUDE (n),
+        sum(n) AS times,
         CASE WHEN column_name NOT IN ('title', 'category', 'brand', 'sku', 'availability_status')
             THEN TRY_CAST(cell AS DECIMAL(22, 2))
         END AS number

@@ -14,7 +14,7 @@ FROM silver_products
 LEFT JOIN (
     SELECT product_id, sum(quantity) AS units
     FROM silver_cart_items
-    WHERE quantity > 0
-        AND transformed_at > (SELECT max(transformed_at) FROM silver_cart_items) - INTERVAL 168 HOURS
+    WHERE quantity > 0 AND transformed_at >
+        (SELECT max(transformed_at) FROM silver_cart_items) - INTERVAL 168 HOURS
     GROUP BY product_id
 ) USING (product_id)

@@ -9,7 +9,10 @@ favourites AS (
     ORDER BY sum(quantity) DESC, category
 ),
 spend AS (
-    SELECT user_id, count(*) AS nb_paniers, (100 * coalesce(sum(discounted_total), 0))::BIGINT AS cents
+    SELECT
+        user_id,
+        count(*) AS nb_paniers,
+        (100 * coalesce(sum(discounted_total), 0))::BIGINT AS cents
     FROM silver_carts GROUP BY user_id
 )
 SELECT

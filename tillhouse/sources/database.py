@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 
 from tillhouse.session import prepare
 from tillhouse.tables import Table
@@ -35,10 +35,15 @@ class Database:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Empty the table, keeping its definition and grants, and insert the rows in batches.
 
-        Each task commits by itself, so after a failure the call must be repeated.
+        Each task commits by itself, and one that is lost just after its commit inserts its rows
+        again. So the rows are counted afterwards, and after any error the call must be repeated.
         """
         writer = self._writer(table, table.conform(rows))
         writer.options(truncate="true", batchsize=str(ROWS_PER_BATCH)).mode("overwrite").save()
+        sent = rows.count()
+        (stored,) = self._ask(f"SELECT COUNT(*) AS stored_rows FROM {table.name}")
+        if stored != sent:
+            raise RuntimeError(f"{table.name} holds {stored} rows after {sent} were written")
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, fetched in parallel ranges if its key starts with an integer."""
@@ -50,11 +55,14 @@ class Database:
         if table.columns[key] not in ("int", "bigint"):
             return {}
         query = f'SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {table.name}'
-        lowest, highest = self._reader().option("query", query).load().first()
+        lowest, highest = self._ask(query)
         if lowest is None:
             return {}
         return {"partitionColumn": key, "lowerBound": str(lowest), "upperBound": str(highest)}
 
+    def _ask(self, query: str) -> Row:
+        return self._reader().option("query", query).load().first()
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
 

@@ -8,14 +8,16 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Silver, Table
 
+# A long backlog is worked off in batches of this size, so that a crash loses little.
+DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
+
 
 def stream_parquet(
     spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at `path`, present and future, as a stream with the table's schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
+    reader = spark.readStream.schema(table.ddl).options(**limit)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -113,7 +113,7 @@ class Warehouse:
         with self._publishing:
             if parts is not None:
                 if strays := sorted(folders.keys() - set(parts)):
-                    raise ValueError(f"{table.name}: rows fall outside the replaced parts: {strays}")
+                    raise ValueError(f"{table.name}: rows outside the replaced parts: {strays}")
                 # Steps that run side by side may have replaced other parts in the meantime.
                 base = self._latest(table)
                 folders |= {part: path for part, path in base.folders.items() if part not in parts}

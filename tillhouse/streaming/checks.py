@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.feed.payloads import FETCH_ORDER
 from tillhouse.feed.records import HEADER_COLUMNS, cart_items
 from tillhouse.functions.numbers import MONEY, array_sum
 from tillhouse.functions.times import microseconds
@@ -58,7 +59,7 @@ def cart_checks_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     violation is logged and doesn't stop the stream.
     """
     warehouse.create(CART_CHECK_LOG, CART_REJECTS)
-    carts = loadable_records(payloads, "carts").select(*ORIGIN, *HEADER_COLUMNS, "items")
+    carts = loadable_records(payloads, "carts", *HEADER_COLUMNS, "items")
 
     def apply(batch: DataFrame, _: Run) -> None:
         with cached(cart_violations(batch)) as violations:
@@ -95,9 +96,9 @@ def orphan_lines_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     join of the two streams could do neither, as it waits for a watermark and then forgets.
     """
     warehouse.create(UNCOVERED_LINES)
-    products = loadable_records(payloads, "products").select("product_id", "fetched_at")
-    lines = cart_items(loadable_records(payloads, "carts"), "payload_id", "record_no", "fetched_at")
-    both = stacked([lines.select(*UNCOVERED_LINES.columns), products])
+    products = loadable_records(payloads, "products", "product_id")
+    lines = cart_items(loadable_records(payloads, "carts", "cart_id", "items"), *FETCH_ORDER)
+    both = stacked([lines, products]).select(*UNCOVERED_LINES.columns)
 
     def apply(batch: DataFrame, _: Run) -> None:
         new_lines = batch.where(F.isnotnull("cart_id"))

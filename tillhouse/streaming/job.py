@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feed import payloads as feed
-from tillhouse.feed import records
+from tillhouse.feed.payloads import TRY_ORDER, classify, of_entity, usable
+from tillhouse.feed.records import loadable_elements
 from tillhouse.run import Run
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse, parts_in
@@ -92,7 +93,10 @@ def add_new_rows(warehouse: Warehouse, table: Table, batch: DataFrame) -> set[st
     )
 
 
-def loadable_records(payloads: DataFrame, entity: str) -> DataFrame:
-    """The typed, loadable records of every usable response of an entity, earlier tries too."""
-    responses = feed.usable(feed.classify(feed.of_entity(payloads, entity)))
-    return records.loadable(records.typed(feed.elements(responses), entity))
+def loadable_records(payloads: DataFrame, entity: str, *columns: str) -> DataFrame:
+    """These columns of the loadable records in every usable response, earlier tries too.
+
+    Each row also has its `run_id` and its place in the order of fetching.
+    """
+    responses = usable(classify(of_entity(payloads, entity)))
+    return responses.select("run_id", *TRY_ORDER, F.inline(loadable_elements(entity, *columns)))

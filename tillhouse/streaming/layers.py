@@ -63,7 +63,7 @@ def silver_products_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJ
     the stream or, for a new product, come from its first record, even if that arrives late.
     """
     warehouse.create(LIVE_PRODUCTS)
-    delivered = loadable_records(payloads, "products").select(*PRODUCT_COLUMNS, *FETCH_ORDER)
+    delivered = loadable_records(payloads, "products", *PRODUCT_COLUMNS).drop("run_id")
 
     def apply(batch: DataFrame, run: Run) -> None:
         delivery = F.struct(*FETCH_ORDER)

@@ -44,14 +44,15 @@ def feed_health_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     """Keep `feed_health`: responses, retries, refusals and elements per feed and UTC hour."""
     hourly = (
         classify(payloads)
-        .select("payload_id", "entity", "fetched_at", "attempt", "status", element_count().alias("n"))
+        .withColumn("elements", element_count())
+        .select("payload_id", "entity", "fetched_at", "attempt", "status", "elements")
         .dropDuplicates(["payload_id"])
         .groupBy("entity", F.window("fetched_at", "1 hour"))
         .agg(
             F.count("*").alias("payloads"),
             F.count_if(F.col("attempt") > 1).alias("retries"),
             F.count_if(F.col("status") != USABLE).alias("refused"),
-            sum_or_zero("n", "bigint").alias("elements"),
+            sum_or_zero("elements", "bigint").alias("elements"),
         )
         .withColumn("hour_start", F.col("window.start"))
     )

@@ -39,7 +39,7 @@ def price_changes_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJob
     kept. A batch derives the events of its own products anew, from its earliest day on.
     """
     warehouse.create(PRICE_CHANGES)
-    prices = loadable_records(payloads, "products").select(*DELIVERED_PRICES.columns)
+    prices = loadable_records(payloads, "products", "product_id", "price")
 
     def apply(batch: DataFrame, _: Run) -> None:
         touched = add_new_rows(warehouse, DELIVERED_PRICES, batch)

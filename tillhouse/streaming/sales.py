@@ -39,7 +39,7 @@ def category_sales_stream(
     the blocks. Nothing is ever subtracted, so nothing can be subtracted twice.
     """
     warehouse.create(LIVE_SALES)
-    carts = loadable_records(payloads, "carts").select(
+    carts = loadable_records(payloads, "carts", "cart_id", "items").select(
         "cart_id", F.struct(*FETCH_ORDER).alias("delivery"), "items"
     )
 
