@@ -14,12 +14,14 @@ from tillhouse.plans.backfill import backfill
 from tillhouse.run import Run
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
+    BLOCKED_CART_TABLES,
     BRONZE_CARTS,
     CORE_TABLES,
     FEED_REJECTS,
     GOLD_HISTORY,
     GOLD_SALES_BY_CATEGORY,
     GOLD_TOP_PRODUCTS,
+    IDS_PER_BLOCK,
     QUALITY_CHECK_LOG,
     QUALITY_VERDICTS,
     SILVER_CART_ITEMS,
@@ -160,6 +162,20 @@ def test_a_backfill_ends_like_the_daily_runs_one_by_one(spark, after_day_2, ware
     assert gold.published_by(warehouse) == "day-1"
 
 
+def test_a_lean_run_adds_new_carts_without_rewriting_the_old_ones(spark, after_day_1, tmp_path):
+    def old_files():
+        return [warehouse.read(table, ["0"]).inputFiles() for table in BLOCKED_CART_TABLES]
+
+    warehouse = copy_of(after_day_1, tmp_path)
+    repair.partition_carts(warehouse)
+    before = old_files()
+    new_cart = response(9, "carts", [cart(IDS_PER_BLOCK, line(4))], hours=24, run_id="day-2")
+    daily.run_daily(warehouse, feed_of(spark, new_cart), Run("day-2", NOW), delivered_only=True)
+
+    assert all(before) and old_files() == before
+    assert values(warehouse.read(GOLD_HISTORY))[-1] == ("day-2", "day-2", Decimal("324.01"))
+
+
 def test_syncing_removes_the_stale_line_and_opens_the_gate(spark, after_day_2, tmp_path, capsys):
     warehouse, run = copy_of(after_day_2, tmp_path), Run("repair", NOW)
     check = ["check", "--warehouse", warehouse.root]

@@ -17,11 +17,11 @@ from tillhouse.queries import streams
 from tillhouse.queries.sql import duckdb_sql
 from tillhouse.sources.folder import TableFolder, stream_parquet
 from tillhouse.streaming import checks, monitors, prices, sales
-from tillhouse.streaming.job import IDS_PER_BLOCK
 from tillhouse.tables import (
     BRONZE_CARTS,
     FEED_PAYLOADS,
     GOLD_HISTORY,
+    IDS_PER_BLOCK,
     QUALITY_CHECK_LOG,
     SILVER_PRODUCTS,
 )

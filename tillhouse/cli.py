@@ -66,6 +66,7 @@ ARGUMENTS = {
     "--sql-rules": {"help": "folder of further rules: <silver table>/<name>.sql"},
     "--max-reject-rate": {"type": Decimal, "default": gate.MAX_REJECT_RATE},
     "--max-drift": {"type": float, "default": monitoring.MAX_VOLUME_DRIFT},
+    "--delivered-only": {"action": "store_true", "help": "don't retype older bronze records"},
     "--stop-after": {"choices": daily.LOADS},
     "--from-start": {"action": "store_true", "help": "don't resume an unfinished run"},
     "--every": {"help": "keep running, with a batch at intervals such as '1 minute'"},
@@ -87,11 +88,19 @@ def job(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
-@job("daily", *FEED, *POLICY, "--stop-after", "--from-start")
+@job("daily", *FEED, *POLICY, "--delivered-only", "--stop-after", "--from-start")
 def _daily(warehouse: Warehouse, run: Run, args: Namespace) -> None:
     """Take responses to bronze, silver, the gates and, if these pass, gold."""
-    payloads, resume = _payloads(warehouse, run, args), not args.from_start
-    _decide(daily.run_daily(warehouse, payloads, run, _policy(args), args.stop_after, resume) or [])
+    verdicts = daily.run_daily(
+        warehouse,
+        _payloads(warehouse, run, args),
+        run,
+        _policy(args),
+        delivered_only=args.delivered_only,
+        stop_after=args.stop_after,
+        resume=not args.from_start,
+    )
+    _decide(verdicts or [])
 
 
 @job("check-volume", "feed", "--max-drift")
@@ -137,6 +146,12 @@ def _rebuild(warehouse: Warehouse, run: Run, _: Namespace) -> None:
     repair.rebuild(warehouse, run)
 
 
+@job("partition-carts")
+def _partition_carts(warehouse: Warehouse, *_: object) -> None:
+    """Store the cart tables by block of ids, so that loads rewrite only the recent blocks."""
+    repair.partition_carts(warehouse)
+
+
 @job("sync-items")
 def _sync_items(warehouse: Warehouse, run: Run, _: Namespace) -> None:
     """Merge the bronze carts into the item table, deleting the lines that they no longer hold."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.rows import stacked
 from tillhouse.plans import gold, silver
-from tillhouse.plans.ingest import ingest
+from tillhouse.plans.ingest import delivered_since, ingest
 from tillhouse.quality import gate
 from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
@@ -73,27 +73,37 @@ def run_daily(
     payloads: DataFrame,
     run: Run,
     policy: QualityPolicy = STANDARD_POLICY,
+    *,
+    delivered_only: bool = False,
     stop_after: str | None = None,
     resume: bool = True,
 ) -> list[Row] | None:
     """Take responses through every layer and return the three verdicts.
 
-    After a failed gate, gold stays as the last good run left it. `stop_after` names one of
-    `LOADS` and ends the run there, without verdicts. A run that stopped or crashed goes on after
-    its finished loads when it is started again; pass `resume=False` if its input has changed.
+    After a failed gate, gold stays as the last good run left it.
+
+    Silver is loaded from all of bronze. With `delivered_only` it is loaded just from what these
+    responses brought, which gives the same values as long as every earlier run has finished.
+
+    `stop_after` names one of `LOADS` and ends the run there, without verdicts. A run that stopped
+    or crashed goes on after its finished loads when it is started again; pass `resume=False` if
+    its input has changed.
     """
     wanted = LOADS if stop_after is None else LOADS[: LOADS.index(stop_after) + 1]
     warehouse.create(*CORE_TABLES)
     journal = Journal(warehouse, run, resume)
 
+    def to_bronze(entity: str) -> dict[str, Any]:
+        return asdict(ingest(warehouse, entity, payloads, run))
+
+    def to_silver(entity: str) -> dict[str, int]:
+        rows = delivered_since(warehouse, entity, payloads) if delivered_only else None
+        return silver.load(warehouse, entity, run, bronze_rows=rows)
+
     def load(entity: str) -> None:
-        steps = {
-            f"bronze_{entity}": lambda: asdict(ingest(warehouse, entity, payloads, run)),
-            f"silver_{entity}": lambda: silver.load(warehouse, entity, run),
-        }
-        for name, step in steps.items():
+        for name, step in {f"bronze_{entity}": to_bronze, f"silver_{entity}": to_silver}.items():
             if name in wanted:
-                journal.once(name, step)
+                journal.once(name, partial(step, entity))
 
     together(warehouse.spark, *(partial(load, entity) for entity in ENTITIES))
     if stop_after is not None:

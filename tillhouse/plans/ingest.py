@@ -38,7 +38,7 @@ def ingest(warehouse: Warehouse, entity: str, payloads: DataFrame, run: Run) ->
 
     Of records that share an id, the last in the feed wins. A stored row keeps its `loaded_at`,
     and keys that the feed lacks stay. Refused responses and elements without a readable id go to
-    `feed_rejects`.
+    `feed_rejects`. A run is landed whole, so `payloads` must hold all tries of its runs.
     """
     table, landing = BRONZE_BY_ENTITY[entity], Landing(warehouse, entity)
     warehouse.create(table)
@@ -56,6 +56,12 @@ def ingest(warehouse: Warehouse, entity: str, payloads: DataFrame, run: Run) ->
     return IngestReport(entity, records, total - records)
 
 
+def delivered_since(warehouse: Warehouse, entity: str, payloads: DataFrame) -> DataFrame:
+    """The bronze rows fetched no earlier than the first of these responses."""
+    earliest = payloads.agg(F.min("fetched_at")).scalar()
+    return warehouse.read(BRONZE_BY_ENTITY[entity]).where(F.col("fetched_at") >= earliest)
+
+
 def bronze_rows(elements: DataFrame, table: Table, run: Run) -> DataFrame:
     """The landed elements that have an id, with the key and `loaded_at` of a new bronze row."""
     records = elements.where(F.isnotnull("record_id"))
@@ -78,4 +84,4 @@ def _upsert_records(warehouse: Warehouse, table: Table, elements: DataFrame, run
     records = bronze_rows(elements, table, run).select(*table.columns, "run_id", "page_no")
     winners = last_per_key(records, table.key, FEED_ORDER)
     refresh = table.columns.keys() - {"loaded_at"}
-    warehouse.replace(table, upsert(warehouse.read(table), winners, table.key, refresh))
+    warehouse.merge(table, records, lambda stored: upsert(stored, winners, table.key, refresh))

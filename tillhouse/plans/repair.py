@@ -1,4 +1,4 @@
-"""Jobs that put silver right from bronze alone, without fetching again."""
+"""Upkeep of the stored tables, without fetching again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tillhouse.plans import gold, silver
 from tillhouse.run import Run
 from tillhouse.sources.scratch import Scratch, saved
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import BRONZE_CARTS, SILVER_CART_ITEMS
+from tillhouse.tables import BLOCKED_CART_TABLES, BRONZE_CARTS, SILVER_CART_ITEMS
 
 
 def rebuild(warehouse: Warehouse, run: Run) -> None:
@@ -20,6 +20,16 @@ def rebuild(warehouse: Warehouse, run: Run) -> None:
     gold.publish_gold(warehouse, run)
 
 
+def partition_carts(warehouse: Warehouse) -> None:
+    """Rewrite the three cart tables by block of cart ids. They keep that layout from then on.
+
+    It pays once old carts far outnumber open ones: an upsert then skips the blocks that it doesn't
+    touch, at the price of one more shuffle for those that it does.
+    """
+    for table in BLOCKED_CART_TABLES:
+        warehouse.replace(table, warehouse.read(table))
+
+
 def sync_cart_items(warehouse: Warehouse, run: Run) -> DataFrame:
     """Make the item table hold exactly the lines of each loadable bronze cart; return the changes.
 

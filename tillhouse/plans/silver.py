@@ -112,11 +112,13 @@ def upsert_silver(
     A stored product takes only its changing columns; carts and lines take all.
     """
     refresh = (*CHANGING_PRODUCT_COLUMNS, "transformed_at") if table is SILVER_PRODUCTS else None
-    stored = table.empty(warehouse.spark) if afresh else warehouse.read(table)
     with cached(batch) as rows:
         inspection = enforce(rows, table, bad_value)
         stamped = table.conform(rows.withColumn("transformed_at", run.now))
-        warehouse.replace(table, upsert(stored, stamped, table.key, refresh))
+        if afresh:
+            warehouse.replace(table, stamped)
+        else:
+            warehouse.merge(table, rows, lambda stored: upsert(stored, stamped, table.key, refresh))
     return inspection.batch_rows
 
 

@@ -35,18 +35,21 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
+        self._last_seen = Version()
 
     def latest(self) -> Version:
         """The last published version."""
-        number = self._last_number()
-        if not number:
-            return Version()
+        seen = self._last_seen
+        number = self._last_number(at_least=seen.number)
+        if number == seen.number:
+            return seen
         stored = json.loads(self.files.read_text(self._version_file(number)))
         folders = {
             part: f"{self.root}/{path}" if path.startswith("data/") else path
             for part, path in stored["folders"].items()
         }
-        return Version(number, folders, stored["properties"])
+        self._last_seen = latest = Version(number, folders, stored["properties"])
+        return latest
 
     def new_data_path(self) -> str:
         """An unused path for the next write."""
@@ -70,11 +73,11 @@ class VersionedFolder:
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:010}.json"
 
-    def _last_number(self) -> int:
+    def _last_number(self, at_least: int) -> int:
         """Numbers have no gaps, so bisection finds the last without listing a long history."""
-        present, absent = 0, 1
+        present, absent = at_least, at_least + 1
         while self.files.exists(self._version_file(absent)):
-            present, absent = absent, absent * 2
+            present, absent = absent, 2 * absent - at_least
         while absent - present > 1:
             middle = (present + absent) // 2
             if self.files.exists(self._version_file(middle)):

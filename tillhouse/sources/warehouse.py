@@ -1,6 +1,6 @@
 """A warehouse of named Parquet tables under one folder, each written all or nothing."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from threading import Lock
 from typing import Any
 
@@ -17,19 +17,22 @@ WHOLE = "all"
 
 
 def part_of(table: Table) -> Column:
-    """The name of the part that a row of a partitioned table belongs to."""
-    return F.expr(table.partition).cast("string")
+    """The name of the part that a row of the table belongs to."""
+    return F.expr(table.partition).cast("string") if table.partition else F.lit(WHOLE)
 
 
 def parts_in(rows: DataFrame, table: Table) -> set[str]:
     """The parts of `table` that the rows fall into: one name per folder, not per row."""
+    if table.partition is None:
+        return {WHOLE}
     return {part for (part,) in rows.select(part_of(table)).distinct().collect()}
 
 
 class Warehouse:
     """Tables under `root`, on any file system that Spark can reach.
 
-    All state is in the folder, so a new process carries on where another stopped. Nothing is ever
+    All state is in the folder, so a new process carries on where another stopped. That includes
+    columns and a partitioning that a table was given after its declaration. Nothing is ever
     deleted, and a DataFrame keeps showing the version that it was read from. A table has one
     writing job at a time.
     """
@@ -46,10 +49,6 @@ class Warehouse:
             self._folders[name] = VersionedFolder(self.spark, f"{self.root}/{name}")
         return self._folders[name]
 
-    def version(self, table: Table) -> int:
-        """A number that rises by one with every write; 0 if the table is absent."""
-        return self._latest(table).number
-
     def create(self, *tables: Table) -> None:
         """Create each table empty if it is absent, and leave existing ones alone."""
         for table in tables:
@@ -60,33 +59,38 @@ class Warehouse:
 
     def attach(self, table: Table, path: str) -> None:
         """Create a table from existing Parquet files. They are neither copied nor ever changed."""
-        folders = {WHOLE: Files(self.spark, path).absolute(path)}
+        files = Files(self.spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        if self.version(table):
+            raise FileExistsError(f"{table.name} already exists in {self.root}")
+        folders = {WHOLE: files.absolute(path)}
         self.folder(table.name).publish(Version(), folders, columns=table.columns, partition=None)
 
+    def version(self, table: Table) -> int:
+        """A number that rises by one with every write; 0 if the table is absent."""
+        return self._latest(table).number
+
+    def notes(self, table: Table) -> Mapping[str, Any]:
+        """The notes that writes have stored with the table."""
+        return self._latest(table).properties.get("notes", {})
+
     def parts(self, table: Table) -> set[str]:
         """The names of the parts that hold rows."""
-        version = self._latest(table)
+        table, version = self._open(table)
         if _is_laid_out_as(table, version):
             return set(version.folders)
         return parts_in(self.read(table), table)
 
-    def notes(self, table: Table) -> Mapping[str, Any]:
-        """The notes that writes have stored with the table."""
-        return self._latest(table).properties.get("notes", {})
-
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
-        """The table's current rows, or only those of some parts. An absent table has none.
-
-        Columns that a migration has added follow the declared ones.
-        """
-        version = self._latest(table)
-        stored = table.widened(version.properties.get("columns", {}))
+        """The table's current rows, or only those of some parts. An absent table has none."""
+        table, version = self._open(table)
         pruned = parts is not None and _is_laid_out_as(table, version)
         paths = [path for part, path in version.folders.items() if not pruned or part in parts]
         if not paths:
-            return stored.empty(self.spark)
-        rows = self.spark.read.schema(stored.ddl).parquet(*paths)
-        return rows if pruned or parts is None else rows.where(part_of(table).isin(*parts))
+            return table.empty(self.spark)
+        rows = self.spark.read.schema(table.ddl).parquet(*paths)
+        return rows if pruned or parts is None else rows.where(part_of(table).isin(list(parts)))
 
     def replace(
         self,
@@ -100,34 +104,55 @@ class Warehouse:
         A named part that gets no rows ends up empty. `notes` are small JSON values, such as a
         high-water mark, that become visible together with the rows.
         """
-        base = self._latest(table)
-        stored = table.widened(base.properties.get("columns", {}))
-        if added := stored.columns.keys() - table.columns.keys():
+        declared = table.columns.keys()
+        table, base = self._open(table)
+        if added := table.columns.keys() - declared:
             rows = rows.withColumns({name: F.lit(None) for name in added - set(rows.columns)})
-        rows = stored.conform(rows)
+        rows = table.conform(rows)
         if parts is not None and not _is_laid_out_as(table, base):
-            rows = self.read(table).where(~part_of(table).isin(*parts)).unionByName(rows)
+            rows = self.read(table).where(~part_of(table).isin(list(parts))).unionByName(rows)
             parts = None
 
         folders = self._write(table, rows, one_part=parts is not None and len(parts) == 1)
+        if parts is not None and (strays := sorted(folders.keys() - set(parts))):
+            raise ValueError(f"{table.name}: rows fall outside the replaced parts: {strays}")
         with self._publishing:
             if parts is not None:
-                if strays := sorted(folders.keys() - set(parts)):
-                    raise ValueError(f"{table.name}: rows outside the replaced parts: {strays}")
-                # Steps that run side by side may have replaced other parts in the meantime.
-                base = self._latest(table)
+                base = self._rebased(table, base, parts)
                 folders |= {part: path for part, path in base.folders.items() if part not in parts}
             self.folder(table.name).publish(
                 base,
                 folders,
-                columns=stored.columns,
+                columns=table.columns,
                 partition=table.partition,
                 notes={**base.properties.get("notes", {}), **(notes or {})},
             )
 
+    def merge(
+        self, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> set[str]:
+        """Replace the parts that the batch falls into by `combine(their rows)`, and return them."""
+        parts = parts_in(batch, self._open(table)[0])
+        if parts:
+            self.replace(table, combine(self.read(table, parts)), parts)
+        return parts
+
     def _latest(self, table: Table) -> Version:
         return self.folder(table.name).latest()
 
+    def _open(self, table: Table) -> tuple[Table, Version]:
+        """The table, completed by its stored columns and partitioning, and its latest version."""
+        version = self._latest(table)
+        stored = version.properties
+        completed = table.widened(stored.get("columns", {}))
+        return completed.partitioned_by(table.partition or stored.get("partition")), version
+
+    def _rebased(self, table: Table, base: Version, parts: Collection[str]) -> Version:
+        """The latest version, if steps running side by side have only replaced other parts."""
+        latest = self._latest(table)
+        untouched = all(latest.folders.get(part) == base.folders.get(part) for part in parts)
+        return latest if untouched else base
+
     def _write(self, table: Table, rows: DataFrame, one_part: bool) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each part."""
         folder = self.folder(table.name)

@@ -17,8 +17,8 @@ from tillhouse.quality.rules import REJECT, VIOLATION_COLUMNS, violations_in
 from tillhouse.run import Run
 from tillhouse.session import cached, together
 from tillhouse.sources.warehouse import Warehouse, parts_in
-from tillhouse.streaming.job import StreamJob, add_new_rows, by_day, loadable_records, merge_parts
-from tillhouse.tables import Table
+from tillhouse.streaming.job import StreamJob, add_new_rows, loadable_records
+from tillhouse.tables import Table, by_day
 
 ORIGIN = {"payload_id": "bigint", "record_no": "int", "run_id": "string"}
 VIOLATION = {**ORIGIN, **dict.fromkeys(VIOLATION_COLUMNS, "string")}
@@ -124,7 +124,7 @@ def _note_deliveries(warehouse: Warehouse, products: DataFrame) -> set[str]:
         extremes = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
         return stored.unionByName(rows).groupBy(*PRODUCT_DELIVERIES.key).agg(*extremes)
 
-    return merge_parts(warehouse, PRODUCT_DELIVERIES, rows, merge)
+    return warehouse.merge(PRODUCT_DELIVERIES, rows, merge)
 
 
 def _shifted(days: set[str], direction: int) -> set[str]:

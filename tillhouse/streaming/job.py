@@ -16,15 +16,12 @@ from tillhouse.feed.payloads import TRY_ORDER, classify, of_entity, usable
 from tillhouse.feed.records import loadable_elements
 from tillhouse.run import Run
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse, parts_in
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
 
 # The type of a record's place in the order of fetching.
 DELIVERY = "struct<fetched_at: timestamp, payload_id: bigint, record_no: int>"
 
-IDS_PER_BLOCK = 2**18
-BLOCKS = 4096
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -62,34 +59,11 @@ class StreamJob:
         self.start(at=at).awaitTermination()
 
 
-def by_block(column: str) -> str:
-    """A partition expression that keeps neighbouring ids together, in a bounded number of parts.
-
-    Ids are handed out in sequence and a batch holds mostly recent ones, so it touches few parts.
-    """
-    return f"pmod({column} div {IDS_PER_BLOCK}, {BLOCKS})"
-
-
-def by_day(column: str) -> str:
-    """A partition expression that numbers the UTC days of a timestamp column."""
-    return f"floor(unix_seconds({column}) / 86400)"
-
-
-def merge_parts(
-    warehouse: Warehouse, table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> set[str]:
-    """Replace the parts that the batch touches by `merge(their stored rows)`, and return them."""
-    parts = parts_in(batch, table)
-    if parts:
-        warehouse.replace(table, merge(warehouse.read(table, parts)), parts)
-    return parts
-
-
 def add_new_rows(warehouse: Warehouse, table: Table, batch: DataFrame) -> set[str]:
     """Add the batch's rows whose key is not stored yet. Rows with one key must be copies."""
     rows = table.conform(batch)
-    return merge_parts(
-        warehouse, table, rows, lambda stored: stored.unionByName(rows).dropDuplicates(table.key)
+    return warehouse.merge(
+        table, rows, lambda stored: stored.unionByName(rows).dropDuplicates(table.key)
     )
 
 

@@ -22,15 +22,9 @@ from tillhouse.session import cached, together
 from tillhouse.sources.envelopes import read_elements, write_envelopes
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.job import (
-    DELIVERY,
-    StreamJob,
-    add_new_rows,
-    by_block,
-    loadable_records,
-    merge_parts,
-)
+from tillhouse.streaming.job import DELIVERY, StreamJob, add_new_rows, loadable_records
 from tillhouse.tables import (
+    BLOCKED_CART_TABLES,
     BRONZE_BY_ENTITY,
     CHANGING_PRODUCT_COLUMNS,
     CORE_TABLES,
@@ -38,6 +32,7 @@ from tillhouse.tables import (
     FEED_REJECTS,
     SILVER_PRODUCTS,
     Table,
+    by_block,
 )
 
 # Both columns are null for a product that was stored before the stream, which sorts it first.
@@ -70,7 +65,7 @@ def silver_products_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJ
         rows = batch.withColumns(
             {"transformed_at": run.now, "first_delivery": delivery, "last_delivery": delivery}
         ).drop(*FETCH_ORDER)
-        merge_parts(warehouse, LIVE_PRODUCTS, rows, partial(_fold_products, batch=rows))
+        warehouse.merge(LIVE_PRODUCTS, rows, partial(_fold_products, batch=rows))
 
     return StreamJob("silver_products", warehouse, delivered, apply)
 
@@ -83,7 +78,7 @@ def gated_publish_stream(
     Only the bronze rows that the batch won are typed. The rules judge all of silver, so a fault
     holds gold back until a later delivery has put it right.
     """
-    warehouse.create(*CORE_TABLES)
+    warehouse.create(*BLOCKED_CART_TABLES, *CORE_TABLES)
 
     def load(entity: str, screened: DataFrame, run: Run) -> dict[str, int]:
         own = of_entity(screened, entity)
@@ -116,7 +111,7 @@ def _ingest_batch(warehouse: Warehouse, entity: str, screened: DataFrame, run: R
             rows = table.conform(bronze_rows(elements, table, run))
             parts, _ = together(
                 warehouse.spark,
-                lambda: merge_parts(warehouse, table, rows, partial(_fold_bronze, table, rows)),
+                lambda: warehouse.merge(table, rows, partial(_fold_bronze, table, rows)),
                 lambda: add_new_rows(warehouse, FEED_REJECTS, feed_rejects(screened, elements)),
             )
     return parts

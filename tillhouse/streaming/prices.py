@@ -8,8 +8,8 @@ from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.rows import join_summary, last_per_key
 from tillhouse.run import Run
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.job import StreamJob, add_new_rows, by_day, loadable_records
-from tillhouse.tables import Table
+from tillhouse.streaming.job import StreamJob, add_new_rows, loadable_records
+from tillhouse.tables import Table, by_day
 
 RECORD = {"payload_id": "bigint", "record_no": "int", "product_id": "bigint"}
 

@@ -9,8 +9,8 @@ from tillhouse.functions.numbers import MONEY, sum_or_zero
 from tillhouse.operators.rows import last_per_key
 from tillhouse.run import Run
 from tillhouse.sources.warehouse import Warehouse, part_of
-from tillhouse.streaming.job import DELIVERY, StreamJob, by_block, loadable_records, merge_parts
-from tillhouse.tables import Table
+from tillhouse.streaming.job import DELIVERY, StreamJob, loadable_records
+from tillhouse.tables import Table, by_block
 
 MEASURES = {"nb_paniers": "bigint", "quantite_vendue": "bigint", "ca_brut": MONEY, "ca_net": MONEY}
 
@@ -45,8 +45,8 @@ def category_sales_stream(
 
     def apply(batch: DataFrame, _: Run) -> None:
         arrived = _contributions(last_per_key(batch, ["cart_id"], ["delivery"]), products)
-        blocks = merge_parts(
-            warehouse, CART_CONTRIBUTIONS, batch, lambda stored: _latest(stored.union(arrived))
+        blocks = warehouse.merge(
+            CART_CONTRIBUTIONS, batch, lambda stored: _latest(stored.union(arrived))
         )
         if not blocks:
             return

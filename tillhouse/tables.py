@@ -13,6 +13,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+IDS_PER_BLOCK = 2**24
+BLOCKS = 4096
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -38,7 +41,7 @@ class Table:
         added = {name: kind for name, kind in extra.items() if name not in self.columns}
         return replace(self, columns={**self.columns, **added})
 
-    def partitioned_by(self, expression: str) -> Self:
+    def partitioned_by(self, expression: str | None) -> Self:
         """The same table, stored in parts."""
         return replace(self, partition=expression)
 
@@ -60,6 +63,19 @@ class Table:
         return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def by_block(column: str) -> str:
+    """A partition expression that keeps neighbouring ids together, in a bounded number of parts.
+
+    Ids are handed out in sequence and a batch holds mostly recent ones, so it touches few parts.
+    """
+    return f"pmod({column} div {IDS_PER_BLOCK}, {BLOCKS})"
+
+
+def by_day(column: str) -> str:
+    """A partition expression that numbers the UTC days of a timestamp column."""
+    return f"floor(unix_seconds({column}) / 86400)"
+
+
 class Silver:
     """The three silver tables as DataFrames, each fetched with `read` when it is first used."""
 
@@ -321,3 +337,9 @@ SILVER_TABLES = (SILVER_PRODUCTS, SILVER_CARTS, SILVER_CART_ITEMS)
 AUDIT_TABLES = (QUALITY_CHECK_LOG, QUALITY_REJECTS)
 GOLD_TABLES = (GOLD_SALES_BY_CATEGORY, GOLD_TOP_PRODUCTS)
 CORE_TABLES = (*BRONZE_TABLES, *SILVER_TABLES, *AUDIT_TABLES, *GOLD_TABLES)
+
+# The tables that grow with every cart, laid out so that a load rewrites only its recent blocks.
+BLOCKED_CART_TABLES = tuple(
+    table.partitioned_by(by_block("cart_id"))
+    for table in (BRONZE_CARTS, SILVER_CARTS, SILVER_CART_ITEMS)
+)
