@@ -5,15 +5,16 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.builders import NOW, RUN, feed_of, product, response
+from tests.builders import NOW, RUN, feed_of, product, response, write_table
 from tests.helpers import values
 from tillhouse.feed import monitoring
 from tillhouse.feed.payloads import validation_report
 from tillhouse.plans.ingest import IngestReport, ingest, land
 from tillhouse.quality.gate import GateError
+from tillhouse.queries.feed import scan_envelopes
 from tillhouse.run import Run
 from tillhouse.sources import envelopes
-from tillhouse.tables import BRONZE_PRODUCTS, FEED_REJECTS
+from tillhouse.tables import BRONZE_PRODUCTS, FEED_PAYLOADS, FEED_REJECTS
 
 
 def test_a_response_gets_the_first_status_that_applies(spark):
@@ -61,7 +62,7 @@ def test_landing_keeps_the_last_usable_try_unchanged_and_replaces_only_its_run(s
     assert values(landing.elements([odd_run]), "content") == [('"🌿"',)]
 
 
-def test_elements_of_any_kind_are_read_back_byte_for_byte(spark, warehouse):
+def test_elements_of_any_kind_are_read_back_byte_for_byte(spark, tmp_path):
     elements = [
         ('{"id": "12", "stock": 2.0,\n "x": null, "x": 1.00000000000000000001}', 12, 3),
         (json.dumps('{"id": 5}'), None, None),
@@ -73,8 +74,9 @@ def test_elements_of_any_kind_are_read_back_byte_for_byte(spark, warehouse):
     ]
     array = ", ".join(text or "null" for text, _, _ in elements)
     body = f'{{"carts": "unrelated", "products": 1, "products": [{array}]}}'
-    landing = land(warehouse, "products", feed_of(spark, response(1, "products", body=body)))
-    assert values(landing.elements(), "record_no", "content", "record_id", "members") == [
+    write_table(tmp_path, FEED_PAYLOADS, [response(1, "products", body=body)])
+    scanned = scan_envelopes(spark, str(tmp_path))
+    assert values(scanned, "record_no", "content", "record_id", "members") == [
         (number, *element) for number, element in enumerate(elements, start=1)
     ]
 

@@ -5,7 +5,7 @@ for integers, and a bare year for a time; here such values are *unreadable*.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import getitem
 from typing import NamedTuple
 
@@ -40,7 +40,7 @@ def read_field(record: Column, name: str, kind: str) -> Column:
 
     Decimals round half away from zero from their digits, without a detour through binary floats.
     """
-    return _read(F.try_variant_get(record, f"$.{name}", _raw_type(kind)), kind)
+    return let(F.try_variant_get(record, f"$.{name}", _raw_type(kind)), partial(_read, kind=kind))
 
 
 def read_fields(record: Column, fields: Sequence[Field], prefix: str = "") -> Column:

@@ -135,4 +135,6 @@ class _PairSearch:
         every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
         firsts = rest.select(*self.basket, F.col("item").alias("a"), own_block)
         seconds = rest.select(*self.basket, F.col("item").alias("b"), every_block)
-        return firsts.join(seconds, [*self.basket, "block"]).where("a < b").select(*self.pair)
+        # Broadcasting a side would leave a basket's blocks together in the task that read it.
+        paired = firsts.hint("merge").join(seconds, [*self.basket, "block"])
+        return paired.where("a < b").select(*self.pair)

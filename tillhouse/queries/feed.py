@@ -40,8 +40,9 @@ def scan_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses and read the envelope files back, one row per element."""
     products, carts = _land_all(TableFolder(spark, data_dir))
     elements = products.elements().union(carts.elements())
+    members = F.array_size(F.array_distinct(F.json_object_keys("content"))).alias("members")
     return elements.select(
-        "payload_id", "record_no", "entity", "run_id", "record_id", "members", "content"
+        "payload_id", "record_no", "entity", "run_id", "record_id", members, "content"
     )
 
 

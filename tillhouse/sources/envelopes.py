@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.binding import let, with_fields
+from tillhouse.functions.binding import with_fields
 from tillhouse.functions.fields import read_field
-from tillhouse.functions.json_values import json_string, members
+from tillhouse.functions.json_values import json_string
 from tillhouse.tables import FEED_PAYLOADS
 
 SEPARATOR = "\x1e"
@@ -55,8 +55,7 @@ def read_elements(spark: SparkSession, paths: Sequence[str], entity: str) -> Dat
     """One row per element of each envelope's `entity` array; an envelope without it is an error.
 
     Besides the origin, a row has `record_no` (from 1), `content` (the element's JSON text, byte
-    for byte; null for a null element), `record_id` (its readable `id`, if any) and `members`
-    (the number of names in an object).
+    for byte; null for a null element) and `record_id` (its readable `id`, if any).
     """
     schema = f"origin {ORIGIN_TYPE}, envelope struct<`{entity}`: array<string>>"
     reader = spark.read.schema(schema).options(lineSep=SEPARATOR, **JSON_OPTIONS)
@@ -71,15 +70,9 @@ def read_elements(spark: SparkSession, paths: Sequence[str], entity: str) -> Dat
     # The reader hands over the raw text of any element but a string, which loses its quotes.
     text, kind = F.col("element.text"), F.col("element.type")
     content = F.when(kind == "string", json_string(text)).otherwise(text)
-    described = let(
-        F.try_parse_json("content"),
-        lambda record: F.struct(
-            read_field(record, "id", "bigint").alias("record_id"),
-            F.array_size(F.map_keys(members(record))).alias("members"),
-        ),
-    )
-    numbered = (F.col("place") + 1).alias("record_no")
-    return with_fields(elements.select(*origin, numbered, content.alias("content")), described)
+    numbered = elements.select(*origin, F.expr("place + 1 AS record_no"), content.alias("content"))
+    record_id = read_field(F.try_parse_json("content"), "id", "bigint")
+    return with_fields(numbered, F.struct(record_id.alias("record_id")))
 
 
 def read_response_files(spark: SparkSession, path: str, entity: str, run_id: str) -> DataFrame:
