@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tillhouse.operators.rows import join_summary
 from tillhouse.queries import audits, feed, quality, reports, silver
 
 LAZY_QUERIES = [
@@ -64,3 +65,17 @@ def test_product_totals_read_only_their_columns(plan_of):
 
 def test_each_task_cuts_a_category_to_its_best_products_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of(reports.top_products_per_category)
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "20")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    total = joined.selectExpr("sum(count)", "max(id)")
+    assert tuple(total.collect()[0]) == (30_000**2 + 60_000, 89_999)
+    total.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -29,6 +29,11 @@ TOTALS = {"lines": "bigint", "units": "bigint", "net": MONEY}
 PRODUCT_TOTALS = Table("product_totals", {"product_id": "bigint", **TOTALS}, key=("product_id",))
 
 
+def tracked_products(warehouse: Warehouse) -> DataFrame:
+    """The product table with its tracking columns. What other jobs stored was taken 0 times."""
+    return warehouse.read(TRACKED_PRODUCTS).fillna({"times_taken": 0})
+
+
 def load_updated_products(warehouse: Warehouse, payloads: DataFrame, run: Run) -> None:
     """Apply the feed's runs after the last finished one, taking only new or updated products.
 
@@ -36,8 +41,7 @@ def load_updated_products(warehouse: Warehouse, payloads: DataFrame, run: Run) -
     future. The mark before each run follows from the earlier runs' times alone, so any number of
     pending runs is applied in one write, stored together with the new mark and the last run.
     """
-    stored = warehouse.read(TRACKED_PRODUCTS).fillna({"times_taken": 0})
-    notes = warehouse.notes(TRACKED_PRODUCTS)
+    stored, notes = tracked_products(warehouse), warehouse.notes(TRACKED_PRODUCTS)
     updated = F.when(F.col("source_updated_at") <= run.now, F.unix_micros("source_updated_at"))
     mark = notes["mark"] if "mark" in notes else stored.agg(F.max(updated)).first()[0]
 

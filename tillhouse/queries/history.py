@@ -20,7 +20,7 @@ def incremental_product_load(spark: SparkSession, data_dir: str, run: Run = DRY_
     data = TableFolder(spark, data_dir)
     warehouse = data.working_copy(SILVER_PRODUCTS)
     incremental.load_updated_products(warehouse, data.read(FEED_PAYLOADS), run)
-    return warehouse.read(incremental.TRACKED_PRODUCTS).select(
+    return incremental.tracked_products(warehouse).select(
         "product_id",
         "title",
         "category",

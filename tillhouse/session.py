@@ -18,6 +18,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A hot key's rows compress well, so its partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Unlike the INT96 default, this encoding has statistics, so filters on times skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
