@@ -139,7 +139,7 @@ def test_a_run_that_crashes_between_writes_resumes_to_the_same_end(
 ):
     class Crashing(Warehouse):
         def replace(self, table, *arguments, **options):
-            if table is SILVER_CART_ITEMS:
+            if table == SILVER_CART_ITEMS:
                 raise ConnectionError("the cluster is gone")
             super().replace(table, *arguments, **options)
 

@@ -33,11 +33,10 @@ def similar_products(
     with carts this short, that examines fewer candidates than MinHash bands would.
     """
     fewest_shared = math.ceil(round(2 * min_carts * min_similarity / (1 + min_similarity), 9))
-    pairs = _counted_pairs(items, max(fewest_shared, 1))
+    pairs = _counted_pairs(items, max(fewest_shared, 1), min_alone=min_carts)
     union = F.col("carts_a") + F.col("carts_b") - F.col("shared_carts")
     return (
-        pairs.where(F.least("carts_a", "carts_b") >= min_carts)
-        .withColumn("similarity", F.col("shared_carts") / union)
+        pairs.withColumn("similarity", F.col("shared_carts") / union)
         .where(F.col("similarity") >= min_similarity)
         .drop("carts_a", "carts_b")
     )
@@ -62,9 +61,10 @@ def _lines(items: DataFrame) -> DataFrame:
     return items.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item"))
 
 
-def _counted_pairs(items: DataFrame, min_carts: int) -> DataFrame:
+def _counted_pairs(items: DataFrame, min_carts: int, min_alone: int = 0) -> DataFrame:
     carts = items.groupBy("product_id").count()
-    pairs = frequent_pairs(_lines(items), min_carts).toDF("product_a", "product_b", "shared_carts")
+    pairs = frequent_pairs(_lines(items), min_carts, min_alone)
+    pairs = pairs.toDF("product_a", "product_b", "shared_carts")
     pairs = join_summary(pairs, carts.toDF("product_a", "carts_a"), ["product_a"])
     pairs = join_summary(pairs, carts.toDF("product_b", "carts_b"), ["product_b"])
     return pairs.select("product_a", "product_b", "shared_carts", "carts_a", "carts_b")

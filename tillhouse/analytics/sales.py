@@ -161,10 +161,12 @@ def category_brand_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
         described = with_attributes(rows, products, *levels)
         return described.rollup(*levels).agg(grain.alias("grain"), *measures)
 
+    # The guest account buys a best seller over and over; those lines need not all reach the join.
+    buyers = items.select("product_id", "user_id").distinct()
     pieces = [
         rolled_up(product_totals(items), F.count("*").alias("nb_produits"), *_sums()),
         rolled_up(items, F.count_distinct("cart_id").alias("nb_paniers")),
-        rolled_up(items, F.count_distinct("user_id").alias("nb_users")),
+        rolled_up(buyers, F.count_distinct("user_id").alias("nb_users")),
     ]
     counts = ("nb_produits", "nb_paniers", "nb_users", "quantite_vendue")
     return (

@@ -82,7 +82,7 @@ def _classification() -> Column:
     body = F.col("body")
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
 
-    def judge(envelope: Column) -> Column:
+    def of_envelope(envelope: Column) -> Column:
         refusal = (
             F.when(~answered, "http_error")
             .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "blank")
@@ -91,13 +91,13 @@ def _classification() -> Column:
         )
         refused = F.struct(refusal.alias("status"), F.lit(None).cast("variant").alias("array"))
 
-        def judge_member(member: Column) -> Column:
+        def of_member(member: Column) -> Column:
             accepted = F.struct(F.lit(USABLE).alias("status"), member.alias("array"))
             return F.when(json_values.elements_at(member).isNull(), refused).otherwise(accepted)
 
-        return let(F.try_element_at(json_values.members(envelope), F.col("entity")), judge_member)
+        return let(F.try_element_at(json_values.members(envelope), F.col("entity")), of_member)
 
-    return let(F.when(answered, json_values.parse(body)), judge)
+    return let(F.when(answered, json_values.parse(body)), of_envelope)
 
 
 @cache

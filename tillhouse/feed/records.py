@@ -116,6 +116,7 @@ def cart_lines(carts: DataFrame, *keep: str) -> DataFrame:
     return lines.select("cart_id", (F.col("place") + 1).alias("line_no"), *keep, *columns)
 
 
+# These two expressions take thousands of calls into the JVM to build, so each is built once.
 @cache
 def _typed_record(entity: str) -> Column:
     return _read(F.col("record"), entity)

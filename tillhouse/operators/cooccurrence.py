@@ -24,11 +24,14 @@ ITEMS_PER_BLOCK = 1024
 
 
 def frequent_pairs(
-    lines: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET
+    lines: DataFrame, min_baskets: int, min_alone: int = 0, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
-    """Each pair of items `a` < `b` that at least `min_baskets` baskets hold, with `baskets`."""
+    """Each pair of items `a` < `b` that at least `min_baskets` baskets hold, with `baskets`.
+
+    Only items that are in at least `min_alone` baskets themselves take part.
+    """
     with Scratch(lines.sparkSession) as scratch:
-        frequent = scratch.save(_of_frequent_items(lines, min_baskets))
+        frequent = scratch.save(_of_frequent_items(lines, max(min_baskets, min_alone)))
         return saved(_PairSearch(scratch, frequent, [], min_baskets, small_basket).counts())
 
 

@@ -132,10 +132,10 @@ def _load(
 
 
 def _timeline(scratch: Scratch, records: DataFrame, table: Table) -> Timeline:
-    if table is SILVER_CART_ITEMS:
+    if table == SILVER_CART_ITEMS:
         records = cart_items(records, "user_id", "run_id", "until_run")
     in_order = Window.partitionBy(*table.key).orderBy("run_id")
-    fixed = FIXED_PRODUCT_COLUMNS if table is SILVER_PRODUCTS else ()
+    fixed = FIXED_PRODUCT_COLUMNS if table == SILVER_PRODUCTS else ()
     values = [
         F.first(name).over(in_order).alias(name) if name in fixed else name
         for name in table.columns

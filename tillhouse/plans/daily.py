@@ -117,7 +117,7 @@ def run_daily(
 def check_and_publish(
     warehouse: Warehouse, run: Run, policy: QualityPolicy, upserted: Mapping[str, int]
 ) -> list[Row]:
-    """Judge silver, reload gold if all three tables pass, and note what gold shows afterwards."""
+    """Check silver, reload gold if all three tables pass, and note what gold shows afterwards."""
     verdicts = silver.check_silver(warehouse, run, policy, upserted)
     if gate.all_passed(verdicts):
         gold.publish_gold(warehouse, run)

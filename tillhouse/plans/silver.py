@@ -91,9 +91,9 @@ def slimmed(typed: DataFrame) -> DataFrame:
 
 def silver_batch(typed: DataFrame, table: Table) -> DataFrame:
     """What a silver table takes from typed bronze records: one row per key."""
-    if table is SILVER_PRODUCTS:
+    if table == SILVER_PRODUCTS:
         return bronze.current(typed, *PRODUCT_COLUMNS)
-    if table is SILVER_CARTS:
+    if table == SILVER_CARTS:
         return bronze.current(typed, *HEADER_COLUMNS)
     return cart_items(bronze.current(typed, "cart_id", "user_id", "items"), "user_id")
 
@@ -111,7 +111,7 @@ def upsert_silver(
 
     A stored product takes only its changing columns; carts and lines take all.
     """
-    refresh = (*CHANGING_PRODUCT_COLUMNS, "transformed_at") if table is SILVER_PRODUCTS else None
+    refresh = (*CHANGING_PRODUCT_COLUMNS, "transformed_at") if table == SILVER_PRODUCTS else None
     with cached(batch) as rows:
         inspection = enforce(rows, table, bad_value)
         stamped = table.conform(rows.withColumn("transformed_at", run.now))

@@ -19,7 +19,7 @@ def raw_batch(typed: DataFrame, table: Table) -> DataFrame:
     `bad_value` marks the rows in which a field that the table takes is unreadable.
     """
     bad_value = F.size("unreadable") > 0
-    if table is SILVER_CART_ITEMS:
+    if table == SILVER_CART_ITEMS:
         bad_cart = F.arrays_overlap("unreadable", F.lit(INHERITED_FIELDS)).alias("bad_cart")
         typed = typed.select("cart_id", "user_id", bad_cart, F.inline("lines"))
         bad_value |= F.col("bad_cart")

@@ -177,7 +177,7 @@ RULES = (*PRODUCT_RULES, *CART_RULES, *ITEM_RULES)
 
 
 def rules_on(*judged: Subject) -> tuple[Rule, ...]:
-    """The built-in rules that judge these subjects."""
+    """The built-in rules on these subjects."""
     return tuple(rule for rule in RULES if rule.subject in judged)
 
 

@@ -19,7 +19,7 @@ VIOLATION_COLUMNS = ("rule_name", "severity", "entity_key", "details")
 
 @dataclass(frozen=True)
 class Subject:
-    """The rows that rules judge: a table itself, or a join or summary of it.
+    """The rows that rules look at: a table itself, or a join or summary of it.
 
     Violations are charged to `table` and identified by the `key` columns joined with `/`. A
     subject without a key stands for the table as a whole.

@@ -1,4 +1,4 @@
-"""The views of silver that the built-in rules judge."""
+"""The views of silver that the built-in rules look at."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -75,8 +75,9 @@ def gated_publish_stream(
 ) -> StreamJob:
     """The whole flow per batch: bronze, silver, all rules, and gold while every gate passes.
 
-    Only the bronze rows that the batch won are typed. The rules judge all of silver, so a fault
-    holds gold back until a later delivery has put it right.
+    Only the bronze rows that the batch won are typed. The rules see all of silver, so a fault
+    holds gold back until a later delivery has put it right. As in the daily job, a line that its
+    cart has dropped keeps blocking until the items are synced.
     """
     warehouse.create(*BLOCKED_CART_TABLES, *CORE_TABLES)
 

@@ -6,7 +6,7 @@ Gold and gate columns keep the French names that the shop's dashboards use: *pan
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import Self
 
@@ -17,19 +17,20 @@ IDS_PER_BLOCK = 2**24
 BLOCKS = 4096
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Table:
     """A table's name, column types, unique key and never-null columns.
 
     `partition` is an optional SQL expression that never gives null. Rows with the same value form
     a *part*, which is stored apart and can be read or replaced without touching the others.
+    A widened or partitioned table still equals the one it was made from.
     """
 
     name: str
-    columns: Mapping[str, str]
+    columns: Mapping[str, str] = field(compare=False)
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
-    partition: str | None = None
+    partition: str | None = field(default=None, compare=False)
 
     @property
     def ddl(self) -> str:
