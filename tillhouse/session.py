@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,6 +49,22 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return prepare(SparkSession.builder.appName(name).config(map=chosen).getOrCreate())
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, and then give the session its own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost partitions are recomputed."""
@@ -64,5 +81,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step runs to its end before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=STEPS_AT_ONCE) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherited = map(inheritable_thread_target(spark), steps)
+        started = [pool.submit(copy_context().run, step) for step in inherited]
     return [step.result() for step in started]

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # The folder name that Spark gives to an empty partition value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+BYTES_PER_WRITE = 2**20
+
 
 class Files:
     """The file system that holds `path`."""
@@ -52,11 +54,16 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Like `create`, for a text in UTF-8."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            for start in range(0, len(content), BYTES_PER_WRITE):
+                stream.write(content[start : start + BYTES_PER_WRITE])
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):

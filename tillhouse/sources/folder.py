@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.rows import spread
 from tillhouse.session import prepare
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import lasting_scratch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Silver, Table
 
@@ -46,7 +46,7 @@ class TableFolder:
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A new warehouse in the shared checkpoint folder that starts out with these tables."""
-        warehouse = Warehouse(self.spark, Scratch(self.spark).new_path())
+        warehouse = Warehouse(self.spark, lasting_scratch(self.spark).new_path())
         for table in tables:
             warehouse.attach(table, self.path(table))
         return warehouse

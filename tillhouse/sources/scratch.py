@@ -5,6 +5,9 @@ size and lets later steps read single columns.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import OwnFolder
 
+_OWNER: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -49,6 +54,26 @@ class Scratch:
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_owner() -> Iterator[None]:
+    """Own the folders that `lasting_scratch` hands out in a block, and discard them at its end.
+
+    Write or collect the block's results inside it. Blocks can be nested.
+    """
+    with ExitStack() as folders:
+        outer = _OWNER.set(folders)
+        try:
+            yield
+        finally:
+            _OWNER.reset(outer)
+
+
+def lasting_scratch(spark: SparkSession) -> Scratch:
+    """A folder that outlives the call: it stays until the enclosing `scratch_owner` ends."""
+    owner = _OWNER.get()
+    return Scratch(spark) if owner is None else owner.enter_context(Scratch(spark))
+
+
 def saved(rows: DataFrame) -> DataFrame:
-    """Like `Scratch.save`, for rows that a returned DataFrame still needs: the files are kept."""
-    return Scratch(rows.sparkSession).save(rows)
+    """Like `Scratch.save`, for rows that a returned DataFrame still needs."""
+    return lasting_scratch(rows.sparkSession).save(rows)
