@@ -32,6 +32,18 @@ def test_brands_are_suggested_far_better_than_by_the_commonest(spark, sample):
     assert all(row["suggested_brand"].strip() and 0 <= row["confidence"] <= 1 for row in rows)
 
 
+def test_brands_are_learned_however_many_there_are(spark):
+    products = spark.range(5 * 10_500).selectExpr(
+        "id AS product_id",
+        "concat('brand', id div 5) AS brand",
+        "concat('soap by ', brand, ' model', id) AS title",
+        "'bath' AS category",
+        "id % 50 AS price",
+    )
+    suggestions = values(catalogue.suggest_brands(products), "brand", "suggested_brand")
+    assert len(suggestions) == 10_500 and all(own == found for own, found in suggestions)
+
+
 def test_held_out_labels_are_never_learned(spark):
     held_out = [{"product_id": 5, "category": "toys"}, {"product_id": 6, "category": " "}]
     trained = [{"product_id": 1, "category": " Bath", "title": " ", "brand": None, "price": -1}]

@@ -3,21 +3,13 @@
 Every fifth product id is held out of training, so that each result shows its own accuracy.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import stripped
+from tillhouse.learning.naive_bayes import classify
 
 HOLD_OUT_EVERY = 5
-SMOOTHING = 0.05
-# The model is sent to every executor. It has a weight per label and token, so only as many of the
-# commonest tokens are learned as keep it within this many weights (80 MB).
-MAX_MODEL_WEIGHTS = 10_000_000
-MAX_LABELS = 10_000
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
@@ -29,7 +21,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
     examples = products.select(
         "product_id", _split(label, "unlabelled"), label.alias("label"), _tokens("brand")
     )
-    return classify(examples)
+    return classify(examples, "product_id")
 
 
 def suggest_brands(products: DataFrame) -> DataFrame:
@@ -38,33 +30,8 @@ def suggest_brands(products: DataFrame) -> DataFrame:
     examples = products.select(
         "product_id", _split(label, "missing"), "brand", label.alias("label"), _tokens("category")
     )
-    suggestions = classify(examples).where(F.col("split") != "train").drop("label")
-    return suggestions.withColumnRenamed("predicted", "suggested_brand")
-
-
-def classify(examples: DataFrame) -> DataFrame:
-    """Learn `label` from `tokens` where `split` is `train`; add `predicted` and its `confidence`.
-
-    Both are null if there is nothing to learn from.
-    """
-    kept = [name for name in examples.columns if name != "tokens"]
-    training = examples.where(F.col("split") == "train")
-    labels = training.select("label").distinct().count()
-    if not labels:
-        blanks = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return examples.select(*kept).withColumns(blanks)
-    if labels > MAX_LABELS:
-        raise ValueError(f"a model holds up to {MAX_LABELS} distinct labels, not {labels}")
-
-    indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(training)
-    counter = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, vocabSize=MAX_MODEL_WEIGHTS // labels
-    )
-    bayes = NaiveBayes(labelCol="label_no", smoothing=SMOOTHING)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    model = Pipeline(stages=[counter, bayes, namer]).fit(indexer.transform(training))
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(examples).select(*kept, "predicted", confidence)
+    suggestions = classify(examples, "product_id").where(F.col("split") != "train")
+    return suggestions.drop("label").withColumnRenamed("predicted", "suggested_brand")
 
 
 def _split(label: Column, without_label: str) -> Column:
