@@ -130,3 +130,27 @@ def test_a_giant_basket_counts_without_being_paired_out(spark):
     baskets = [range(size), *((item, item + 1) for item in range(0, size, 2))]
     pairs = cooccurrence.frequent_pairs(lines_of(spark, baskets), 2)
     assert values(pairs) == [(item, item + 1, 2) for item in range(0, size, 2)]
+
+
+@pytest.mark.parametrize("min_baskets", [1, 2, 3])
+def test_pairs_of_rare_and_common_items_in_large_baskets_are_exact(spark, min_baskets):
+    chance = random.Random(11)
+    baskets = [{*chance.sample(range(3), 2), *chance.sample(range(150), 9)} for _ in range(60)]
+    counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
+    found = cooccurrence.frequent_pairs(lines_of(spark, baskets), min_baskets, small_basket=4)
+    assert values(found) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
+
+
+def test_large_baskets_that_share_only_single_items_propose_nothing(spark, monkeypatch):
+    propose, proposed = cooccurrence._PairSearch._propose, []
+
+    def watched(*arguments):
+        pairs = propose(*arguments)
+        proposed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(cooccurrence._PairSearch, "_propose", watched)
+    meetings = list(combinations(range(100), 2))
+    baskets = [[item for item, pair in enumerate(meetings) if own in pair] for own in range(100)]
+    assert values(cooccurrence.frequent_pairs(lines_of(spark, baskets), 2)) == []
+    assert proposed == [0]

@@ -33,12 +33,17 @@ def similar_products(
     with carts this short, that examines fewer candidates than MinHash bands would.
     """
     fewest_shared = math.ceil(round(2 * min_carts * min_similarity / (1 + min_similarity), 9))
-    pairs = _counted_pairs(items, max(fewest_shared, 1), min_alone=min_carts)
-    union = F.col("carts_a") + F.col("carts_b") - F.col("shared_carts")
+    sizes = _lines(items).groupBy("item").agg(F.count("*").alias("carts"))
+    sized = join_summary(_lines(items), sizes.where(F.col("carts") >= min_carts), ["item"])
+    sized = sized.select("basket", F.struct("item", "carts").alias("item"))
+    # The similarity is at most the ratio of the sizes, which rules out most pairs of a best seller.
+    comparable = F.least("a.carts", "b.carts") / F.greatest("a.carts", "b.carts") >= min_similarity
+    union = F.col("a.carts") + F.col("b.carts") - F.col("baskets")
     return (
-        pairs.withColumn("similarity", F.col("shared_carts") / union)
+        frequent_pairs(sized, max(fewest_shared, 1), wanted=comparable)
+        .select("a.item", "b.item", "baskets", F.col("baskets") / union)
+        .toDF("product_a", "product_b", "shared_carts", "similarity")
         .where(F.col("similarity") >= min_similarity)
-        .drop("carts_a", "carts_b")
     )
 
 
@@ -61,9 +66,9 @@ def _lines(items: DataFrame) -> DataFrame:
     return items.select(F.col("cart_id").alias("basket"), F.col("product_id").alias("item"))
 
 
-def _counted_pairs(items: DataFrame, min_carts: int, min_alone: int = 0) -> DataFrame:
+def _counted_pairs(items: DataFrame, min_carts: int) -> DataFrame:
     carts = items.groupBy("product_id").count()
-    pairs = frequent_pairs(_lines(items), min_carts, min_alone)
+    pairs = frequent_pairs(_lines(items), min_carts)
     pairs = pairs.toDF("product_a", "product_b", "shared_carts")
     pairs = join_summary(pairs, carts.toDF("product_a", "carts_a"), ["product_a"])
     pairs = join_summary(pairs, carts.toDF("product_b", "carts_b"), ["product_b"])

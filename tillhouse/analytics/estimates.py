@@ -17,6 +17,7 @@ SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most one in this many.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+SKETCH_GROUPS = 256
 
 CATEGORY_REACH = Table(
     "category_reach_by_day",
@@ -78,11 +79,21 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.001) ->
 
     A frequent-items sketch of 8 / `share` counters overestimates by less than half that share.
     So every value above the share is reported, and none below half of it.
+
+    The tasks' sketches are merged in two levels, so that no reducer receives those of all tasks.
     """
     reported, counters = math.ceil(2 / share), math.ceil(8 / share)
-    sketches = [F.expr(f"approx_top_k(`{n}`, {reported}, {counters})").alias(n) for n in columns]
+    sketches = [F.expr(f"approx_top_k_accumulate(`{n}`, {counters})").alias(n) for n in columns]
+    merged = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{n}`, {counters}), {reported}) `{n}`")
+        for n in columns
+    ]
     return (
-        rows.agg(F.count("*").alias("total_lines"), *sketches)
+        rows.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.count("*").alias("lines"), *sketches)
+        .repartition(1)
+        .agg(F.sum("lines").alias("total_lines"), *merged)
         .unpivot("total_lines", list(columns), "key_column", "top")
         .select("key_column", F.inline("top").alias("key_value", "approx_lines"), "total_lines")
         .where(F.col("approx_lines") > share * F.col("total_lines"))

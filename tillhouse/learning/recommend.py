@@ -79,8 +79,11 @@ def _places_to_look(owned: DataFrame, places: DataFrame, count: int) -> DataFram
     )
     last = F.least("last", F.col("first") + F.col("owned") + count - 1)
     piece_end = F.least(last, F.col("piece") + PLACES_PER_PIECE - 1)
+    tasks = int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         join_summary(owned, shelves, ["shelf"])
         .withColumn("piece", F.explode(F.sequence("first", last, F.lit(PLACES_PER_PIECE))))
+        # The number is fixed, as adaptive execution would gather the few rows in one task again.
+        .repartition(tasks, "user_id", "shelf", "piece")
         .withColumn("rank", F.explode(F.sequence("piece", piece_end)))
     )

@@ -7,12 +7,13 @@ are *asked* instead whether they hold a candidate pair.
 A pair that no small basket holds needs `min_baskets` large ones. The smallest of these is not
 among the `min_baskets - 1` largest baskets of either item, so those are skipped when candidates
 are proposed (prefix filtering; Chaudhuri et al., "A Primitive Operator for Similarity Joins",
-2006). A giant basket thus proposes nothing, and yet counts wherever it should.
+2006). A giant basket thus proposes nothing, and yet counts wherever it should. Nor does a basket
+pair two rare items unless another large basket is seen to share two of its rare items.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import join_summary, stacked
@@ -21,18 +22,23 @@ from tillhouse.sources.scratch import Scratch, saved
 SMALL_BASKET = 64
 # Candidates of one large basket are proposed in blocks of this many items, each by its own task.
 ITEMS_PER_BLOCK = 1024
+# An item is rare if at most this many large baskets hold it, so that it is cheap to pair these.
+RARE_ITEM = 16
 
 
 def frequent_pairs(
-    lines: DataFrame, min_baskets: int, min_alone: int = 0, small_basket: int = SMALL_BASKET
+    lines: DataFrame,
+    min_baskets: int,
+    wanted: Column | None = None,
+    small_basket: int = SMALL_BASKET,
 ) -> DataFrame:
     """Each pair of items `a` < `b` that at least `min_baskets` baskets hold, with `baskets`.
 
-    Only items that are in at least `min_alone` baskets themselves take part.
+    `wanted` is a condition on `a` and `b`, which drops other pairs before they are shuffled.
     """
     with Scratch(lines.sparkSession) as scratch:
-        frequent = scratch.save(_of_frequent_items(lines, max(min_baskets, min_alone)))
-        return saved(_PairSearch(scratch, frequent, [], min_baskets, small_basket).counts())
+        frequent = scratch.save(_of_frequent_items(lines, min_baskets))
+        return saved(_PairSearch(scratch, frequent, [], min_baskets, small_basket, wanted).counts())
 
 
 def frequent_sets(
@@ -72,7 +78,9 @@ class _PairSearch:
         by: Sequence[str],
         min_baskets: int,
         small_basket: int,
+        wanted: Column | None = None,
     ) -> None:
+        self.scratch, self.wanted = scratch, F.lit(True) if wanted is None else wanted
         self.by, self.min_baskets = list(by), min_baskets
         self.basket, self.item, self.pair = [*by, "basket"], [*by, "item"], [*by, "a", "b"]
 
@@ -104,20 +112,20 @@ class _PairSearch:
         )
         later = F.slice("items", F.col("place") + 2, F.size("items"))
         firsts = baskets.select("*", F.posexplode("items").alias("place", "a"))
-        return firsts.select(*self.basket, "a", F.explode(later).alias("b"))
+        return firsts.select(*self.basket, "a", F.explode(later).alias("b")).where(self.wanted)
 
     def _ask(self, large_lines: DataFrame) -> DataFrame:
         """The large baskets that hold each candidate, found from the side of its rarer item."""
-        reach = large_lines.groupBy(*self.item).count()
-        pairs = self.small_counts.union(self._propose(large_lines).withColumn("baskets", F.lit(0)))
+        reach = self.scratch.save(large_lines.groupBy(*self.item).count())
+        proposed = self._propose(large_lines, reach).withColumn("baskets", F.lit(0))
+        both = self.small_counts.union(proposed)
+        pairs = both.groupBy(*self.pair).agg(F.max("baskets").alias("baskets"))
         for end in ("a", "b"):
-            pairs = join_summary(pairs, reach.toDF(*self.by, end, f"reach_{end}"), [*self.by, end])
+            pairs = pairs.join(reach.toDF(*self.by, end, f"reach_{end}"), [*self.by, end])
         a_is_rarer = F.col("reach_a") <= F.col("reach_b")
-        candidates = (
-            pairs.where(F.col("baskets") + F.least("reach_a", "reach_b") >= self.min_baskets)
-            .select(*self.pair, F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias("item"))
-            .distinct()
-        )
+        rarer = F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias("item")
+        in_reach = F.col("baskets") + F.least("reach_a", "reach_b") >= self.min_baskets
+        candidates = pairs.where(in_reach).select(*self.pair, rarer)
         other = F.when(F.col("item") == F.col("a"), F.col("b")).otherwise(F.col("a"))
         return (
             candidates.join(large_lines, self.item)
@@ -126,18 +134,32 @@ class _PairSearch:
             .select(*self.basket, "a", "b")
         )
 
-    def _propose(self, large_lines: DataFrame) -> DataFrame:
+    def _propose(self, large_lines: DataFrame, reach: DataFrame) -> DataFrame:
         """Pairs that might be frequent through large baskets alone."""
         largest_first = Window.partitionBy(*self.item).orderBy(F.desc("size"), "basket")
         skipped = large_lines.withColumn("rank", F.row_number().over(largest_first)).where(
             F.col("rank") < self.min_baskets
         )
         rest = large_lines.join(skipped, [*self.basket, "item"], "left_anti")
+        rest = rest.join(self._lonely(large_lines, reach), [*self.basket, "item"], "left")
+        rest = self.scratch.save(rest)
         blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK)
         own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
         every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-        firsts = rest.select(*self.basket, F.col("item").alias("a"), own_block)
-        seconds = rest.select(*self.basket, F.col("item").alias("b"), every_block)
+        firsts = rest.where("lonely IS NULL").select(*self.basket, "item", own_block)
+        seconds = rest.select(*self.basket, F.col("item").alias("other"), "lonely", every_block)
         # Broadcasting a side would leave a basket's blocks together in the task that read it.
         paired = firsts.hint("merge").join(seconds, [*self.basket, "block"])
-        return paired.where("a < b").select(*self.pair)
+        ends = [F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b")]
+        return paired.where("item < other OR lonely").select(*self.by, *ends).where(self.wanted)
+
+    def _lonely(self, large_lines: DataFrame, reach: DataFrame) -> DataFrame:
+        """The rare items of a basket that no other large one holds along with a second of them."""
+        rare = reach.where((F.col("count") <= RARE_ITEM) & F.lit(self.min_baskets > 1))
+        lines = large_lines.join(rare, self.item, "left_semi").select(*self.basket, "item")
+        others = lines.withColumnRenamed("basket", "other")
+        shared = lines.join(others, self.item).where("basket != other")
+        partners = shared.groupBy(*self.basket, "other").count().where("count > 1")
+        accompanied = shared.join(partners, [*self.basket, "other"], "left_semi")
+        lonely = lines.join(accompanied, [*self.basket, "item"], "left_anti")
+        return lonely.withColumn("lonely", F.lit(True))
