@@ -4,13 +4,13 @@ FROM (
     SELECT
         stage,
         cart_id,
-        CASE WHEN least(total, discounted_total) < 0
+        CASE WHEN total < 0 OR discounted_total < 0
             THEN concat('total=', total, ', discounted_total=', discounted_total)
         END AS carts_amounts_non_negative,
         CASE WHEN discounted_total > total
             THEN concat('discounted_total=', discounted_total, ' superieur a total=', total)
         END AS carts_discounted_le_total,
-        CASE WHEN least(total_products, total_quantity) <= 0
+        CASE WHEN total_products <= 0 OR total_quantity <= 0
             THEN concat('total_products=', total_products, ', total_quantity=', total_quantity)
         END AS carts_counters_positive,
         CASE WHEN total_quantity < total_products THEN concat(

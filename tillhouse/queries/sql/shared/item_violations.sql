@@ -13,8 +13,7 @@ FROM (
         CASE WHEN owner != user_id
             THEN concat('user_id ligne=', user_id, ', user_id en-tete=', owner)
         END AS items_user_matches_cart,
-        CASE WHEN least(quantity::BIGINT - 1, unit_price, discount_percentage,
-                100 - discount_percentage) < 0
+        CASE WHEN quantity <= 0 OR unit_price < 0 OR discount_percentage NOT BETWEEN 0 AND 100
             THEN concat('quantity=', quantity, ', unit_price=', unit_price,
                 ', discount_percentage=', discount_percentage)
         END AS items_domain_valid,

@@ -18,13 +18,14 @@ by_row AS (
         concat('price=', price, ', discount=', discount_percentage, ', rating=', rating,
             ', stock=', stock, ', min_order=', minimum_order_quantity)
     FROM shown
-    WHERE least(price, discount_percentage, 100 - discount_percentage, rating, 5 - rating, stock,
-        minimum_order_quantity::BIGINT - 1) < 0
+    WHERE price < 0 OR discount_percentage NOT BETWEEN 0 AND 100 OR rating NOT BETWEEN 0 AND 5
+        OR stock < 0 OR minimum_order_quantity <= 0
     UNION ALL
     SELECT stage, product_id, 'products_stock_status_coherent',
         concat('availability_status=', texts[3], ' mais stock=', stock)
     FROM shown
-    WHERE sign(stock) = (availability_status = 'Out of Stock')::INTEGER
+    WHERE availability_status = 'Out of Stock' AND stock > 0
+        OR stock = 0 AND availability_status != 'Out of Stock'
     UNION ALL
     SELECT stage, product_id, 'products_updated_not_future', 'source_updated_at=' || times[2]
     FROM shown WHERE source_updated_at > TIMESTAMPTZ '2025-01-01 00:00:00+00'
