@@ -1,6 +1,6 @@
 """Faults that no key and no fixed rule catches: duplicates, stale columns and unit errors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feed import bronze
@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.text import differing, stripped
 from tillhouse.operators.components import groups_by_shared_label
 from tillhouse.operators.ordered import exact_median
-from tillhouse.operators.rows import join_summary, last_per_key, side_by_side
+from tillhouse.operators.rows import join_summary, last_per_key, side_by_side, stacked
 from tillhouse.sources.scratch import saved
 from tillhouse.tables import CHANGING_PRODUCT_COLUMNS, FIXED_PRODUCT_COLUMNS
 
@@ -68,24 +68,45 @@ def bronze_silver_differences(bronze_products: DataFrame, products: DataFrame) -
 def resubmitted_carts(carts: DataFrame, items: DataFrame) -> DataFrame:
     """Carts with the same user, products and quantities as one with a smaller id.
 
-    Contents are compared by their number of lines and a 128-bit fingerprint that ignores order,
-    so no cart's lines and no group's carts are ever gathered.
+    A fingerprint that ignores order proposes groups, and each member's lines are then joined to
+    those of its group's first cart. Members that differ form groups among themselves, which takes
+    a further pass only after a collision. No cart's lines and no group's carts are ever gathered.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "product_id", "quantity")) for seed in (1, 2)]
-    contents = items.groupBy("cart_id").agg(F.struct(F.count("*"), *halves).alias("content"))
-    described = saved(
-        carts.select("cart_id", "user_id", "discounted_total").join(contents, "cart_id")
+    fingerprint = F.bit_xor(_line_hash()).alias("fingerprint")
+    contents = items.groupBy("cart_id").agg(F.count("*").alias("lines"), fingerprint)
+    undecided = carts.select("cart_id", "user_id", "discounted_total").join(contents, "cart_id")
+    lines = items.select("cart_id", "product_id", "quantity")
+    found = []
+    while not found or not undecided.isEmpty():
+        compared = saved(_compared_with_first(saved(undecided), lines))
+        found.append(compared.where("equal"))
+        undecided = compared.where("NOT equal").select(undecided.columns)
+
+    copies = stacked(found)
+    sizes = copies.groupBy("original_cart_id").agg((F.count("*") + 1).alias("group_size"))
+    return join_summary(copies, sizes, ["original_cart_id"]).select(
+        "cart_id", "user_id", "original_cart_id", "group_size", "discounted_total"
     )
-    groups = (
-        described.groupBy("user_id", "content")
-        .agg(F.min("cart_id").alias("original_cart_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
-    return (
-        join_summary(described, groups, ["user_id", "content"])
-        .where(F.col("cart_id") != F.col("original_cart_id"))
-        .select("cart_id", "user_id", "original_cart_id", "group_size", "discounted_total")
+
+
+def _line_hash() -> Column:
+    return F.xxhash64("product_id", "quantity")
+
+
+def _compared_with_first(carts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each cart but the first of its kind, with that `original_cart_id` and if they are `equal`."""
+    kind = ["user_id", "lines", "fingerprint"]
+    firsts = carts.groupBy(kind).agg(F.min("cart_id").alias("original_cart_id"))
+    later = saved(join_summary(carts, firsts, kind).where("cart_id != original_cart_id"))
+    original_lines = lines.withColumnRenamed("cart_id", "original_cart_id")
+    original_lines = original_lines.join(later, "original_cart_id", "left_semi")
+    unequal = (
+        lines.join(later.select("cart_id", "original_cart_id"), "cart_id")
+        .join(original_lines, original_lines.columns, "left_anti")
+        .select("cart_id", F.lit(False).alias("equal"))
+        .distinct()
     )
+    return later.join(unequal, "cart_id", "left").fillna({"equal": True})
 
 
 def headers_without_lines(carts: DataFrame, items: DataFrame) -> DataFrame:
