@@ -1,6 +1,8 @@
 """Warehouse tables in a relational database, for dashboards and other SQL clients."""
 
+import dataclasses
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 
@@ -33,17 +35,26 @@ class Database:
             self._writer(table, table.empty(self.spark)).mode("ignore").save()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Empty the table, keeping its definition and grants, and insert the rows in batches.
+        """Replace the table's rows, all or nothing. It keeps its definition and grants.
 
-        Each task commits by itself, and one that is lost just after its commit inserts its rows
-        again. So the rows are counted afterwards, and after any error the call must be repeated.
+        The tasks fill a new staging table. One that is lost just after its commit inserts its rows
+        again, so they are counted before a single transaction moves them into the table.
         """
-        writer = self._writer(table, table.conform(rows))
-        writer.options(truncate="true", batchsize=str(ROWS_PER_BATCH)).mode("overwrite").save()
-        sent = rows.count()
-        (stored,) = self._ask(f"SELECT COUNT(*) AS stored_rows FROM {table.name}")
-        if stored != sent:
-            raise RuntimeError(f"{table.name} holds {stored} rows after {sent} were written")
+        self.create(table)
+        staging = dataclasses.replace(table, name=f"staging_{uuid4().hex[:16]}")
+        self.create(staging)
+        try:
+            writer = self._writer(staging, table.conform(rows)).option("batchsize", ROWS_PER_BATCH)
+            writer.mode("append").save()
+            (staged,) = self._ask(f"SELECT COUNT(*) AS staged_rows FROM {staging.name}")
+            if staged != (sent := rows.count()):
+                raise RuntimeError(f"{table.name} is unchanged: {staged} of {sent} rows arrived")
+            self._transact(
+                f"DELETE FROM {table.name}",
+                f"INSERT INTO {table.name} SELECT * FROM {staging.name}",
+            )
+        finally:
+            self._transact(f"DROP TABLE {staging.name}")
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, fetched in parallel ranges if its key starts with an integer."""
@@ -60,6 +71,21 @@ class Database:
             return {}
         return {"partitionColumn": key, "lowerBound": str(lowest), "upperBound": str(highest)}
 
+    def _transact(self, *statements: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name in self._options.keys() - {"url", "numPartitions"}:
+            properties.setProperty(name, self._options[name])
+        connection = java.sql.DriverManager.getConnection(self._options["url"], properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _ask(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()
 
