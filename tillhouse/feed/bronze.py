@@ -1,6 +1,7 @@
 """Typed views of the bronze tables."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,12 @@ def typed(bronze: DataFrame, entity: str, keep: Sequence[str] = ()) -> DataFrame
     """Every row of an entity's bronze table, typed and judged. Its key becomes `record_key`."""
     (key,) = BRONZE_BY_ENTITY[entity].key
     rows = spread(bronze.select(F.col(key).alias("record_key"), "content", *keep))
-    parsed = with_fields(rows, F.struct(json_values.parse(F.col("content")).alias("record")))
-    return records.typed(parsed, entity)
+    return typed_contents(rows, entity, "record_key")
+
+
+def typed_contents(rows: DataFrame, entity: str, key: str) -> DataFrame:
+    """Rows with a record's JSON `content`, typed and judged. An error would name their `key`."""
+    return records.typed(with_fields(rows, _parsed_content(key)), entity)
 
 
 def current(typed_rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
@@ -38,3 +43,9 @@ def current_products(bronze: DataFrame, *columns: Column | str) -> DataFrame:
 def current_carts(bronze: DataFrame, *columns: Column | str) -> DataFrame:
     """`cart_id` and the chosen columns, such as `lines` or `items`, per loadable cart."""
     return current(typed(bronze, "carts"), "cart_id", *columns)
+
+
+@cache
+def _parsed_content(key: str) -> Column:
+    text = json_values.with_numbers_as_spelled(F.col("content"))
+    return F.struct(json_values.parse(text, F.concat(F.lit("record "), key)).alias("record"))

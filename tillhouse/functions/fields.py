@@ -22,7 +22,7 @@ INTEGER = r"\A *([+-]?\d++) *\z"
 DECIMAL = r"\A *([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?) *\z"
 ISO_8601 = (
     r"\A *(\d{4})-?(\d\d)-?(\d\d)"
-    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d(?:\.\d+)?))?)?(Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?(Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
 )
 
 
@@ -38,7 +38,8 @@ class Field(NamedTuple):
 def read_field(record: Column, name: str, kind: str) -> Column:
     """A field of a variant as the SQL type `kind`; null if absent, unreadable or too large.
 
-    Decimals round half away from zero from their digits, without a detour through binary floats.
+    Decimals round half away from zero. Parse the record `with_numbers_as_spelled` first, so that
+    they do so from their own digits, and a number in a text field stays as it was written.
     """
     return let(F.try_variant_get(record, f"$.{name}", _raw_type(kind)), partial(_read, kind=kind))
 
@@ -107,5 +108,6 @@ def _read_time(text: Column) -> Column:
         hour, minute, second, offset = clock
         return F.concat(parts[0], F.lit("T"), F.concat_ws(":", hour, minute, second), offset)
 
-    parts = F.split(F.regexp_replace(text, ISO_8601, "$1-$2-$3,$4,$5,$6,$7"), ",")
+    dotted = F.replace(text, F.lit(","), F.lit("."))
+    parts = F.split(F.regexp_replace(dotted, ISO_8601, "$1-$2-$3,$4,$5,$6,$7"), ",")
     return F.when(text.rlike(ISO_8601), let(parts, in_full).try_cast("timestamp"))

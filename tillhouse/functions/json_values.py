@@ -1,21 +1,55 @@
 """Strict parsing of JSON text into Spark variants, and questions about the parsed values."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let
 
+DEEPEST_NESTING = 3000
+# Even without its strings, a text of this many characters may outgrow a variant's 128 MiB.
+LARGE_STRUCTURE = 2**24
+
+# Standard JSON, with the parser's limits on strings, numbers and nesting raised.
+ROOMY_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(DEEPEST_NESTING + 1),
+}
+
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# A variant gives these numbers back as they were spelled.
+PLAIN_NUMBER = r"(?!-0(?!\.))-?\d{1,18}+(?:\.\d{0,5}[1-9])?(?![\d.eE])"
+# Everything from the previous match up to the next other number, unless it stands for a name.
+UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{STRING}|{PLAIN_NUMBER})*+)({NUMBER})(?!\s*+:)'
+
 
-def parse(text: Column) -> Column:
+def parse(text: Column, origin: Column | None = None) -> Column:
     """The value as a variant, or null unless the text is exactly one standard JSON value.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is therefore
-    parsed as the first element of an array that ends in the text's own hash: only if the second
-    element is that hash was there nothing in between.
+    What the quick parser refuses is tried again with raised limits. A text that may be valid and
+    is still beyond the parser fails the job, naming its `origin`, rather than pass for malformed.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(sealed, lambda pair: F.when(text_at(pair, "$[1]") == seal, value_at(pair, "$[0]")))
+
+    def of_text(bound: Column) -> Column:
+        name = F.lit("a text") if origin is None else origin
+        complaint = F.concat(name, F.lit(" holds JSON too large or too deep to be parsed"))
+        failure = F.when(_is_beyond_parser(bound), F.raise_error(complaint))
+        return F.coalesce(_whole(bound, F.try_parse_json), _whole(bound, _parse_roomily), failure)
+
+    return let(text, of_text)
+
+
+def with_numbers_as_spelled(text: Column) -> Column:
+    """The JSON text with quotes around each number that a variant would round or respell.
+
+    Fields are read from their text, so they read the same either way. Invalid JSON stays invalid.
+    """
+    return F.regexp_replace(text, UP_TO_FRAGILE_NUMBER, '$1"$2"')
 
 
 def value_at(value: Column, path: str) -> Column:
@@ -64,3 +98,37 @@ def json_type(value: Column) -> Column:
 def json_string(text: Column) -> Column:
     """The text as a JSON string literal, quoted and escaped."""
     return let(F.to_json(F.array(text)), lambda array: F.substring(array, 2, F.length(array) - 2))
+
+
+def _whole(text: Column, parser: Callable[[Column], Column]) -> Column:
+    """Spark's parsers stop after the first value and ignore whatever follows.
+
+    The text is therefore parsed as the first element of an array that ends in the text's own hash:
+    only if the second element is that hash was there nothing in between.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = parser(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return let(sealed, lambda pair: F.when(text_at(pair, "$[1]") == seal, value_at(pair, "$[0]")))
+
+
+def _parse_roomily(text: Column) -> Column:
+    return F.from_json(text, "variant", ROOMY_OPTIONS)
+
+
+def _is_beyond_parser(text: Column) -> Column:
+    """Whether a refused text parses once its strings are emptied, or is balanced but vast."""
+
+    def nest(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(state[1], depth))
+
+    def of_structure(structure: Column) -> Column:
+        def is_vast(state: Column) -> Column:
+            too_large = F.length(structure) >= LARGE_STRUCTURE
+            return (state[0] == 0) & ((state[1] > DEEPEST_NESTING) | too_large)
+
+        brackets = F.regexp_extract_all(structure, F.lit(r"[\[\]{}]"), 0)
+        vast = structure.rlike(r"\A\s*[\[{]") & F.aggregate(brackets, F.lit([0, 0]), nest, is_vast)
+        return _whole(structure, _parse_roomily).isNotNull() | vast
+
+    return let(F.regexp_replace(text, rf'\G([^"]*+){STRING}', '$1""'), of_structure)
