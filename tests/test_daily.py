@@ -6,10 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import NOW, cart, feed_of, line, product, response
+from tests.builders import NOW, cart, feed_of, line, product, response, write_table
 from tests.helpers import values
 from tillhouse import cli
-from tillhouse.plans import daily, gold, repair, silver
+from tillhouse.plans import daily, gold, guarded, repair, silver
 from tillhouse.plans.backfill import backfill
 from tillhouse.run import Run
 from tillhouse.sources.warehouse import Warehouse
@@ -17,6 +17,9 @@ from tillhouse.tables import (
     BLOCKED_CART_TABLES,
     BRONZE_CARTS,
     CORE_TABLES,
+    ENTITIES,
+    EXTRACT_VOLUMES,
+    FEED_PAYLOADS,
     FEED_REJECTS,
     GOLD_HISTORY,
     GOLD_SALES_BY_CATEGORY,
@@ -206,3 +209,35 @@ def test_the_command_line_runs_a_day_from_plain_response_files(spark, after_day_
     assert cli.main(arguments, spark) == 0
     published = Warehouse(spark, root).read(GOLD_SALES_BY_CATEGORY)
     assert values(published) == values(after_day_1.read(GOLD_SALES_BY_CATEGORY))
+    assert values(served(Warehouse(spark, root))) == values(published)
+
+
+def served(warehouse):
+    return guarded.dashboard_tables(warehouse).read(GOLD_SALES_BY_CATEGORY)
+
+
+@pytest.mark.parametrize("feed", ["failed", "empty files", "no files"])
+def test_a_failed_or_empty_extract_stops_the_daily_command(spark, after_day_1, tmp_path, feed):
+    warehouse = copy_of(after_day_1, tmp_path)
+    source = [str(tmp_path), "--plain-files"]
+    if feed == "failed":
+        source = [write_table(tmp_path, FEED_PAYLOADS, DAYS["day-3"])]
+    for entity in ENTITIES if feed == "empty files" else ():
+        (tmp_path / entity).mkdir()
+        (tmp_path / entity / "page-1.json").write_text(json.dumps({entity: []}))
+
+    command = ["daily", *source, "--warehouse", warehouse.root, "--run-id", "day-3"]
+    assert cli.main(command, spark) == 1
+    assert all(warehouse.version(table) == after_day_1.version(table) for table in CORE_TABLES)
+    volumes = values(warehouse.read(EXTRACT_VOLUMES), "run_id", "records", "verdict")
+    assert volumes == [("day-3", 0, "empty")] * 2
+
+
+def test_a_sync_rewrites_only_the_blocks_that_change(after_day_2, tmp_path):
+    warehouse = copy_of(after_day_2, tmp_path)
+    repair.partition_carts(warehouse, ids_per_block=1)
+    untouched = warehouse.read(SILVER_CART_ITEMS, ["11"]).inputFiles()
+    repair.sync_cart_items(warehouse, Run("repair", NOW))
+
+    assert untouched and warehouse.read(SILVER_CART_ITEMS, ["11"]).inputFiles() == untouched
+    assert values(warehouse.read(SILVER_CART_ITEMS, ["10"]), "product_id") == [(1,)]

@@ -54,6 +54,7 @@ READINGS = {
         '"2024-06-01T14:30:00.5+02:00"': datetime(2024, 6, 1, 12, 30, 0, 500000, UTC),
         '" 2024-06-01T12:30:00Z "': datetime(2024, 6, 1, 12, 30, tzinfo=UTC),
         '"2024-06-01 12:30:00"': datetime(2024, 6, 1, 12, 30, tzinfo=UTC),
+        '"2024-06-01T12:30:00,5Z"': datetime(2024, 6, 1, 12, 30, 0, 500000, UTC),
         '"2024-06-01T12:30-0100"': datetime(2024, 6, 1, 13, 30, tzinfo=UTC),
         '"2024-06-01"': datetime(2024, 6, 1, tzinfo=UTC),
         '"2024-02-30T00:00:00Z"': None,
@@ -64,6 +65,16 @@ READINGS = {
     "string": {'" été 🌿 "': " été 🌿 ", '""': "", "12": "12", "true": "true", "null": None},
 }
 
+# Numbers that a binary float would round, or a decimal respell.
+AS_SPELLED = {
+    "int": {"-0": 0, "1.0": None},
+    "decimal(5,2)": {
+        "1.0049999999999999e0": Decimal("1.00"),
+        "1.00499999999999989341858963598497211933135986328125": Decimal("1.00"),
+    },
+    "string": {text: text for text in ("1.10", "2.0", "1E+2", "-0", "0.0000001", "1.25", "9" * 1001)},
+}
+
 JSON_TYPES = {
     ' \n{"a": [1]}\t': "object",
     "[]": "array",
@@ -99,6 +110,23 @@ def test_only_exactly_one_standard_json_value_parses(spark):
     assert dict(values(kinds)) == JSON_TYPES
 
 
+@pytest.mark.parametrize("kind", READINGS)
+def test_numbers_keep_their_spelling_on_the_way_to_a_field(spark, kind):
+    readings = READINGS[kind] | AS_SPELLED.get(kind, {})
+    spellings = frame(spark, [(text,) for text in readings], text="string")
+    text = F.concat(F.lit(r'{"a": "1.0 \" 2.0 \\", "b": [1, -2.5], "v":'), "text", F.lit("}"))
+    record = json_values.parse(json_values.with_numbers_as_spelled(text))
+    assert dict(values(spellings.withColumn("value", read_field(record, "v", kind)))) == readings
+
+
+def test_quoting_numbers_makes_no_invalid_text_valid(spark):
+    invalid = [text for text, kind in JSON_TYPES.items() if kind is None]
+    invalid += ["{1.0 : 2}", "[01.0]", "[1.0.0]", "[1.e2]", "[1.0e]", "[-]", '["a"1.0]', '["1.0]']
+    texts = frame(spark, [(text,) for text in invalid], text="string")
+    parsed = json_values.parse(json_values.with_numbers_as_spelled(F.col("text")))
+    assert values(texts.where(parsed.isNotNull())) == []
+
+
 def test_ratios_are_rounded_half_away_from_zero_exactly(spark):
     chance = random.Random(1)
     pairs = [(chance.randint(-(10**6), 10**6), chance.randint(-400, 400)) for _ in range(300)]

@@ -9,12 +9,13 @@ from tests.builders import NOW, RUN, feed_of, product, response, write_table
 from tests.helpers import values
 from tillhouse.feed import monitoring
 from tillhouse.feed.payloads import validation_report
+from tillhouse.plans import silver
 from tillhouse.plans.ingest import IngestReport, ingest, land
 from tillhouse.quality.gate import GateError
 from tillhouse.queries.feed import scan_envelopes
 from tillhouse.run import Run
 from tillhouse.sources import envelopes
-from tillhouse.tables import BRONZE_PRODUCTS, FEED_PAYLOADS, FEED_REJECTS
+from tillhouse.tables import BRONZE_PRODUCTS, FEED_PAYLOADS, FEED_REJECTS, SILVER_PRODUCTS
 
 
 def test_a_response_gets_the_first_status_that_applies(spark):
@@ -119,3 +120,43 @@ def test_the_volume_gate_allows_exactly_half_and_stops_an_empty_extract(spark):
     monitoring.require_volume(feed_of(spark, *day(1, 0, 0), *day(2, 4, 4), *day(3, 2, 6)))
     with pytest.raises(GateError, match="carts: drift, 7 records after 4; products: empty"):
         monitoring.require_volume(feed_of(spark, *day(1, 4, 4), *day(2, 0, 7)))
+
+
+def test_replaying_an_earlier_run_leaves_later_records_but_adds_what_was_lost(spark, warehouse):
+    first = response(1, "products", [product(1), product(2)])
+    second = response(2, "products", [product(1, price=12)], run_id="day-2")
+    refetched = response(3, "products", [product(2, price=3), product(3)], hours=50)
+    for responses in ([first], [second], [first, refetched]):
+        ingest(warehouse, "products", feed_of(spark, *responses), RUN)
+    stored = values(warehouse.read(BRONZE_PRODUCTS), "product_id", "payload_id")
+    assert stored == [(1, 2), (2, 3), (3, 3)]
+
+
+def page_with(payload_id: int, member: str) -> dict:
+    element = json.dumps(product(payload_id))[:-1] + f", {member}}}"
+    return response(payload_id, "products", body=f'{{"products": [{element}]}}')
+
+
+def test_huge_strings_long_numbers_and_deep_nesting_reach_silver(spark, warehouse):
+    feed = feed_of(
+        spark,
+        page_with(1, f'"description": "{"x" * 21_000_000}"'),
+        page_with(2, f'"weight": {"9" * 1001}, "sku": 1.10'),
+        page_with(3, f'"tags": {"[" * 1100}{"]" * 1100}'),
+    )
+    assert values(validation_report(feed), "status") == [("ok",)] * 3
+    ingest(warehouse, "products", feed, RUN)
+    silver.load(warehouse, "products", RUN)
+    stored = values(warehouse.read(SILVER_PRODUCTS), "product_id", "sku")
+    assert stored == [(1, None), (2, "1.10"), (3, None)]
+
+
+@pytest.mark.parametrize(
+    "member", [f'"{"n" * 50_001}": 1', f'"tags": {"[" * 9000}{"]" * 9000}'], ids=["name", "depth"]
+)
+def test_valid_json_beyond_the_parser_fails_the_job_unless_it_is_cut_off(spark, member):
+    page = page_with(77, member)
+    with pytest.raises(Exception, match="payload 77 holds JSON too large or too deep"):
+        validation_report(feed_of(spark, page)).collect()
+    cut_off = feed_of(spark, page | {"body": page["body"][:-1]})
+    assert values(validation_report(cut_off), "status") == [("malformed",)]

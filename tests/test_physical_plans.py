@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tillhouse import tables
 from tillhouse.operators.rows import join_summary
-from tillhouse.queries import audits, feed, quality, reports, silver
+from tillhouse.queries import audits, feed, models, quality, reports, silver
+from tillhouse.sources.scratch import saved
 
 LAZY_QUERIES = [
     feed.validate_payloads,
@@ -54,6 +56,37 @@ def test_rules_on_the_same_rows_share_one_scan(plan_of):
     assert plan.count("ReadSchema") == 1 and "Exchange" not in plan
 
 
+def test_item_rules_join_the_headers_once_and_the_catalogue_by_distinct_ids(plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tables, "saved", lambda rows: stored.append(rows) or saved(rows))
+    final = plan_of(quality.check_silver_cart_items)
+    plans = [plan_of(lambda *_: rows) for rows in stored]
+
+    assert "silver_carts.parquet" not in final and "silver_products.parquet" not in final
+    for table, key in [("silver_carts", "cart_id"), ("silver_products", "product_id")]:
+        [plan] = [plan for plan in plans if f"{table}.parquet" in plan]
+        assert plan.count("Join type") == 1 and f"Keys [1]: [{key}#" in plan
+
+
+def test_no_line_is_shuffled_to_fetch_a_few_offenders(spark, sample, capsys):
+    quality.check_silver_cart_items(spark, sample).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_sales_without_rejects_scan_the_lines_once(plan_of):
+    assert plan_of(reports.strict_sales_by_category).count("silver_cart_items.parquet") == 1
+
+
+def test_sketches_of_heavy_keys_are_merged_in_two_levels(plan_of):
+    plan = plan_of(reports.approx_heavy_keys)
+    assert "hashpartitioning(group" in plan and "approx_top_k_combine" in plan
+
+
+def test_the_pieces_of_a_long_shelf_are_dealt_out_before_they_are_expanded(plan_of):
+    dealt = r"hashpartitioning\(user_id#\w+, shelf#\w+, piece#\w+, \d+\), REPARTITION_BY_NUM"
+    assert re.search(dealt, plan_of(models.recommend_products))
+
+
 def test_the_entity_filter_reaches_the_files(plan_of):
     assert "EqualTo(entity,products)" in plan_of(feed.completeness_drift)
 

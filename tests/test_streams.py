@@ -15,15 +15,22 @@ from tillhouse.cli import STREAMS
 from tillhouse.quality.policy import STANDARD_POLICY
 from tillhouse.queries import streams
 from tillhouse.queries.sql import duckdb_sql
+from tillhouse.session import together
 from tillhouse.sources.folder import TableFolder, stream_parquet
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import checks, monitors, prices, sales
+from tillhouse.streaming.open_violations import OPEN_VIOLATIONS
 from tillhouse.tables import (
     BRONZE_CARTS,
     FEED_PAYLOADS,
+    FEED_REJECTS,
     GOLD_HISTORY,
+    GOLD_TABLES,
     IDS_PER_BLOCK,
     QUALITY_CHECK_LOG,
     SILVER_PRODUCTS,
+    SILVER_TABLES,
+    UNLOADABLE_DELIVERIES,
 )
 
 RESULTS = {
@@ -147,3 +154,86 @@ def test_the_gated_stream_publishes_the_sample_exactly_if_its_gates_pass(spark,
     assert len(rows) == 3 and all(row.total_rows == row.upserted_rows > 0 for row in rows)
     passed = all(row.verdict == "passed" for row in rows)
     assert {row.gold_run_id for row in rows} == {rows[0].run_id if passed else None}
+
+
+def test_silver_and_gold_end_the_same_in_one_batch_in_several_and_in_reverse(spark, tmp_path):
+    # A cart drops a line, a product changes its category, and both then turn unloadable.
+    batches = [
+        [
+            response(1, "products", [product(1), product(2, category="toys")]),
+            response(2, "carts", [cart(1, line(1), line(2))]),
+        ],
+        [
+            response(3, "products", [product(1, category="beauty", price=12)], hours=1),
+            response(4, "carts", [cart(1, line(1, 2)), cart(2, line(2, 4))], hours=1),
+            response(5, "products", [product(1, stock=1.5)], hours=2),
+            response(6, "carts", [cart(1, userId=None)], hours=2),
+        ],
+    ]
+
+    def outcome(name, arrivals):
+        (tmp_path / name).mkdir()
+        warehouse = Warehouse(spark, str(tmp_path / name / "warehouse"))
+        inbox = Inbox(tmp_path / name, warehouse, "gated-publish")
+        for responses in arrivals:
+            inbox.deliver(*responses)
+        return [values(warehouse.read(table)) for table in (*GOLD_TABLES, *SILVER_TABLES)]
+
+    ways = {"one": [batches[0] + batches[1]], "several": batches, "reverse": batches[::-1]}
+    one, several, reverse = together(spark, *(partial(outcome, *way) for way in ways.items()))
+    assert one == several == reverse
+    assert [(row[0], row[5]) for row in one[0]] == [("bath", 20), ("toys", 40)]
+
+
+def test_a_violation_is_logged_once_and_stands_until_a_batch_mends_it(warehouse, tmp_path):
+    inbox = Inbox(tmp_path, warehouse, "gated-publish")
+    inbox.deliver(response(1, "products", [product(1)]), response(2, "carts", [cart(1, line(2))]))
+    first_block = warehouse.read(OPEN_VIOLATIONS, ["0"]).inputFiles()
+    inbox.deliver(response(3, "carts", [cart(IDS_PER_BLOCK, line(1))]))
+    assert first_block and warehouse.read(OPEN_VIOLATIONS, ["0"]).inputFiles() == first_block
+    inbox.deliver(response(4, "products", [product(2)]))
+
+    assert values(warehouse.read(QUALITY_CHECK_LOG), "rule_name") == [("items_product_fk",)]
+    assert values(warehouse.read(GOLD_HISTORY), "gold_ca_net") == [(None,), (None,), (20,)]
+
+
+def test_the_product_stream_stores_each_refusal_once_even_after_a_crash(warehouse, tmp_path):
+    # The HTML body is made up for the test.
+    responses = [response(1, "products", body="<html>")]
+    responses += [response(2, "products", [product(1), product(2, stock=1.5), None])] * 2
+    job = Inbox(tmp_path, warehouse, "silver-products").job_after(
+        arrow_table(FEED_PAYLOADS, responses)
+    )
+
+    def crash_before_the_checkpoint(batch, run):
+        job.apply(batch, run)
+        raise ConnectionError("the cluster is gone")
+
+    with pytest.raises(StreamingQueryException, match="the cluster is gone"):
+        replace(job, apply=crash_before_the_checkpoint).catch_up(NOW)
+    job.catch_up(NOW)
+
+    origin = ("payload_id", "record_no", "reason")
+    assert values(warehouse.read(FEED_REJECTS), *origin) == [(1, None, "malformed"), (2, 3, "no_id")]
+    unloadable = values(warehouse.read(UNLOADABLE_DELIVERIES), *origin, "fields")
+    assert unloadable == [(2, 2, "bad_value", "stock")]
+
+
+def test_prices_in_order_never_read_the_earlier_days(warehouse, tmp_path, monkeypatch):
+    inbox = Inbox(tmp_path, warehouse, "price-changes")
+    inbox.deliver(response(1, "products", [product(1)]))
+    first_day, read = warehouse.parts(prices.DELIVERED_PRICES), warehouse.read
+
+    def guarded_read(table, parts=None):
+        assert table != prices.DELIVERED_PRICES or first_day.isdisjoint(parts)
+        return read(table, parts)
+
+    monkeypatch.setattr(warehouse, "read", guarded_read)
+    inbox.deliver(*[response(2, "products", [product(1, price=12)], hours=24)] * 2)
+    assert values(read(prices.PRICE_CHANGES), "old_price", "new_price") == [(10, 12)]
+
+
+def test_ever_growing_state_is_kept_in_rocksdb(spark, warehouse, tmp_path):
+    Inbox(tmp_path, warehouse, "feed-health").deliver(response(1, "carts"))
+    assert "RocksDB" in Path(warehouse.root, "checkpoints/feed_health/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -11,8 +11,9 @@ import pytest
 from tests.builders import rows_of, write_table
 from tests.helpers import values
 from tillhouse.queries.silver import warehouse_roundtrip
+from tillhouse.session import together
 from tillhouse.sources.database import Database
-from tillhouse.sources.scratch import Scratch, shared_folder
+from tillhouse.sources.scratch import Scratch, saved, scratch_owner, shared_folder
 from tillhouse.sources.versions import ConcurrentWriteError
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import CORE_TABLES, SILVER_PRODUCTS, Table
@@ -102,6 +103,28 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert set(shared.iterdir()) == before
 
 
+def test_an_owner_releases_what_its_block_and_its_side_steps_saved(spark):
+    shared = Path(shared_folder(spark))
+    outside = saved(numbers(spark, 1))
+    before = set(shared.iterdir())
+    with scratch_owner():
+        together(spark, lambda: saved(outside), lambda: saved(outside))
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before and values(outside) == [(1,)]
+
+
+def test_a_warehouse_releases_only_its_own_replaced_writes(spark, warehouse):
+    Warehouse(spark, warehouse.root).replace(BY_TENS, numbers(spark, 0))
+    warehouse.replace(BY_TENS, numbers(spark, 1, 11))
+    for number in (2, 3, 4):
+        warehouse.replace(BY_TENS, numbers(spark, number), parts=["0"])
+
+    for keep, left in [(1, 2), (0, 1)]:
+        warehouse.release(keep)
+        assert len(warehouse.folder(NUMBERS.name).superseded()) == left
+    assert stored(warehouse) == [4, 11]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -127,3 +150,10 @@ def test_a_table_survives_being_written_twice_and_read_back(spark, tmp_path, req
     for _ in range(2):
         read_back = warehouse_roundtrip(spark, str(tmp_path), request.getfixturevalue(target))
     assert values(read_back) == values(rows_of(spark, SILVER_PRODUCTS, products))
+
+
+def test_a_failed_delivery_leaves_the_database_table_as_it_was(spark, database):
+    database.replace(NUMBERS, numbers(spark, 1))
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        database.replace(NUMBERS, spark.range(2**31 - 30, 2**31 + 1, numPartitions=2))
+    assert values(database.read(NUMBERS)) == [(1,)]

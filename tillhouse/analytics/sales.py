@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feed import bronze
-from tillhouse.functions.json_values import elements_at, json_type, text_at
+from tillhouse.functions.json_values import elements_at, json_type, parse, text_at
 from tillhouse.functions.numbers import MONEY, rounded_ratio, sum_or_zero
 from tillhouse.functions.text import stripped
 from tillhouse.functions.times import date_in
 from tillhouse.operators.rows import join_summary, stacked
-from tillhouse.quality.rulebook import RULES
-from tillhouse.quality.rules import REJECT, offenders
+from tillhouse.quality import subjects
+from tillhouse.quality.rulebook import rules_on
+from tillhouse.quality.rules import REJECT, Subject, any_broken
 from tillhouse.run import Run
 from tillhouse.sources.scratch import saved
 from tillhouse.tables import Silver
@@ -115,20 +116,23 @@ def by_category_without_rejects(silver: Silver, run: Run) -> DataFrame:
     """Sales by category over the lines that no reject touches, next to what that leaves out.
 
     A line is left out if it, its cart's header, its product or its product's sku is rejected.
+    Each rule is applied to rows that are read anyway, so the lines are scanned once.
     """
-    rejecting = [rule for rule in RULES if rule.severity == REJECT]
 
-    def marked(rows: DataFrame, *keys: tuple[str, ...]) -> DataFrame:
-        for key in keys:
-            rejected = offenders(rejecting, silver, run, key).withColumn("rejected", F.lit(True))
-            rows = join_summary(rows, rejected, key, "left")
-            rows = rows.withColumn("excluded", F.coalesce("rejected", "excluded")).drop("rejected")
-        return rows
-
-    products = silver.products.withColumn("excluded", F.lit(False))
-    products = marked(products, ("sku",), ("product_id",))
-    lines = with_attributes(silver.items, products, "category", "excluded")
-    lines = marked(lines, ("cart_id", "product_id"), ("cart_id",))
+    def rejected(*judged: Subject) -> Column:
+        rules = [rule for rule in rules_on(*judged) if rule.severity == REJECT]
+        return F.coalesce(any_broken(rules), F.lit(False))
+
+    skus = subjects.SKU.rows(silver).where(rejected(subjects.SKU))
+    products = join_summary(silver.products.withColumn("run_at", run.now), skus, ["sku"], "left")
+    products = products.withColumn("bad_product", rejected(subjects.PRODUCT, subjects.SKU))
+    headers = silver.carts.select("cart_id", "user_id", rejected(subjects.CART))
+    bad_line = rejected(subjects.LINE, subjects.LINE_WITH_HEADER)
+    lines = (
+        with_attributes(subjects.LINE.rows(silver), products, "category", "bad_product")
+        .join(headers.toDF("cart_id", "header_user_id", "bad_header"), "cart_id", "left")
+        .withColumn("excluded", bad_line | F.col("bad_product") | F.col("bad_header"))
+    )
 
     def kept(column: str) -> Column:
         return F.when(~F.col("excluded"), F.col(column))
@@ -205,7 +209,8 @@ def by_tag(bronze_products: DataFrame, items: DataFrame) -> DataFrame:
     def cleaned(tag: Column) -> Column:
         return F.when(json_type(tag) == "string", F.lower(stripped(text_at(tag))))
 
-    own = F.array_distinct(F.transform(elements_at(F.col("record"), "$.tags"), cleaned))
+    # The typed record has some numbers in quotes, so it can't tell which tags are strings.
+    own = F.array_distinct(F.transform(elements_at(parse(F.col("content")), "$.tags"), cleaned))
     tagged = bronze.current_products(bronze_products, own.alias("tags"))
     tags = saved(tagged.select("product_id", F.explode("tags").alias("tag")).dropna())
     totals = (

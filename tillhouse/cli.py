@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.feed import monitoring
 from tillhouse.operators.rows import stacked
-from tillhouse.plans import daily, enrich, gold, history, incremental, repair, silver, star
+from tillhouse.plans import daily, enrich, gold, guarded, history, incremental, repair, silver, star
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.ingest import ingest
 from tillhouse.quality import audit, gate
@@ -21,12 +21,14 @@ from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.envelopes import read_response_files
 from tillhouse.sources.folder import stream_parquet
+from tillhouse.sources.scratch import scratch_owner
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import checks, layers, monitors, prices, sales
 from tillhouse.tables import (
     CORE_TABLES,
     ENTITIES,
     FEED_PAYLOADS,
+    IDS_PER_BLOCK,
     QUALITY_CHECK_LOG,
     SILVER_PRODUCTS,
 )
@@ -55,6 +57,7 @@ STREAMS = {
 ARGUMENTS = {
     "entity": {"choices": ENTITIES},
     "table": {"choices": TABLES},
+    "name": {"help": "any table of the warehouse, or landing/<entity>"},
     "stream": {"choices": STREAMS},
     "path": {"help": "Parquet file or folder"},
     "feed": {"help": "Parquet table of responses"},
@@ -66,6 +69,8 @@ ARGUMENTS = {
     "--sql-rules": {"help": "folder of further rules: <silver table>/<name>.sql"},
     "--max-reject-rate": {"type": Decimal, "default": gate.MAX_REJECT_RATE},
     "--max-drift": {"type": float, "default": monitoring.MAX_VOLUME_DRIFT},
+    "--dashboard": {"help": "JDBC URL to deliver gold to; default: tables in <warehouse>/dashboard"},
+    "--ids-per-block": {"type": int, "default": IDS_PER_BLOCK},
     "--delivered-only": {"action": "store_true", "help": "don't retype older bronze records"},
     "--stop-after": {"choices": daily.LOADS},
     "--from-start": {"action": "store_true", "help": "don't resume an unfinished run"},
@@ -74,6 +79,7 @@ ARGUMENTS = {
 }
 FEED = ("feed", "--plain-files")
 POLICY = ("--sql-rules", "--max-reject-rate")
+RESTART = ("--stop-after", "--from-start")
 
 JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -88,14 +94,16 @@ def job(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
-@job("daily", *FEED, *POLICY, "--delivered-only", "--stop-after", "--from-start")
+@job("daily", *FEED, *POLICY, *RESTART, "--max-drift", "--dashboard", "--delivered-only")
 def _daily(warehouse: Warehouse, run: Run, args: Namespace) -> None:
-    """Take responses to bronze, silver, the gates and, if these pass, gold."""
-    verdicts = daily.run_daily(
+    """Take responses through the upstream gate, bronze, silver and its gates to the dashboard."""
+    verdicts = guarded.run_guarded(
         warehouse,
         _payloads(warehouse, run, args),
         run,
         _policy(args),
+        dashboard=Database(warehouse.spark, args.dashboard) if args.dashboard else None,
+        max_drift=args.max_drift,
         delivered_only=args.delivered_only,
         stop_after=args.stop_after,
         resume=not args.from_start,
@@ -103,7 +111,7 @@ def _daily(warehouse: Warehouse, run: Run, args: Namespace) -> None:
     _decide(verdicts or [])
 
 
-@job("check-volume", "feed", "--max-drift")
+@job("check-volume", *FEED, "--max-drift")
 def _check_volume(warehouse: Warehouse, run: Run, args: Namespace) -> None:
     """Fail if the feed's latest run is empty, or differs too much in size from the one before."""
     monitoring.require_volume(_payloads(warehouse, run, args), args.max_drift)
@@ -146,10 +154,10 @@ def _rebuild(warehouse: Warehouse, run: Run, _: Namespace) -> None:
     repair.rebuild(warehouse, run)
 
 
-@job("partition-carts")
-def _partition_carts(warehouse: Warehouse, *_: object) -> None:
-    """Store the cart tables by block of ids, so that loads rewrite only the recent blocks."""
-    repair.partition_carts(warehouse)
+@job("partition-carts", "--ids-per-block")
+def _partition_carts(warehouse: Warehouse, _: Run, args: Namespace) -> None:
+    """Change the size of the blocks of ids in which the cart tables are stored and rewritten."""
+    repair.partition_carts(warehouse, args.ids_per_block)
 
 
 @job("sync-items")
@@ -213,10 +221,10 @@ def _export(warehouse: Warehouse, _: Run, args: Namespace) -> None:
     Database(warehouse.spark, args.url).replace(table, warehouse.read(table))
 
 
-@job("superseded", "table")
+@job("superseded", "name")
 def _superseded(warehouse: Warehouse, _: Run, args: Namespace) -> None:
     """List the folders that a table no longer uses, for a retention job."""
-    print("\n".join(warehouse.folder(args.table).superseded()))
+    print("\n".join(warehouse.folder(args.name).superseded()))
 
 
 @job("stream", "stream", "path", "--every", "--files-per-batch", *POLICY)
@@ -235,7 +243,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run = Run(args.run_id or f"manual__{at.isoformat()}", at)
     warehouse = Warehouse(spark or build_session(f"tillhouse-{args.job}"), args.warehouse)
     try:
-        JOBS[args.job][0](warehouse, run, args)
+        with scratch_owner():
+            JOBS[args.job][0](warehouse, run, args)
     except gate.GateError as failure:
         print(f"gate failed: {failure}", file=sys.stderr)
         return 1

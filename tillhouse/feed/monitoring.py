@@ -1,8 +1,9 @@
 """Checks on what the source delivers from run to run, before any of it reaches silver."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feed.payloads import PAGE, TRY_ORDER, USABLE, classify, keyed_elements, landed
@@ -17,23 +18,35 @@ MAX_VOLUME_DRIFT = 0.5
 MAX_MISSING_RISE = Decimal("10.0")
 
 
+class ExtractError(GateError):
+    """An extract is empty, or differs too much in size from the one before."""
+
+
 def volume_check(payloads: DataFrame, max_drift: float = MAX_VOLUME_DRIFT) -> DataFrame:
     """Per entity and run: the records delivered, and whether that is `empty`, `drift` or `passed`.
 
     It catches a source that answers 200 with an empty or half-filled list. The extract is counted
     rather than bronze, which never shrinks.
     """
+    return judge_volumes(extract_sizes(payloads), max_drift)
+
+
+def extract_sizes(payloads: DataFrame) -> DataFrame:
+    """For both entities and every run: the `records` with an id on its landed pages."""
     pages = landed(payloads, F.size(keyed_elements()))
     counts = pages.groupBy("entity", "run_id").agg(F.sum("digest").alias("records"))
     runs = payloads.select("run_id").distinct()
     expected = runs.select(F.explode(F.lit(list(ENTITIES))).alias("entity"), "run_id")
+    return expected.join(counts, ["entity", "run_id"], "left").fillna({"records": 0})
+
+
+def judge_volumes(sizes: DataFrame, max_drift: float) -> DataFrame:
+    """Add to each of the `extract_sizes` the previous run's, the drift from it, and the verdict."""
     records, previous = F.col("records"), F.col("previous_records")
     verdict = F.when(records == 0, "empty").when(F.col("drift") > max_drift, "drift")
     by_run = Window.partitionBy("entity").orderBy("run_id")
     return (
-        expected.join(counts, ["entity", "run_id"], "left")
-        .fillna({"records": 0})
-        .withColumn("previous_records", F.lag(records).over(by_run))
+        sizes.withColumn("previous_records", F.lag(records).over(by_run))
         .withColumn("drift", F.try_divide(F.abs(records - previous), previous))
         .withColumn("verdict", verdict.otherwise(PASSED))
     )
@@ -44,15 +57,20 @@ def require_volume(payloads: DataFrame, max_drift: float = MAX_VOLUME_DRIFT) ->
     runs = payloads.select("run_id").distinct().orderBy(F.desc("run_id"))
     last_two = [run_id for (run_id,) in runs.take(2)]
     if not last_two:
-        raise GateError("the feed holds no responses")
+        raise ExtractError("the feed holds no responses")
     checked = volume_check(payloads.where(F.col("run_id").isin(last_two)), max_drift).collect()
+    require_passed_volumes([row for row in checked if row.run_id == last_two[0]])
+
+
+def require_passed_volumes(judged: Iterable[Row]) -> None:
+    """Raise `ExtractError`, naming the sizes, unless all these rows of `volume_check` passed."""
     failures = [
         f"{row.entity}: {row.verdict}, {row.records} records after {row.previous_records or 0}"
-        for row in sorted(checked)
-        if row.run_id == last_two[0] and row.verdict != PASSED
+        for row in sorted(judged)
+        if row.verdict != PASSED
     ]
     if failures:
-        raise GateError("; ".join(failures))
+        raise ExtractError("; ".join(failures))
 
 
 def lost_pages(payloads: DataFrame) -> DataFrame:

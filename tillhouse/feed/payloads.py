@@ -9,6 +9,7 @@ from tillhouse.functions import json_values
 from tillhouse.functions.binding import let, with_fields
 from tillhouse.functions.fields import read_field
 from tillhouse.operators.rows import last_per_key, spread
+from tillhouse.sources.scratch import Scratch
 
 PAGE = ("entity", "run_id", "page_no")
 TRY_ORDER = ("fetched_at", "payload_id")
@@ -24,13 +25,15 @@ def of_entity(payloads: DataFrame, entity: str) -> DataFrame:
     return payloads.where(F.col("entity") == entity)
 
 
-def classify(payloads: DataFrame) -> DataFrame:
+def classify(payloads: DataFrame, for_typing: bool = False) -> DataFrame:
     """Parse each body once, adding its `status` and, if it is usable, its `array` as a variant.
 
     The status is the first that applies: `http_error` (no answer, or 400 and above), `blank`,
     `malformed` (not exactly one JSON value), `no_array` (no array named by the entity) or `ok`.
+
+    `for_typing` keeps every number's spelling, at the price that some of them become strings.
     """
-    return with_fields(spread(payloads), _classification())
+    return with_fields(spread(payloads), _classification(for_typing))
 
 
 def usable(classified: DataFrame) -> DataFrame:
@@ -52,22 +55,34 @@ def validation_report(payloads: DataFrame) -> DataFrame:
 
 
 def screen(payloads: DataFrame) -> DataFrame:
-    """Classified responses as they are stored: the parsed array gives way to `element_types`."""
-    return classify(payloads).withColumn("element_types", _element_types()).drop("array")
+    """Classified responses as they are stored, with `element_types` and `record_ids`."""
+    return classify(payloads).withColumns(_element_facts()).drop("array")
 
 
-def pages_to_land(screened: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Each page's last usable try, and in `tries` how often it stands in the raw `payloads`."""
-    tries = payloads.groupBy(*PAGE).agg(F.count_distinct("payload_id").alias("tries"))
-    return last_per_key(usable(screened), PAGE, TRY_ORDER).join(tries, list(PAGE))
+def pages_to_land(screened: DataFrame, payloads: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each page's last usable try, and in `tries` how often it stands in the raw `payloads`.
 
+    The pages that came more than once are listed first. While they are few, only their bodies are
+    shuffled.
+    """
+    page = list(PAGE)
+    repeated = scratch.save(
+        payloads.groupBy(page)
+        .agg(F.size(F.collect_set("payload_id")).alias("tries"), F.count("*").alias("rows"))
+        .where("rows > 1")
+        .drop("rows")
+    )
+    only_tries = usable(screened).join(repeated, page, "anti").withColumn("tries", F.lit(1))
+    last_tries = last_per_key(usable(screened).join(repeated, page), PAGE, TRY_ORDER)
+    return only_tries.unionByName(last_tries)
 
-def landed(payloads: DataFrame, digest: Column) -> DataFrame:
+
+def landed(payloads: DataFrame, digest: Column, for_typing: bool = False) -> DataFrame:
     """Per page, a `digest` of its last usable try's `array`, without a stop in the landing zone.
 
     The digest is taken from every try before the last is picked, so bodies are never shuffled.
     """
-    tries = usable(classify(payloads)).select(*PAGE, *TRY_ORDER, digest.alias("digest"))
+    tries = usable(classify(payloads, for_typing)).select(*PAGE, *TRY_ORDER, digest.alias("digest"))
     return last_per_key(tries, PAGE, TRY_ORDER)
 
 
@@ -78,7 +93,7 @@ def keyed_elements() -> Column:
 
 
 @cache
-def _classification() -> Column:
+def _classification(for_typing: bool) -> Column:
     body = F.col("body")
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
 
@@ -97,9 +112,15 @@ def _classification() -> Column:
 
         return let(F.try_element_at(json_values.members(envelope), F.col("entity")), of_member)
 
-    return let(F.when(answered, json_values.parse(body)), of_envelope)
+    text = json_values.with_numbers_as_spelled(body) if for_typing else body
+    origin = F.concat(F.lit("payload "), "payload_id")
+    return let(F.when(answered, json_values.parse(text, origin)), of_envelope)
 
 
 @cache
-def _element_types() -> Column:
-    return F.transform(json_values.elements_at(F.col("array")), json_values.json_type)
+def _element_facts() -> dict[str, Column]:
+    elements = json_values.elements_at(F.col("array"))
+    return {
+        "element_types": F.transform(elements, json_values.json_type),
+        "record_ids": F.transform(elements, lambda element: read_field(element, "id", "bigint")),
+    }

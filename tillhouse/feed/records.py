@@ -99,6 +99,14 @@ def loadable_elements(entity: str, *columns: str) -> Column:
     return F.filter(F.transform(_typed_elements(entity), chosen), F.isnotnull)
 
 
+def judged_elements(entity: str, key: str) -> Column:
+    """For each element of a response's `array`: its `record_id`, and whether it is `loadable`."""
+    return F.transform(
+        _typed_elements(entity),
+        lambda it: F.struct(it[key].alias("record_id"), F.isnull(it["reason"]).alias("loadable")),
+    )
+
+
 def loadable(records: DataFrame) -> DataFrame:
     """The typed records that silver takes."""
     return records.where(F.col("reason").isNull())

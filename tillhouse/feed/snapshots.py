@@ -19,6 +19,7 @@ def cart_snapshots(payloads: DataFrame, *columns: str) -> DataFrame:
 
 
 def _snapshots(payloads: DataFrame, entity: str, key: str, columns: tuple[str, ...]) -> DataFrame:
-    pages = landed(of_entity(payloads, entity), loadable_elements(entity, key, *columns))
+    records = loadable_elements(entity, key, *columns)
+    pages = landed(of_entity(payloads, entity), records, for_typing=True)
     candidates = pages.select("run_id", "page_no", F.inline("digest"))
     return last_per_key(candidates, ["run_id", key], FEED_ORDER).select("run_id", key, *columns)

@@ -56,12 +56,16 @@ def join_summary(
     return rows.join(reshuffled, list(key), how)
 
 
-def with_new_ids(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
-    """Fill the nulls of `column` with positive ids above all those in `stored`.
+def last_id(stored: DataFrame, column: str) -> int:
+    """The greatest stored id, or 0 if none is positive."""
+    return max(stored.agg(F.max(column)).first()[0] or 0, 0)
+
+
+def with_new_ids(rows: DataFrame, column: str, last: int) -> DataFrame:
+    """Fill the nulls of `column` with ids above `last`.
 
     Each task numbers its own rows, so the ids have gaps. They are final once they are written.
     """
-    last = max(stored.agg(F.max(column)).first()[0] or 0, 0)
     given = [F.col(column)] if column in rows.columns else []
     return rows.withColumn(column, F.coalesce(*given, F.monotonically_increasing_id() + last + 1))
 

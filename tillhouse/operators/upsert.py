@@ -13,14 +13,16 @@ def upsert(
     batch: DataFrame,
     key: Sequence[str],
     refresh: Collection[str] | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """The stored rows with the batch merged in. Keys must be unique and not null on both sides.
 
     A new key takes all the batch's values. A matched key takes those in `refresh`, by default all
-    that the batch has; a new null does overwrite. Keys that the batch lacks stay as they are.
+    that the batch has; a new null does overwrite. Keys that the batch lacks stay as they are,
+    and so does a stored row whose `version` column is greater than the batch's.
     """
     refreshed = {*key, *(batch.columns if refresh is None else refresh)}
-    if refreshed >= set(stored.columns):
+    if version is None and refreshed >= set(stored.columns):
         # Only the batch's keys meet the stored rows, so a small batch spares them the shuffle.
         untouched = stored.join(batch.select(*key), list(key), "left_anti")
         return batch.select(*stored.columns).unionByName(untouched)
@@ -35,4 +37,8 @@ def upsert(
             first, second = ("new", "old") if name in refreshed else ("old", "new")
             preferred = F.when(F.col(first).isNotNull(), F.col(first)[name])
             merged.append(preferred.otherwise(F.col(second)[name]).alias(name))
-    return side_by_side(stored, batch, key).select(*merged)
+    both = side_by_side(stored, batch, key)
+    if version is not None:
+        outdated = F.col("new")[version] < F.col("old")[version]
+        both = both.withColumn("new", F.when(outdated, None).otherwise(F.col("new")))
+    return both.select(*merged)

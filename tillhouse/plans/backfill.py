@@ -1,14 +1,13 @@
 """Backfill: all the daily runs of a feed on a new warehouse, without performing them one by one.
 
-The outcome is that of `run_daily` for each run in order. But the feed is parsed once and every
-table is written once: each version of a silver row is kept with the runs for which it held, so
-silver as it stood after any run is just a filter, and the runs can be judged side by side.
+The outcome is that of `run_daily` for each run in order. But every table is written once: each
+version of a silver row is kept with the span of runs for which it held, and is judged once. Only
+its violations are repeated for each of those runs.
 """
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
@@ -18,15 +17,16 @@ from pyspark.sql import functions as F
 from tillhouse.feed import bronze
 from tillhouse.feed.payloads import FEED_ORDER
 from tillhouse.feed.records import cart_items, loadable
+from tillhouse.operators import spans
 from tillhouse.operators.rows import last_per_key, stacked
 from tillhouse.plans import gold, silver
 from tillhouse.plans.ingest import ingest
-from tillhouse.quality import audit, gate
+from tillhouse.quality import audit, gate, over_time
 from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
 from tillhouse.session import together
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import saved, scratch_owner
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     BRONZE_BY_ENTITY,
@@ -38,44 +38,17 @@ from tillhouse.tables import (
     SILVER_BY_ENTITY,
     SILVER_CART_ITEMS,
     SILVER_PRODUCTS,
+    SILVER_TABLES,
     Silver,
     Table,
 )
 
 
 class Timeline(NamedTuple):
-    """A silver table through the runs.
-
-    `versions` holds each row from its `run_id` until its `until_run`. `in_bronze` counts, for
-    such spans of runs, the rows that bronze supplied all along.
-    """
+    """A silver table's `versions`, and the rows that bronze `supplied`, changed or not."""
 
     versions: DataFrame
-    in_bronze: Sequence[tuple[str, str | None, int]]
-
-    def after(self, run: Run) -> DataFrame:
-        """The table as it stood after a run."""
-        replaced = F.coalesce(F.col("until_run") <= run.run_id, F.lit(False))
-        current = self.versions.where((F.col("run_id") <= run.run_id) & ~replaced)
-        return current.drop("run_id", "until_run").withColumn("transformed_at", run.now)
-
-    def upserted_by(self, run: Run) -> int:
-        """How many rows the run took from bronze, changed or not."""
-        return sum(
-            rows
-            for since, until, rows in self.in_bronze
-            if since <= run.run_id and (until is None or run.run_id < until)
-        )
-
-
-class Judgement(NamedTuple):
-    """What the gates found after one run and, if all passed, the net revenue that gold got."""
-
-    run: Run
-    violations: DataFrame
-    verdicts: DataFrame
-    passed: bool
-    net_revenue: Decimal | None
+    supplied: DataFrame
 
 
 def backfill(
@@ -93,90 +66,100 @@ def backfill(
     if not runs:
         return
 
-    with Scratch(spark) as scratch:
-        loads = [partial(_load, warehouse, scratch, e, payloads, runs[-1]) for e in ENTITIES]
+    with scratch_owner():
+        loads = [partial(_load, warehouse, entity, payloads, runs) for entity in ENTITIES]
         timelines = ChainMap(*together(spark, *loads))
-        judged = together(spark, *(partial(_judge, scratch, timelines, policy, r) for r in runs))
-
-        final = {table: timeline.after(runs[-1]) for table, timeline in timelines.items()}
-        violations = stacked(judgement.violations for judgement in judged)
-        verdicts = stacked(judgement.verdicts for judgement in judged)
+        history = Silver(lambda table: timelines[table].versions)
+        violations = saved(over_time.violations(history, runs, policy))
+        verdicts = _verdicts(timelines, violations, runs, policy)
+        final = over_time.silver_at(history, len(runs) - 1, runs[-1]).by_name()
         together(
             spark,
-            *(partial(warehouse.replace, table, rows) for table, rows in final.items()),
+            *(partial(warehouse.replace, table, final[table.name]) for table in SILVER_TABLES),
             partial(audit.record, warehouse, violations, run_ids),
             partial(warehouse.replace, QUALITY_VERDICTS, verdicts, run_ids),
         )
-        _publish(warehouse, timelines, judged)
+        _publish(warehouse, history, runs)
 
 
 def _load(
-    warehouse: Warehouse, scratch: Scratch, entity: str, payloads: DataFrame, last_run: Run
+    warehouse: Warehouse, entity: str, payloads: DataFrame, runs: Sequence[Run]
 ) -> dict[Table, Timeline]:
     """Ingest an entity's whole feed, and return the timelines of its silver tables."""
-    ingest(warehouse, entity, payloads, last_run)
-    source = BRONZE_BY_ENTITY[entity]
+    ingest(warehouse, entity, payloads, runs[-1])
+    source, end = BRONZE_BY_ENTITY[entity], len(runs)
     records = Landing(warehouse, entity).elements().where(F.isnotnull("record_id"))
-    records = records.select(F.col("record_id").alias(source.key[0]), "content", *FEED_ORDER)
-    upserted = last_per_key(records, [*source.key, "run_id"], FEED_ORDER)
-    typed = silver.slimmed(bronze.typed(upserted, entity, keep=["run_id"]))
-    typed = scratch.save(_until_next(typed, ["record_key"]))
+    records = records.select(F.col("record_id").alias("record_key"), "content", *FEED_ORDER)
+    step = F.array_position(F.lit([run.run_id for run in runs]), F.col("run_id")) - 1
+    upserted = last_per_key(records, ["record_key", "run_id"], FEED_ORDER).select(
+        "record_key", "content", step.cast("int").alias("since")
+    )
+    # A record that comes again unchanged is typed once.
+    changed = spans.versions(upserted, ["record_key"], end)
+    typed = saved(silver.slimmed(bronze.typed_contents(changed, entity, "record_key")))
 
     tables = SILVER_BY_ENTITY[entity]
     _, *timelines = together(
         warehouse.spark,
-        partial(silver.set_aside, warehouse, source, typed.where(F.isnull("until_run"))),
-        *(partial(_timeline, scratch, loadable(typed), table) for table in tables),
+        partial(silver.set_aside, warehouse, source, spans.at(typed, end - 1)),
+        *(partial(_timeline, loadable(typed), table, end) for table in tables),
     )
     return dict(zip(tables, timelines, strict=True))
 
 
-def _timeline(scratch: Scratch, records: DataFrame, table: Table) -> Timeline:
+def _timeline(records: DataFrame, table: Table, end: int) -> Timeline:
     if table == SILVER_CART_ITEMS:
-        records = cart_items(records, "user_id", "run_id", "until_run")
-    in_order = Window.partitionBy(*table.key).orderBy("run_id")
+        records = cart_items(records, "user_id", *spans.SPAN)
+    in_order = Window.partitionBy(*table.key).orderBy("since")
     fixed = FIXED_PRODUCT_COLUMNS if table == SILVER_PRODUCTS else ()
     values = [
         F.first(name).over(in_order).alias(name) if name in fixed else name
         for name in table.columns
         if name in records.columns
     ]
-    versions = scratch.save(_until_next(records.select(*values, "run_id"), table.key))
-    return Timeline(versions, records.groupBy("run_id", "until_run").count().collect())
-
+    versions = spans.versions(records.select(*values, "since"), table.key, end)
+    return Timeline(saved(versions), records)
 
-def _until_next(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For rows that are unique by key and run, add `until_run`: the next run with that key."""
-    in_order = Window.partitionBy(*key).orderBy("run_id")
-    return rows.withColumn("until_run", F.lead("run_id").over(in_order))
 
+def _verdicts(
+    timelines: Mapping[Table, Timeline],
+    violations: DataFrame,
+    runs: Sequence[Run],
+    policy: QualityPolicy,
+) -> DataFrame:
+    def sizes_of(table: Table, timeline: Timeline) -> DataFrame:
+        counted = {"total_rows": timeline.versions, "upserted_rows": timeline.supplied}
+        ones = stacked(rows.select(*spans.SPAN, F.lit(1).alias(n)) for n, rows in counted.items())
+        sums = over_time.totals(ones, len(runs), **{name: F.col(name) for name in counted})
+        return over_time.by_run(sums, runs).withColumn("target_table", F.lit(table.name))
 
-def _silver_after(timelines: Mapping[Table, Timeline], run: Run) -> Silver:
-    return Silver(lambda table: timelines[table].after(run))
+    key = list(QUALITY_VERDICTS.key)
+    sizes = saved(stacked(sizes_of(*entry) for entry in timelines.items()))
+    decided = gate.verdicts_by(key, violations, sizes, policy.max_reject_rate)
+    return decided.join(sizes.drop("total_rows"), key).withColumn("checked_at", runs[0].now)
 
 
-def _judge(
-    scratch: Scratch, timelines: Mapping[Table, Timeline], policy: QualityPolicy, run: Run
-) -> Judgement:
-    tables = _silver_after(timelines, run)
-    upserted = {table.name: timeline.upserted_by(run) for table, timeline in timelines.items()}
-    violations = scratch.save(policy.violations(tables, run))
-    verdicts = scratch.save(policy.verdicts(violations, tables, run, upserted))
-    passed = gate.all_passed(verdicts.collect())
-    net_revenue = gold.net_revenue(tables) if passed else None
-    return Judgement(run, violations, verdicts, passed, net_revenue)
-
-
-def _publish(
-    warehouse: Warehouse, timelines: Mapping[Table, Timeline], judged: Sequence[Judgement]
-) -> None:
+def _publish(warehouse: Warehouse, history: Silver, runs: Sequence[Run]) -> None:
     """Write gold as of the last run that passed, and what gold showed after each run."""
-    published, history = None, {}
-    for judgement in judged:
-        published = judgement if judgement.passed else published
-        shown = (published.run.run_id, published.net_revenue) if published else (None, None)
-        history[judgement.run.run_id] = (judgement.run.run_id, *shown)
+    verdicts = warehouse.read(QUALITY_VERDICTS).select("run_id", "verdict").collect()
+    failed = {run_id for run_id, verdict in verdicts if verdict != gate.PASSED}
+    revenue = _net_revenues(history, runs)
+    published, shown, gold_history = None, (None, None), []
+    for step, run in enumerate(runs):
+        if run.run_id not in failed:
+            published, shown = (step, run), (run.run_id, revenue[run.run_id])
+        gold_history.append((run.run_id, *shown))
     if published:
-        gold.publish_gold(warehouse, published.run, _silver_after(timelines, published.run))
-    rows = GOLD_HISTORY.of_values(warehouse.spark, list(history.values()))
-    warehouse.replace(GOLD_HISTORY, rows, parts=history)
+        gold.publish_gold(warehouse, published[1], over_time.silver_at(history, *published))
+    rows = GOLD_HISTORY.of_values(warehouse.spark, gold_history)
+    warehouse.replace(GOLD_HISTORY, rows, parts=revenue.keys())
+
+
+def _net_revenues(history: Silver, runs: Sequence[Run]) -> dict:
+    """By run id, the net revenue over all categories that gold would show."""
+    sold = over_time.with_known_since(history).where("known_since < until")
+    sold = sold.withColumn("since", F.greatest("since", "known_since"))
+    net = F.col("line_discounted_total")
+    sums = over_time.totals(sold, len(runs), net=net, amounts=net.isNotNull().cast("int"))
+    revenue = F.when(F.col("amounts") > 0, F.col("net"))
+    return dict(over_time.by_run(sums, runs).select("run_id", revenue).collect())

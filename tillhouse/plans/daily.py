@@ -1,6 +1,6 @@
 """The whole flow: responses to bronze, silver, the gates and, only if these pass, gold."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 from functools import partial
 from threading import Lock
@@ -109,16 +109,14 @@ def run_daily(
     if stop_after is not None:
         return None
     upserted = journal.finished["silver_products"] | journal.finished["silver_carts"]
-    verdicts = check_and_publish(warehouse, run, policy, upserted)
+    verdicts = silver.check_silver(warehouse, run, policy, upserted)
+    publish_if_passed(warehouse, run, verdicts)
     journal.close()
     return verdicts
 
 
-def check_and_publish(
-    warehouse: Warehouse, run: Run, policy: QualityPolicy, upserted: Mapping[str, int]
-) -> list[Row]:
-    """Check silver, reload gold if all three tables pass, and note what gold shows afterwards."""
-    verdicts = silver.check_silver(warehouse, run, policy, upserted)
+def publish_if_passed(warehouse: Warehouse, run: Run, verdicts: Iterable[Row]) -> None:
+    """Reload gold if all three tables passed, and note what gold shows afterwards."""
     if gate.all_passed(verdicts):
         gold.publish_gold(warehouse, run)
     shown = warehouse.read(GOLD_SALES_BY_CATEGORY).agg(
@@ -127,7 +125,6 @@ def check_and_publish(
         F.sum("ca_net").alias("gold_ca_net"),
     )
     warehouse.replace(GOLD_HISTORY, shown, parts=[run.run_id])
-    return verdicts
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:

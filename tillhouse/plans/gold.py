@@ -1,10 +1,7 @@
 """The gold job: reload the business tables from silver, whole, so that no stale row survives."""
 
-from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from tillhouse.analytics import sales
 from tillhouse.run import Run
 from tillhouse.session import together
@@ -31,12 +28,6 @@ def publish_table(
     warehouse.replace(table, rows.withColumn("computed_at", run.now), notes={"run_id": run.run_id})
 
 
-def net_revenue(silver: Silver) -> Decimal | None:
-    """The net revenue over all categories that gold would show."""
-    sold = sales.with_attributes(sales.product_totals(silver.items), silver.products)
-    return sold.agg(F.sum("ca_net")).first()[0]
-
-
 def published_by(warehouse: Warehouse) -> str | None:
     """The run whose figures gold shows, if any run has published."""
     return warehouse.notes(GOLD_SALES_BY_CATEGORY).get("run_id")

@@ -1,6 +1,7 @@
 """Ingestion: validate and land the source's responses, then upsert their records into bronze."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillhouse.operators.upsert import upsert
 from tillhouse.run import Run
 from tillhouse.session import cached, together
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse, parts_in
 from tillhouse.tables import BRONZE_BY_ENTITY, FEED_REJECTS, Table
 
@@ -29,27 +31,29 @@ def land(warehouse: Warehouse, entity: str, payloads: DataFrame) -> Landing:
     """Store each page's last usable response. `payloads` must hold all tries of its runs."""
     landing = Landing(warehouse, entity)
     own = of_entity(payloads, entity)
-    landing.land(pages_to_land(screen(own), own))
+    with Scratch(warehouse.spark) as scratch, cached(screen(own)) as screened:
+        landing.land(pages_to_land(screened, own, scratch))
     return landing
 
 
 def ingest(warehouse: Warehouse, entity: str, payloads: DataFrame, run: Run) -> IngestReport:
     """Land one entity's responses and upsert the landed records, untouched, into its bronze table.
 
-    Of records that share an id, the last in the feed wins. A stored row keeps its `loaded_at`,
-    and keys that the feed lacks stay. Refused responses and elements without a readable id go to
-    `feed_rejects`. A run is landed whole, so `payloads` must hold all tries of its runs.
+    Of records that share an id, the last in the feed wins. A stored row keeps its `loaded_at`, and
+    stays whole if the feed lacks its key or it came from a later run, so a replay rolls nothing
+    back. Refused responses and elements without a readable id go to `feed_rejects`. A run is
+    landed whole, so `payloads` must hold all tries of its runs.
     """
     table, landing = BRONZE_BY_ENTITY[entity], Landing(warehouse, entity)
     warehouse.create(table)
     own = of_entity(payloads, entity)
-    with cached(screen(own)) as screened:
-        landed_runs = landing.land(pages_to_land(screened, own))
+    with Scratch(warehouse.spark) as scratch, cached(screen(own)) as screened:
+        landed_runs = landing.land(pages_to_land(screened, own, scratch))
         with cached(landing.elements(landed_runs)) as elements:
-            records, total = elements.agg(F.count("record_id"), F.count("*")).first()
             rejects = feed_rejects(screened, elements)
-            together(
+            (records, total), *_ = together(
                 warehouse.spark,
+                elements.agg(F.count("record_id"), F.count("*")).first,
                 lambda: _upsert_records(warehouse, table, elements, run),
                 lambda: warehouse.replace(FEED_REJECTS, rejects, parts_in(own, FEED_REJECTS)),
             )
@@ -81,7 +85,12 @@ def feed_rejects(screened: DataFrame, elements: DataFrame) -> DataFrame:
 
 
 def _upsert_records(warehouse: Warehouse, table: Table, elements: DataFrame, run: Run) -> None:
-    records = bronze_rows(elements, table, run).select(*table.columns, "run_id", "page_no")
-    winners = last_per_key(records, table.key, FEED_ORDER)
-    refresh = table.columns.keys() - {"loaded_at"}
-    warehouse.merge(table, records, lambda stored: upsert(stored, winners, table.key, refresh))
+    records = bronze_rows(elements, table, run).select(*table.columns, "page_no")
+    merged = partial(
+        upsert,
+        batch=last_per_key(records, table.key, FEED_ORDER),
+        key=table.key,
+        refresh=table.columns.keys() - {"loaded_at"},
+        version="run_id",
+    )
+    warehouse.merge(table, records, merged)

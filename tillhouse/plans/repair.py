@@ -11,7 +11,13 @@ from tillhouse.plans import gold, silver
 from tillhouse.run import Run
 from tillhouse.sources.scratch import Scratch, saved
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import BLOCKED_CART_TABLES, BRONZE_CARTS, SILVER_CART_ITEMS
+from tillhouse.tables import (
+    BLOCKED_CART_TABLES,
+    BRONZE_CARTS,
+    IDS_PER_BLOCK,
+    SILVER_CART_ITEMS,
+    by_block,
+)
 
 
 def rebuild(warehouse: Warehouse, run: Run) -> None:
@@ -20,21 +26,21 @@ def rebuild(warehouse: Warehouse, run: Run) -> None:
     gold.publish_gold(warehouse, run)
 
 
-def partition_carts(warehouse: Warehouse) -> None:
-    """Rewrite the three cart tables by block of cart ids. They keep that layout from then on.
+def partition_carts(warehouse: Warehouse, ids_per_block: int = IDS_PER_BLOCK) -> None:
+    """Rewrite the three cart tables in blocks of another size, which they keep from then on.
 
-    It pays once old carts far outnumber open ones: an upsert then skips the blocks that it doesn't
-    touch, at the price of one more shuffle for those that it does.
+    A load rewrites the blocks that it touches, so a block should not hold many loads' worth of ids.
     """
     for table in BLOCKED_CART_TABLES:
-        warehouse.replace(table, warehouse.read(table))
+        warehouse.lay_out(table, by_block("cart_id", ids_per_block))
 
 
 def sync_cart_items(warehouse: Warehouse, run: Run) -> DataFrame:
     """Make the item table hold exactly the lines of each loadable bronze cart; return the changes.
 
     The regular load never deletes, so a line taken out of a cart stays in silver and blocks
-    reconciliation for good. This job removes it. Unchanged lines keep their `transformed_at`.
+    reconciliation for good. This job removes it. Unchanged lines keep their `transformed_at`, and
+    blocks without a change keep their files.
     """
     key, compared = SILVER_CART_ITEMS.key, ("user_id", *LINE_COLUMNS)
     stored = warehouse.read(SILVER_CART_ITEMS)
@@ -48,9 +54,12 @@ def sync_cart_items(warehouse: Warehouse, run: Run) -> DataFrame:
         compared_lines = side_by_side(affected, cart_items(carts, "user_id"), key)
         changes = saved(compared_lines.withColumn("action", action).dropna(subset=["action"]))
 
-    untouched = stored.join(changes.select(*key), list(key), "left_anti")
-    incoming = changes.where(new.isNotNull()).select("new.*", run.now.alias("transformed_at"))
-    warehouse.replace(SILVER_CART_ITEMS, stacked([untouched, incoming]))
+    def changed(block: DataFrame) -> DataFrame:
+        untouched = block.join(changes.select(*key), list(key), "left_anti")
+        incoming = changes.where(new.isNotNull()).select("new.*", run.now.alias("transformed_at"))
+        return stacked([untouched, incoming])
+
+    warehouse.merge(SILVER_CART_ITEMS, changes, changed)
     return changes.select(
         *key,
         "action",

@@ -15,7 +15,7 @@ from tillhouse.quality import audit
 from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
 from tillhouse.session import cached, together
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, saved, scratch_owner
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     AUDIT_TABLES,
@@ -24,6 +24,7 @@ from tillhouse.tables import (
     ENTITIES,
     QUALITY_VERDICTS,
     SILVER_BY_ENTITY,
+    SILVER_CART_ITEMS,
     SILVER_CARTS,
     SILVER_PRODUCTS,
     SILVER_TABLES,
@@ -32,6 +33,13 @@ from tillhouse.tables import (
     Table,
 )
 
+# The columns of a typed record that each table needs, the id first.
+RECORD_COLUMNS = {
+    SILVER_PRODUCTS: PRODUCT_COLUMNS,
+    SILVER_CARTS: HEADER_COLUMNS,
+    SILVER_CART_ITEMS: ("cart_id", "user_id", "items"),
+}
+
 
 def refresh_silver(
     warehouse: Warehouse, run: Run, policy: QualityPolicy = STANDARD_POLICY
@@ -71,15 +79,16 @@ def load(
     with Scratch(warehouse.spark) as scratch:
         records = scratch.save(slimmed(typed))
 
-        def load_table(table: Table) -> tuple[str, int]:
-            batch = silver_batch(records, table)
+        def load_table(current: DataFrame, table: Table) -> tuple[str, int]:
+            batch = cart_items(current, "user_id") if table == SILVER_CART_ITEMS else current
             return table.name, upsert_silver(warehouse, table, batch, run, afresh=afresh)
 
-        _, *counts = together(
-            warehouse.spark,
-            partial(set_aside, warehouse, source, records, whole=bronze_rows is None),
-            *(partial(load_table, table) for table in tables),
-        )
+        with cached(_current(records, tables)) as current:
+            _, *counts = together(
+                warehouse.spark,
+                partial(set_aside, warehouse, source, records, whole=bronze_rows is None),
+                *(partial(load_table, current, table) for table in tables),
+            )
     return dict(counts)
 
 
@@ -91,11 +100,8 @@ def slimmed(typed: DataFrame) -> DataFrame:
 
 def silver_batch(typed: DataFrame, table: Table) -> DataFrame:
     """What a silver table takes from typed bronze records: one row per key."""
-    if table == SILVER_PRODUCTS:
-        return bronze.current(typed, *PRODUCT_COLUMNS)
-    if table == SILVER_CARTS:
-        return bronze.current(typed, *HEADER_COLUMNS)
-    return cart_items(bronze.current(typed, "cart_id", "user_id", "items"), "user_id")
+    current = _current(typed, [table])
+    return cart_items(current, "user_id") if table == SILVER_CART_ITEMS else current
 
 
 def upsert_silver(
@@ -109,16 +115,16 @@ def upsert_silver(
 ) -> int:
     """Stamp a batch and upsert it whole, or raise `ConstraintError` and change nothing.
 
-    A stored product takes only its changing columns; carts and lines take all.
+    A stored product takes only its changing columns; carts and lines take all. The batch is read
+    several times, so it should be cached or stored.
     """
     refresh = (*CHANGING_PRODUCT_COLUMNS, "transformed_at") if table == SILVER_PRODUCTS else None
-    with cached(batch) as rows:
-        inspection = enforce(rows, table, bad_value)
-        stamped = table.conform(rows.withColumn("transformed_at", run.now))
-        if afresh:
-            warehouse.replace(table, stamped)
-        else:
-            warehouse.merge(table, rows, lambda stored: upsert(stored, stamped, table.key, refresh))
+    inspection = enforce(batch, table, bad_value)
+    stamped = table.conform(batch.withColumn("transformed_at", run.now))
+    if afresh:
+        warehouse.replace(table, stamped)
+    else:
+        warehouse.merge(table, batch, lambda stored: upsert(stored, stamped, table.key, refresh))
     return inspection.batch_rows
 
 
@@ -140,9 +146,15 @@ def check_silver(
 ) -> list[Row]:
     """Apply the rules to the stored tables, write the audit trail and return the verdicts."""
     silver = Silver(warehouse.read)
-    with Scratch(warehouse.spark) as scratch:
-        violations = scratch.save(policy.violations(silver, run))
+    with scratch_owner():
+        violations = saved(policy.violations(silver, run))
         audit.record(warehouse, violations, [run.run_id])
         verdicts = policy.verdicts(violations, silver, run, upserted or {})
         warehouse.replace(QUALITY_VERDICTS, verdicts, [run.run_id])
     return warehouse.read(QUALITY_VERDICTS, [run.run_id]).collect()
+
+
+def _current(typed: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The winning record of each id, with what the tables take from it."""
+    columns = dict.fromkeys(name for table in tables for name in RECORD_COLUMNS[table])
+    return bronze.current(typed, *columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import date_in
-from tillhouse.operators.rows import stacked, with_new_ids
+from tillhouse.operators.rows import last_id, stacked, with_new_ids
 from tillhouse.operators.upsert import upsert
 from tillhouse.session import together
 from tillhouse.sources.warehouse import Warehouse
@@ -82,14 +82,15 @@ def _load_products(warehouse: Warehouse, silver: Silver) -> None:
     current = silver.products.select(*PRODUCT_ATTRIBUTES, F.lit(True).alias("known_product"))
     members = upsert(stored.withColumn("known_product", F.lit(False)), current, ["product_id"])
     unknown = warehouse.spark.sql(f"SELECT {UNKNOWN} AS product_key, false AS known_product")
-    warehouse.replace(DIM_PRODUCT, stacked([with_new_ids(members, "product_key", stored), unknown]))
+    keyed = with_new_ids(members, "product_key", last_id(stored, "product_key"))
+    warehouse.replace(DIM_PRODUCT, stacked([keyed, unknown]))
 
 
 def _load_users(warehouse: Warehouse, silver: Silver) -> None:
     stored = warehouse.read(DIM_USER)
     current = silver.carts.select("user_id").union(silver.items.select("user_id")).distinct()
     members = upsert(stored, current, ["user_id"])
-    warehouse.replace(DIM_USER, with_new_ids(members, "user_key", stored))
+    warehouse.replace(DIM_USER, with_new_ids(members, "user_key", last_id(stored, "user_key")))
 
 
 def _load_dates(warehouse: Warehouse, silver: Silver) -> None:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import stacked, with_new_ids
+from tillhouse.operators.rows import last_id, stacked, with_new_ids
 from tillhouse.quality.rules import REJECT, VIOLATION_COLUMNS
 from tillhouse.session import together
 from tillhouse.sources.warehouse import Warehouse
@@ -57,8 +57,16 @@ def compact_log(warehouse: Warehouse) -> None:
 def _replace_entries(
     warehouse: Warehouse, table: Table, entries: DataFrame, run_ids: Collection[str]
 ) -> None:
-    """Rewrite the runs' own parts of the table, and no others."""
-    numbered = with_new_ids(entries, "id", stored=warehouse.read(table))
+    """Rewrite the runs' own parts of the table, and no others.
+
+    A write notes the greatest id before it and the runs that it wrote, so the next one need only
+    search those runs for a greater id. After a write by anything else, all runs are searched.
+    """
+    notes, version = warehouse.notes(table), warehouse.version(table)
+    noted = notes if notes.get("version") == version else {"id_before": 0, "run_ids": None}
+    last = max(noted["id_before"], last_id(warehouse.read(table, noted["run_ids"]), "id"))
     about_silver = F.col("target_table").isin(*(checked.name for checked in SILVER_TABLES))
     others = warehouse.read(table, run_ids).where(~about_silver)
-    warehouse.replace(table, stacked([others, table.conform(numbered)]), run_ids)
+    rows = stacked([others, table.conform(with_new_ids(entries, "id", last))])
+    notes = {"version": version + 1, "id_before": last, "run_ids": list(run_ids)}
+    warehouse.replace(table, rows, run_ids, notes)

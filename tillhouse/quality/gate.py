@@ -1,6 +1,6 @@
 """The gate: whether a table's violations let the flow go on."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row
@@ -38,7 +38,14 @@ def verdicts(
         rows.agg(F.lit(name).alias("target_table"), F.count("*").alias("total_rows"))
         for name, rows in tables.items()
     ]
-    found = violations.select("target_table", "rule_name", "severity")
+    return verdicts_by(["target_table"], violations, stacked(sizes), max_reject_rate)
+
+
+def verdicts_by(
+    key: Sequence[str], violations: DataFrame, sizes: DataFrame, max_reject_rate: Decimal
+) -> DataFrame:
+    """Like `verdicts`, for each row of `sizes`, which has the `key` columns and `total_rows`."""
+    found = violations.select(*key, "rule_name", "severity")
 
     def has(severity: str) -> Column:
         return F.col("severity") == severity
@@ -52,8 +59,8 @@ def verdicts(
     )
     blocking_rules = F.collect_set(F.when(has(BLOCKING), F.col("rule_name")))
     return (
-        stacked([found, *sizes])
-        .groupBy("target_table")
+        stacked([found, sizes])
+        .groupBy(*key)
         .agg(
             sum_or_zero(rows, "bigint").alias("total_rows"),
             F.count_if(has(BLOCKING)).alias("blocking"),

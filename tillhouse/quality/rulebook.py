@@ -47,7 +47,10 @@ PRODUCT_RULES = (
         "products_stock_status_coherent",
         REJECT,
         subjects.PRODUCT,
-        broken_when="stock >= 0 AND (availability_status = 'Out of Stock') != (stock = 0)",
+        broken_when=(
+            "availability_status = 'Out of Stock' AND stock > 0 "
+            "OR stock = 0 AND availability_status != 'Out of Stock'"
+        ),
         details="availability_status={availability_status} mais stock={stock}",
     ),
     Rule(
@@ -115,8 +118,8 @@ ITEM_RULES = (
     Rule(
         "items_product_fk",
         REJECT,
-        subjects.LINE_WITH_PRODUCT,
-        broken_when="in_catalogue IS NULL",
+        subjects.LINE_WITHOUT_PRODUCT,
+        broken_when="true",
         details="product_id={product_id} absent de silver_products",
     ),
     Rule(

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.messages import literal, message
 from tillhouse.operators.rows import stacked
 from tillhouse.run import Run
+from tillhouse.session import together
 from tillhouse.tables import Silver, Table
 
 BLOCKING = "blocking"
@@ -46,15 +49,17 @@ class Rule:
 
 def check(rules: Iterable[Rule], silver: Silver, run: Run) -> DataFrame:
     """One row per violation, with its `target_table`. Rules on one subject share a single scan."""
-    return stacked(
-        violations_in(subject.rows(silver).withColumn("run_at", run.now), group)
-        for subject, group in _by_subject(rules).items()
-    )
+
+    def judged(subject: Subject, group: Sequence[Rule]) -> DataFrame:
+        return violations_in(subject.rows(silver).withColumn("run_at", run.now), group)
+
+    steps = [partial(judged, subject, group) for subject, group in by_subject(rules).items()]
+    return stacked(together(SparkSession.active(), *steps))
 
 
 def violations_in(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
     """Apply rules of one subject to any rows that have its columns, carrying `keep` along."""
-    (subject,) = _by_subject(rules)
+    (subject,) = by_subject(rules)
     column_types = dict(rows.dtypes)
     key_parts = ", ".join(f"string(`{name}`)" for name in subject.key)
     key = f"concat_ws('/', {key_parts})" if subject.key else "string(NULL)"
@@ -69,25 +74,18 @@ def violations_in(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str] =
 
     findings = f"inline(array({', '.join(map(finding, rules))}))"
     target = f"{literal(subject.table.name)} AS target_table"
-    suspects = rows.where(_any_broken(rules))
+    suspects = rows.where(any_broken(rules))
     return suspects.selectExpr(*keep, findings, target).where("rule_name IS NOT NULL")
 
 
-def offenders(rules: Iterable[Rule], silver: Silver, run: Run, key: tuple[str, ...]) -> DataFrame:
-    """The distinct, typed keys that break any of the rules whose subject has this `key`."""
-    return stacked(
-        subject.rows(silver).withColumn("run_at", run.now).where(_any_broken(group)).select(*key)
-        for subject, group in _by_subject(rules).items()
-        if subject.key == key
-    ).distinct()
-
-
-def _by_subject(rules: Iterable[Rule]) -> dict[Subject, list[Rule]]:
+def by_subject(rules: Iterable[Rule]) -> dict[Subject, list[Rule]]:
+    """The rules, grouped by the rows that they look at."""
     groups: dict[Subject, list[Rule]] = {}
     for rule in rules:
         groups.setdefault(rule.subject, []).append(rule)
     return groups
 
 
-def _any_broken(rules: Sequence[Rule]) -> str:
-    return " OR ".join(f"({rule.broken_when})" for rule in rules)
+def any_broken(rules: Iterable[Rule]) -> Column:
+    """True on the rows that break one of the rules; false or null on the others."""
+    return F.expr(" OR ".join(f"({rule.broken_when})" for rule in rules))

@@ -19,14 +19,41 @@ def with_gap(carts: DataFrame) -> DataFrame:
     return carts.withColumn("gap", F.col("total") - F.col("lines_total"))
 
 
-def _catalogue(silver: Silver) -> DataFrame:
-    counts = silver.products.agg(
-        F.count("*").alias("products"), F.count_if(F.isnull("brand")).alias("unbranded")
-    )
+def with_unbranded_pct(counts: DataFrame) -> DataFrame:
+    """Counts of `products` and `unbranded` ones, with the share of the latter in percent."""
     share = rounded_ratio(100 * F.col("unbranded"), F.col("products"), 1)
     return counts.withColumn("unbranded_pct", share)
 
 
+def unknown_product_ids(silver: Silver) -> DataFrame:
+    """The ids that lines name and the catalogue lacks. Only distinct ids meet the catalogue."""
+    return silver.items.select("product_id").distinct().join(silver.products, "product_id", "anti")
+
+
+def carts_at_odds(silver: Silver) -> DataFrame:
+    """The carts whose lines have no header, or differ from it in amount, units or user.
+
+    Lines are summed up before they meet their header. Headers without lines are left out.
+    """
+    sums = silver.items.groupBy("cart_id").agg(
+        F.sum("line_total").alias("lines_total"),
+        F.sum("quantity").alias("lines_quantity"),
+        F.when(F.min("user_id") == F.max("user_id"), F.min("user_id")).alias("only_user_id"),
+    )
+    header_user = F.col("user_id").alias("header_user_id")
+    headers = silver.carts.select("cart_id", header_user, "total", "total_quantity")
+    return (
+        with_gap(sums.join(headers, "cart_id", "left"))
+        .withColumn("same_user", F.expr("(only_user_id = header_user_id) IS TRUE"))
+        .where("NOT same_user OR gap != 0 OR total_quantity != lines_quantity")
+    )
+
+
+def _catalogue(silver: Silver) -> DataFrame:
+    unbranded = F.count_if(F.isnull("brand")).alias("unbranded")
+    return with_unbranded_pct(silver.products.agg(F.count("*").alias("products"), unbranded))
+
+
 def _skus(silver: Silver) -> DataFrame:
     coded = silver.products.where(~is_blank(F.col("sku")))
     return coded.groupBy("sku").agg(F.count("*").alias("products"))
@@ -40,22 +67,13 @@ def _lines(silver: Silver) -> DataFrame:
     return with_expected_total(silver.items)
 
 
-def _lines_with_product(silver: Silver) -> DataFrame:
-    catalogue = silver.products.select("product_id", F.lit(True).alias("in_catalogue"))
-    return silver.items.join(catalogue, "product_id", "left")
+def _lines_of_unknown_products(silver: Silver) -> DataFrame:
+    return silver.items.join(silver.stored(unknown_product_ids), "product_id", "left_semi")
 
 
-def _lines_with_header(silver: Silver) -> DataFrame:
-    headers = silver.carts.select("cart_id", F.col("user_id").alias("header_user_id"))
-    return silver.items.join(headers, "cart_id", "left")
-
-
-def _carts_with_line_sums(silver: Silver) -> DataFrame:
-    """Lines are added up before they meet their header. Headers without lines are left out."""
-    sums = silver.items.groupBy("cart_id").agg(
-        F.sum("line_total").alias("lines_total"), F.sum("quantity").alias("lines_quantity")
-    )
-    return with_gap(silver.carts.join(sums, "cart_id"))
+def _lines_of_odd_carts(silver: Silver) -> DataFrame:
+    odd = silver.stored(carts_at_odds).where("NOT same_user")
+    return silver.items.join(odd.select("cart_id", "header_user_id"), "cart_id")
 
 
 PRODUCT = Subject(SILVER_PRODUCTS, SILVER_PRODUCTS.key, lambda silver: silver.products)
@@ -66,6 +84,9 @@ CART = Subject(SILVER_CARTS, SILVER_CARTS.key, lambda silver: silver.carts)
 CART_TABLE = Subject(SILVER_CARTS, (), _cart_table)
 
 LINE = Subject(SILVER_CART_ITEMS, SILVER_CART_ITEMS.key, _lines)
-LINE_WITH_PRODUCT = Subject(SILVER_CART_ITEMS, SILVER_CART_ITEMS.key, _lines_with_product)
-LINE_WITH_HEADER = Subject(SILVER_CART_ITEMS, SILVER_CART_ITEMS.key, _lines_with_header)
-CART_WITH_LINE_SUMS = Subject(SILVER_CART_ITEMS, SILVER_CARTS.key, _carts_with_line_sums)
+
+# These three hold only suspects. Their keys are found first, from summaries, and stored. So lines
+# are fetched just for those keys, and without a shuffle while they are few.
+LINE_WITHOUT_PRODUCT = Subject(SILVER_CART_ITEMS, LINE.key, _lines_of_unknown_products)
+LINE_WITH_HEADER = Subject(SILVER_CART_ITEMS, LINE.key, _lines_of_odd_carts)
+CART_WITH_LINE_SUMS = Subject(SILVER_CART_ITEMS, CART.key, lambda it: it.stored(carts_at_odds))

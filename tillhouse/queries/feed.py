@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feed import monitoring
+from tillhouse.feed import accounting, monitoring
 from tillhouse.feed.payloads import validation_report
+from tillhouse.functions import json_values
 from tillhouse.plans import ingest
 from tillhouse.queries import DRY_RUN
 from tillhouse.run import Run
@@ -40,7 +41,7 @@ def scan_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses and read the envelope files back, one row per element."""
     products, carts = _land_all(TableFolder(spark, data_dir))
     elements = products.elements().union(carts.elements())
-    members = F.array_size(F.array_distinct(F.json_object_keys("content"))).alias("members")
+    members = F.size(json_values.members(json_values.parse(F.col("content")))).alias("members")
     return elements.select(
         "payload_id", "record_no", "entity", "run_id", "record_id", members, "content"
     )
@@ -61,6 +62,11 @@ def bronze_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.volume_check(TableFolder(spark, data_dir).read(FEED_PAYLOADS))
 
 
+def feed_record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivered element: loaded into silver, replaced or refused."""
+    return accounting.record_accounting(TableFolder(spark, data_dir).read(FEED_PAYLOADS))
+
+
 def lost_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that never got a usable response."""
     return monitoring.lost_pages(TableFolder(spark, data_dir).read(FEED_PAYLOADS))
@@ -86,4 +92,4 @@ def _ingested(data: TableFolder, entity: str, run: Run) -> DataFrame:
     table = BRONZE_BY_ENTITY[entity]
     warehouse = data.working_copy(table)
     ingest.ingest(warehouse, entity, data.read(FEED_PAYLOADS), run)
-    return warehouse.read(table).drop("fetched_at")
+    return warehouse.read(table).drop("fetched_at", "run_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import daily, gold, repair, silver
+from tillhouse.plans import daily, gold, guarded, repair, silver
 from tillhouse.plans.backfill import backfill
 from tillhouse.queries import DRY_RUN
 from tillhouse.run import Run
@@ -87,6 +87,12 @@ def daily_run_with_restart(spark: SparkSession, data_dir: str, run: Run = DRY_RU
     return daily.control_totals(reopened)
 
 
+def guarded_daily_runs(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -> DataFrame:
+    """Perform each run of the feed behind both gates; return its outcome and the state after it."""
+    data = TableFolder(spark, data_dir)
+    return guarded.run_each(data.working_copy(), data.read(FEED_PAYLOADS), run.at)
+
+
 def backfill_runs(spark: SparkSession, data_dir: str, run: Run = DRY_RUN) -> DataFrame:
     """Replay every run of the feed on a new warehouse; return its verdicts and what gold showed."""
     data = TableFolder(spark, data_dir)

@@ -51,7 +51,7 @@ def product_table_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_reference_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with an unknown product, no header, or another user than their header."""
-    rules = rules_on(subjects.LINE_WITH_PRODUCT, subjects.LINE_WITH_HEADER)
+    rules = rules_on(subjects.LINE_WITHOUT_PRODUCT, subjects.LINE_WITH_HEADER)
     return _violations(spark, data_dir, rules)
 
 

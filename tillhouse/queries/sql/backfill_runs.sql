@@ -7,40 +7,10 @@ upserted AS (
         PARTITION BY entity, run_id, record_id ORDER BY page_no DESC, record_no DESC
     ) = 1
 ),
-product_loads AS (
-    WITH records AS (FROM upserted WHERE entity = 'products')
-    FROM {{typed_products}} JOIN stages ON run_id <= stage WHERE reason IS NULL
-),
-cart_loads AS (
-    WITH records AS (FROM upserted WHERE entity = 'carts')
-    FROM {{typed_carts}} JOIN stages ON run_id <= stage WHERE reason IS NULL
-),
-products AS (
-    SELECT oldest.* REPLACE (
-        newest.title AS title,
-        newest.price AS price,
-        newest.stock AS stock,
-        newest.source_updated_at AS source_updated_at
-    )
-    FROM (SELECT DISTINCT ON (stage, product_id) * FROM product_loads ORDER BY run_id) AS oldest
-    JOIN (SELECT DISTINCT ON (stage, product_id) * FROM product_loads ORDER BY run_id DESC)
-        AS newest ON newest.stage = oldest.stage AND newest.product_id = oldest.product_id
-),
-carts AS (SELECT DISTINCT ON (stage, cart_id) * FROM cart_loads ORDER BY run_id DESC),
-items AS (
-    SELECT DISTINCT ON (stage, cart_id, product_id) *
-    FROM (SELECT stage, run_id, cart_id, user_id, unnest(items, recursive := true) FROM cart_loads)
-    ORDER BY run_id DESC
-),
-decided AS {{verdicts}},
+decided AS {{verdicts_by_stage}},
 published AS (
-    SELECT stage AS gold_run_id, any_value(net)::DECIMAL(22, 2) AS gold_ca_net
+    SELECT stage AS gold_run_id, any_value(net) AS gold_ca_net
     FROM decided
-    LEFT JOIN (
-        SELECT stage, sum(line_discounted_total) AS net
-        FROM items SEMI JOIN products USING (stage, product_id)
-        GROUP BY stage
-    ) USING (stage)
     GROUP BY stage
     HAVING bool_and(verdict = 'passed')
 )

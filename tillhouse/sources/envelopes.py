@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.binding import with_fields
-from tillhouse.functions.fields import read_field
-from tillhouse.functions.json_values import json_string
+from tillhouse.functions.json_values import ROOMY_OPTIONS, json_string
+from tillhouse.sources.files import Files
 from tillhouse.tables import FEED_PAYLOADS
 
 SEPARATOR = "\x1e"
@@ -27,6 +26,7 @@ ORIGIN = {
     "tries": "bigint",
     "fetched_at": "timestamp",
     "element_types": "array<string>",
+    "record_ids": "array<bigint>",
 }
 ORIGIN_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in ORIGIN.items())}>"
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -58,29 +58,34 @@ def read_elements(spark: SparkSession, paths: Sequence[str], entity: str) -> Dat
     for byte; null for a null element) and `record_id` (its readable `id`, if any).
     """
     schema = f"origin {ORIGIN_TYPE}, envelope struct<`{entity}`: array<string>>"
-    reader = spark.read.schema(schema).options(lineSep=SEPARATOR, **JSON_OPTIONS)
+    reader = spark.read.schema(schema).options(lineSep=SEPARATOR, **JSON_OPTIONS, **ROOMY_OPTIONS)
     complaint = F.concat(F.lit(f"no {entity} array in an envelope of "), "_metadata.file_path")
     texts = F.coalesce(F.col("envelope")[entity], F.raise_error(complaint))
-    pairs = F.arrays_zip(texts.alias("text"), F.col("origin.element_types").alias("type"))
-    origin = [name for name in ORIGIN if name != "element_types"]
+    facts = ["element_types", "record_ids"]
+    zipped = F.arrays_zip(texts.alias("text"), *(F.col("origin")[f].alias(f) for f in facts))
+    origin = [name for name in ORIGIN if name not in facts]
     elements = reader.json(list(paths)).select(
-        *(f"origin.{name}" for name in origin), F.posexplode(pairs).alias("place", "element")
+        *(f"origin.{name}" for name in origin), F.posexplode(zipped).alias("place", "element")
     )
 
     # The reader hands over the raw text of any element but a string, which loses its quotes.
-    text, kind = F.col("element.text"), F.col("element.type")
-    content = F.when(kind == "string", json_string(text)).otherwise(text)
-    numbered = elements.select(*origin, F.expr("place + 1 AS record_no"), content.alias("content"))
-    record_id = read_field(F.try_parse_json("content"), "id", "bigint")
-    return with_fields(numbered, F.struct(record_id.alias("record_id")))
+    text, kind = F.col("element.text"), F.col("element.element_types")
+    return elements.select(
+        *origin,
+        F.expr("place + 1 AS record_no"),
+        F.when(kind == "string", json_string(text)).otherwise(text).alias("content"),
+        F.col("element.record_ids").alias("record_id"),
+    )
 
 
 def read_response_files(spark: SparkSession, path: str, entity: str, run_id: str) -> DataFrame:
     """Plain files holding one response body each, as rows of the feed.
 
     The last number in a file's name is its page number, and its modification time is the time of
-    the fetch. A file without a number is page 0.
+    the fetch. A file without a number is page 0, and a missing folder holds no responses.
     """
+    if not Files(spark, path).exists(path):
+        return FEED_PAYLOADS.empty(spark)
     page = F.regexp_extract("_metadata.file_name", r"(\d+)\D*\z", 1).try_cast("bigint")
     payloads = spark.read.text(path, wholetext=True).select(
         F.xxhash64(F.lit(entity), F.lit(run_id), "_metadata.file_path").alias("payload_id"),

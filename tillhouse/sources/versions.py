@@ -9,11 +9,10 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.files import Files
+from tillhouse.sources.files import Files, OwnFolder
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -33,9 +32,11 @@ class VersionedFolder:
     """A folder holding `data/<write>/...` and `versions/<number>.json`."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
         self._last_seen = Version()
+        self._own_writes: list[OwnFolder] = []
 
     def latest(self) -> Version:
         """The last published version."""
@@ -53,7 +54,9 @@ class VersionedFolder:
 
     def new_data_path(self) -> str:
         """An unused path for the next write."""
-        return f"{self.root}/data/{uuid4().hex}"
+        write = OwnFolder(self._spark, f"{self.root}/data", "write")
+        self._own_writes.append(write)
+        return write.path
 
     def publish(self, base: Version, folders: Mapping[str, str], **properties: Any) -> None:
         """Make `folders` current, provided that `base` is still the latest version."""
@@ -70,6 +73,14 @@ class VersionedFolder:
         in_use = {path.removeprefix(data).split("/")[0] for path in self.latest().folders.values()}
         return [data + name for name in self.files.names(data) if name not in in_use]
 
+    def release(self, keep: int) -> None:
+        """Discard this object's unused writes, except the last `keep`. None may be under way."""
+        in_use = {path.split("/data/")[-1].split("/")[0] for path in self.latest().folders.values()}
+        unused = [own for own in self._own_writes if own.path.rpartition("/")[2] not in in_use]
+        for write in unused[: max(len(unused) - keep, 0)]:
+            write.discard()
+            self._own_writes.remove(write)
+
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:010}.json"
 

@@ -14,6 +14,8 @@ from tillhouse.tables import Table
 
 # The name of the only part of a table that is not partitioned.
 WHOLE = "all"
+# Every task may write a file in each of this many parts. For more, rows are gathered by part first.
+FEW_PARTS = 4
 
 
 def part_of(table: Table) -> Column:
@@ -32,9 +34,9 @@ class Warehouse:
     """Tables under `root`, on any file system that Spark can reach.
 
     All state is in the folder, so a new process carries on where another stopped. That includes
-    columns and a partitioning that a table was given after its declaration. Nothing is ever
-    deleted, and a DataFrame keeps showing the version that it was read from. A table has one
-    writing job at a time.
+    columns and a partitioning that a table was given after its declaration. A DataFrame keeps
+    showing the version that it was read from, as only `release` ever deletes files. A table has
+    one writing job at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -46,7 +48,7 @@ class Warehouse:
     def folder(self, name: str) -> VersionedFolder:
         """The versioned folder that holds the table or other state called `name`."""
         if name not in self._folders:
-            self._folders[name] = VersionedFolder(self.spark, f"{self.root}/{name}")
+            self._folders.setdefault(name, VersionedFolder(self.spark, f"{self.root}/{name}"))
         return self._folders[name]
 
     def create(self, *tables: Table) -> None:
@@ -82,6 +84,14 @@ class Warehouse:
             return set(version.folders)
         return parts_in(self.read(table), table)
 
+    def layout(self, table: Table) -> str | None:
+        """The partition expression in force, which `lay_out` may have changed."""
+        return self._open(table)[0].partition
+
+    def parts_for(self, table: Table, rows: DataFrame) -> set[str]:
+        """The names of the parts that the rows would be stored in."""
+        return parts_in(rows, table.partitioned_by(self.layout(table)))
+
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of some parts. An absent table has none."""
         table, version = self._open(table)
@@ -110,10 +120,13 @@ class Warehouse:
             rows = rows.withColumns({name: F.lit(None) for name in added - set(rows.columns)})
         rows = table.conform(rows)
         if parts is not None and not _is_laid_out_as(table, base):
-            rows = self.read(table).where(~part_of(table).isin(list(parts))).unionByName(rows)
-            parts = None
+            others = self.parts(table) - set(parts)
+            rows = self.read(table, others).unionByName(rows) if others else rows
+            few_parts, parts = len(others) + len(parts) <= FEW_PARTS, None
+        else:
+            few_parts = parts is not None and len(parts) <= FEW_PARTS
 
-        folders = self._write(table, rows, one_part=parts is not None and len(parts) == 1)
+        folders = self._write(table, rows, few_parts)
         if parts is not None and (strays := sorted(folders.keys() - set(parts))):
             raise ValueError(f"{table.name}: rows fall outside the replaced parts: {strays}")
         with self._publishing:
@@ -132,11 +145,25 @@ class Warehouse:
         self, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> set[str]:
         """Replace the parts that the batch falls into by `combine(their rows)`, and return them."""
-        parts = parts_in(batch, self._open(table)[0])
+        parts = self.parts_for(table, batch)
         if parts:
             self.replace(table, combine(self.read(table, parts)), parts)
         return parts
 
+    def lay_out(self, table: Table, partition: str) -> None:
+        """Rewrite the table in the parts of another expression, which it keeps from then on."""
+        stored, base = self._open(table)
+        folders = self._write(stored.partitioned_by(partition), self.read(table), few_parts=False)
+        self.folder(table.name).publish(base, folders, columns=stored.columns, partition=partition)
+
+    def release(self, keep: int = 0) -> None:
+        """Delete what this object wrote and later replaced, except each table's last `keep` writes.
+
+        DataFrames that were read from those versions become invalid. Other files are never touched.
+        """
+        for folder in list(self._folders.values()):
+            folder.release(keep)
+
     def _latest(self, table: Table) -> Version:
         return self.folder(table.name).latest()
 
@@ -145,7 +172,7 @@ class Warehouse:
         version = self._latest(table)
         stored = version.properties
         completed = table.widened(stored.get("columns", {}))
-        return completed.partitioned_by(table.partition or stored.get("partition")), version
+        return completed.partitioned_by(stored.get("partition") or table.partition), version
 
     def _rebased(self, table: Table, base: Version, parts: Collection[str]) -> Version:
         """The latest version, if steps running side by side have only replaced other parts."""
@@ -153,7 +180,7 @@ class Warehouse:
         untouched = all(latest.folders.get(part) == base.folders.get(part) for part in parts)
         return latest if untouched else base
 
-    def _write(self, table: Table, rows: DataFrame, one_part: bool) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, few_parts: bool) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each part."""
         folder = self.folder(table.name)
         path = folder.new_data_path()
@@ -161,7 +188,7 @@ class Warehouse:
             rows.write.parquet(path)
             return {WHOLE: path}
         rows = rows.withColumn("part", part_of(table))
-        if not one_part:
+        if not few_parts:
             # This gathers a small part in one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(path)

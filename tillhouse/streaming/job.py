@@ -4,8 +4,8 @@ After a crash Spark hands the last batch over again. Every job here merges by ke
 what a batch touches, so a repeated batch, like a repeated delivery, changes nothing.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.feed.payloads import TRY_ORDER, classify, of_entity, usable
 from tillhouse.feed.records import loadable_elements
 from tillhouse.run import Run
-from tillhouse.sources.scratch import Scratch
+from tillhouse.session import configured
+from tillhouse.sources.scratch import saved, scratch_owner
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
 
 # The type of a record's place in the order of fetching.
 DELIVERY = "struct<fetched_at: timestamp, payload_id: bigint, record_no: int>"
 
+# A running stream deletes its own replaced files, but leaves readers this many writes per table.
+OLD_WRITES_KEPT = 30
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -32,6 +36,7 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[DataFrame, Run], None]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None, at: datetime | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at intervals such as `1 minute`, or until the input runs out.
@@ -41,18 +46,19 @@ class StreamJob:
 
         def on_batch(batch: DataFrame, number: int) -> None:
             # Once stored, a batch is computed once and joined like any table, by its real size.
-            with Scratch(self.warehouse.spark) as scratch:
-                run = Run(f"{self.name}-{number:09}", at or datetime.now(UTC))
-                self.apply(scratch.save(batch), run)
+            with scratch_owner():
+                self.apply(saved(batch), Run(f"{self.name}-{number:09}", at or datetime.now(UTC)))
+            self.warehouse.release(keep=OLD_WRITES_KEPT)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
-            .foreachBatch(on_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with configured(self.rows.sparkSession, self.settings):
+            return (
+                self.rows.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
+                .foreachBatch(on_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, at: datetime | None = None) -> None:
         """Process everything that has arrived, then stop."""
@@ -72,5 +78,5 @@ def loadable_records(payloads: DataFrame, entity: str, *columns: str) -> DataFra
 
     Each row also has its `run_id` and its place in the order of fetching.
     """
-    responses = usable(classify(of_entity(payloads, entity)))
+    responses = usable(classify(of_entity(payloads, entity), for_typing=True))
     return responses.select("run_id", *TRY_ORDER, F.inline(loadable_elements(entity, *columns)))

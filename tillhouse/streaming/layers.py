@@ -4,41 +4,45 @@ Each stored row remembers which delivery it came from, so a late or repeated del
 overwrites a newer one, and the tables themselves are all the state that is needed.
 """
 
-from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.feed import bronze
 from tillhouse.feed.payloads import FETCH_ORDER, of_entity, screen, usable
-from tillhouse.feed.records import PRODUCT_COLUMNS
-from tillhouse.operators.rows import stacked
+from tillhouse.feed.records import HEADER_COLUMNS, PRODUCT_COLUMNS, cart_items, loadable
+from tillhouse.operators.rows import last_per_key, stacked
 from tillhouse.plans import silver
-from tillhouse.plans.daily import check_and_publish
+from tillhouse.plans.daily import publish_if_passed
 from tillhouse.plans.ingest import bronze_rows, feed_rejects
 from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
-from tillhouse.session import cached, together
+from tillhouse.session import together
 from tillhouse.sources.envelopes import read_elements, write_envelopes
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, saved
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.job import DELIVERY, StreamJob, add_new_rows, loadable_records
+from tillhouse.streaming.job import DELIVERY, StreamJob, add_new_rows
+from tillhouse.streaming.open_violations import check_changes
 from tillhouse.tables import (
-    BLOCKED_CART_TABLES,
     BRONZE_BY_ENTITY,
     CHANGING_PRODUCT_COLUMNS,
     CORE_TABLES,
-    ENTITIES,
     FEED_REJECTS,
+    SILVER_CART_ITEMS,
+    SILVER_CARTS,
     SILVER_PRODUCTS,
+    UNLOADABLE_DELIVERIES,
+    Silver,
     Table,
     by_block,
 )
 
-# Both columns are null for a product that was stored before the stream, which sorts it first.
+# The deliveries are null for a row that was stored before the stream, which sorts it first.
 LIVE_PRODUCTS = SILVER_PRODUCTS.widened(
     {"first_delivery": DELIVERY, "last_delivery": DELIVERY}
 ).partitioned_by(by_block("product_id"))
+LIVE_CARTS = SILVER_CARTS.widened({"last_delivery": DELIVERY})
 
 
 def bronze_stream(warehouse: Warehouse, payloads: DataFrame, entity: str) -> StreamJob:
@@ -46,7 +50,7 @@ def bronze_stream(warehouse: Warehouse, payloads: DataFrame, entity: str) -> Str
     warehouse.create(_live_bronze(entity))
 
     def apply(screened: DataFrame, run: Run) -> None:
-        _ingest_batch(warehouse, entity, screened, run)
+        _load_bronze(warehouse, entity, _keyed_elements(warehouse, entity, screened), run)
 
     return StreamJob(f"bronze_{entity}", warehouse, screen(of_entity(payloads, entity)), apply)
 
@@ -56,18 +60,16 @@ def silver_products_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJ
 
     The changing columns come from a product's last record. The others stay as they were before
     the stream or, for a new product, come from its first record, even if that arrives late.
+
+    Refused responses and elements without an id are stored in `feed_rejects`, and records that
+    silver refuses in `unloadable_deliveries`, each once.
     """
-    warehouse.create(LIVE_PRODUCTS)
-    delivered = loadable_records(payloads, "products", *PRODUCT_COLUMNS).drop("run_id")
+    warehouse.create(LIVE_PRODUCTS, FEED_REJECTS, UNLOADABLE_DELIVERIES)
 
-    def apply(batch: DataFrame, run: Run) -> None:
-        delivery = F.struct(*FETCH_ORDER)
-        rows = batch.withColumns(
-            {"transformed_at": run.now, "first_delivery": delivery, "last_delivery": delivery}
-        ).drop(*FETCH_ORDER)
-        warehouse.merge(LIVE_PRODUCTS, rows, partial(_fold_products, batch=rows))
+    def apply(screened: DataFrame, run: Run) -> None:
+        _load_products(warehouse, _keyed_elements(warehouse, "products", screened), run)
 
-    return StreamJob("silver_products", warehouse, delivered, apply)
+    return StreamJob("silver_products", warehouse, screen(of_entity(payloads, "products")), apply)
 
 
 def gated_publish_stream(
@@ -75,23 +77,23 @@ def gated_publish_stream(
 ) -> StreamJob:
     """The whole flow per batch: bronze, silver, all rules, and gold while every gate passes.
 
-    Only the bronze rows that the batch won are typed. The rules see all of silver, so a fault
-    holds gold back until a later delivery has put it right. As in the daily job, a line that its
-    cart has dropped keeps blocking until the items are synced.
+    Silver depends only on which responses have arrived, not on their order or batches. Products
+    are kept as by `silver_products_stream`, and a cart's last loadable version replaces its header
+    and all its lines. A fault holds gold back until a later delivery has put it right.
     """
-    warehouse.create(*BLOCKED_CART_TABLES, *CORE_TABLES)
+    warehouse.create(LIVE_PRODUCTS, LIVE_CARTS, *CORE_TABLES)
+    loaders = {"products": _load_products, "carts": _load_carts}
 
-    def load(entity: str, screened: DataFrame, run: Run) -> dict[str, int]:
-        own = of_entity(screened, entity)
-        parts = _ingest_batch(warehouse, entity, own, run)
-        if not parts:
-            return {}
-        won = warehouse.read(_live_bronze(entity), parts).join(own, "payload_id", "left_semi")
-        return silver.load(warehouse, entity, run, bronze_rows=won)
+    def load(entity: str, screened: DataFrame, run: Run) -> dict[Table, DataFrame]:
+        elements = _keyed_elements(warehouse, entity, of_entity(screened, entity))
+        _load_bronze(warehouse, entity, elements, run)
+        return loaders[entity](warehouse, elements, run)
 
     def apply(screened: DataFrame, run: Run) -> None:
-        loads = together(warehouse.spark, *(partial(load, e, screened, run) for e in ENTITIES))
-        check_and_publish(warehouse, run, policy, upserted=ChainMap(*loads))
+        loads = [partial(load, entity, screened, run) for entity in loaders]
+        products, carts = together(warehouse.spark, *loads)
+        verdicts = check_changes(warehouse, Silver((products | carts).get), run, policy)
+        publish_if_passed(warehouse, run, verdicts)
 
     return StreamJob("gated_publish", warehouse, screen(payloads), apply)
 
@@ -101,42 +103,90 @@ def _live_bronze(entity: str) -> Table:
     return table.partitioned_by(by_block(table.key[0]))
 
 
-def _ingest_batch(warehouse: Warehouse, entity: str, screened: DataFrame, run: Run) -> set[str]:
-    """Merge a batch into bronze and `feed_rejects`, and return the bronze parts it touched."""
-    table = _live_bronze(entity)
+def _keyed_elements(warehouse: Warehouse, entity: str, screened: DataFrame) -> DataFrame:
+    """A batch's elements that have an id. All the rest is added to `feed_rejects`."""
     with Scratch(warehouse.spark) as scratch:
         # Envelope files give each record's text byte for byte, just as in the batch job.
         path = scratch.new_path()
         write_envelopes(usable(screened).withColumn("tries", F.col("attempt")), path)
-        with cached(read_elements(warehouse.spark, [path], entity)) as elements:
-            rows = table.conform(bronze_rows(elements, table, run))
-            parts, _ = together(
-                warehouse.spark,
-                lambda: warehouse.merge(table, rows, partial(_fold_bronze, table, rows)),
-                lambda: add_new_rows(warehouse, FEED_REJECTS, feed_rejects(screened, elements)),
-            )
-    return parts
+        elements = saved(read_elements(warehouse.spark, [path], entity))
+    add_new_rows(warehouse, FEED_REJECTS, feed_rejects(screened, elements))
+    return elements.where(F.isnotnull("record_id"))
+
 
+def _loadable(warehouse: Warehouse, entity: str, elements: DataFrame, run: Run) -> DataFrame:
+    """The typed and stamped records that silver takes. The others are quarantined."""
+    typed = saved(silver.slimmed(bronze.typed_contents(elements, entity, "record_id")))
+    add_new_rows(warehouse, UNLOADABLE_DELIVERIES, typed.where(F.isnotnull("reason")))
+    stamps = {"transformed_at": run.now, "last_delivery": F.struct(*FETCH_ORDER)}
+    return loadable(typed).withColumns(stamps)
 
-def _fold_bronze(table: Table, batch: DataFrame, stored: DataFrame) -> DataFrame:
+
+def _load_bronze(warehouse: Warehouse, entity: str, elements: DataFrame, run: Run) -> None:
+    table = _live_bronze(entity)
+    rows = table.conform(bronze_rows(elements, table, run))
     latest = [name for name in table.columns if name not in (*table.key, "loaded_at")]
-    both = stacked([stored.withColumn("was_stored", F.lit(True)), batch])
-    folded = both.groupBy(*table.key).agg(
-        F.max_by(F.struct(*latest), F.struct(*FETCH_ORDER)).alias("latest"),
-        F.max_by("loaded_at", F.isnotnull("was_stored")).alias("loaded_at"),
-    )
-    return folded.select(*table.key, "latest.*", "loaded_at")
 
+    def merged(stored: DataFrame) -> DataFrame:
+        matched, untouched = _split(stored, rows, *table.key)
+        both = stacked([matched.withColumn("was_stored", F.lit(True)), rows])
+        folded = both.groupBy(*table.key).agg(
+            F.max_by(F.struct(*latest), F.struct(*FETCH_ORDER)).alias("latest"),
+            F.max_by("loaded_at", F.isnotnull("was_stored")).alias("loaded_at"),
+        )
+        return stacked([untouched, folded.select(*table.key, "latest.*", "loaded_at")])
 
-def _fold_products(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    warehouse.merge(table, rows, merged)
+
+
+def _load_products(warehouse: Warehouse, elements: DataFrame, run: Run) -> dict[Table, DataFrame]:
     from_last = (*CHANGING_PRODUCT_COLUMNS, "transformed_at", "last_delivery")
-    from_first = [name for name in stored.columns if name not in ("product_id", *from_last)]
-    folded = (
-        stacked([stored, batch])
-        .groupBy("product_id")
-        .agg(
+    records = _loadable(warehouse, "products", elements, run)
+    rows = records.select(*PRODUCT_COLUMNS, "transformed_at", "last_delivery")
+    rows = rows.withColumn("first_delivery", F.col("last_delivery"))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        matched, untouched = _split(stored, rows, "product_id")
+        from_first = stored.drop("product_id", *from_last).columns
+        versions = stacked([matched, rows]).groupBy("product_id")
+        folded = versions.agg(
             F.min_by(F.struct(*from_first), F.struct("first_delivery")).alias("first"),
             F.max_by(F.struct(*from_last), F.struct("last_delivery")).alias("last"),
         )
+        return stacked([untouched, folded.select("product_id", "first.*", "last.*")])
+
+    warehouse.merge(LIVE_PRODUCTS, rows, merged)
+    return {SILVER_PRODUCTS: rows.select("product_id").distinct()}
+
+
+def _load_carts(warehouse: Warehouse, elements: DataFrame, run: Run) -> dict[Table, DataFrame]:
+    records = _loadable(warehouse, "carts", elements, run)
+    records = records.select(*HEADER_COLUMNS, "transformed_at", "last_delivery", "items")
+    stored = warehouse.read(LIVE_CARTS, warehouse.parts_for(LIVE_CARTS, records))
+    known, _ = _split(stored, records, "cart_id")
+    # An equal delivery wins too, which completes a batch that crashed between its two writes.
+    winners = saved(
+        last_per_key(records, ["cart_id"], ["last_delivery"])
+        .join(known.select("cart_id", F.col("last_delivery").alias("stored")), "cart_id", "left")
+        .where("stored IS NULL OR stored <= last_delivery")
+        .drop("stored")
     )
-    return folded.select("product_id", "first.*", "last.*")
+    loaded = {
+        LIVE_CARTS: winners.drop("items"),
+        SILVER_CART_ITEMS: cart_items(winners, "user_id", "transformed_at"),
+    }
+
+    def replace_carts(table: Table) -> None:
+        def merged(block: DataFrame) -> DataFrame:
+            return stacked([block.join(winners, "cart_id", "left_anti"), loaded[table]])
+
+        warehouse.merge(table, winners, merged)
+
+    together(warehouse.spark, *(partial(replace_carts, table) for table in loaded))
+    return loaded
+
+
+def _split(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key the batch has, and the others. A small batch shuffles neither."""
+    keys = batch.select(key)
+    return stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")

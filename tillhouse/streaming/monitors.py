@@ -14,6 +14,14 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 from tillhouse.tables import Table
 
+# No row is ever too late, so the state only grows. It is therefore kept off the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 FEED_HEALTH = Table(
     "feed_health",
     {
@@ -88,4 +96,4 @@ def _keep_current(warehouse: Warehouse, table: Table, aggregate: DataFrame) -> S
     def apply(changed: DataFrame, _: Run) -> None:
         warehouse.replace(table, upsert(warehouse.read(table), changed, table.key))
 
-    return StreamJob(table.name, warehouse, table.conform(aggregate), apply, "update")
+    return StreamJob(table.name, warehouse, table.conform(aggregate), apply, "update", STATE_ON_DISK)

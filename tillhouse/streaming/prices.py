@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.feed.payloads import FETCH_ORDER
 from tillhouse.operators.ordered import with_previous
-from tillhouse.operators.rows import join_summary, last_per_key
+from tillhouse.operators.rows import join_summary, last_per_key, stacked
 from tillhouse.run import Run
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.scratch import saved
+from tillhouse.sources.warehouse import Warehouse, parts_in
 from tillhouse.streaming.job import StreamJob, add_new_rows, loadable_records
-from tillhouse.tables import Table, by_day
+from tillhouse.tables import Table, by_block, by_day
 
 RECORD = {"payload_id": "bigint", "record_no": "int", "product_id": "bigint"}
 
@@ -30,35 +31,35 @@ PRICE_CHANGES = Table(
     key=("payload_id", "record_no"),
     partition=by_day("changed_at"),
 )
+LAST_PRICES = Table(
+    "last_prices", DELIVERED_PRICES.columns, key=("product_id",), partition=by_block("product_id")
+)
 
 
 def price_changes_stream(warehouse: Warehouse, payloads: DataFrame) -> StreamJob:
     """Keep `price_changes`: an event per record whose price differs from the one fetched before.
 
-    A late record can add, alter or cancel the events around it, so every delivered price is
-    kept. A batch derives the events of its own products anew, from its earliest day on.
+    Records that come in order are compared with `last_prices` alone. A late record can add, alter
+    or cancel the events around it, so every delivered price is kept too, and read only then.
     """
     warehouse.create(PRICE_CHANGES)
-    prices = loadable_records(payloads, "products", "product_id", "price")
+    if warehouse.version(DELIVERED_PRICES) and not warehouse.version(LAST_PRICES):
+        warehouse.replace(LAST_PRICES, _latest(warehouse.read(DELIVERED_PRICES)))
+    prices = LAST_PRICES.conform(loadable_records(payloads, "products", "product_id", "price"))
 
     def apply(batch: DataFrame, _: Run) -> None:
-        touched = add_new_rows(warehouse, DELIVERED_PRICES, batch)
-        if not touched:
+        if not add_new_rows(warehouse, DELIVERED_PRICES, batch):
             return
-        all_days = warehouse.parts(DELIVERED_PRICES)
-        first_day = min(int(day) for day in touched)
-        days = {day for day in all_days if int(day) >= first_day}
-        products = batch.select("product_id").distinct()
-
-        def history(of_days: set[str]) -> DataFrame:
-            stored = warehouse.read(DELIVERED_PRICES, of_days)
-            return join_summary(stored, products, ["product_id"], "left_semi")
+        earliest = batch.groupBy("product_id").agg(F.min(F.struct(*FETCH_ORDER)).alias("earliest"))
+        known = warehouse.read(LAST_PRICES, parts_in(batch, LAST_PRICES))
+        known = saved(known.join(earliest, "product_id"))
+        late = known.where(F.col("earliest") <= F.struct(*FETCH_ORDER))
 
-        opening = last_per_key(history(all_days - days), ["product_id"], FETCH_ORDER)
-        known = warehouse.read(PRICE_CHANGES, days)
-        others = join_summary(known, products, ["product_id"], "left_anti")
-        events = changes(opening.unionByName(history(days)))
-        warehouse.replace(PRICE_CHANGES, others.unionByName(events), days)
+        in_order = stacked([batch, known.drop("earliest")]).join(late, "product_id", "anti")
+        add_new_rows(warehouse, PRICE_CHANGES, saved(changes(in_order)))
+        _derive_anew(warehouse, batch.join(late, "product_id", "semi"))
+        # Written last: a batch that is repeated after this counts as late, and is derived anew.
+        warehouse.merge(LAST_PRICES, batch, lambda stored: _latest(stored.unionByName(batch)))
 
     return StreamJob("price_changes", warehouse, prices, apply)
 
@@ -72,3 +73,27 @@ def changes(prices: DataFrame) -> DataFrame:
         .select(*RECORD, "fetched_at", "previous", "price")
         .toDF(*PRICE_CHANGES.columns)
     )
+
+
+def _derive_anew(warehouse: Warehouse, late: DataFrame) -> None:
+    """Replace the events of these records' products, from the earliest record's day on."""
+    touched = parts_in(late, DELIVERED_PRICES)
+    if not touched:
+        return
+    all_days = warehouse.parts(DELIVERED_PRICES)
+    first_day = min(int(day) for day in touched)
+    days = {day for day in all_days if int(day) >= first_day}
+    products = late.select("product_id").distinct()
+
+    def history(of_days: set[str]) -> DataFrame:
+        stored = warehouse.read(DELIVERED_PRICES, of_days)
+        return join_summary(stored, products, ["product_id"], "left_semi")
+
+    known = warehouse.read(PRICE_CHANGES, days)
+    others = join_summary(known, products, ["product_id"], "left_anti")
+    events = changes(_latest(history(all_days - days)).unionByName(history(days)))
+    warehouse.replace(PRICE_CHANGES, others.unionByName(events), days)
+
+
+def _latest(prices: DataFrame) -> DataFrame:
+    return last_per_key(prices, ["product_id"], FETCH_ORDER)

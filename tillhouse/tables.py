@@ -8,11 +8,14 @@ Gold and gate columns keep the French names that the shop's dashboards use: *pan
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import saved
+
 IDS_PER_BLOCK = 2**24
 BLOCKS = 4096
 
@@ -64,12 +67,12 @@ class Table:
         return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def by_block(column: str) -> str:
+def by_block(column: str, ids_per_block: int = IDS_PER_BLOCK) -> str:
     """A partition expression that keeps neighbouring ids together, in a bounded number of parts.
 
     Ids are handed out in sequence and a batch holds mostly recent ones, so it touches few parts.
     """
-    return f"pmod({column} div {IDS_PER_BLOCK}, {BLOCKS})"
+    return f"pmod({column} div {ids_per_block}, {BLOCKS})"
 
 
 def by_day(column: str) -> str:
@@ -82,6 +85,8 @@ class Silver:
 
     def __init__(self, read: Callable[[Table], DataFrame]) -> None:
         self._read = cache(read)
+        self._store = cache(lambda view: saved(view(self)))
+        self._storing: dict[Callable, Lock] = {}
 
     @property
     def products(self) -> DataFrame:
@@ -98,6 +103,11 @@ class Silver:
         """The cart lines, one per cart and product."""
         return self._read(SILVER_CART_ITEMS)
 
+    def stored(self, view: Callable[[Self], DataFrame]) -> DataFrame:
+        """A view of these tables, computed and stored once however many steps ask for it."""
+        with self._storing.setdefault(view, Lock()):
+            return self._store(view)
+
     def by_name(self) -> dict[str, DataFrame]:
         """All three, under their table names."""
         return {table.name: self._read(table) for table in SILVER_TABLES}
@@ -134,7 +144,7 @@ def _bronze(name: str, key: str) -> Table:
 
 
 BRONZE_PRODUCTS = _bronze("bronze_products", "product_id")
-BRONZE_CARTS = _bronze("bronze_carts", "cart_id")
+BRONZE_CARTS = _bronze("bronze_carts", "cart_id").partitioned_by(by_block("cart_id"))
 
 SILVER_PRODUCTS = Table(
     "silver_products",
@@ -179,6 +189,7 @@ SILVER_CARTS = Table(
     },
     key=("cart_id",),
     required=("cart_id", "user_id"),
+    partition=by_block("cart_id"),
 )
 
 SILVER_CART_ITEMS = Table(
@@ -196,6 +207,7 @@ SILVER_CART_ITEMS = Table(
     },
     key=("cart_id", "product_id"),
     required=("cart_id", "product_id", "user_id", "quantity", "unit_price"),
+    partition=by_block("cart_id"),
 )
 
 GOLD_SALES_BY_CATEGORY = Table(
@@ -329,7 +341,30 @@ UNLOADABLE_RECORDS = Table(
     partition="source_table",
 )
 
-BRONZE_BY_ENTITY = {"products": BRONZE_PRODUCTS, "carts": BRONZE_CARTS}
+# The records that a stream could not load into silver, one row for each delivery.
+UNLOADABLE_DELIVERIES = replace(
+    FEED_REJECTS.widened({"record_id": "bigint", "fields": "string"}), name="unloadable_deliveries"
+)
+
+# The size of each run's extracts, and whether the upstream gate let them in.
+EXTRACT_VOLUMES = Table(
+    "extract_volumes",
+    {
+        "entity": "string",
+        "run_id": "string",
+        "records": "bigint",
+        "previous_records": "bigint",
+        "drift": "double",
+        "verdict": "string",
+    },
+    key=("entity", "run_id"),
+)
+
+# Ingestion also notes each record's run, so that replaying an earlier run cannot displace it.
+BRONZE_BY_ENTITY = {
+    "products": BRONZE_PRODUCTS.widened({"run_id": "string"}),
+    "carts": BRONZE_CARTS.widened({"run_id": "string"}),
+}
 SILVER_BY_ENTITY = {"products": (SILVER_PRODUCTS,), "carts": (SILVER_CARTS, SILVER_CART_ITEMS)}
 ENTITIES = tuple(BRONZE_BY_ENTITY)
 
@@ -340,7 +375,4 @@ GOLD_TABLES = (GOLD_SALES_BY_CATEGORY, GOLD_TOP_PRODUCTS)
 CORE_TABLES = (*BRONZE_TABLES, *SILVER_TABLES, *AUDIT_TABLES, *GOLD_TABLES)
 
 # The tables that grow with every cart, laid out so that a load rewrites only its recent blocks.
-BLOCKED_CART_TABLES = tuple(
-    table.partitioned_by(by_block("cart_id"))
-    for table in (BRONZE_CARTS, SILVER_CARTS, SILVER_CART_ITEMS)
-)
+BLOCKED_CART_TABLES = (BRONZE_CARTS, SILVER_CARTS, SILVER_CART_ITEMS)
