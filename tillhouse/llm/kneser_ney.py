@@ -3,14 +3,16 @@
 For class c, with absolute discounting of the own counts:
 
     P_c(w | v) = own_c(v, w) / count_c(v) + rest_c(v) * B_c(w)
-    B_c(w)     = own_c(w) / continuations_c + rest_c * shared(w)
+    B_c(w)     = (own_c(w) + own_c(s) * shared(w | s)) / continuations_c + rest_c * shared(w)
 
 At the lower order a word counts once for each distinct word that it follows. `shared` is that
-continuation distribution over both classes together, and `rest` is the mass not given out.
+continuation distribution over both classes together, and `rest` is the mass not given out. Words
+too rare for counts of their own pool them under their stem s, so an unseen form is still judged.
 
-A class keeps own counts only for expressions whose spread over the documents tells the classes
-apart. The whole count of every other expression goes to the backoff. Otherwise the chance
-differences between the counts of rare expressions would drown the few that matter.
+A class keeps own counts only for expressions that tell the classes apart. The whole count of every
+other expression goes to the backoff. Otherwise the chance differences between the counts of rare
+expressions would drown the few that matter. An expression is *attested* once per text, but no more
+often than it has distinct predecessors, so neither repetition nor copied passages make it telling.
 """
 
 from collections.abc import Iterator
@@ -32,25 +34,32 @@ from tillhouse.sources.scratch import Scratch
 CLASSES = (0, 1)
 DISCOUNT = 0.75
 START_OF_TEXT = 0
+STEM_LETTERS = 5
 
-# An expression is telling if a G-test on its documents reaches this value (p < 0.001), and if it
-# is at least this many times as frequent in one class as in the other.
+# An expression is telling if a G-test on its attestations reaches this value (p < 0.001), and if
+# it is at least this many times as frequent in one class as in the other.
 LEAST_EVIDENCE = 10.83
 LEAST_LIFT = 4
 
 # The weight of the pooled estimate in the probability of a telling pair of words.
 POOLED_WEIGHT = 0.5
 
+COUNTED = (
+    "previous long, word long, label int, uses long, texts long, word_texts long, predecessors long"
+)
+
 
 @dataclass(frozen=True)
 class ClassModels:
     """The telling expressions by hash, with a column per class.
 
     `words` holds B_c(w), `pairs` the first term of P_c(w | v), and `contexts` rest_c(v). For any
-    other word, B_c(w) is `rest` times its shared probability, which cancels out of the ratio.
+    other word, B_c(w) is its shared probability, which cancels out of the ratio, times its entry
+    in `stems` or else `rest`.
     """
 
     words: pd.DataFrame
+    stems: pd.DataFrame
     pairs: pd.DataFrame
     contexts: pd.DataFrame
     rest: np.ndarray
@@ -58,7 +67,7 @@ class ClassModels:
     def log_ratio(self, texts: pa.Array) -> pa.Array:
         """Each text's log-likelihood in class 1 less that in class 0, per word; 0 without words."""
         words, previous, current = _bigrams(texts)
-        backoff = _look_up(self.words, current, self.rest)
+        backoff = _look_up(self.words, current, _look_up(self.stems, current >> 32, self.rest))
         rest = _look_up(self.contexts, previous, np.ones(2))
         own = _look_up(self.pairs, _pair_keys(previous, current), np.zeros(2))
         likelihoods = own + rest * backoff
@@ -68,49 +77,71 @@ class ClassModels:
 def fit_class_models(examples: DataFrame, scratch: Scratch) -> ClassModels:
     """Count the words and word pairs of a bounded set of texts, each with a `label` of 0 or 1."""
     ship_package(examples.sparkSession)
-    columns = "previous long, word long, label int, uses long, texts long, word_texts long"
-    counted = examples.select("text", "label").mapInArrow(_count_batches, columns)
-    pairs = scratch.save(
-        counted.groupBy("previous", "word").agg(
-            *(
-                F.sum(F.when(F.col("label") == c, F.col(name)).otherwise(0)).alias(f"{name}{c}")
-                for name in ("uses", "texts", "word_texts")
-                for c in CLASSES
-            )
-        )
-    )
-    words = scratch.save(
-        pairs.groupBy("word").agg(
-            F.count("*").alias("follows"),
-            *(F.count_if(F.col(f"uses{c}") > 0).alias(f"follows{c}") for c in CLASSES),
-            *(F.sum(f"word_texts{c}").alias(f"texts{c}") for c in CLASSES),
-        )
+    pairs = scratch.save(_pair_counts(examples))
+    by_word = pairs.groupBy("word").agg(
+        F.count("*").alias("follows"),
+        *(F.count_if(F.col(f"uses{c}") > 0).alias(f"follows{c}") for c in CLASSES),
+        *(F.sum(f"word_texts{c}").alias(f"attested{c}") for c in CLASSES),
     )
-    totals = words.agg(*(F.sum(name).alias(name) for name in words.columns[1:])).fillna(0).first()
-    telling = _is_telling(totals.texts0, totals.texts1)
+    attested = {f"attested{c}": F.least(f"attested{c}", f"follows{c}") for c in CLASSES}
+    words = scratch.save(by_word.withColumns(attested))
+    sums = [F.sum(name).alias(name) for name in words.columns[1:]]
+    totals = words.agg(*sums).fillna(0).first()
+    telling = _is_telling(totals.attested0, totals.attested1)
 
     contexts = pairs.groupBy("previous").agg(*(F.sum(f"uses{c}").alias(f"all{c}") for c in CLASSES))
     kept_pairs = scratch.save(join_summary(pairs.where(telling), contexts, ["previous"]))
     endings = kept_pairs.select("word").distinct().withColumn("ends_pair", F.lit(True))
     kept_words = words.withColumn("telling", telling).join(endings, "word", "left")
-    kept_words = kept_words.where("telling OR ends_pair").drop("ends_pair")
-    return _estimate(kept_words.toArrow().to_pandas(), kept_pairs.toArrow().to_pandas(), totals)
+    stems = words.where(~telling).groupBy(F.shiftright("word", 32).alias("stem")).agg(*sums)
+    kept = [kept_words.where("telling OR ends_pair"), stems.where(telling), kept_pairs]
+    return _estimate(*(rows.toArrow().to_pandas() for rows in kept), totals)
+
+
+def _pair_counts(examples: DataFrame) -> DataFrame:
+    """Per pair of words and class: `uses`, `attested`, and its part of its word's `word_texts`."""
+
+    def counts(c: int) -> list[Column]:
+        def own(name: str) -> Column:
+            return F.when(F.col("label") == c, F.col(name)).otherwise(0)
+
+        # Linear counting: the predecessors are estimated from the 64 bits that they are hashed to.
+        predecessors = F.round(-64 * F.log(1 - F.bit_count(F.bit_or(own("predecessors"))) / 64))
+        return [
+            F.sum(own("uses")).alias(f"uses{c}"),
+            F.least(F.sum(own("texts")), predecessors.cast("long")).alias(f"attested{c}"),
+            F.sum(own("word_texts")).alias(f"word_texts{c}"),
+        ]
 
+    counted = examples.select("text", "label").mapInArrow(_count_batches, COUNTED)
+    return counted.groupBy("previous", "word").agg(*counts(0), *counts(1))
 
-def _estimate(words: pd.DataFrame, pairs: pd.DataFrame, totals: Row) -> ClassModels:
-    words, pairs = words.sort_values("word"), pairs.sort_values(["previous", "word"])
-    follows = words[["follows0", "follows1"]].to_numpy()
-    own = _discounted(follows, np.array([totals.follows0, totals.follows1]))
-    own *= words[["telling"]].to_numpy(bool)
-    rest = 1 - own.sum(axis=0)
-    backoff = own + rest * words[["follows"]].to_numpy() / max(totals.follows, 1)
 
+def _estimate(
+    words: pd.DataFrame, stems: pd.DataFrame, pairs: pd.DataFrame, totals: Row
+) -> ClassModels:
+    def own(table: pd.DataFrame) -> np.ndarray:
+        in_class = np.array([totals.follows0, totals.follows1])
+        return _discounted(table[["follows0", "follows1"]].to_numpy(), in_class)
+
+    def shared(table: pd.DataFrame) -> np.ndarray:
+        return table[["follows"]].to_numpy() / max(totals.follows, 1)
+
+    words, stems = words.set_index("word").sort_index(), stems.set_index("stem").sort_index()
+    telling = words[["telling"]].to_numpy(bool)
+    rest = 1 - (telling * own(words)).sum(axis=0) - own(stems).sum(axis=0)
+    by_stem = pd.DataFrame(rest + own(stems) / shared(stems), stems.index)
+    pooling = _look_up(by_stem, words.index.to_numpy() >> 32, rest)
+    backoff = np.where(telling, own(words) + rest * shared(words), pooling * shared(words))
+
+    pairs = pairs.sort_values(["previous", "word"])
     uses, after = pairs[["uses0", "uses1"]].to_numpy(), pairs[["all0", "all1"]].to_numpy()
     pooled = _discounted(uses.sum(axis=1, keepdims=True), after.sum(axis=1, keepdims=True))
     given = pd.DataFrame((1 - POOLED_WEIGHT) * _discounted(uses, after) + POOLED_WEIGHT * pooled)
     previous = pairs["previous"].to_numpy()
     return ClassModels(
-        words=pd.DataFrame(backoff, index=words["word"].to_numpy()),
+        words=pd.DataFrame(backoff, words.index),
+        stems=by_stem,
         pairs=given.set_axis(_pair_keys(previous, pairs["word"].to_numpy())),
         contexts=1 - given.groupby(previous).sum(),
         rest=rest,
@@ -122,17 +153,17 @@ def _discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _is_telling(all0: int, all1: int) -> Column:
-    """Judge `texts0` and `texts1` against how the classes share all occurrences in texts."""
+    """Judge `attested0` and `attested1` against how the classes share all attestations."""
     if not all0 or not all1:
         return F.lit(False)
-    seen = [F.col("texts0"), F.col("texts1")]
+    seen = [F.col("attested0"), F.col("attested1")]
     lifts = [n / sum(seen) * ((all0 + all1) / total) for n, total in zip(seen, (all0, all1))]
     evidence = 2 * sum(F.when(n > 0, n * F.log(lift)).otherwise(0) for n, lift in zip(seen, lifts))
     return (evidence >= LEAST_EVIDENCE) & (F.greatest(*lifts) >= LEAST_LIFT * F.least(*lifts))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per pair and class: its uses, its texts, and the texts in which it first brings its word."""
+    """Partial counts. `word_texts` are the texts in which a pair is the first to bring its word."""
     for batch in batches:
         for part in slices_of(batch["text"]):
             words, previous, current = _bigrams(batch["text"][part])
@@ -143,15 +174,24 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 texts=~found.duplicated(["text", "previous", "word"]),
                 word_texts=~found.duplicated(["text", "word"]),
             ).groupby(["previous", "word", "label"], sort=False, as_index=False)
-            summed = counts[["uses", "texts", "word_texts"]].sum()
+            bits = np.zeros(counts.ngroups, np.int64)
+            before = words.shifted(current, 2, START_OF_TEXT)
+            np.bitwise_or.at(bits, counts.ngroup().to_numpy(), 1 << (before & 63))
+            summed = counts[["uses", "texts", "word_texts"]].sum().assign(predecessors=bits)
             yield pa.RecordBatch.from_pandas(summed, preserve_index=False, nthreads=1)
 
 
+def word_keys(words: pa.Array) -> np.ndarray:
+    """Hashes that ignore case and outer punctuation. The upper half is that of the stem."""
+    bare = pc.utf8_trim(pc.utf8_lower(words), punctuation)
+    stems = pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS)
+    return (hashed(stems) << 32 | hashed(bare) >> 32).view(np.int64)
+
+
 def _bigrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The hashes of each word's predecessor and of itself, lower-cased and without punctuation."""
+    """The words, with the key of each one's predecessor and its own."""
     words = Words(texts)
-    bare = pc.utf8_trim(pc.utf8_lower(words.distinct), punctuation)
-    current = hashed(bare).view(np.int64)[words.codes]
+    current = word_keys(words.distinct)[words.codes]
     return words, words.shifted(current, 1, START_OF_TEXT), current
 
 
@@ -160,4 +200,7 @@ def _pair_keys(previous: np.ndarray, current: np.ndarray) -> np.ndarray:
 
 
 def _look_up(table: pd.DataFrame, keys: np.ndarray, default: np.ndarray) -> np.ndarray:
-    return np.vstack([table.to_numpy(), default]).take(table.index.get_indexer(keys), axis=0)
+    rows = table.index.get_indexer(keys)
+    found = np.array(np.broadcast_to(default, (len(keys), len(CLASSES))))
+    found[rows >= 0] = table.to_numpy()[rows[rows >= 0]]
+    return found
