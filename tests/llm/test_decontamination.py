@@ -26,7 +26,7 @@ ITEMS = [
 # Each text with its words, its hit words, its items and whether it is contaminated.
 CASES = {
     1: (distinct_words("q", 12), 12, 0, [], False),
-    2: ("(see) " + distinct_words("Q", 15).replace(" ", "_\n") + ". End", 17, 15, ["10", "9"], True),
+    2: (f"(see) {distinct_words('Q', 15).replace(' ', '_\n')}. End", 17, 15, ["10", "9"], True),
     3: (distinct_words("q", 13) + " x" * 247, 260, 13, ["10"], True),
     4: (distinct_words("q", 13) + " x" * 248, 261, 13, ["10"], False),
     5: ("CAFÉ au lait", 3, 0, [], False),

@@ -1,7 +1,5 @@
 """The corpus pipeline, on made-up documents of which each stage has one to remove."""
 
-import random
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest

@@ -55,7 +55,7 @@ KEYS = {
 
 
 def findings(text: str) -> list[tuple]:
-    return [tuple(found.values()) for found in find_secrets(pa.array([text]))[0].as_py()]
+    return [tuple(found.values())[:4] for found in find_secrets(pa.array([text]))[0].as_py()]
 
 
 def confirmed(text: str) -> list[tuple]:
@@ -64,8 +64,8 @@ def confirmed(text: str) -> list[tuple]:
 
 @pytest.mark.parametrize("kind", KEYS)
 def test_a_key_is_confirmed_in_each_encoding(kind):
-    key = KEYS[kind]
-    for spelled in (pem(key), json.dumps(pem(key))[1:-1], b64(key), key.hex(), b64(pem(key).encode())):
+    key, block = KEYS[kind], pem(KEYS[kind])
+    for spelled in (block, json.dumps(block)[1:-1], b64(key), key.hex(), b64(block.encode())):
         assert (spelled, kind) in confirmed(f"🌿 é: {spelled} ...")
 
 

@@ -48,7 +48,8 @@ def test_odd_rows_are_each_written_once_in_the_order_of_their_slots(spark, tmp_p
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert values(written, "doc_id", "text") == in_any_order(ODD_ROWS)
     assert keeps_extra_columns(written)
-    slots = [pq.read_table(path)["slot"].to_pylist() for path in sorted(tmp_path.rglob("*.parquet"))]
+    files = sorted(tmp_path.rglob("*.parquet"))
+    slots = [pq.read_table(path)["slot"].to_pylist() for path in files]
     assert slots == [[0, 1, 2, 3], [0, 1, 2], [0, 1, 2]]
 
 

@@ -1,7 +1,8 @@
 """Operators that turn a corpus of documents into training data for language models.
 
 They expect the columns `doc_id` (an integer) and `text`. Unless an operator says otherwise, it
-keeps all other columns, and replaces those that have the name of one that it adds.
+keeps all other columns, and replaces those that have the name of one that it adds. A very long text
+is handled whole, within one task, and an empty table gives an empty result with the same columns.
 
 Nothing else in the library imports this subpackage, so it can be left out of an installation.
 """

@@ -4,6 +4,7 @@ Three kinds are reported on their pattern alone. Private keys and signed tokens
 once their encoding has been decoded and its structure confirmed.
 """
 
+import hashlib
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import key_formats
@@ -21,8 +22,10 @@ from tillhouse.llm.workers import sliced_udf
 
 UNPARSED = "pattern"
 
-FINDINGS = "array<struct<kind: string, start: int, end: int, evidence: string>>"
-FINDING = pa.struct({"kind": "string", "start": "int32", "end": "int32", "evidence": "string"})
+FINDINGS = "array<struct<kind: string, start: int, end: int, evidence: string, sha256: string>>"
+FINDING = pa.struct(
+    {"kind": "string", "start": "int32", "end": "int32", "evidence": "string", "sha256": "string"}
+)
 
 
 @dataclass(frozen=True)
@@ -71,10 +74,12 @@ DETECTORS = [
 def scan_secrets(documents: DataFrame) -> DataFrame:
     """Add `secrets` to every row, whatever its id. Nothing is shuffled.
 
-    It lists a (`kind`, `start`, `end`, `evidence`) for each finding, by start and then in the order
-    of `DETECTORS`. Places count code points from 0, and the end is exclusive. A detector's matches
-    are leftmost and don't overlap, but those of different detectors may. The evidence is the
-    structure that was confirmed, or `UNPARSED`. Whole texts are searched; null has no findings.
+    It lists each finding's `kind`, `start`, `end`, `evidence` and the `sha256` of its text, by
+    start and then in the order of `DETECTORS`. Places count code points from 0, and the end is
+    exclusive. A detector's matches are leftmost and don't overlap, but those of different detectors
+    may. The evidence is the structure that was confirmed, or `UNPARSED`.
+
+    Whole texts are searched, and a null or empty one has no findings.
     """
     scanner = sliced_udf(documents.sparkSession, find_secrets, FINDINGS)
     return documents.withColumn("secrets", scanner(whole_text()))
@@ -83,28 +88,18 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace each stretch of `text` that findings cover with the mask."""
 
-    def step(done: Column, finding: Column) -> Column:
-        gap = F.substring("text", done.end + 1, finding.start - done.end)
-        text = F.when(finding.start >= done.end, F.concat(done.text, gap, F.lit(mask)))
-        end = F.greatest(done.end, finding.end)
-        return F.struct(text.otherwise(done.text).alias("text"), end.alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr(F.col("text"), done.end + 1))
+    def redacted(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), secrets.to_pylist())
+        return pa.array([text and _masked(text, found, mask) for text, found in rows], pa.string())
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return scanned.withColumn("text", F.aggregate("secrets", nothing, step, finish))
+    redactor = sliced_udf(scanned.sparkSession, redacted, "string")
+    return scanned.withColumn("text", redactor("text", "secrets"))
 
 
 def exposure_report(scanned: DataFrame) -> DataFrame:
-    """One row per distinct secret, named by its SHA-256: how often it occurs, and first where."""
-
-    def described(finding: Column) -> Column:
-        value = F.substring("text", finding.start + 1, finding.end - finding.start)
-        return finding.withField("sha256", F.sha2(value, 256))
-
+    """One row per distinct secret, named by its digest: how often it occurs, and first where."""
     return (
-        scanned.select("doc_id", F.inline(F.transform("secrets", described)))
+        scanned.select("doc_id", F.inline("secrets"))
         .groupBy("kind", "evidence", "sha256")
         .agg(F.count("*").alias("occurrences"), F.min("doc_id").alias("first_doc_id"))
     )
@@ -118,5 +113,15 @@ def find_secrets(texts: pa.Array) -> pa.Array:
         for row in np.flatnonzero(suspects).tolist():
             for match in re.finditer(detector.pattern, texts[row].as_py(), re.ASCII):
                 if evidence := detector.confirm(match):
-                    found[row].append((detector.kind, *match.span(), evidence))
+                    digest = hashlib.sha256(match[0].encode()).hexdigest()
+                    found[row].append((detector.kind, *match.span(), evidence, digest))
     return pa.array([sorted(row, key=itemgetter(1)) for row in found], pa.list_(FINDING))
+
+
+def _masked(text: str, findings: list[dict], mask: str) -> str:
+    between, end = [], 0
+    for finding in findings:
+        if finding["start"] >= end:
+            between.append(text[end : finding["start"]])
+        end = max(end, finding["end"])
+    return mask.join([*between, text[end:]])
