@@ -14,6 +14,7 @@ from tests.builders import frame
 from tests.helpers import values
 from tillhouse.operators import components, cooccurrence, ordered
 from tillhouse.operators.pagerank import pagerank
+from tillhouse.operators.skew import HotKeys
 from tillhouse.queries import reports
 from tillhouse.queries.sql import duckdb_sql
 
@@ -154,3 +155,16 @@ def test_large_baskets_that_share_only_single_items_propose_nothing(spark, monke
     baskets = [[item for item, pair in enumerate(meetings) if own in pair] for own in range(100)]
     assert values(cooccurrence.frequent_pairs(lines_of(spark, baskets), 2)) == []
     assert proposed == [0]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(spark, setting, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "nullif(id * (id % 2), 1) AS key")
+    lookup = spark.range(2000).selectExpr("id AS key", "-id AS found")
+
+    joined = HotKeys(rows, "key").join(rows, lookup, "key", how)
+    assert values(joined) == values(rows.join(lookup, "key", how))
+    tasks = values(joined.select("key", F.spark_partition_id().alias("task")))
+    assert max(Counter(tasks).values()) < 750

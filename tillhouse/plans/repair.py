@@ -7,6 +7,7 @@ from tillhouse.feed import bronze
 from tillhouse.feed.records import LINE_COLUMNS, cart_items
 from tillhouse.functions.text import differing
 from tillhouse.operators.rows import side_by_side, stacked
+from tillhouse.operators.skew import HotKeys
 from tillhouse.plans import gold, silver
 from tillhouse.run import Run
 from tillhouse.sources.scratch import Scratch, saved
@@ -43,14 +44,15 @@ def sync_cart_items(warehouse: Warehouse, run: Run) -> DataFrame:
     blocks without a change keep their files.
     """
     key, compared = SILVER_CART_ITEMS.key, ("user_id", *LINE_COLUMNS)
-    stored = warehouse.read(SILVER_CART_ITEMS)
     old, new = F.col("old"), F.col("new")
     same = differing(old, new, compared) == ""
     action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(~same, "update")
 
     with Scratch(warehouse.spark) as scratch:
         carts = scratch.save(bronze.current_carts(warehouse.read(BRONZE_CARTS), "user_id", "items"))
-        affected = stored.join(carts.select("cart_id"), "cart_id", "left_semi")
+        stored = warehouse.read(SILVER_CART_ITEMS, warehouse.parts_for(SILVER_CART_ITEMS, carts))
+        hot = HotKeys(stored, "cart_id")
+        affected = hot.join(stored, carts.select("cart_id"), "cart_id", "left_semi")
         compared_lines = side_by_side(affected, cart_items(carts, "user_id"), key)
         changes = saved(compared_lines.withColumn("action", action).dropna(subset=["action"]))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import date_in
 from tillhouse.operators.rows import last_id, stacked, with_new_ids
+from tillhouse.operators.skew import HotKeys
 from tillhouse.operators.upsert import upsert
 from tillhouse.session import together
 from tillhouse.sources.warehouse import Warehouse
@@ -58,23 +59,21 @@ def publish_star(warehouse: Warehouse) -> None:
     together(warehouse.spark, *(partial(load, warehouse, silver) for load in loads))
 
     products = warehouse.read(DIM_PRODUCT).where("known_product")
-    facts = (
-        silver.items.join(products.select("product_id", "product_key"), "product_id", "left")
-        .join(warehouse.read(DIM_USER), "user_id")
-        .withColumn("date_key", _date_key(date_in(F.col("transformed_at"))))
-        .fillna({"product_key": UNKNOWN})
-    )
-    warehouse.replace(FACT_CART_ITEMS, facts)
+    keys = products.select("product_id", "product_key")
+    hot = HotKeys(silver.items, "product_id", "user_id")
+    facts = hot.join(silver.items, keys, "product_id", "left")
+    facts = hot.join(facts, warehouse.read(DIM_USER), "user_id").fillna({"product_key": UNKNOWN})
+    dated = facts.withColumn("date_key", _date_key(date_in(F.col("transformed_at"))))
+    warehouse.replace(FACT_CART_ITEMS, dated)
 
 
 def facts_with_dimensions(warehouse: Warehouse) -> DataFrame:
     """The stored facts, joined to all three dimensions by their surrogate keys."""
-    return (
-        warehouse.read(FACT_CART_ITEMS)
-        .join(warehouse.read(DIM_PRODUCT).drop("product_id"), "product_key")
-        .join(warehouse.read(DIM_USER), "user_key")
-        .join(warehouse.read(DIM_DATE), "date_key")
-    )
+    facts = warehouse.read(FACT_CART_ITEMS)
+    hot = HotKeys(facts, "product_key", "user_key")
+    facts = hot.join(facts, warehouse.read(DIM_PRODUCT).drop("product_id"), "product_key")
+    facts = hot.join(facts, warehouse.read(DIM_USER), "user_key")
+    return facts.join(warehouse.read(DIM_DATE), "date_key")
 
 
 def _load_products(warehouse: Warehouse, silver: Silver) -> None:
