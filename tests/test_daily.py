@@ -9,6 +9,7 @@ import pytest
 from tests.builders import NOW, cart, feed_of, line, product, response, write_table
 from tests.helpers import values
 from tillhouse import cli
+from tillhouse.feed.monitoring import ExtractError
 from tillhouse.plans import daily, gold, guarded, repair, silver
 from tillhouse.plans.backfill import backfill
 from tillhouse.run import Run
@@ -241,3 +242,19 @@ def test_a_sync_rewrites_only_the_blocks_that_change(after_day_2, tmp_path):
 
     assert untouched and warehouse.read(SILVER_CART_ITEMS, ["11"]).inputFiles() == untouched
     assert values(warehouse.read(SILVER_CART_ITEMS, ["10"]), "product_id") == [(1,)]
+
+
+def test_a_lean_run_also_loads_the_extract_that_a_refused_run_let_in(spark, after_day_1, tmp_path):
+    warehouse = copy_of(after_day_1, tmp_path)
+    alone = feed_of(spark, response(7, "products", [product(5)], run_id="day-2"))
+    with pytest.raises(ExtractError, match="carts: empty"):
+        guarded.run_guarded(warehouse, alone, Run("day-2", NOW), delivered_only=True)
+    assert warehouse.version(SILVER_PRODUCTS) == after_day_1.version(SILVER_PRODUCTS)
+
+    both = feed_of(
+        spark,
+        response(8, "products", [product(6)], hours=48, run_id="day-3"),
+        response(9, "carts", [cart(12, line(5))], hours=48, run_id="day-3"),
+    )
+    guarded.run_guarded(warehouse, both, Run("day-3", NOW), delivered_only=True)
+    assert values(served(warehouse), "category", "ca_net")[0] == ("bath", 10)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.rows import stacked
 from tillhouse.plans import gold, silver
-from tillhouse.plans.ingest import delivered_since, ingest
+from tillhouse.plans.ingest import delivered_in, ingest
 from tillhouse.quality import gate
 from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
 from tillhouse.session import together
+from tillhouse.sources.landing import Landing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CORE_TABLES,
@@ -82,8 +83,8 @@ def run_daily(
 
     After a failed gate, gold stays as the last good run left it.
 
-    Silver is loaded from all of bronze. With `delivered_only` it is loaded just from what these
-    responses brought, which gives the same values as long as every earlier run has finished.
+    Silver is loaded from all of bronze. With `delivered_only` it is loaded just from the runs that
+    have landed since a daily run last loaded it, which gives the same values.
 
     `stop_after` names one of `LOADS` and ends the run there, without verdicts. A run that stopped
     or crashed goes on after its finished loads when it is started again; pass `resume=False` if
@@ -97,8 +98,11 @@ def run_daily(
         return asdict(ingest(warehouse, entity, payloads, run))
 
     def to_silver(entity: str) -> dict[str, int]:
-        rows = delivered_since(warehouse, entity, payloads) if delivered_only else None
-        return silver.load(warehouse, entity, run, bronze_rows=rows)
+        landing = Landing(warehouse, entity)
+        rows = delivered_in(warehouse, entity, landing.pending()) if delivered_only else None
+        upserted = silver.load(warehouse, entity, run, bronze_rows=rows)
+        landing.mark_loaded()
+        return upserted
 
     def load(entity: str) -> None:
         for name, step in {f"bronze_{entity}": to_bronze, f"silver_{entity}": to_silver}.items():

@@ -1,5 +1,6 @@
 """Ingestion: validate and land the source's responses, then upsert their records into bronze."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -60,10 +61,9 @@ def ingest(warehouse: Warehouse, entity: str, payloads: DataFrame, run: Run) ->
     return IngestReport(entity, records, total - records)
 
 
-def delivered_since(warehouse: Warehouse, entity: str, payloads: DataFrame) -> DataFrame:
-    """The bronze rows fetched no earlier than the first of these responses."""
-    earliest = payloads.agg(F.min("fetched_at")).scalar()
-    return warehouse.read(BRONZE_BY_ENTITY[entity]).where(F.col("fetched_at") >= earliest)
+def delivered_in(warehouse: Warehouse, entity: str, run_ids: Collection[str]) -> DataFrame:
+    """The bronze rows that these runs brought."""
+    return warehouse.read(BRONZE_BY_ENTITY[entity]).where(F.col("run_id").isin(list(run_ids)))
 
 
 def bronze_rows(elements: DataFrame, table: Table, run: Run) -> DataFrame:

@@ -22,9 +22,19 @@ class Landing:
         path = self._folder.new_data_path()
         envelopes.write_envelopes(pages, path)
         written = self._folder.files.partitions(path)
-        self._folder.publish(base, {**base.folders, **written})
+        pending = sorted({*self.pending(), *written})
+        self._folder.publish(base, {**base.folders, **written}, pending=pending)
         return sorted(written)
 
+    def pending(self) -> list[str]:
+        """The runs that have landed since `mark_loaded` was last called."""
+        return self._folder.latest().properties.get("pending", [])
+
+    def mark_loaded(self) -> None:
+        """Note that silver has been offered everything that has landed."""
+        latest = self._folder.latest()
+        self._folder.publish(latest, latest.folders, pending=[])
+
     def paths(self, run_ids: Collection[str] | None = None) -> list[str]:
         """The folders of the given runs, or of all."""
         folders = self._folder.latest().folders
