@@ -72,7 +72,7 @@ AS_SPELLED = {
         "1.0049999999999999e0": Decimal("1.00"),
         "1.00499999999999989341858963598497211933135986328125": Decimal("1.00"),
     },
-    "string": {text: text for text in ("1.10", "2.0", "1E+2", "-0", "0.0000001", "1.25", "9" * 1001)},
+    "string": {it: it for it in ("1.10", "2.0", "1E+2", "-0", "0.0000001", "1.25", "9" * 1001)},
 }
 
 JSON_TYPES = {

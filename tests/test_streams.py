@@ -214,7 +214,8 @@ def test_the_product_stream_stores_each_refusal_once_even_after_a_crash(warehous
     job.catch_up(NOW)
 
     origin = ("payload_id", "record_no", "reason")
-    assert values(warehouse.read(FEED_REJECTS), *origin) == [(1, None, "malformed"), (2, 3, "no_id")]
+    refused = values(warehouse.read(FEED_REJECTS), *origin)
+    assert refused == [(1, None, "malformed"), (2, 3, "no_id")]
     unloadable = values(warehouse.read(UNLOADABLE_DELIVERIES), *origin, "fields")
     assert unloadable == [(2, 2, "bad_value", "stock")]
 

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import MORNING, cart, line, product, response, write_table
 from tests.helpers import values
@@ -205,7 +206,7 @@ def test_codes_link_in_chains_but_only_within_their_kind_and_as_spelled(run):
 
 
 def test_resubmitted_carts_are_exact_even_if_all_fingerprints_collide(run, monkeypatch):
-    monkeypatch.setattr(diagnostics, "_line_hash", lambda: diagnostics.F.lit(0))
+    monkeypatch.setattr(diagnostics, "_line_hash", lambda: F.lit(0))
     items = baskets([1, 2], [3, 4], [2, 1], [3, 4], [3, 4], [1, 3], [1]) + [sold(6, 2, quantity=2)]
     carts = [{"cart_id": number} for number in range(7)]
     columns = ("cart_id", "original_cart_id", "group_size")
@@ -214,7 +215,8 @@ def test_resubmitted_carts_are_exact_even_if_all_fingerprints_collide(run, monke
 
 
 def test_the_sales_detail_drops_only_lines_of_unknown_products(run):
-    products = [{"product_id": 1, "category": " Bath", "brand": None, "price": 3}, {"product_id": 2}]
+    products = [{"product_id": 1, "category": " Bath", "brand": None, "price": 3}]
+    products += [{"product_id": 2}]
     items = [sold(1, 1, quantity=-1), sold(1, 9)]
     assert run(reports.items_with_products, products=products, items=items) == [
         (1, 1, 7, "Soap", " Bath", None, 3, -1, 1, None, None)
@@ -245,7 +247,8 @@ def test_a_null_brand_is_neither_an_empty_one_nor_a_subtotal(run):
 
 
 def test_a_line_counts_once_under_each_distinct_tag(run):
-    records = bronze(product(1, tags=["Été", " été", "eau", " ", 1.0, None]), product(2, tags=["x"]))
+    tags = ["Été", " été", "eau", " ", 1.0, None]
+    records = bronze(product(1, tags=tags), product(2, tags=["x"]))
     assert run(reports.sales_by_tag, bronze=records, items=[sold(1, 1, 5), sold(2, 1)]) == [
         ("eau", 1, 2, 2, 5),
         ("x", 1, 0, 0, 0),
@@ -277,7 +280,8 @@ def test_a_similar_pair_needs_ten_carts_each_and_a_fifth_of_their_union(run):
 
 def test_a_line_belongs_to_its_headers_user_and_ties_go_to_the_first_category(run):
     products = [{"product_id": 1}, {"product_id": 2, "category": "Toys"}]
-    carts = [{"cart_id": 1, "discounted_total": "0.05"}, {"cart_id": 2}, {"cart_id": 3, "user_id": 8}]
+    carts = [{"cart_id": 1, "discounted_total": "0.05"}, {"cart_id": 2}]
+    carts += [{"cart_id": 3, "user_id": 8}]
     items = [sold(1, 1), sold(1, 2, user_id=8), sold(1, 9, quantity=5), sold(4, 1, quantity=9)]
     assert run(reports.user_purchase_summary, products=products, carts=carts, items=items) == [
         (7, 2, Decimal("0.05"), Decimal("0.03"), 3, "Toys"),

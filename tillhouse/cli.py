@@ -69,7 +69,7 @@ ARGUMENTS = {
     "--sql-rules": {"help": "folder of further rules: <silver table>/<name>.sql"},
     "--max-reject-rate": {"type": Decimal, "default": gate.MAX_REJECT_RATE},
     "--max-drift": {"type": float, "default": monitoring.MAX_VOLUME_DRIFT},
-    "--dashboard": {"help": "JDBC URL to deliver gold to; default: tables in <warehouse>/dashboard"},
+    "--dashboard": {"help": "JDBC URL to deliver gold to; default: <warehouse>/dashboard"},
     "--ids-per-block": {"type": int, "default": IDS_PER_BLOCK},
     "--delivered-only": {"action": "store_true", "help": "don't retype older bronze records"},
     "--stop-after": {"choices": daily.LOADS},

@@ -96,4 +96,5 @@ def _keep_current(warehouse: Warehouse, table: Table, aggregate: DataFrame) -> S
     def apply(changed: DataFrame, _: Run) -> None:
         warehouse.replace(table, upsert(warehouse.read(table), changed, table.key))
 
-    return StreamJob(table.name, warehouse, table.conform(aggregate), apply, "update", STATE_ON_DISK)
+    rows = table.conform(aggregate)
+    return StreamJob(table.name, warehouse, rows, apply, "update", STATE_ON_DISK)
