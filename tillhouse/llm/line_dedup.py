@@ -6,12 +6,15 @@ share one of their first few. Pairs that do are thinned by their sizes, by the t
 and by bitmaps of their tokens (Sandes et al., "Bitmap Filter", 2017). No filter loses a match, and
 what passes them is verified on the tokens themselves.
 
-One earlier match settles a line, so a group of similar lines is not expanded into its pairs.
+One earlier match settles a line, so a group of similar lines is not expanded into its pairs. Each
+line is first tried against its likeliest partner among the earliest, and only the few that are
+still open then meet all their candidates.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,13 +31,23 @@ from tillhouse.operators.rows import first_per_key, stacked
 from tillhouse.session import configured
 from tillhouse.sources.scratch import Scratch, saved
 
-# While more open lines than this share a token, they are first tried against a few early ones.
-CROWD = 32
+# Open lines are tried against a few early ones, and again while more than a crowd share a token.
+CROWD = 128
 WITNESSES = 4
 
+# A line's bitmap has 64 bins. With more tokens than this, a second one splits each bin in two.
+SHORT_LINE = 64
+
+# The white space other than a space that can stand inside a line.
+LINE_SPACING = "\t\v\f\r"
+
 SETTINGS = FREE_SHUFFLES | {
     # Tokens look up their frequency in the array that an uncorrelated subquery returns.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # The JVM's own lower-casing takes half the time.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # The stored tables are mostly hashes, which no dictionary shortens.
+    "parquet.enable.dictionary": "false",
     # The lines of one token spill to disk beyond this number.
     "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "1000000",
 }
@@ -49,8 +62,8 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2*
 
     Lines without tokens always stay, and a null text stays null and has no lines. Texts that share
     an id are ordered by their hash. Rows with the same id and text are one document, and each gets
-    its result. Tokens are counted in a hashed table of `counters` bytes; its size sets how well
-    rare tokens are told from common ones, and so the speed, but never the result.
+    its result. Tokens are counted in a hashed table of `counters`, best a power of two. Its size
+    sets how well rare tokens are told from common ones, and so the speed, but never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -69,8 +82,12 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2*
     return _rewritten(documents, kept)
 
 
-def _tokens(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
+def _words(text: Column | str, spacing: str = LINE_SPACING) -> Column:
+    """The tokens with their repeats. Replacing and splitting is far quicker than a pattern."""
+    spaced = F.lower(text)
+    for blank in spacing:
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _lines_of(texts: DataFrame) -> DataFrame:
@@ -80,11 +97,15 @@ def _lines_of(texts: DataFrame) -> DataFrame:
     return lines.select(place.alias("place"), "text")
 
 
+def _counter(token: Column, counters: int) -> Column:
+    return F.hash(token).bitwiseAND(counters - 1)
+
+
 def _frequencies(texts: DataFrame, counters: int) -> DataFrame:
-    """One row: for each counter, the logarithm of how many tokens of the corpus hash to it."""
-    tokens = texts.select(F.explode(_tokens("text")).alias("token"))
-    hits = tokens.select(F.pmod(F.xxhash64("token"), F.lit(counters)).alias("id"))
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127)).cast("tinyint").alias("level")
+    """One row: per counter, a logarithm of how many tokens hash to it, in a number's top byte."""
+    tokens = texts.select(F.explode(_words("text", f"\n{LINE_SPACING}")).alias("token"))
+    hits = tokens.select(_counter(F.col("token"), counters).alias("id"))
+    level = F.shiftleft(F.least(F.floor(3 * F.log2("count")), F.lit(127)), 56).alias("level")
     pages = (
         hits.union(texts.sparkSession.range(counters))
         .groupBy("id")
@@ -103,26 +124,26 @@ def _distinct_lines(
     levels = frequencies.scalar()
 
     def ranked(token: Column) -> Column:
-        level = levels[F.pmod(token, F.lit(counters)).cast("int")].cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+        level = levels[_counter(token, counters)]
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 8))
 
-    hashes = F.array_distinct(F.transform(_tokens("text"), lambda token: F.xxhash64(token)))
     size = F.size("tokens").cast("long")
     may_differ = F.floor(size * (least.denominator - least.numerator) / least.denominator)
+    odd_bits = _parities(lambda token: F.shiftright(token, 6).bitwiseAND(1))
     lines = (
         _lines_of(texts)
-        .withColumn("tokens", F.sort_array(F.transform(hashes, ranked)))
+        .withColumn("tokens", F.sort_array(F.array_distinct(F.transform(_words("text"), ranked))))
         .select(
-            F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("digest"),
+            F.unhex(F.md5("text")).alias("digest"),
             "place",
             size.alias("size"),
             _parities(lambda _: F.lit(1).cast("long")).alias("all_bits"),
-            _parities(lambda token: F.shiftright(token, 6).bitwiseAND(1)).alias("odd_bits"),
+            F.when(size > SHORT_LINE, odd_bits).alias("odd_bits"),
             F.slice("tokens", 1, may_differ.cast("int") + 1).alias("prefix"),
         )
     )
-    firsts = first_per_key(lines, ["digest"], ["place"]).where("size > 0").drop("digest")
-    return firsts.withColumn("line", F.monotonically_increasing_id())
+    firsts = first_per_key(lines, ["all_bits", "digest"], ["place"]).where("size > 0")
+    return firsts.drop("digest").withColumn("line", F.monotonically_increasing_id())
 
 
 def _parities(counts: Callable[[Column], Column]) -> Column:
@@ -144,46 +165,46 @@ def _may_match(least: Fraction) -> Column:
     part, whole = least.numerator, least.denominator
     m, n = F.col("a.size"), F.col("b.size")
     remaining = F.least(m - F.col("a.position"), n - F.col("b.position"))
-    all_bits = F.col("a.all_bits").bitwiseXOR(F.col("b.all_bits"))
-    odd_bits = F.col("a.odd_bits").bitwiseXOR(F.col("b.odd_bits"))
-    differing = (F.bit_count(odd_bits) + F.bit_count(all_bits.bitwiseXOR(odd_bits))).cast("long")
     by_length = whole * F.least(m, n) >= part * F.greatest(m, n)
     by_position = (whole + part) * remaining >= part * (m + n)
-    by_bitmap = (whole + part) * differing <= (whole - part) * (m + n)
+    by_bitmap = (whole + part) * _differing_bits() <= (whole - part) * (m + n)
     return (F.col("a.token") == F.col("b.token")) & by_bitmap & by_length & by_position
 
 
+def _differing_bits() -> Column:
+    """The number of bins in which lines `a` and `b` differ, which is at most that of tokens."""
+    all_bits = F.col("a.all_bits").bitwiseXOR(F.col("b.all_bits"))
+    odd_bits = F.col("a.odd_bits").bitwiseXOR(F.col("b.odd_bits"))
+    halved = F.bit_count(odd_bits) + F.bit_count(all_bits.bitwiseXOR(odd_bits))
+    return F.coalesce(halved, F.bit_count(all_bits)).cast("long")
+
+
 def _repeating_lines(
     lines: DataFrame, texts: DataFrame, least: Fraction, scratch: Scratch
 ) -> DataFrame:
     """The numbers of the distinct lines that match an earlier one."""
-    entries = lines.select(
-        "line", "size", "all_bits", "odd_bits", F.posexplode("prefix").alias("position", "token")
-    )
+    # With the columns in their stored order, both sides of the join read one and the same shuffle.
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    entries = entries.drop("place", "prefix")
     # A semi-join stops at the first partner, and leaves only the few entries that have any.
     has_partner = _may_match(least) & (F.col("a.line") != F.col("b.line"))
     close = scratch.save(entries.alias("a").join(entries.alias("b"), has_partner, "semi"))
-    places = scratch.save(lines.select("line", "place").join(close, "line", "semi"))
+    numbers = broadcast_if_few(scratch.save(close.select("line").distinct()))
+    places = scratch.save(lines.select("line", "place").join(numbers, "line"))
     holders = texts.join(broadcast_if_few(places.select("place.document")), "document", "semi")
-    sets = scratch.save(
-        _lines_of(holders)
-        .join(places, "place")
-        .groupBy("line")
-        .agg(F.array_distinct(_tokens(F.first("text"))).alias("tokens"))
-    )
+    spelled = _lines_of(holders).join(places, "place").select("line", "text")
+    matching = partial(_matching, texts=scratch.save(spelled.distinct()), least=least)
     close = scratch.save(close.join(places, "line"))
-    matching = partial(_matching, sets=sets, least=least)
 
-    found, still_open, witnesses = [], close, WITNESSES
-    crowded = _in_crowds(still_open)
-    while crowded:
-        found.append(scratch.save(matching(still_open, _earliest(still_open, witnesses))))
-        still_open = scratch.save(still_open.join(found[-1], "line", "anti"))
+    found, still_open, witnesses, crowded = [], close, WITNESSES, inf
+    while True:
+        earliest = _earliest(still_open, witnesses)
+        found.append(scratch.save(matching(still_open, earliest, likeliest_only=True)))
+        still_open = scratch.save(still_open.join(broadcast_if_few(found[-1]), "line", "anti"))
         before, crowded = crowded, _in_crowds(still_open)
-        if 10 * crowded > 9 * before:
-            break
+        if not crowded or 10 * crowded > 9 * before:
+            return stacked([*found, scratch.save(matching(still_open, close))])
         witnesses *= 2
-    return stacked([*found, scratch.save(matching(still_open, close))])
 
 
 def _in_crowds(entries: DataFrame) -> int:
@@ -200,18 +221,32 @@ def _earliest(entries: DataFrame, number: int) -> DataFrame:
     return earliest.select(F.inline(F.array(F.struct("*"))))
 
 
-def _matching(later: DataFrame, earlier: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _matching(
+    later: DataFrame,
+    earlier: DataFrame,
+    texts: DataFrame,
+    least: Fraction,
+    likeliest_only: bool = False,
+) -> DataFrame:
     """The lines of `later` that truly match a line of `earlier` that comes before them."""
     candidates = _may_match(least) & (F.col("b.place") < F.col("a.place"))
-    pairs = earlier.alias("b").join(later.alias("a"), candidates).select("a.line", "b.line")
-    shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    sizes = F.size("tokens").cast("long") + F.size("other_tokens")
+    pairs = earlier.alias("b").join(later.alias("a"), candidates)
+    if likeliest_only:
+        pairs = pairs.groupBy("a.line").agg(F.min_by("b.line", _differing_bits()))
+    else:
+        pairs = pairs.select("a.line", "b.line").distinct()
+
+    def similar(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
+        sizes = F.size(sets[0]).cast("long") + F.size(sets[1])
+        return (least.denominator + least.numerator) * shared >= least.numerator * sizes
+
+    both = F.array(F.array_distinct(_words("text")), F.array_distinct(_words("other_text")))
     return (
         pairs.toDF("line", "other")
-        .distinct()
-        .join(sets, "line")
-        .join(sets.toDF("other", "other_tokens"), "other")
-        .where((least.denominator + least.numerator) * shared >= least.numerator * sizes)
+        .join(texts, "line")
+        .join(texts.toDF("other", "other_text"), "other")
+        .where(let(both, similar))
         .select("line")
         .distinct()
     )
@@ -236,7 +271,8 @@ def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
     result = F.col(key)
     return (
         documents.join(kept.toDF(key, numbers), document_key() == F.col(key), "left")
-        .withColumn(key, let(F.split("text", "\n"), shortened))
+        # Behind a generator, the text is not rewritten again for each later filter.
+        .withColumn(key, F.explode(F.transform(F.array(F.split("text", "\n")), shortened)))
         .withColumn("text", result.text)
         .withColumns({name: F.ifnull(result[name], F.lit(0)) for name in ("n_lines", "n_removed")})
         .drop(key, numbers)
@@ -244,4 +280,4 @@ def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(" \t\v\f\r")) == ""
+    return F.ltrim(line, F.lit(f" {LINE_SPACING}")) == ""
