@@ -9,7 +9,6 @@ from tillhouse.functions import json_values
 from tillhouse.functions.binding import let, with_fields
 from tillhouse.functions.fields import read_field
 from tillhouse.operators.rows import last_per_key, spread
-from tillhouse.sources.scratch import Scratch
 
 PAGE = ("entity", "run_id", "page_no")
 TRY_ORDER = ("fetched_at", "payload_id")
@@ -59,19 +58,19 @@ def screen(payloads: DataFrame) -> DataFrame:
     return classify(payloads).withColumns(_element_facts()).drop("array")
 
 
-def pages_to_land(screened: DataFrame, payloads: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each page's last usable try, and in `tries` how often it stands in the raw `payloads`.
+def repeated_pages(payloads: DataFrame) -> DataFrame:
+    """The pages that stand on several rows, with their distinct `tries`. No body is read."""
+    tries = F.size(F.collect_set("payload_id")).alias("tries")
+    pages = payloads.groupBy(*PAGE).agg(tries, F.count("*").alias("rows"))
+    return pages.where("rows > 1").drop("rows")
 
-    The pages that came more than once are listed first. While they are few, only their bodies are
-    shuffled.
+
+def pages_to_land(screened: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each page's last usable try, with its `tries`.
+
+    If the `repeated_pages` are stored and few, only their bodies are shuffled.
     """
     page = list(PAGE)
-    repeated = scratch.save(
-        payloads.groupBy(page)
-        .agg(F.size(F.collect_set("payload_id")).alias("tries"), F.count("*").alias("rows"))
-        .where("rows > 1")
-        .drop("rows")
-    )
     only_tries = usable(screened).join(repeated, page, "anti").withColumn("tries", F.lit(1))
     last_tries = last_per_key(usable(screened).join(repeated, page), PAGE, TRY_ORDER)
     return only_tries.unionByName(last_tries)

@@ -7,7 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feed.payloads import FEED_ORDER, USABLE, of_entity, pages_to_land, screen
+from tillhouse.feed.payloads import (
+    FEED_ORDER,
+    USABLE,
+    of_entity,
+    pages_to_land,
+    repeated_pages,
+    screen,
+)
 from tillhouse.functions.times import utc_clock
 from tillhouse.operators.rows import last_per_key, stacked
 from tillhouse.operators.upsert import upsert
@@ -32,8 +39,8 @@ def land(warehouse: Warehouse, entity: str, payloads: DataFrame) -> Landing:
     """Store each page's last usable response. `payloads` must hold all tries of its runs."""
     landing = Landing(warehouse, entity)
     own = of_entity(payloads, entity)
-    with Scratch(warehouse.spark) as scratch, cached(screen(own)) as screened:
-        landing.land(pages_to_land(screened, own, scratch))
+    with cached(screen(own)) as screened:
+        _land(landing, own, screened)
     return landing
 
 
@@ -48,8 +55,8 @@ def ingest(warehouse: Warehouse, entity: str, payloads: DataFrame, run: Run) ->
     table, landing = BRONZE_BY_ENTITY[entity], Landing(warehouse, entity)
     warehouse.create(table)
     own = of_entity(payloads, entity)
-    with Scratch(warehouse.spark) as scratch, cached(screen(own)) as screened:
-        landed_runs = landing.land(pages_to_land(screened, own, scratch))
+    with cached(screen(own)) as screened:
+        landed_runs = _land(landing, own, screened)
         with cached(landing.elements(landed_runs)) as elements:
             rejects = feed_rejects(screened, elements)
             (records, total), *_ = together(
@@ -84,6 +91,14 @@ def feed_rejects(screened: DataFrame, elements: DataFrame) -> DataFrame:
     return FEED_REJECTS.conform(stacked([refused.distinct(), keyless]))
 
 
+def _land(landing: Landing, payloads: DataFrame, screened: DataFrame) -> list[str]:
+    """List the repeated pages while the bodies are being screened, and then land them."""
+    with Scratch(landing.spark) as scratch:
+        listing = partial(scratch.save, repeated_pages(payloads))
+        repeated, _ = together(landing.spark, listing, screened.count)
+        return landing.land(pages_to_land(screened, repeated))
+
+
 def _upsert_records(warehouse: Warehouse, table: Table, elements: DataFrame, run: Run) -> None:
     records = bronze_rows(elements, table, run).select(*table.columns, "page_no")
     merged = partial(

@@ -13,6 +13,9 @@ EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 BYTES_PER_WRITE = 2**20
 
+# For folders that are only read once their write has returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Files:
     """The file system that holds `path`."""

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import OwnFolder
+from tillhouse.sources.files import NO_SUCCESS_FILE, OwnFolder
 
 _OWNER: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
 
@@ -50,7 +50,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read back from storage."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**NO_SUCCESS_FILE).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

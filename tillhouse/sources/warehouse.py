@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import prepare
-from tillhouse.sources.files import Files
+from tillhouse.sources.files import NO_SUCCESS_FILE, Files
 from tillhouse.sources.versions import Version, VersionedFolder
 from tillhouse.tables import Table
 
 # The name of the only part of a table that is not partitioned.
 WHOLE = "all"
-# Every task may write a file in each of this many parts. For more, rows are gathered by part first.
-FEW_PARTS = 4
+# A write to more parts than this, or from more attached files, first gathers its rows by part.
+FEW = 4
 
 
 def part_of(table: Table) -> Column:
@@ -120,13 +120,10 @@ class Warehouse:
             rows = rows.withColumns({name: F.lit(None) for name in added - set(rows.columns)})
         rows = table.conform(rows)
         if parts is not None and not _is_laid_out_as(table, base):
-            others = self.parts(table) - set(parts)
-            rows = self.read(table, others).unionByName(rows) if others else rows
-            few_parts, parts = len(others) + len(parts) <= FEW_PARTS, None
-        else:
-            few_parts = parts is not None and len(parts) <= FEW_PARTS
+            rows = self.read(table).where(~part_of(table).isin(list(parts))).unionByName(rows)
+            parts = None
 
-        folders = self._write(table, rows, few_parts)
+        folders = self._write(table, rows, gather=not self._is_small_write(table, base, parts))
         if parts is not None and (strays := sorted(folders.keys() - set(parts))):
             raise ValueError(f"{table.name}: rows fall outside the replaced parts: {strays}")
         with self._publishing:
@@ -145,6 +142,9 @@ class Warehouse:
         self, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> set[str]:
         """Replace the parts that the batch falls into by `combine(their rows)`, and return them."""
+        if not _is_laid_out_as(*self._open(table)):
+            self.replace(table, combine(self.read(table)))
+            return self.parts(table)
         parts = self.parts_for(table, batch)
         if parts:
             self.replace(table, combine(self.read(table, parts)), parts)
@@ -153,7 +153,7 @@ class Warehouse:
     def lay_out(self, table: Table, partition: str) -> None:
         """Rewrite the table in the parts of another expression, which it keeps from then on."""
         stored, base = self._open(table)
-        folders = self._write(stored.partitioned_by(partition), self.read(table), few_parts=False)
+        folders = self._write(stored.partitioned_by(partition), self.read(table), gather=True)
         self.folder(table.name).publish(base, folders, columns=stored.columns, partition=partition)
 
     def release(self, keep: int = 0) -> None:
@@ -180,18 +180,23 @@ class Warehouse:
         untouched = all(latest.folders.get(part) == base.folders.get(part) for part in parts)
         return latest if untouched else base
 
-    def _write(self, table: Table, rows: DataFrame, few_parts: bool) -> dict[str, str]:
+    def _is_small_write(self, table: Table, base: Version, parts: Collection[str] | None) -> bool:
+        if not _is_laid_out_as(table, base):
+            return len(self.read(table).inputFiles()) <= FEW
+        return parts is not None and len(parts) <= FEW
+
+    def _write(self, table: Table, rows: DataFrame, gather: bool) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each part."""
         folder = self.folder(table.name)
         path = folder.new_data_path()
         if table.partition is None:
-            rows.write.parquet(path)
+            rows.write.options(**NO_SUCCESS_FILE).parquet(path)
             return {WHOLE: path}
         rows = rows.withColumn("part", part_of(table))
-        if not few_parts:
+        if gather:
             # This gathers a small part in one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(path)
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(path)
         return folder.files.partitions(path)
 
 
