@@ -2,8 +2,9 @@
 
 Documents that agree in a band of their sketches share a bucket. A bucket is not expanded into its
 pairs. Its members are first compared with its first document, which joins nearly all copies into
-components. Only members that then still lie in different components are compared with each other.
-The components are thus those that comparing all pairs of every bucket would give.
+components. Members that then still lie in different components are gathered in tiles of bounded
+size, and a tile gives only as many links as it takes to connect what is similar in it. So no link
+is lost that comparing all pairs of every bucket would give.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from fractions import Fraction
 from functools import lru_cache, partial
 from math import ceil, log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ from tillhouse.sources.scratch import lasting_scratch, saved, scratch_owner
 # The greatest chance that the comparison of whole sketches turns a true pair away.
 SCREENING_RISK = 1e-7
 
+# A tile compares two blocks, each of about this many shingles and at most this many documents.
+BLOCK_SHINGLES = 2**19
+BLOCK_DOCUMENTS = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -54,14 +60,17 @@ class Similarity:
 
     def holds(self, texts: pa.Array, others: pa.Array) -> pa.Array:
         """Whether each pair is linked, decided on the full sets of the shingles themselves."""
-        least = Fraction(self.threshold).limit_denominator(10**6)
         shingles = lru_cache(maxsize=4)(partial(sketches.shingle_set, width=self.shingle_words))
-        verdicts = []
-        for pair in zip(texts.to_pylist(), others.to_pylist()):
+        shared, sizes = np.zeros((2, len(texts)), np.int64)
+        for row, pair in enumerate(zip(texts.to_pylist(), others.to_pylist())):
             ours, theirs = map(shingles, pair)
-            shared = len(ours & theirs)
-            verdicts.append(shared > 0 and shared >= least * (len(ours) + len(theirs) - shared))
-        return pa.array(verdicts, pa.bool_())
+            shared[row], sizes[row] = len(ours & theirs), len(ours) + len(theirs)
+        return pa.array(self.is_reached(shared, sizes))
+
+    def is_reached(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether pairs with these intersections and sums of sizes are linked."""
+        least = Fraction(self.threshold).limit_denominator(10**6)
+        return (shared > 0) & (least.denominator * shared >= least.numerator * (sizes - shared))
 
     def is_plausible(self, bits: Column, others: Column) -> Column:
         """False where two sketches differ in more bits than Chernoff's bound allows a true pair."""
@@ -100,11 +109,11 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
             originals.select("digest", F.col("doc_id").alias("parent")), "digest"
         )
         members = saved(_bucket_members(originals))
-        bits = originals.select("doc_id", "bits")
+        bits = originals.select("doc_id", "n_shingles", "bits")
 
         links = _verified(_with_leaders(members, bits, similarity), texts, similarity)
         components = smallest_reachable(copies.drop("digest").union(links))
-        links = _verified(_across(members, components, bits, similarity), texts, similarity)
+        links = _bridges(_undecided(members, components, bits, similarity), texts, similarity)
         if not links.isEmpty():
             components = smallest_reachable(components.union(links))
 
@@ -115,13 +124,13 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents that `near_duplicates` keeps. Of rows with equal id and text, one stays."""
     dropped = groups.where("NOT kept").select("doc_id")
+    same_id = documents["doc_id"] == dropped["doc_id"]
+    kept = documents.join(broadcast_if_few(dropped), same_id, "anti")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
     digest = unused_name(documents, "digest")
-    return (
-        documents.join(broadcast_if_few(dropped), documents["doc_id"] == dropped["doc_id"], "anti")
-        .withColumn(digest, F.sha2(whole_text(), 256))
-        .dropDuplicates(["doc_id", digest])
-        .drop(digest)
-    )
+    named = kept.withColumn(digest, F.sha2(whole_text(), 256))
+    return named.dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
@@ -136,40 +145,12 @@ def _with_leaders(members: DataFrame, bits: DataFrame, similarity: Similarity) -
     """The plausible pairs of a member and the leader of one of its buckets."""
     pairs = members.select("doc_id", "leader").distinct().join(bits, "doc_id")
     return (
-        pairs.join(bits.toDF("leader", "leader_bits"), "leader")
+        pairs.join(bits.select("doc_id", "bits").toDF("leader", "leader_bits"), "leader")
         .where(similarity.is_plausible(F.col("bits"), F.col("leader_bits")))
         .select(F.col("doc_id").alias("child"), F.col("leader").alias("parent"))
     )
 
 
-def _across(
-    members: DataFrame, components: DataFrame, bits: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The plausible pairs that share a bucket but no component yet.
-
-    Each has a member outside its bucket's largest component, so only those look for partners.
-    """
-    placed = _with_component(members.drop("leader"), components)
-    mixed = (
-        placed.groupBy("bucket", "component_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component_id")).alias("largest"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("bucket", F.col("largest.component_id").alias("largest"))
-    )
-    undecided = saved(join_summary(placed, mixed, ["bucket"]).join(bits, "doc_id"))
-    ours, theirs = F.col("a.component_id"), F.col("b.component_id")
-    return (
-        undecided.alias("a")
-        .join(undecided.where("component_id != largest").alias("b"), "bucket")
-        .where((ours == F.col("a.largest")) | (ours < theirs))
-        .where(similarity.is_plausible(F.col("a.bits"), F.col("b.bits")))
-        .select(F.col("a.doc_id").alias("child"), F.col("b.doc_id").alias("parent"))
-        .distinct()
-    )
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are links. Only the texts that they name are compared."""
     pairs = saved(pairs)
@@ -186,6 +167,93 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     )
 
 
+def _undecided(
+    members: DataFrame, components: DataFrame, bits: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members with a plausible partner of another component, and their bucket's `largest`."""
+    placed = _with_component(members.drop("leader"), components)
+    mixed = (
+        placed.groupBy("bucket", "component_id")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component_id")).alias("largest"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    entries = saved(join_summary(placed, mixed.drop("n"), ["bucket"]).join(bits, "doc_id"))
+    apart = F.expr("a.bucket = b.bucket AND a.component_id != b.component_id")
+    partners = apart & similarity.is_plausible(F.col("a.bits"), F.col("b.bits"))
+
+    # The members of the largest component need not be held against each other.
+    outside = F.col("component_id") != F.col("largest.component_id")
+    few, many = entries.where(outside), entries.where(~outside)
+    of_few = few.alias("a").join(entries.alias("b"), partners, "semi")
+    of_many = many.alias("a").join(few.alias("b"), partners, "semi")
+    return saved(of_few.union(of_many).drop("bits"))
+
+
+def _bridges(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect all components that undecided members of a bucket link."""
+    if undecided.isEmpty():
+        return undecided.select("doc_id", "component_id").toDF("child", "parent")
+
+    def bridges_in(tile: pa.Table) -> pa.Table:
+        return _spanning_links(tile, similarity)
+
+    circles = saved(_circles(undecided))
+    texts = texts.join(broadcast_if_few(circles.select("doc_id")), "doc_id", "semi").distinct()
+    tiles = _tiled(circles).join(texts, "doc_id").withColumn("tile", F.explode("tiles"))
+    grouped = tiles.drop("tiles").groupBy("circle", "tile")
+    return saved(grouped.applyInArrow(bridges_in, "child bigint, parent bigint"))
+
+
+def _circles(undecided: DataFrame) -> DataFrame:
+    """Gather overlapping buckets, so that two documents meet once and not once for every band.
+
+    A bucket goes, whole, to the `circle` of the largest component that any of its members meets.
+    """
+    met = undecided.groupBy("doc_id").agg(F.max("largest").alias("met"))
+    circle = F.max("met")["component_id"].alias("circle")
+    by_bucket = join_summary(undecided, met, ["doc_id"]).groupBy("bucket").agg(circle)
+    placed = join_summary(undecided, by_bucket, ["bucket"])
+    return placed.select("circle", "doc_id", "component_id", "n_shingles").distinct()
+
+
+def _tiled(circles: DataFrame) -> DataFrame:
+    """Add the `tiles` of each document: each block of outsiders meets each block of the circle."""
+    outside = F.col("component_id") != F.col("circle")
+    share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
+    grids = circles.groupBy("circle").agg(
+        F.ceil(F.sum(F.when(outside, share))).alias("rows"), F.ceil(F.sum(share)).alias("columns")
+    )
+    rows, columns = F.col("rows"), F.col("columns")
+    row, column = F.pmod(F.hash("doc_id"), rows), F.pmod(F.hash("doc_id"), columns)
+    in_column = F.sequence(column, rows * columns - 1, columns)
+    in_row = F.when(outside, F.sequence(row * columns, (row + 1) * columns - 1))
+    tiles = F.array_union(in_column, F.coalesce(in_row, F.array())).alias("tiles")
+    placed = join_summary(circles, grids, ["circle"])
+    return placed.select("circle", "doc_id", "component_id", tiles)
+
+
+def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """One confirmed link for every two components that become one."""
+    texts, ids = tile["text"].combine_chunks(), tile["doc_id"].to_numpy().astype(np.int64)
+    labels = tile["component_id"].to_numpy().copy()
+    outsiders = np.flatnonzero(labels != tile["circle"].to_numpy())
+    hashes, sizes = sketches.shingle_hashes(texts, similarity.shingle_words)
+    shared = sketches.intersections(hashes, sizes, outsiders)
+    similar = similarity.is_reached(shared, sizes[outsiders, None] + sizes)
+
+    links = []
+    for ours, partners in zip(outsiders, similar):
+        for theirs in np.flatnonzero(partners & (labels != labels[ours])):
+            if labels[theirs] != labels[ours]:
+                if similarity.holds(texts.take([ours]), texts.take([theirs]))[0].as_py():
+                    links.append((ours, theirs))
+                    labels[labels == labels[theirs]] = labels[ours]
+    children, parents = ids[np.array(links, np.int64).reshape(-1, 2).T]
+    return pa.table({"child": children, "parent": parents})
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     smallest = broadcast_if_few(components.toDF("doc_id", "component_id"))
     placed = rows.join(smallest, "doc_id", "left")

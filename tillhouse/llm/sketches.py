@@ -17,6 +17,7 @@ from tillhouse.llm.words import Words, hashed, mixed
 
 EMPTY = np.uint64(2**64 - 1)
 VALUE_BITS = 44
+COLUMNS_AT_ONCE = 4096
 
 
 def shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
@@ -38,6 +39,23 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([hashes[:0], *sets]), np.fromiter(map(len, sets), np.int64, len(sets))
 
 
+def intersections(hashes: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many hashes each of the sets numbered in `rows` shares with every other set."""
+    order = np.argsort(hashes)
+    owners, ordered = np.repeat(np.arange(len(sizes)), sizes)[order], hashes[order]
+    again = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+    in_several = again[:-1] | again[1:]
+    owners, columns = owners[in_several], np.cumsum(~again[:-1][in_several]) - 1
+
+    shared = np.zeros((len(rows), len(sizes)), np.int64)
+    for first in range(0, columns.max(initial=-1) + 1, COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(columns, [first, first + COLUMNS_AT_ONCE]))
+        held = np.zeros((len(sizes), columns[part][-1] - first + 1), np.float32)
+        held[owners[part], columns[part] - first] = 1
+        shared += (held[rows] @ held.T).astype(np.int64)
+    return shared
+
+
 def sketch(hashes: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
     """A row of `bins` values for each set. Only the empty set's bins stay `EMPTY`."""
     sketches = np.full((len(sizes), bins), EMPTY)
