@@ -15,7 +15,10 @@ from tests.llm.corpora import (
     prose,
 )
 from tillhouse.llm import line_dedup
+from tillhouse.llm.frames import document_key
 from tillhouse.llm.line_dedup import dedup_lines
+from tillhouse.session import configured
+from tillhouse.sources.scratch import saved
 
 RESULT = ("doc_id", "text", "n_lines", "n_removed")
 FEW_COUNTERS = 5000
@@ -80,5 +83,19 @@ def test_a_crowd_of_similar_lines_is_settled_without_its_pairs(spark, monkeypatc
     assert sum(sizes) < 50 * len(rows)
 
 
+def test_prefixes_are_computed_and_shuffled_once_for_both_sides(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = documents_of(spark, [(1, "a b"), (2, "b a")]).withColumn("document", document_key())
+    with configured(spark, line_dedup.SETTINGS):
+        lines = saved(line_dedup._distinct_lines(texts))
+        frequencies, least = saved(line_dedup._frequencies(lines, 8)), Fraction(4, 5)
+        entries = line_dedup._prefix_entries(lines, frequencies, 8, least)
+        close = line_dedup._with_any_partner(entries, least)
+        assert len(close.collect()) == 2
+    close.explain()
+    executed = capsys.readouterr().out.split("\n+- == Initial Plan")[0]
+    assert "ReusedExchange" in executed and executed.count("sort_array") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert values(dedup_lines(documents_of(spark, []), counters=1)) == []

@@ -13,13 +13,14 @@ still open then meet all their candidates.
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from math import inf
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.binding import let
+from tillhouse.functions.binding import let, with_fields
 from tillhouse.llm.frames import (
     FREE_SHUFFLES,
     broadcast_if_few,
@@ -53,7 +54,7 @@ SETTINGS = FREE_SHUFFLES | {
 }
 
 
-def dedup_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2**20) -> DataFrame:
+def dedup_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2**18) -> DataFrame:
     """Every row, with repeated lines removed from `text`, and with `n_lines` and `n_removed`.
 
     Lines end at a line feed, and their tokens are the lower-cased runs between ASCII white space.
@@ -71,23 +72,24 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2*
     least = Fraction(threshold).limit_denominator(10**6)
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
     with Scratch(spark) as scratch, configured(spark, SETTINGS):
-        frequencies = scratch.save(_frequencies(texts, counters))
-        lines = scratch.save(_distinct_lines(texts, frequencies, counters, least))
-        repeats = _repeating_lines(lines, texts, least, scratch)
+        lines = scratch.save(_distinct_lines(texts))
+        frequencies = scratch.save(_frequencies(lines, counters))
+        entries = _prefix_entries(lines, frequencies, counters, least)
+        repeats = _repeating_lines(entries, lines, texts, least, scratch)
         kept = saved(
             lines.join(broadcast_if_few(repeats), "line", "anti")
-            .groupBy("place.document")
+            .groupBy("place.document.text_hash", "place.document.doc_id")
             .agg(F.collect_list("place.line_no").alias("kept"))
+            .select(F.struct("doc_id", "text_hash").alias("document"), "kept")
         )
     return _rewritten(documents, kept)
 
 
-def _words(text: Column | str, spacing: str = LINE_SPACING) -> Column:
-    """The tokens with their repeats. Replacing and splitting is far quicker than a pattern."""
-    spaced = F.lower(text)
-    for blank in spacing:
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+def _words(line: str) -> Column:
+    """The tokens with their repeats. Most lines have only spaces, and are spared the pattern."""
+    is_spaced_oddly = reduce(or_, (F.col(line).contains(blank) for blank in LINE_SPACING))
+    spaced = F.when(is_spaced_oddly, F.regexp_replace(line, r"\s", " ")).otherwise(F.col(line))
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def _lines_of(texts: DataFrame) -> DataFrame:
@@ -97,17 +99,27 @@ def _lines_of(texts: DataFrame) -> DataFrame:
     return lines.select(place.alias("place"), "text")
 
 
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each distinct line with tokens: a number, its first `place`, and its set as 56-bit hashes."""
+    lines = _lines_of(texts).where(~_is_blank(F.col("text")))
+    digests = {"quick": F.xxhash64("text"), "digest": F.unhex(F.md5("text"))}
+    firsts = first_per_key(lines.withColumns(digests), list(digests), ["place"])
+    hashes = F.transform(_words("text"), lambda word: F.shiftrightunsigned(F.xxhash64(word), 8))
+    number = F.monotonically_increasing_id().alias("line")
+    return firsts.select(number, "place", F.array_distinct(hashes).alias("tokens"))
+
+
 def _counter(token: Column, counters: int) -> Column:
-    return F.hash(token).bitwiseAND(counters - 1)
+    return token.bitwiseAND(counters - 1).cast("int")
 
 
-def _frequencies(texts: DataFrame, counters: int) -> DataFrame:
+def _frequencies(lines: DataFrame, counters: int) -> DataFrame:
     """One row: per counter, a logarithm of how many tokens hash to it, in a number's top byte."""
-    tokens = texts.select(F.explode(_words("text", f"\n{LINE_SPACING}")).alias("token"))
+    tokens = lines.select(F.explode("tokens").alias("token"))
     hits = tokens.select(_counter(F.col("token"), counters).alias("id"))
     level = F.shiftleft(F.least(F.floor(3 * F.log2("count")), F.lit(127)), 56).alias("level")
     pages = (
-        hits.union(texts.sparkSession.range(counters))
+        hits.union(lines.sparkSession.range(counters))
         .groupBy("id")
         .count()
         .groupBy(F.shiftright("id", 12).alias("page"))
@@ -117,33 +129,28 @@ def _frequencies(texts: DataFrame, counters: int) -> DataFrame:
     return pages.select(F.flatten(in_order["levels"]).alias("levels"))
 
 
-def _distinct_lines(
-    texts: DataFrame, frequencies: DataFrame, counters: int, least: Fraction
+def _prefix_entries(
+    lines: DataFrame, frequencies: DataFrame, counters: int, least: Fraction
 ) -> DataFrame:
-    """Each distinct line at its first `place`: a number, its set's size, bitmaps and prefix."""
+    """A row for each `token` of a line's prefix, with its `position`, the size and the bitmaps."""
     levels = frequencies.scalar()
 
     def ranked(token: Column) -> Column:
-        level = levels[_counter(token, counters)]
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 8))
+        # An array that is known to hold no null is sorted much faster.
+        return F.coalesce(levels[_counter(token, counters)].bitwiseOR(token), F.lit(0))
 
     size = F.size("tokens").cast("long")
     may_differ = F.floor(size * (least.denominator - least.numerator) / least.denominator)
+    rarest_first = F.sort_array(F.transform("tokens", ranked))
     odd_bits = _parities(lambda token: F.shiftright(token, 6).bitwiseAND(1))
-    lines = (
-        _lines_of(texts)
-        .withColumn("tokens", F.sort_array(F.array_distinct(F.transform(_words("text"), ranked))))
-        .select(
-            F.unhex(F.md5("text")).alias("digest"),
-            "place",
-            size.alias("size"),
-            _parities(lambda _: F.lit(1).cast("long")).alias("all_bits"),
-            F.when(size > SHORT_LINE, odd_bits).alias("odd_bits"),
-            F.slice("tokens", 1, may_differ.cast("int") + 1).alias("prefix"),
-        )
+    described = F.struct(
+        size.alias("size"),
+        _parities(lambda _: F.lit(1).cast("long")).alias("all_bits"),
+        F.when(size > SHORT_LINE, odd_bits).alias("odd_bits"),
+        F.slice(rarest_first, 1, may_differ.cast("int") + 1).alias("prefix"),
     )
-    firsts = first_per_key(lines, ["all_bits", "digest"], ["place"]).where("size > 0")
-    return firsts.drop("digest").withColumn("line", F.monotonically_increasing_id())
+    prefixes = with_fields(lines, described).drop("place", "tokens")
+    return prefixes.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
 
 
 def _parities(counts: Callable[[Column], Column]) -> Column:
@@ -179,32 +186,35 @@ def _differing_bits() -> Column:
     return F.coalesce(halved, F.bit_count(all_bits)).cast("long")
 
 
+def _with_any_partner(entries: DataFrame, least: Fraction) -> DataFrame:
+    """The few entries that pass the filters with another line. A semi-join stops at the first."""
+    has_partner = _may_match(least) & (F.col("a.line") != F.col("b.line"))
+    return entries.alias("a").join(entries.alias("b"), has_partner, "semi")
+
+
 def _repeating_lines(
-    lines: DataFrame, texts: DataFrame, least: Fraction, scratch: Scratch
+    entries: DataFrame, lines: DataFrame, texts: DataFrame, least: Fraction, scratch: Scratch
 ) -> DataFrame:
     """The numbers of the distinct lines that match an earlier one."""
-    # With the columns in their stored order, both sides of the join read one and the same shuffle.
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.drop("place", "prefix")
-    # A semi-join stops at the first partner, and leaves only the few entries that have any.
-    has_partner = _may_match(least) & (F.col("a.line") != F.col("b.line"))
-    close = scratch.save(entries.alias("a").join(entries.alias("b"), has_partner, "semi"))
-    numbers = broadcast_if_few(scratch.save(close.select("line").distinct()))
-    places = scratch.save(lines.select("line", "place").join(numbers, "line"))
-    holders = texts.join(broadcast_if_few(places.select("place.document")), "document", "semi")
+    close = scratch.save(_with_any_partner(entries, least))
+    numbers = scratch.save(close.groupBy("line").agg(F.min("position").alias("first")))
+    places = scratch.save(lines.drop("tokens").join(broadcast_if_few(numbers), "line"))
+    places = broadcast_if_few(places)
+    holders = texts.join(places.select("place.document"), "document", "semi")
     spelled = _lines_of(holders).join(places, "place").select("line", "text")
     matching = partial(_matching, texts=scratch.save(spelled.distinct()), least=least)
-    close = scratch.save(close.join(places, "line"))
+    still_open = close = close.join(places, "line")
 
-    found, still_open, witnesses, crowded = [], close, WITNESSES, inf
+    # Near copies mostly meet at their rarest shared token, so the first try uses only that.
+    found, tried, witnesses, crowded = [], close.where("position = first"), WITNESSES, inf
     while True:
-        earliest = _earliest(still_open, witnesses)
-        found.append(scratch.save(matching(still_open, earliest, likeliest_only=True)))
+        earliest = _earliest(tried, witnesses)
+        found.append(scratch.save(matching(tried, earliest, likeliest_only=True)))
         still_open = scratch.save(still_open.join(broadcast_if_few(found[-1]), "line", "anti"))
         before, crowded = crowded, _in_crowds(still_open)
         if not crowded or 10 * crowded > 9 * before:
             return stacked([*found, scratch.save(matching(still_open, close))])
-        witnesses *= 2
+        tried, witnesses = still_open, 2 * witnesses
 
 
 def _in_crowds(entries: DataFrame) -> int:
