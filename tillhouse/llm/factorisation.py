@@ -94,7 +94,8 @@ def fit_machine(examples: DataFrame, slots: int, rank: int, seed: int) -> Factor
     shards = min(ceil(examples.count() / ROWS_PER_SHARD), MOST_SHARDS)
     sharded = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
     for number in range(MIXING_PASSES if shards else 0):
-        machine = _mixing_pass(machine, sharded.groupBy("shard"), seed + number)
+        one_per_task = sharded.repartitionById(shards, "shard").groupBy("shard")
+        machine = _mixing_pass(machine, one_per_task, seed + number)
     return machine
 
 

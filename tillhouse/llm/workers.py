@@ -16,6 +16,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import prepare
 from tillhouse.sources.files import Files
 from tillhouse.sources.scratch import shared_folder
 
@@ -27,6 +28,12 @@ _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 _SUPPLYING = Lock()
 
 
+def prepare_for_texts(spark: SparkSession) -> SparkSession:
+    """Prepare a session, and keep the batches that it sends to Python small in bytes."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 * SLICE_SIZE)
+    return prepare(spark)
+
+
 def shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     """Store a file under a new name in the shared folder, and return its full path.
 
