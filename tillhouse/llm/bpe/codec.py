@@ -14,20 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.binding import with_fields
 from tillhouse.llm.bpe.splitting import split_words
 from tillhouse.llm.bpe.transducer import Transducer
 from tillhouse.llm.bpe.vocabulary import SHORT_WORD, Vocabulary, vocabulary_of
 from tillhouse.llm.frames import FREE_SHUFFLES, whole_text
 from tillhouse.llm.workers import (
     lists_of,
-    offsets_of,
     shared_file,
     ship_package,
     sliced_udf,
     slices_of,
+    struct_of,
 )
 from tillhouse.session import configured
 from tillhouse.sources.scratch import Scratch
@@ -46,12 +47,7 @@ class Codec:
         The whole text is encoded, and a null text as the empty one, to no ids. No special token is
         added, but one that is spelled out in a text gets its id.
         """
-
-        def bpe_encode(texts: pa.Array) -> pa.Array:
-            lexicon = Transducer.mapped(SparkFiles.get(self.lexicon))
-            return encode_texts(texts, vocabulary_of(self.definition), lexicon)
-
-        encoder = sliced_udf(documents.sparkSession, bpe_encode, "array<int>")
+        encoder = sliced_udf(documents.sparkSession, self._encode, "array<int>")
         return documents.withColumn("token_ids", encoder(whole_text()))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -59,12 +55,33 @@ class Codec:
 
         Null gives the empty text, null and unknown ids are skipped, and broken UTF-8 is replaced.
         """
+        decoder = sliced_udf(encoded.sparkSession, self._decode, "string")
+        return encoded.withColumn("decoded", decoder("token_ids"))
 
-        def bpe_decode(ids: pa.Array) -> pa.Array:
-            return vocabulary_of(self.definition).decode(ids)
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Add the columns of `encode` and `decode` in one pass, and `ids_sha256`.
 
-        decoder = sliced_udf(encoded.sparkSession, bpe_decode, "string")
-        return encoded.withColumn("decoded", decoder("token_ids"))
+        The digest is that of the ids as little-endian 32-bit integers. If the two steps are merely
+        chained, Spark encodes a text once for each use of its ids.
+        """
+        columns = "token_ids array<int>, ids_sha256 string, decoded string"
+        both_ways = sliced_udf(documents.sparkSession, self._round_trip, columns)
+        others = documents.drop("token_ids", "ids_sha256", "decoded")
+        return with_fields(others, both_ways(whole_text()))
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        lexicon = Transducer.mapped(SparkFiles.get(self.lexicon))
+        return encode_texts(texts, vocabulary_of(self.definition), lexicon)
+
+    def _decode(self, ids: pa.ListArray) -> pa.Array:
+        return vocabulary_of(self.definition).decode(ids)
+
+    def _round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode(texts)
+        flat = ids.values.to_numpy().astype("<u4")
+        spans = pairwise(ids.offsets.to_pylist())
+        digests = pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in spans], pa.string())
+        return struct_of(token_ids=ids, ids_sha256=digests, decoded=self._decode(ids))
 
 
 def compile_codec(documents: DataFrame, tokenizer: str | Path, lexicon_words: int = 2**17) -> Codec:
@@ -123,14 +140,3 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer) -
     source = np.where(known, np.arange(len(known)), len(known) + np.cumsum(~known) - 1)
     ids = pa.concat_arrays([looked_up, merged]).take(source[coded.indices.to_numpy()])
     return lists_of(ids.values, ids.offsets.to_numpy()[words.offsets.to_numpy()])
-
-
-def ids_sha256(spark: SparkSession, ids: str) -> Column:
-    """The SHA-256 of a list of ids as little-endian 32-bit integers, in lower-case hex."""
-
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_numpy().astype("<u4")
-        spans = pairwise(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist())
-        return pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in spans], pa.string())
-
-    return sliced_udf(spark, ids_digest, "string")(ids)

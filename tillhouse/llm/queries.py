@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe.codec import Codec, compile_codec, ids_sha256
+from tillhouse.llm.bpe.codec import Codec, compile_codec
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.frames import whole_text
 from tillhouse.llm.line_dedup import dedup_lines
@@ -21,8 +21,8 @@ from tillhouse.llm.secret_scan import UNPARSED, scan_secrets
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.token_counts import TokenizerFile, count_tokens
 from tillhouse.llm.toxicity import fit_toxicity
+from tillhouse.llm.workers import prepare_for_texts
 from tillhouse.operators.rows import spread
-from tillhouse.session import prepare
 from tillhouse.sources.scratch import lasting_scratch
 
 GOOD_FROM = 0.3
@@ -34,7 +34,7 @@ ROW_OVERHEAD_BYTES = 16
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder."""
-    return prepare(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return prepare_for_texts(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +76,10 @@ def bpe_round_trip(
     """Every document encoded and decoded again, as digests of the ids and of the decoded text."""
     documents = _documents(spark, data_dir)
     codec = byte_codec(documents, tokenizer_dir)
-    return codec.decode(codec.encode(documents)).select(
+    return codec.round_trip(documents).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256(spark, "token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
