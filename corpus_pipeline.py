@@ -1,7 +1,9 @@
 """From raw documents to token ids: quality, repeated lines, near copies, benchmarks, encoding.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input
-tables, which has `labels` and `benchmark`. All but the last return the columns they were given.
+tables, which has `labels` and `benchmark`. All but the last return the columns they were given,
+whatever their names. Null may stand in any column, texts of any length are handled whole, and an
+empty table stays empty. Between copies the smaller id wins, and of repeated rows one stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,8 @@ from tillhouse.llm.frames import whole_text
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillhouse.llm.queries import GOOD_FROM, byte_codec, quality_model, read_table
+from tillhouse.llm.workers import prepare_for_texts
 from tillhouse.operators.rows import spread
-from tillhouse.session import prepare
 from tillhouse.sources.scratch import Scratch, lasting_scratch, scratch_owner
 
 
@@ -22,8 +24,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is judged as an empty one. Without any labelled document, all are kept.
     """
-    scored = quality_model(spark, docs, sf_dir).score(_packed(docs))
-    return scored.where(F.col("score") >= GOOD_FROM).select("row.*")
+    shielded = _shielded(docs)
+    scored = quality_model(spark, shielded, sf_dir).score(shielded)
+    return scored.where(F.col("score") >= GOOD_FROM).drop("score").toDF(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +34,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened document gets its new `n_chars`. Null and blank texts pass unchanged.
     """
-    prepare(spark)
+    prepare_for_texts(spark)
     changed = F.col("n_removed") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    staying = F.when(~changed | F.col("text").rlike(r"\S"), F.array(row))
-    # The text is shuffled once as a column, so the packed row leaves its own copy behind.
-    packed = _packed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
-    return dedup_lines(packed).select(F.inline(staying))
+    return (
+        dedup_lines(_shielded(docs))
+        .where(~changed | F.col("text").rlike(r"\S"))
+        .withColumn("n_chars", n_chars)
+        .drop("n_lines", "n_removed")
+        .toDF(*docs.columns)
+    )
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Documents without words or without an id are linked with nothing, and stay.
     """
-    prepare(spark)
+    prepare_for_texts(spark)
     return drop_near_duplicates(docs, near_duplicates(docs))
 
 
@@ -57,9 +62,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's `token_ids`, and whether they decode to its text. A null text has no ids."""
-    prepare(spark)
-    codec = byte_codec(docs)
-    return codec.decode(codec.encode(docs)).select(
+    prepare_for_texts(spark)
+    encoded = byte_codec(docs).round_trip(docs)
+    return encoded.select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -91,6 +96,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """The operators' inputs beside the whole `row`, which no column that they add can touch."""
-    return docs.select("doc_id", "text", "n_chars", F.struct("*").alias("row"))
+def _shielded(docs: DataFrame) -> DataFrame:
+    """The documents with their other columns renamed, so that no operator replaces one."""
+    read = ("doc_id", "text", "n_chars")
+    names = [name if name in read else f"extra_{n}" for n, name in enumerate(docs.columns)]
+    return docs.toDF(*names)
