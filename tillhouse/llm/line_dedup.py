@@ -28,7 +28,7 @@ from tillhouse.llm.frames import (
     unused_name,
     whole_text,
 )
-from tillhouse.operators.rows import first_per_key, stacked
+from tillhouse.operators.rows import stacked
 from tillhouse.session import configured
 from tillhouse.sources.scratch import Scratch, saved
 
@@ -49,9 +49,13 @@ SETTINGS = FREE_SHUFFLES | {
     "spark.sql.icu.caseMappings.enabled": "false",
     # The stored tables are mostly hashes, which no dictionary shortens.
     "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
+    "spark.sql.parquet.compression.codec": "zstd",
     # The lines of one token spill to disk beyond this number.
     "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "1000000",
 }
+# Lets the first, quick level of a task's hash aggregate hold all the counters.
+COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 def dedup_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2**18) -> DataFrame:
@@ -73,7 +77,8 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2*
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
     with Scratch(spark) as scratch, configured(spark, SETTINGS):
         lines = scratch.save(_distinct_lines(texts))
-        frequencies = scratch.save(_frequencies(lines, counters))
+        with configured(spark, COUNTING):
+            frequencies = scratch.save(_frequencies(lines, counters))
         entries = _prefix_entries(lines, frequencies, counters, least)
         repeats = _repeating_lines(entries, lines, texts, least, scratch)
         kept = saved(
@@ -86,10 +91,10 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, counters: int = 2*
 
 
 def _words(line: str) -> Column:
-    """The tokens with their repeats. Most lines have only spaces, and are spared the pattern."""
+    """The tokens, with repeats and empty ones. Lines with only spaces are spared the pattern."""
     is_spaced_oddly = reduce(or_, (F.col(line).contains(blank) for blank in LINE_SPACING))
     spaced = F.when(is_spaced_oddly, F.regexp_replace(line, r"\s", " ")).otherwise(F.col(line))
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    return F.split(F.lower(spaced), " ")
 
 
 def _lines_of(texts: DataFrame) -> DataFrame:
@@ -102,11 +107,15 @@ def _lines_of(texts: DataFrame) -> DataFrame:
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each distinct line with tokens: a number, its first `place`, and its set as 56-bit hashes."""
     lines = _lines_of(texts).where(~_is_blank(F.col("text")))
-    digests = {"quick": F.xxhash64("text"), "digest": F.unhex(F.md5("text"))}
-    firsts = first_per_key(lines.withColumns(digests), list(digests), ["place"])
-    hashes = F.transform(_words("text"), lambda word: F.shiftrightunsigned(F.xxhash64(word), 8))
+    firsts = lines.groupBy("text").agg(F.min("place").alias("place"))
+
+    def hashed(word: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(word), 8)
+
+    hashes = F.array_distinct(F.transform(_words("text"), hashed))
+    tokens = F.array_remove(hashes, hashed(F.lit("")))
     number = F.monotonically_increasing_id().alias("line")
-    return firsts.select(number, "place", F.array_distinct(hashes).alias("tokens"))
+    return firsts.select(number, "place", tokens.alias("tokens"))
 
 
 def _counter(token: Column, counters: int) -> Column:
@@ -142,7 +151,7 @@ def _prefix_entries(
     size = F.size("tokens").cast("long")
     may_differ = F.floor(size * (least.denominator - least.numerator) / least.denominator)
     rarest_first = F.sort_array(F.transform("tokens", ranked))
-    odd_bits = _parities(lambda token: F.shiftright(token, 6).bitwiseAND(1))
+    odd_bits = _parities(lambda token: token.bitwiseAND(1))
     described = F.struct(
         size.alias("size"),
         _parities(lambda _: F.lit(1).cast("long")).alias("all_bits"),
@@ -157,7 +166,7 @@ def _parities(counts: Callable[[Column], Column]) -> Column:
     """For each of 64 bins, whether it holds an odd number of the tokens that `counts` gives 1."""
 
     def flipped(bits: Column, token: Column) -> Column:
-        place = token.bitwiseAND(63).cast("int")
+        place = F.shiftright(token, 50).cast("int")
         return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), place))
 
     return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
@@ -251,7 +260,7 @@ def _matching(
         sizes = F.size(sets[0]).cast("long") + F.size(sets[1])
         return (least.denominator + least.numerator) * shared >= least.numerator * sizes
 
-    both = F.array(F.array_distinct(_words("text")), F.array_distinct(_words("other_text")))
+    both = F.array(*(F.array_except(_words(line), F.lit([""])) for line in ("text", "other_text")))
     return (
         pairs.toDF("line", "other")
         .join(texts, "line")
