@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let, with_fields
-from tillhouse.functions.fields import Field, read_fields
+from tillhouse.functions.fields import Field, raw_fields, read_fields, typed_fields, with_faults
 from tillhouse.functions.json_values import elements_at, is_object, value_at
 from tillhouse.functions.numbers import MONEY, array_sum
 from tillhouse.functions.text import listed, names_where
@@ -66,6 +66,7 @@ LINE_FIELDS = _fields(
         "discountedTotal": "line_discounted_total",
     },
 )
+OWN_FIELDS = {"products": PRODUCT_FIELDS, "carts": HEADER_FIELDS}
 LINES_MEMBER = "products"
 ON_LINE = f"{LINES_MEMBER}."
 
@@ -86,7 +87,10 @@ def typed(records: DataFrame, entity: str) -> DataFrame:
     are null for a loadable record. A cart also gets two arrays: `lines` as they stand in the
     record, and `items`, one merged line per product. A fault on any line refuses the whole cart.
     """
-    return with_fields(records, _typed_record(entity))
+    # Projections are compiled, whereas lambdas and generators that hold them are interpreted.
+    raw, values, judged = _typing_steps(entity)
+    bound = records.withColumn("raw_fields", raw).withColumn("typed_fields", values)
+    return with_fields(bound, judged).drop("raw_fields", "typed_fields")
 
 
 def loadable_elements(entity: str, *columns: str) -> Column:
@@ -124,37 +128,41 @@ def cart_lines(carts: DataFrame, *keep: str) -> DataFrame:
     return lines.select("cart_id", (F.col("place") + 1).alias("line_no"), *keep, *columns)
 
 
-# These two expressions take thousands of calls into the JVM to build, so each is built once.
+# These expressions take thousands of calls into the JVM to build, so each is built once.
 @cache
-def _typed_record(entity: str) -> Column:
-    return _read(F.col("record"), entity)
+def _typing_steps(entity: str) -> tuple[Column, Column, Column]:
+    record, raw, fields = F.col("record"), F.col("raw_fields"), OWN_FIELDS[entity]
+    own = with_faults(raw, F.col("typed_fields"), fields)
+    return raw_fields(record, fields), typed_fields(raw, fields), _judged(record, own, entity)
 
 
 @cache
 def _typed_elements(entity: str) -> Column:
-    return F.transform(elements_at(F.col("array")), lambda record: _read(record, entity))
+    return F.transform(
+        elements_at(F.col("array")),
+        lambda record: _judged(record, read_fields(record, OWN_FIELDS[entity]), entity),
+    )
 
 
-def _read(record: Column, entity: str) -> Column:
-    return {"products": _product, "carts": _cart}[entity](record)
+def _judged(record: Column, own: Column, entity: str) -> Column:
+    """The record's `own` typed fields, completed by any lines and by the reason to refuse it."""
+    return {"products": _product, "carts": _cart}[entity](record, own)
 
 
-def _product(record: Column) -> Column:
+def _product(record: Column, own: Column) -> Column:
     def judged(product: Column) -> Column:
         missing = names_where(_missing(product, PRODUCT_FIELDS))
         return _with_refusal(product, record, product["unreadable"], missing, F.lit(False))
 
-    return let(read_fields(record, PRODUCT_FIELDS), judged)
+    return let(own, judged)
 
 
-def _cart(record: Column) -> Column:
+def _cart(record: Column, header: Column) -> Column:
     path = f"$.{LINES_MEMBER}"
 
     def assembled(lines: Column) -> Column:
-        return let(
-            read_fields(record, HEADER_FIELDS),
-            lambda header: header.withField("lines", lines).withField("items", _merged(lines)),
-        )
+        items = _merged(lines)
+        return let(header, lambda it: it.withField("lines", lines).withField("items", items))
 
     def judged(cart: Column) -> Column:
         items = cart["items"]

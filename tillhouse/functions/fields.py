@@ -45,28 +45,38 @@ def read_field(record: Column, name: str, kind: str) -> Column:
 
 
 def read_fields(record: Column, fields: Sequence[Field], prefix: str = "") -> Column:
-    """A struct of the fields' columns, and in `unreadable` the prefixed names of those at fault.
-
-    The record is taken apart in one pass, rather than searched once per field.
-    """
+    """`raw_fields`, `typed_fields` and `with_faults` as one expression, for use inside an array."""
 
     def typed(raw: Column) -> Column:
-        given = {field: reduce(getitem, field.name.split("."), raw) for field in fields}
+        return let(typed_fields(raw, fields), lambda it: with_faults(raw, it, fields, prefix))
 
-        def with_faults(values: Column) -> Column:
-            faults = {
-                prefix + field.name: F.isnull(values[field.column]) & ~F.isnull(it.cast("string"))
-                for field, it in given.items()
-                if field.kind != "string"
-            }
-            columns = [values[field.column].alias(field.column) for field in fields]
-            return F.struct(*columns, names_where(faults).alias("unreadable"))
+    return let(raw_fields(record, fields), typed)
 
-        read = [_read(value, field.kind).alias(field.column) for field, value in given.items()]
-        return let(F.struct(*read), with_faults)
 
+def raw_fields(record: Column, fields: Sequence[Field]) -> Column:
+    """A variant taken apart in one pass, rather than searched once per field."""
     layout = _struct_type({field.name: _raw_type(field.kind) for field in fields})
-    return let(F.try_variant_get(record, "$", layout), typed)
+    return F.try_variant_get(record, "$", layout)
+
+
+def typed_fields(raw: Column, fields: Sequence[Field]) -> Column:
+    """A struct of the fields' columns, read from what `raw_fields` gives."""
+    return F.struct(*(_read(_given(raw, it), it.kind).alias(it.column) for it in fields))
+
+
+def with_faults(raw: Column, values: Column, fields: Sequence[Field], prefix: str = "") -> Column:
+    """The typed `values`, and in `unreadable` the prefixed names of the fields at fault."""
+
+    def is_lost(field: Field) -> Column:
+        return F.isnull(values[field.column]) & F.isnotnull(_given(raw, field).cast("string"))
+
+    faults = {prefix + field.name: is_lost(field) for field in fields if field.kind != "string"}
+    columns = [values[field.column].alias(field.column) for field in fields]
+    return F.struct(*columns, names_where(faults).alias("unreadable"))
+
+
+def _given(raw: Column, field: Field) -> Column:
+    return reduce(getitem, field.name.split("."), raw)
 
 
 def _raw_type(kind: str) -> str:
