@@ -25,12 +25,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Settings that can only be chosen when the session starts. They shorten the planning of each step.
+# Settings for the sessions that this library starts. They save time and change no result.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task that writes to only a few parts of a table need not sort its rows by part first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 STEPS_AT_ONCE = 8
