@@ -148,8 +148,11 @@ def check_silver(
     silver = Silver(warehouse.read)
     with scratch_owner():
         violations = saved(policy.violations(silver, run))
-        audit.record(warehouse, violations, [run.run_id])
-        verdicts = policy.verdicts(violations, silver, run, upserted or {})
+        _, verdicts = together(
+            warehouse.spark,
+            lambda: audit.record(warehouse, violations, [run.run_id]),
+            lambda: saved(policy.verdicts(violations, silver, run, upserted or {})),
+        )
         warehouse.replace(QUALITY_VERDICTS, verdicts, [run.run_id])
     return warehouse.read(QUALITY_VERDICTS, [run.run_id]).collect()
 
