@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tillhouse import tables
+from tillhouse.feed.records import loadable, typed
 from tillhouse.operators.rows import join_summary
 from tillhouse.queries import audits, feed, models, quality, reports, silver
 from tillhouse.sources.scratch import saved
@@ -51,6 +52,17 @@ def test_json_is_parsed_once_however_many_fields_and_filters_use_it(plan_of, que
     assert plan_of(query).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(("entity", "field"), [("products", "rating"), ("carts", "totalQuantity")])
+def test_a_records_own_field_is_typed_once_and_in_a_projection(plan_of, entity, field):
+    def accepted(spark, _):
+        records = spark.range(2).selectExpr("parse_json(string(id)) AS record")
+        return loadable(typed(records, entity))
+
+    reading = rf"regexp_extract\((?:cast\()?raw_fields#\d+\.{field}\b"
+    (step,) = (node for node in plan_of(accepted).split("\n\n") if re.search(reading, node))
+    assert re.match(r"\s*\(\d+\) Project", step) and len(re.findall(reading, step)) == 1
+
+
 def test_rules_on_the_same_rows_share_one_scan(plan_of):
     plan = plan_of(quality.item_line_rules)
     assert plan.count("ReadSchema") == 1 and "Exchange" not in plan
