@@ -3,13 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from math import prod
 
 import numpy as np
 import pytest
 
 from tests.builders import silver_of
 from tests.helpers import records, values
-from tillhouse.learning import anomalies, catalogue, recommend, segments
+from tillhouse.learning import anomalies, catalogue, naive_bayes, recommend, segments
 from tillhouse.queries import models
 
 
@@ -44,6 +45,50 @@ def test_brands_are_learned_however_many_there_are(spark):
     assert len(suggestions) == 10_500 and all(own == found for own, found in suggestions)
 
 
+def test_brands_without_a_word_of_their_own_are_known_by_their_shared_words(spark):
+    products = spark.range(5 * 100).selectExpr(
+        "id AS product_id",
+        "concat('brand', id div 5) AS brand",
+        "concat('colour', id div 50, ' shape', id div 5 % 10) AS title",
+        "'bath' AS category",
+        "1 AS price",
+    )
+    suggestions = values(catalogue.suggest_brands(products), "brand", "suggested_brand")
+    assert sum(own == found for own, found in suggestions) == len(suggestions) == 100
+
+
+def test_predictions_and_confidences_equal_scoring_every_label(spark):
+    chance = random.Random(4)
+
+    def words(count):
+        return sorted({f"word{int(300 ** chance.random())}" for _ in range(count)})
+
+    trained = [(f"label{chance.randrange(90)}", words(chance.randint(1, 8))) for _ in range(500)]
+    trained += [("wordless", [])] * 3 + [(f"label{n}", ["everywhere"]) for n in range(90)]
+    asked = [[], ["unseen"], words(900), *([*words(4), "everywhere", "unseen"] for _ in range(40))]
+    examples = [("train", *row) for row in trained] + [("test", None, tokens) for tokens in asked]
+    rows = Counter(label for label, _ in trained)
+    uses = Counter(label for label, tokens in trained for _ in tokens)
+    counts = Counter((token, label) for label, tokens in trained for token in tokens)
+    vocabulary = {token for token, _ in counts}
+    smoothing = Fraction(str(naive_bayes.SMOOTHING))
+
+    def joint(label, tokens):
+        total = uses[label] + smoothing * len(vocabulary)
+        known = vocabulary.intersection(tokens)
+        return rows[label] * prod((counts[token, label] + smoothing) / total for token in known)
+
+    table = spark.createDataFrame(
+        [(number, *row) for number, row in enumerate(examples)],
+        "id long, split string, label string, tokens array<string>",
+    )
+    found = values(naive_bayes.classify(table, "id"), "id", "predicted", "confidence")
+    for (_, _, tokens), (_, predicted, confidence) in zip(examples, found, strict=True):
+        joints = {label: joint(label, tokens) for label in sorted(rows)}
+        assert predicted == max(joints, key=joints.get)
+        assert confidence == pytest.approx(float(joints[predicted] / sum(joints.values())))
+
+
 def test_held_out_labels_are_never_learned(spark):
     held_out = [{"product_id": 5, "category": "toys"}, {"product_id": 6, "category": " "}]
     trained = [{"product_id": 1, "category": " Bath", "title": " ", "brand": None, "price": -1}]

@@ -1,86 +1,122 @@
 """Naive Bayes on sets of tokens, with the model kept as a table of (token, label, count).
 
-Neither tokens nor labels are limited in number. Scoring every label for every row would cost
-their product wherever a token is common, so the model works in two steps: each of a row's tokens
-nominates the labels that it most often comes with, and naive Bayes on all of the row's tokens
-chooses among these. The commonest label always stands too.
+Neither tokens nor labels are limited in number, and every label stands for every row. Scoring
+each pair would cost their product wherever a token is common, so a row is scored in steps. The
+first gives each label the score that it would have without any of the row's tokens. The others
+add the tokens in tiers, from those that come with many labels to those that come with few.
+
+A step touches only the labels that its tokens come with, and is worked out once for all rows that
+agree so far. It can only raise a score, so the best score of all steps is the best final one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import saved
 
 SMOOTHING = 0.05
-NOMINEES_PER_TOKEN = 3
+# The tokens of a tier come with equally many labels, up to this factor. It affects only speed.
+TIER_FACTOR = 8.0
+# Rounding keeps the order of a sum from deciding a tie or showing in a result.
+DIGITS = 9
 
 
 def classify(examples: DataFrame, key: str) -> DataFrame:
     """Learn `label` from `tokens` where `split` is `train`; add `predicted` and its `confidence`.
 
-    The confidence is the probability among the nominees. Both are null if nothing trains.
+    The confidence is the probability among all labels. Both are null if nothing trains.
     """
     examples = saved(examples.withColumn("tokens", F.array_distinct("tokens")))
     training = examples.where(F.col("split") == "train")
     counts = training.select(F.explode("tokens").alias("token"), "label")
     counts = saved(counts.groupBy("token", "label").count())
-    labels = saved(
-        training.groupBy("label").agg(
-            F.count("*").alias("rows"), F.sum(F.size("tokens")).alias("uses")
-        )
-    )
-    commonest = labels.agg(F.min_by("label", F.struct(-F.col("rows"), "label"))).first()[0]
+    uses = F.coalesce(F.sum(F.size("tokens")), F.lit(0))
+    labels = saved(training.groupBy("label").agg(F.count("*").alias("rows"), uses.alias("uses")))
+    tier = F.floor(F.log(TIER_FACTOR, F.count("*")))
+    tiers = saved(counts.groupBy("token").agg(tier.alias("tier")))
 
-    favourites = _favourites(counts)
-    known = (
-        examples.select(key, F.explode("tokens").alias("token"))
-        .join(favourites, "token")
-        .groupBy(key)
-        .agg(
-            F.collect_list("token").alias("tokens"),
-            F.array_union(F.flatten(F.collect_list("labels")), F.lit([commonest])).alias("labels"),
-        )
+    steps = saved(_steps(examples, key, tiers))
+    distinct = saved(steps.drop(key).dropDuplicates(["step"]))
+    outcomes = saved(_best(_scores(distinct, counts, labels, tiers.count()), "step"))
+    chosen = _best(steps.select(key, "step").join(outcomes, "step"), key).select(
+        key,
+        F.col("label").alias("predicted"),
+        F.round(F.exp(F.col("score") - F.col("mass")), DIGITS).alias("confidence"),
     )
-    nominees = known.select(key, "tokens", F.explode("labels").alias("label"))
-    chosen = _best(_scores(nominees, key, counts, labels, favourites.count()), key)
 
+    commonest = labels.agg(F.min_by("label", F.struct(-F.col("rows"), "label"))).scalar()
     prior = labels.agg(F.max("rows") / F.sum("rows")).scalar()
     return examples.join(chosen, key, "left").select(
         *examples.drop("tokens").columns,
-        F.coalesce("predicted", F.lit(commonest)).alias("predicted"),
+        F.coalesce("predicted", commonest).alias("predicted"),
         F.coalesce("confidence", prior).alias("confidence"),
     )
 
 
-def _favourites(counts: DataFrame) -> DataFrame:
-    """Each token with the `labels` that it nominates."""
-    rank = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("count"), "label"))
-    nominated = counts.withColumn("rank", rank).where(F.col("rank") <= NOMINEES_PER_TOKEN)
-    return saved(nominated.groupBy("token").agg(F.collect_list("label").alias("labels")))
+def _steps(examples: DataFrame, key: str, tiers: DataFrame) -> DataFrame:
+    """The steps of each row that has known tokens: the tokens `added`, and the `earlier` ones.
+
+    `size` is the row's number of known tokens, and `step` a digest that equal steps share.
+    """
 
+    def tokens(chosen: Column) -> Column:
+        return F.sort_array(chosen["token"])
+
+    def step(tier: Column) -> Column:
+        return F.struct(
+            F.size("known").alias("size"),
+            tokens(F.filter("known", lambda it: it.tier > tier)).alias("earlier"),
+            tokens(F.filter("known", lambda it: it.tier == tier)).alias("added"),
+        )
 
-def _scores(
-    nominees: DataFrame, key: str, counts: DataFrame, labels: DataFrame, vocabulary: int
-) -> DataFrame:
-    """The logarithm of each nominee's joint probability with its row, up to a constant."""
-    evidence = F.sum(F.log(F.coalesce("count", F.lit(0)) + SMOOTHING))
-    norm = F.col("tokens") * F.log(F.col("uses") + SMOOTHING * vocabulary)
+    above_all = F.array(F.array_max("known.tier") + 1)
     return (
-        nominees.select(key, "label", F.explode("tokens").alias("token"))
+        examples.select(key, F.explode("tokens").alias("token"))
+        .join(tiers, "token")
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("tier", "token")).alias("known"))
+        .select(key, F.inline(F.transform(F.array_union(above_all, "known.tier"), step)))
+        .withColumn("step", F.unhex(F.sha2(F.to_json(F.struct("size", "earlier", "added")), 256)))
+    )
+
+
+def _scores(steps: DataFrame, counts: DataFrame, labels: DataFrame, vocabulary: int) -> DataFrame:
+    """For each label that a step touches, its joint probability with the row, up to a constant.
+
+    `score` is its logarithm after the step, and `mass` the logarithm of what the step added to it.
+    """
+    evidence = F.sum(F.log1p(F.coalesce("count", F.lit(0)) / SMOOTHING))
+    raised = (
+        steps.select("step", F.explode("added").alias("token"))
+        .join(counts, "token")
+        .groupBy("step", "label")
+        .agg(evidence.alias("gain"))
+        .join(steps.select("step", "size", F.explode_outer("earlier").alias("token")), "step")
         .join(counts, ["token", "label"], "left")
-        .groupBy(key, "label")
-        .agg(evidence.alias("evidence"), F.count("*").alias("tokens"))
+        .groupBy("step", "size", "label", "gain")
+        .agg((evidence + F.col("gain")).alias("evidence"))
+        .select("step", "size", "label", "evidence", (-F.expm1(-F.col("gain"))).alias("new_share"))
+    )
+    opened = (
+        steps.where(F.size("added") == 0)
+        .crossJoin(labels)
+        .select("step", "size", "label")
+        .withColumns({"evidence": F.lit(0.0), "new_share": F.lit(1.0)})
+    )
+    norm = F.col("size") * F.log(F.col("uses") + SMOOTHING * vocabulary)
+    score = F.log("rows") + F.col("evidence") - norm
+    return (
+        opened.unionByName(raised)
         .join(labels, "label")
-        # Rounding keeps the order of a sum from deciding a tie.
-        .select(key, "label", F.round(F.log("rows") + F.col("evidence") - norm, 9).alias("score"))
+        .select("step", "label", score.alias("score"), (score + F.log("new_share")).alias("mass"))
     )
 
 
 def _best(scores: DataFrame, key: str) -> DataFrame:
-    best = scores.groupBy(key).agg(
-        F.min_by("label", F.struct(-F.col("score"), "label")).alias("predicted"),
-        F.max("score").alias("best"),
-        F.collect_list("score").alias("scores"),
+    """Per key, the best `label` with its `score`, and the logarithm of the summed `mass`."""
+    scaled = scores.withColumn("best", F.max("score").over(Window.partitionBy(key)))
+    return scaled.groupBy(key).agg(
+        F.min_by("label", F.struct(-F.round("score", DIGITS), "label")).alias("label"),
+        F.max("best").alias("score"),
+        (F.max("best") + F.log(F.sum(F.exp(F.col("mass") - F.col("best"))))).alias("mass"),
     )
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, it: total + F.exp(it - F.col("best")))
-    return best.select(key, "predicted", (1 / odds).alias("confidence"))
