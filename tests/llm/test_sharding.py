@@ -1,6 +1,8 @@
 """Shards: equal sizes, the same mixture in each, and the same places on any cluster."""
 
+import zlib
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import values
 from tests.llm.corpora import ODD_ROWS, documents_of, in_any_order, keeps_extra_columns
+from tillhouse.llm.queries import mixture_shards
 from tillhouse.llm.sharding import assign_shards, write_shards
+from tillhouse.sources.scratch import shared_folder
 
 SOURCE = "CASE WHEN id < 500 THEN 'hot' WHEN id < 900 THEN string(id % 3) WHEN id < 907 THEN '' END"
 
@@ -53,6 +57,45 @@ def test_odd_rows_are_each_written_once_in_the_order_of_their_slots(spark, tmp_p
     assert slots == [[0, 1, 2, 3], [0, 1, 2], [0, 1, 2]]
 
 
+def test_documents_are_written_to_their_assigned_places(spark, rows, placed, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_shards(rows.withColumn("text", F.expr("repeat('a', doc_id)")), str(tmp_path / "out"), 7)
+
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert values(written, "doc_id", "source", "shard", "slot") == placed
+    slots = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert sorted(slots) == [list(range(143))] * 5 + [list(range(144))] * 2
+
+
+def test_the_query_describes_shard_files_that_hold_every_text(spark, tmp_path):
+    given = ODD_ROWS + [(7, "copied into many shards")] * 50 + [(None, str(n)) for n in range(50)]
+    documents = documents_of(spark, given).withColumn("source", F.lit("web"))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.rglob("shard=*/*.parquet"))
+    found = mixture_shards(spark, str(tmp_path))
+
+    files = set(shared.rglob("shard=*/*.parquet")) - earlier
+    assert len(files) == 40
+    written = [
+        (int(path.parent.name.removeprefix("shard=")), row["slot"], row["doc_id"], row["text"])
+        for path in files
+        for row in pq.read_table(path).to_pylist()
+    ]
+    assert in_any_order(row[2:] for row in written) == in_any_order(given)
+    encoded = [(row[:3], (row[3] or "").encode()) for row in written]
+    assert values(found, "shard", "slot", "doc_id", "size", "text_crc32") == in_any_order(
+        (*place, len(text) + 16, zlib.crc32(text)) for place, text in encoded
+    )
+
+
+def test_the_query_describes_no_shards_for_no_documents(spark, tmp_path):
+    documents = documents_of(spark, []).withColumn("source", F.lit("web"))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(mixture_shards(spark, str(tmp_path))) == []
+
+
 def test_fewer_rows_than_shards_or_none_leave_shards_empty(spark):
     documents = documents_of(spark, [(1, "a"), (1, "a")]).withColumn("source", F.lit("web"))
     placed = assign_shards(documents.withColumn("slot", F.lit("replaced")), 40)

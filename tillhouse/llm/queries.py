@@ -18,7 +18,7 @@ from tillhouse.llm.near_dedup import Similarity, near_duplicates
 from tillhouse.llm.neighbours import build_index, nearest_neighbours
 from tillhouse.llm.quality import QualityModel, fit_quality
 from tillhouse.llm.secret_scan import UNPARSED, scan_secrets
-from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.sharding import write_shards
 from tillhouse.llm.token_counts import TokenizerFile, count_tokens
 from tillhouse.llm.toxicity import fit_toxicity
 from tillhouse.llm.workers import prepare_for_texts
@@ -128,17 +128,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in one of 40 shards with equal row counts and source mixtures."""
-    described = read_table(spark, data_dir, "documents").select(
+    """Every document as read back from 40 shards with equal row counts and source mixtures."""
+    documents = read_table(spark, data_dir, "documents")
+    path = lasting_scratch(spark).new_path()
+    write_shards(documents, path, SHARDS)
+    given = documents.select("doc_id", "text", "source").schema
+    written = spark.read.schema(given.add("slot", "long").add("shard", "integer")).parquet(path)
+    return written.select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
-        "source",
-    )
-    return assign_shards(described, SHARDS).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

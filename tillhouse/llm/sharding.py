@@ -7,12 +7,12 @@ through the whole, and any stretch of it holds each source in proportion.
 Both rankings are made in range partitions, so no source has to fit a task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import FREE_SHUFFLES, unused_name
+from tillhouse.llm.frames import FREE_SHUFFLES, broadcast_if_few
 from tillhouse.operators.ordered import ranked_running_total
-from tillhouse.operators.rows import join_summary
+from tillhouse.operators.rows import join_summary, stacked
 from tillhouse.session import configured
 from tillhouse.sources.scratch import lasting_scratch, saved, scratch_owner
 
@@ -34,8 +34,7 @@ def assign_shards(
     shuffled = rows.select(
         F.struct("*").alias("row"),
         F.struct(F.col(source).alias("name")).alias("source"),
-        F.xxhash64(F.lit(seed), key).alias("draw"),
-        F.xxhash64(F.to_json(F.struct("*"))).alias("content"),
+        *_shuffle_order(key, seed, ["*"]),
         # Only tells apart rows that are equal, so that even these can be split among partitions.
         F.monotonically_increasing_id().alias("copy"),
     )
@@ -57,20 +56,62 @@ def assign_shards(
 
 
 def write_shards(
-    documents: DataFrame, path: str, shards: int, source: str = "source", seed: int = 0
+    documents: DataFrame,
+    path: str,
+    shards: int,
+    source: str = "source",
+    seed: int = 0,
+    key: str = "doc_id",
 ) -> None:
     """Write the documents as Parquet to a new folder, in `shard=N` folders ordered by `slot`.
 
-    Only digests are ranked. One task writes each shard, so choose as many as keep them small.
+    With distinct keys, the places are those of `assign_shards`. Only keys and digests are ranked;
+    a document goes straight to its shard and meets its slot there. One task writes each shard, so
+    choose as many as keep them small.
     """
-    documents = documents.drop("shard", "slot")
-    digest = unused_name(documents, "digest")
-    named = documents.withColumn(digest, F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-    with scratch_owner():
-        plan = assign_shards(named.select(digest, source), shards, source, digest, seed)
-        placed = join_summary(plan.drop(source), named.dropDuplicates([digest]), [digest])
-        in_order = placed.drop(digest).repartitionById(shards, "shard")
-        in_order.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    named = (
+        documents.drop("shard", "slot")
+        .select(F.col(key).alias("key"), F.col(source).alias("source"), F.struct("*").alias("row"))
+        .withColumn("digest", F.unhex(F.sha2(F.to_json("row"), 256)))
+    )
+    with scratch_owner(), configured(documents.sparkSession, FREE_SHUFFLES):
+        plan = assign_shards(named.drop("row"), shards, "source", "key", seed)
+        met = stacked([_routed(named, plan, seed), plan.select("shard", "digest", "slot")])
+        row = F.first("row", ignorenulls=True).over(Window.partitionBy("shard", "digest"))
+        placed = met.repartitionById(shards, "shard").withColumn("row", row).dropna(subset="slot")
+        in_order = placed.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot")
+        in_order.write.partitionBy("shard").parquet(path)
+
+
+def _routed(named: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Each `row` and its `digest` with every `shard` in which the plan has a place for it.
+
+    A shard holds one stretch of each source's order. A join with the ends of these stretches
+    leaves the rows where they are, whereas a join with the whole plan would shuffle them.
+    """
+    position = F.struct(*_shuffle_order("key", seed, named.drop("row").columns))
+    located = {"origin": F.xxhash64("source"), "position": position}
+    stretches = saved(
+        plan.withColumns(located)
+        .groupBy("origin", "shard")
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    )
+    # Equal rows that fill many shards would each be sent to all of them, and one is enough.
+    reach = plan.groupBy("digest").agg((F.max("shard") - F.min("shard")).alias("borders"))
+    if not reach.where(F.col("borders") > 1).isEmpty():
+        named = named.dropDuplicates(["digest"])
+    return (
+        named.withColumns(located)
+        .join(broadcast_if_few(stretches), "origin")
+        .where(F.col("position").between(F.col("first"), F.col("last")))
+        .select("shard", "digest", "row")
+    )
+
+
+def _shuffle_order(key: str, seed: int, columns: list[str]) -> list[Column]:
+    """The seeded `draw` of a row's key, and the hash of its `content` that decides ties."""
+    content = F.xxhash64(F.to_json(F.struct(*columns)))
+    return [F.xxhash64(F.lit(seed), key).alias("draw"), content.alias("content")]
 
 
 def _ranked(rows: DataFrame, order: list[str]) -> DataFrame:
