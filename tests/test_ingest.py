@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +64,14 @@ def test_landing_keeps_the_last_usable_try_unchanged_and_replaces_only_its_run(s
     assert values(landing.elements([odd_run]), "content") == [('"🌿"',)]
 
 
+def test_landed_bodies_take_a_fraction_of_their_size(spark, warehouse):
+    page = response(1, "products", [product(number) for number in range(300)])
+    landing = land(warehouse, "products", feed_of(spark, page))
+    on_disk = sum(path.stat().st_size for path in Path(warehouse.root).rglob("part-*"))
+    assert 0 < on_disk < len(page["body"]) / 4
+    assert values(landing.bodies(), "body") == [(page["body"],)]
+
+
 def test_elements_of_any_kind_are_read_back_byte_for_byte(spark, tmp_path):
     elements = [
         ('{"id": "12", "stock": 2.0,\n "x": null, "x": 1.00000000000000000001}', 12, 3),

@@ -6,7 +6,9 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import rows_of, write_table
 from tests.helpers import values
@@ -85,6 +87,52 @@ def test_attached_files_are_split_into_parts_on_the_first_write(spark, warehouse
     assert Path(path).read_bytes() == original
 
 
+@pytest.mark.parametrize(
+    ("options", "matched"),
+    [
+        ({}, [(11, None, 2), (21, "new", 0)]),
+        ({"refresh": ["label"]}, [(11, None, 1), (21, "new", 1)]),
+        ({"version": "edition"}, [(11, None, 2), (21, "old", 1)]),
+    ],
+)
+def test_an_upsert_into_many_parts_shuffles_once(
+    spark, warehouse, monkeypatch, capsys, options, matched
+):
+    table = BY_TENS.widened({"label": "string", "edition": "int"})
+    old = [(number, "old", 1) for number in (11, 21, 1, 31, 31, 91)]
+    new = [(number, "new", 2) for number in (2, 32, 42, 52)]
+    warehouse.replace(table, spark.createDataFrame(old, table.ddl))
+    untouched, write = warehouse.read(table, ["9"]).inputFiles(), DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    batch = spark.createDataFrame([(11, None, 2), (21, "new", 0), *new], table.ddl)
+    warehouse.upsert(table, batch, **options)
+
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert values(warehouse.read(table)) == values(
+        spark.createDataFrame(old[2:] + new + matched, table.ddl)
+    )
+    assert warehouse.read(table, ["9"]).inputFiles() == untouched
+
+
+def test_an_upsert_finds_a_row_that_moves_to_another_part(spark, warehouse):
+    table = NUMBERS.widened({"shelf": "int"}).partitioned_by("shelf")
+    warehouse.replace(table, spark.range(6).selectExpr("id", "id AS shelf"))
+    warehouse.upsert(table, spark.range(6).selectExpr("id", "5 - id AS shelf"))
+    assert values(warehouse.read(table)) == [(number, 5 - number) for number in range(6)]
+
+
+@pytest.mark.parametrize("table", [NUMBERS, BY_TENS], ids=["whole", "in parts"])
+def test_tables_are_stored_with_zstd(spark, warehouse, table):
+    warehouse.replace(table, numbers(spark, 1).coalesce(1))
+    (path,) = Path(warehouse.root).rglob("*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_the_slower_of_two_writers_is_refused(warehouse):
     folder = warehouse.folder("contested")
     base = folder.latest()

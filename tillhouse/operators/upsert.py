@@ -2,10 +2,10 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import side_by_side
+from tillhouse.operators.rows import side_by_side, stacked
 
 
 def upsert(
@@ -14,15 +14,21 @@ def upsert(
     key: Sequence[str],
     refresh: Collection[str] | None = None,
     version: str | None = None,
+    gather_by: Column | None = None,
 ) -> DataFrame:
     """The stored rows with the batch merged in. Keys must be unique and not null on both sides.
 
     A new key takes all the batch's values. A matched key takes those in `refresh`, by default all
     that the batch has; a new null does overwrite. Keys that the batch lacks stay as they are,
     and so does a stored row whose `version` column is greater than the batch's.
+
+    With `gather_by`, an expression of the key, each task ends up with one sorted range of its
+    values. The shuffle that does so also matches the keys, so no row is shuffled twice.
     """
     refreshed = {*key, *(batch.columns if refresh is None else refresh)}
     if version is None and refreshed >= set(stored.columns):
+        if gather_by is not None:
+            return _gathered_newest(stored, batch.select(*stored.columns), key, gather_by)
         # Only the batch's keys meet the stored rows, so a small batch spares them the shuffle.
         untouched = stored.join(batch.select(*key), list(key), "left_anti")
         return batch.select(*stored.columns).unionByName(untouched)
@@ -37,8 +43,41 @@ def upsert(
             first, second = ("new", "old") if name in refreshed else ("old", "new")
             preferred = F.when(F.col(first).isNotNull(), F.col(first)[name])
             merged.append(preferred.otherwise(F.col(second)[name]).alias(name))
-    both = side_by_side(stored, batch, key)
+    if gather_by is None:
+        both = side_by_side(stored, batch, key)
+    else:
+        both = _gathered_side_by_side(stored, batch, key, gather_by)
     if version is not None:
         outdated = F.col("new")[version] < F.col("old")[version]
         both = both.withColumn("new", F.when(outdated, None).otherwise(F.col("new")))
     return both.select(*merged)
+
+
+def _gathered(old: DataFrame, new: DataFrame, key: Sequence[str], group: Column) -> DataFrame:
+    """The rows of both sides, told apart by `_is_new`, in ranges of their `_group` and key."""
+    sides = [old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))]
+    return stacked(sides).withColumn("_group", group).repartitionByRange("_group", *key)
+
+
+def _gathered_newest(
+    old: DataFrame, new: DataFrame, key: Sequence[str], group: Column
+) -> DataFrame:
+    """All new rows, and the old ones of other keys."""
+    has_new = F.max("_is_new").over(Window.partitionBy("_group", *key))
+    rows = _gathered(old, new, key, group).withColumn("_has_new", has_new)
+    return rows.where("_is_new OR NOT _has_new").select(*old.columns)
+
+
+def _gathered_side_by_side(
+    old: DataFrame, new: DataFrame, key: Sequence[str], group: Column
+) -> DataFrame:
+    """The rows that `side_by_side` gives."""
+    is_new, same_key = F.col("_is_new"), Window.partitionBy("_group", *key)
+    arrived = F.first(F.when(is_new, F.struct(*new.columns)), ignorenulls=True)
+    both = _gathered(old, new, key, group).select(
+        *key,
+        F.when(~is_new, F.struct(*old.columns)).alias("old"),
+        arrived.over(same_key).alias("new"),
+        F.min(is_new).over(same_key).alias("_only_new"),
+    )
+    return both.where("old IS NOT NULL OR _only_new").drop("_only_new")

@@ -17,7 +17,6 @@ from tillhouse.feed.payloads import (
 )
 from tillhouse.functions.times import utc_clock
 from tillhouse.operators.rows import last_per_key, stacked
-from tillhouse.operators.upsert import upsert
 from tillhouse.run import Run
 from tillhouse.session import cached, together
 from tillhouse.sources.landing import Landing
@@ -101,11 +100,5 @@ def _land(landing: Landing, payloads: DataFrame, screened: DataFrame) -> list[st
 
 def _upsert_records(warehouse: Warehouse, table: Table, elements: DataFrame, run: Run) -> None:
     records = bronze_rows(elements, table, run).select(*table.columns, "page_no")
-    merged = partial(
-        upsert,
-        batch=last_per_key(records, table.key, FEED_ORDER),
-        key=table.key,
-        refresh=table.columns.keys() - {"loaded_at"},
-        version="run_id",
-    )
-    warehouse.merge(table, records, merged)
+    latest = last_per_key(records, table.key, FEED_ORDER)
+    warehouse.upsert(table, latest, refresh=table.columns.keys() - {"loaded_at"}, version="run_id")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.feed import bronze
 from tillhouse.feed.records import HEADER_COLUMNS, PRODUCT_COLUMNS, cart_items
 from tillhouse.operators.constraints import enforce
-from tillhouse.operators.upsert import upsert
 from tillhouse.quality import audit
 from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
@@ -124,7 +123,7 @@ def upsert_silver(
     if afresh:
         warehouse.replace(table, stamped)
     else:
-        warehouse.merge(table, batch, lambda stored: upsert(stored, stamped, table.key, refresh))
+        warehouse.upsert(table, stamped, refresh)
     return inspection.batch_rows
 
 

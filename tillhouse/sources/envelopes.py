@@ -1,8 +1,8 @@
 """Envelope files: the bodies of usable responses, unchanged, many to a file.
 
 A file is a sequence of JSON texts, each ended by the ASCII record separator, which valid JSON
-cannot contain. So bodies keep their line breaks, and a large file can still be split over tasks.
-Each text is `{"origin": {...}, "envelope": <body>}`.
+cannot contain. So bodies keep their line breaks. Each text is
+`{"origin": {...}, "envelope": <body>}`. Files are written with gzip, and plain ones are read too.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,9 @@ SEPARATOR = "\x1e"
 BEFORE_ORIGIN = '{"origin":'
 BEFORE_BODY = ',"envelope":'
 
+# A compressed file is read by one task, so a large run is written as many files.
+ENVELOPES_PER_FILE = 2000
+
 ORIGIN = {
     "payload_id": "bigint",
     "entity": "string",
@@ -36,7 +39,8 @@ def write_envelopes(payloads: DataFrame, path: str) -> None:
     """Write usable payloads, with their `ORIGIN` columns and `body`, in one folder per run."""
     origin = F.to_json(F.struct(*ORIGIN), JSON_OPTIONS)
     text = F.concat(F.lit(BEFORE_ORIGIN), origin, F.lit(BEFORE_BODY), "body", F.lit("}"))
-    payloads.select("run_id", text).write.partitionBy("run_id").text(path, lineSep=SEPARATOR)
+    writer = payloads.select("run_id", text).write.option("maxRecordsPerFile", ENVELOPES_PER_FILE)
+    writer.partitionBy("run_id").text(path, compression="gzip", lineSep=SEPARATOR)
 
 
 def read_bodies(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """A warehouse of named Parquet tables under one folder, each written all or nothing."""
 
+import re
 from collections.abc import Callable, Collection, Mapping
 from threading import Lock
 from typing import Any
@@ -7,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.upsert import upsert
 from tillhouse.session import prepare
 from tillhouse.sources.files import NO_SUCCESS_FILE, Files
 from tillhouse.sources.versions import Version, VersionedFolder
@@ -17,6 +19,8 @@ WHOLE = "all"
 # A write to more parts than this, or from more attached files, first gathers its rows by part.
 FEW = 4
 
+WRITE_OPTIONS = NO_SUCCESS_FILE | {"compression": "zstd"}
+
 
 def part_of(table: Table) -> Column:
     """The name of the part that a row of the table belongs to."""
@@ -108,11 +112,13 @@ class Warehouse:
         rows: DataFrame,
         parts: Collection[str] | None = None,
         notes: Mapping[str, Any] | None = None,
+        gathered: bool = False,
     ) -> None:
         """Replace the whole table, or only some parts, with `rows`, which may be derived from it.
 
         A named part that gets no rows ends up empty. `notes` are small JSON values, such as a
-        high-water mark, that become visible together with the rows.
+        high-water mark, that become visible together with the rows. Rows that come `gathered` by
+        part are not shuffled again.
         """
         declared = table.columns.keys()
         table, base = self._open(table)
@@ -123,7 +129,8 @@ class Warehouse:
             rows = self.read(table).where(~part_of(table).isin(list(parts))).unionByName(rows)
             parts = None
 
-        folders = self._write(table, rows, gather=not self._is_small_write(table, base, parts))
+        gather = not (gathered or self._is_small_write(table, base, parts))
+        folders = self._write(table, rows, gather)
         if parts is not None and (strays := sorted(folders.keys() - set(parts))):
             raise ValueError(f"{table.name}: rows fall outside the replaced parts: {strays}")
         with self._publishing:
@@ -150,6 +157,25 @@ class Warehouse:
             self.replace(table, combine(self.read(table, parts)), parts)
         return parts
 
+    def upsert(
+        self,
+        table: Table,
+        batch: DataFrame,
+        refresh: Collection[str] | None = None,
+        version: str | None = None,
+    ) -> None:
+        """Merge a batch by key, as the operator `upsert` does, into the parts that it falls into.
+
+        A write that has to gather its rows by part matches the keys in that same shuffle.
+        """
+        stored, base = self._open(table)
+        parts = self.parts_for(table, batch) if _is_laid_out_as(stored, base) else None
+        if parts is None or parts:
+            gather = _is_parted_by_key(stored) and not self._is_small_write(stored, base, parts)
+            gather_by = part_of(stored) if gather else None
+            rows = upsert(self.read(table, parts), batch, table.key, refresh, version, gather_by)
+            self.replace(table, rows, parts, gathered=gather)
+
     def lay_out(self, table: Table, partition: str) -> None:
         """Rewrite the table in the parts of another expression, which it keeps from then on."""
         stored, base = self._open(table)
@@ -190,16 +216,23 @@ class Warehouse:
         folder = self.folder(table.name)
         path = folder.new_data_path()
         if table.partition is None:
-            rows.write.options(**NO_SUCCESS_FILE).parquet(path)
+            rows.write.options(**WRITE_OPTIONS).parquet(path)
             return {WHOLE: path}
         rows = rows.withColumn("part", part_of(table))
         if gather:
             # This gathers a small part in one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", "part")
-        rows.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(path)
+        rows.write.options(**WRITE_OPTIONS).partitionBy("part").parquet(path)
         return folder.files.partitions(path)
 
 
+def _is_parted_by_key(table: Table) -> bool:
+    """Whether the table has parts, and no column outside the key can move a row between them."""
+    named = set(re.findall(r"\w+", (table.partition or "").lower()))
+    others = (name.lower() for name in table.columns if name not in table.key)
+    return bool(named) and named.isdisjoint(others)
+
+
 def _is_laid_out_as(table: Table, version: Version) -> bool:
     """Whether the stored folders are the table's parts. Attached files, for one, are not."""
     return not version.folders or version.properties["partition"] == table.partition
