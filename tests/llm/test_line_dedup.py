@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import values
 from tests.llm.corpora import (
@@ -97,5 +98,30 @@ def test_prefixes_are_computed_and_shuffled_once_for_both_sides(spark, setting,
     assert "ReusedExchange" in executed and executed.count("sort_array") == 1
 
 
+def test_lines_of_very_different_sizes_never_meet_in_the_join(spark):
+    rows = [(size, distinct_words("w", size)) for size in (10, 40, 160)]
+    texts = documents_of(spark, rows).withColumn("document", document_key())
+    with configured(spark, line_dedup.SETTINGS):
+        lines = saved(line_dedup._distinct_lines(texts))
+        frequencies = saved(line_dedup._frequencies(lines, 1))
+        entries = line_dedup._prefix_entries(lines, frequencies, 1, Fraction(4, 5))
+        tokens = values(entries, "token")
+    assert len(tokens) == len(set(tokens)) == 3 + 9 + 33
+
+
+@pytest.mark.parametrize("hashes", [None, 61], ids=["distinct hashes", "colliding hashes"])
+def test_a_match_just_at_the_threshold_is_found_at_every_size(spark, monkeypatch, hashes):
+    if hashes:
+        monkeypatch.setattr(line_dedup, "_hashed", lambda word: F.pmod(F.hash(word), hashes))
+    rows = []
+    for size in range(2, 140):
+        fewest = -(-4 * size // 5)
+        for sizes in [(size, fewest), (fewest, size), (size, fewest - 1)]:
+            key = len(rows)
+            rows.append((key, "\n".join(distinct_words(f"d{key}w", n) for n in sizes)))
+    result = dedup_lines(documents_of(spark, rows), counters=1)
+    assert values(result, "doc_id", "n_removed") == [(key, int(key % 3 < 2)) for key, _ in rows]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert values(dedup_lines(documents_of(spark, []), counters=1)) == []
