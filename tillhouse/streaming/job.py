@@ -7,6 +7,7 @@ what a batch touches, so a repeated batch, like a repeated delivery, changes not
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ DELIVERY = "struct<fetched_at: timestamp, payload_id: bigint, record_no: int>"
 # A running stream deletes its own replaced files, but leaves readers this many writes per table.
 OLD_WRITES_KEPT = 30
 
+# A stream copies the session's settings as it starts, and must not find those of another there.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,7 +55,7 @@ class StreamJob:
             self.warehouse.release(keep=OLD_WRITES_KEPT)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with configured(self.rows.sparkSession, self.settings):
+        with _STARTING, configured(self.rows.sparkSession, self.settings):
             return (
                 self.rows.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
