@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -36,6 +36,21 @@ def computed_ahead(request, test: Callable, compute: Callable) -> Iterator[dict[
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of each query that ran in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return {it.executionId(): it for it in map(listed.apply, range(listed.size()))}
+
+    plans, before = [], executions()
+    yield plans
+    plans += [it.physicalPlanDescription() for n, it in executions().items() if n not in before]
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times that carry their zone."""
     return rows.toArrow().to_pylist()

Parse each response once in guarded_daily_runs

Symptom: guarded_daily_runs scanned the feed about nine times per run, and parsed every body for the volume gate and then again for ingestion.
Evidence: The event log on sf0.01 shows 74 scans of feed_payloads for 8 runs. Steps of ingestion also missed the cache of screened responses, and each miss parsed the bodies anew.
Fix: Screen a run's responses once into a scratch table, which the volume gate, landing and feed_rejects all read. Ingestion on its own stores them too, instead of caching them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2778 -> 2205 s, shuffle 4.14 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 39.90 -> 28.58 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11100 -> 8027 s, shuffle 25.02 -> 25.01 GB, spill 0.00 -> 0.00 GB, read 228.23 -> 161.29 GB, longest task 80 -> 73 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2814 -> 2325 s, shuffle 4.14 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 38.83 -> 26.26 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,7 +6,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feed.payloads import PAGE, TRY_ORDER, USABLE, classify, keyed_elements, landed
+from tillhouse.feed.payloads import (
+    PAGE,
+    TRY_ORDER,
+    USABLE,
+    classify,
+    is_screened,
+    keyed_elements,
+    landed,
+    screen,
+)
 from tillhouse.feed.records import PRODUCT_FIELDS
 from tillhouse.feed.snapshots import product_snapshots
 from tillhouse.functions.numbers import rounded_ratio
@@ -31,9 +40,17 @@ def volume_check(payloads: DataFrame, max_drift: float = MAX_VOLUME_DRIFT) -> Da
     return judge_volumes(extract_sizes(payloads), max_drift)
 
 
+def counted(payloads: DataFrame) -> DataFrame:
+    """Screened responses, each with the number of its `records` that have an id."""
+    return screen(payloads, records=F.size(keyed_elements()))
+
+
 def extract_sizes(payloads: DataFrame) -> DataFrame:
-    """For both entities and every run: the `records` with an id on its landed pages."""
-    pages = landed(payloads, F.size(keyed_elements()))
+    """For both entities and every run: the `records` with an id on its landed pages.
+
+    The responses may be raw or `counted`.
+    """
+    pages = landed(payloads if is_screened(payloads) else counted(payloads), F.col("records"))
     counts = pages.groupBy("entity", "run_id").agg(F.sum("digest").alias("records"))
     runs = payloads.select("run_id").distinct()
     expected = runs.select(F.explode(F.lit(list(ENTITIES))).alias("entity"), "run_id")

@@ -53,9 +53,17 @@ def validation_report(payloads: DataFrame) -> DataFrame:
     return report.distinct()
 
 
-def screen(payloads: DataFrame) -> DataFrame:
-    """Classified responses as they are stored, with `element_types` and `record_ids`."""
-    return classify(payloads).withColumns(_element_facts()).drop("array")
+def screen(payloads: DataFrame, **digests: Column) -> DataFrame:
+    """Classified responses as they are stored, with `element_types` and `record_ids`.
+
+    `digests` are further columns to take from the `array` while it is at hand.
+    """
+    return classify(payloads).withColumns(_element_facts() | digests).drop("array")
+
+
+def is_screened(payloads: DataFrame) -> bool:
+    """Whether the responses come from `screen`, so that their bodies need no parsing."""
+    return {"status", "element_types", "record_ids"} <= set(payloads.columns)
 
 
 def repeated_pages(payloads: DataFrame) -> DataFrame:
@@ -80,8 +88,10 @@ def landed(payloads: DataFrame, digest: Column, for_typing: bool = False) -> Dat
     """Per page, a `digest` of its last usable try's `array`, without a stop in the landing zone.
 
     The digest is taken from every try before the last is picked, so bodies are never shuffled.
+    Screened responses are not parsed again: their digest is taken from the columns that they have.
     """
-    tries = usable(classify(payloads, for_typing)).select(*PAGE, *TRY_ORDER, digest.alias("digest"))
+    classified = payloads if is_screened(payloads) else classify(payloads, for_typing)
+    tries = usable(classified).select(*PAGE, *TRY_ORDER, digest.alias("digest"))
     return last_per_key(tries, PAGE, TRY_ORDER)
 
 

@@ -17,6 +17,7 @@ from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
 from tillhouse.run import Run
 from tillhouse.session import together
 from tillhouse.sources.database import Database
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     BRONZE_CARTS,
@@ -65,18 +66,21 @@ def run_guarded(
     Unless both extracts of the latest run pass, silver and gold stay as they are. Gold is
     delivered to `dashboard`, by default `dashboard_tables`. `options` go to `run_daily`.
     """
-    volumes = _store_volumes(warehouse, payloads, run, max_drift)
-    passed = [f"{row.entity}/{row.run_id}" for row in volumes if row.verdict == gate.PASSED]
-    admitted = payloads.where(F.concat_ws("/", "entity", "run_id").isin(passed))
-    latest = max(row.run_id for row in volumes)
-    try:
-        monitoring.require_passed_volumes(row for row in volumes if row.run_id == latest)
-    except monitoring.ExtractError:
-        for entity in {row.entity for row in volumes if row.verdict == gate.PASSED}:
-            ingest(warehouse, entity, admitted, run)
-        raise
-
-    verdicts = daily.run_daily(warehouse, admitted, run, policy, **options)
+    with Scratch(warehouse.spark) as scratch:
+        # The volume gate and both ingestions share this one pass over the responses.
+        screened = scratch.save(monitoring.counted(payloads))
+        volumes = _store_volumes(warehouse, screened, run, max_drift)
+        passed = [f"{row.entity}/{row.run_id}" for row in volumes if row.verdict == gate.PASSED]
+        admitted = screened.where(F.concat_ws("/", "entity", "run_id").isin(passed))
+        latest = max(row.run_id for row in volumes)
+        try:
+            monitoring.require_passed_volumes(row for row in volumes if row.run_id == latest)
+        except monitoring.ExtractError:
+            for entity in {row.entity for row in volumes if row.verdict == gate.PASSED}:
+                ingest(warehouse, entity, admitted, run)
+            raise
+        verdicts = daily.run_daily(warehouse, admitted, run, policy, **options)
+
     if verdicts is not None:
         gate.require_passed(verdicts)
         store = dashboard or dashboard_tables(warehouse)

@@ -2,7 +2,6 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.feed.payloads import (
     FEED_ORDER,
     USABLE,
+    is_screened,
     of_entity,
     pages_to_land,
     repeated_pages,
@@ -37,9 +37,8 @@ class IngestReport:
 def land(warehouse: Warehouse, entity: str, payloads: DataFrame) -> Landing:
     """Store each page's last usable response. `payloads` must hold all tries of its runs."""
     landing = Landing(warehouse, entity)
-    own = of_entity(payloads, entity)
-    with cached(screen(own)) as screened:
-        _land(landing, own, screened)
+    with Scratch(warehouse.spark) as scratch:
+        _land(landing, _screened(payloads, entity, scratch), scratch)
     return landing
 
 
@@ -50,19 +49,22 @@ def ingest(warehouse: Warehouse, entity: str, payloads: DataFrame, run: Run) ->
     stays whole if the feed lacks its key or it came from a later run, so a replay rolls nothing
     back. Refused responses and elements without a readable id go to `feed_rejects`. A run is
     landed whole, so `payloads` must hold all tries of its runs.
+
+    Responses that come screened are not screened again. They should be stored, as several steps
+    read them.
     """
     table, landing = BRONZE_BY_ENTITY[entity], Landing(warehouse, entity)
     warehouse.create(table)
-    own = of_entity(payloads, entity)
-    with cached(screen(own)) as screened:
-        landed_runs = _land(landing, own, screened)
+    with Scratch(warehouse.spark) as scratch:
+        screened = _screened(payloads, entity, scratch)
+        landed_runs = _land(landing, screened, scratch)
         with cached(landing.elements(landed_runs)) as elements:
             rejects = feed_rejects(screened, elements)
             (records, total), *_ = together(
                 warehouse.spark,
                 elements.agg(F.count("record_id"), F.count("*")).first,
                 lambda: _upsert_records(warehouse, table, elements, run),
-                lambda: warehouse.replace(FEED_REJECTS, rejects, parts_in(own, FEED_REJECTS)),
+                lambda: warehouse.replace(FEED_REJECTS, rejects, parts_in(screened, FEED_REJECTS)),
             )
     return IngestReport(entity, records, total - records)
 
@@ -90,12 +92,17 @@ def feed_rejects(screened: DataFrame, elements: DataFrame) -> DataFrame:
     return FEED_REJECTS.conform(stacked([refused.distinct(), keyless]))
 
 
-def _land(landing: Landing, payloads: DataFrame, screened: DataFrame) -> list[str]:
-    """List the repeated pages while the bodies are being screened, and then land them."""
-    with Scratch(landing.spark) as scratch:
-        listing = partial(scratch.save, repeated_pages(payloads))
-        repeated, _ = together(landing.spark, listing, screened.count)
-        return landing.land(pages_to_land(screened, repeated))
+def _screened(payloads: DataFrame, entity: str, scratch: Scratch) -> DataFrame:
+    """An entity's screened responses, as a stored table.
+
+    Spark does not reliably match their plan to a cached one, and each miss parses all bodies again.
+    """
+    own = of_entity(payloads, entity)
+    return own if is_screened(own) else scratch.save(screen(own))
+
+
+def _land(landing: Landing, screened: DataFrame, scratch: Scratch) -> list[str]:
+    return landing.land(pages_to_land(screened, scratch.save(repeated_pages(screened))))
 
 
 def _upsert_records(warehouse: Warehouse, table: Table, elements: DataFrame, run: Run) -> None:
