@@ -1,5 +1,8 @@
 """The jobs read their large inputs as seldom as they can. Broken bodies here are made up."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from tests.builders import NOW, RUN, feed_of, product, response, write_table
@@ -7,8 +10,22 @@ from tests.helpers import plans_run, values
 from tillhouse.feed.monitoring import ExtractError
 from tillhouse.plans import guarded
 from tillhouse.plans.ingest import IngestReport, ingest
+from tillhouse.plans.silver import check_silver
+from tillhouse.quality.rulebook import RULES
+from tillhouse.quality.rules import VIOLATION_COLUMNS, check
 from tillhouse.run import Run
-from tillhouse.tables import BRONZE_PRODUCTS, EXTRACT_VOLUMES, FEED_PAYLOADS, FEED_REJECTS
+from tillhouse.sources.folder import TableFolder
+from tillhouse.tables import (
+    BRONZE_PRODUCTS,
+    EXTRACT_VOLUMES,
+    FEED_PAYLOADS,
+    FEED_REJECTS,
+    QUALITY_CHECK_LOG,
+    SILVER_CART_ITEMS,
+    SILVER_CARTS,
+    SILVER_PRODUCTS,
+    SILVER_TABLES,
+)
 
 # A page tried twice, a copied row, a repeated id, elements without an id and refused responses.
 ODD_FEED = [
@@ -39,6 +56,13 @@ def mentions(plans, text):
     return sum(text in plan for plan in plans)
 
 
+def line_scans(plan):
+    """An adaptive plan that has run lists its steps twice, so only the initial ones count."""
+    tree, *steps = map(str.strip, plan.split("\n\n"))
+    planned = tuple(re.findall(r"\(\d+\)", tree.rpartition("== Initial Plan ==")[2]))
+    return mentions((it for it in steps if it.startswith(planned)), "silver_cart_items.parquet")
+
+
 def test_ingestion_reads_and_screens_the_feed_once(spark, warehouse, tmp_path):
     payloads = spark.read.parquet(write_table(tmp_path, FEED_PAYLOADS, ODD_FEED))
     with plans_run(spark) as plans:
@@ -58,3 +82,38 @@ def test_the_volume_gate_and_ingestion_share_one_pass(spark, warehouse, tmp_path
     assert volumes == [("carts", 0, "empty"), ("products", 3, "passed")]
     assert_odd_feed_ingested(warehouse)
     assert mentions(plans, "feed_payloads.parquet") == mentions(plans, "parseJson") == 1
+
+
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("10m", 1), ("-1", 3)])
+def test_line_rules_share_a_scan_unless_it_would_be_shuffled(
+    spark, tmp_path, setting, broadcast_limit, scans
+):
+    # A header three times, a line twice, a cart without a header, unknown products and null keys.
+    carts = [(1, 8), (1, 8), (1, 9), (2, 7), (4, None), (None, 7)]
+    items = [(1, 5, 0), (1, 5, 0), (1, 1, 1), (2, 1, 0), (3, 1, 1), (4, None, 0), (None, 6, 1)]
+    columns = ("cart_id", "product_id", "quantity")
+    write_table(tmp_path, SILVER_PRODUCTS, [{"product_id": key} for key in (1, 1, None)])
+    write_table(tmp_path, SILVER_CARTS, [{"cart_id": key, "user_id": user} for key, user in carts])
+    write_table(tmp_path, SILVER_CART_ITEMS, [dict(zip(columns, it, strict=True)) for it in items])
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    data = TableFolder(spark, tmp_path)
+    warehouse = data.working_copy(*SILVER_TABLES)
+    with plans_run(spark) as plans:
+        check_silver(warehouse, RUN)
+
+    found = values(warehouse.read(QUALITY_CHECK_LOG), *VIOLATION_COLUMNS)
+    assert found == values(check(RULES, data.silver, RUN), *VIOLATION_COLUMNS)
+    assert Counter(name for name, *_ in found) == {
+        "items_cart_fk": 2,
+        "items_domain_valid": 4,
+        "items_product_fk": 3,
+        "items_user_matches_cart": 9,
+    }
+    [judging] = [plan for plan in plans if "items_domain_valid" in plan]
+    assert line_scans(judging) == scans
+
+
+def test_the_shared_scan_blames_no_line_of_an_empty_table(warehouse):
+    check_silver(warehouse, RUN)
+    found = values(warehouse.read(QUALITY_CHECK_LOG), "rule_name")
+    assert found == [("carts_not_empty",), ("products_not_empty",)]

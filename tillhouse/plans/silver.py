@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,6 +13,7 @@ from tillhouse.feed.records import HEADER_COLUMNS, PRODUCT_COLUMNS, cart_items
 from tillhouse.operators.constraints import enforce
 from tillhouse.quality import audit
 from tillhouse.quality.policy import STANDARD_POLICY, QualityPolicy
+from tillhouse.quality.subjects import with_one_line_scan
 from tillhouse.run import Run
 from tillhouse.session import cached, together
 from tillhouse.sources.scratch import Scratch, saved, scratch_owner
@@ -146,7 +148,8 @@ def check_silver(
     """Apply the rules to the stored tables, write the audit trail and return the verdicts."""
     silver = Silver(warehouse.read)
     with scratch_owner():
-        violations = saved(policy.violations(silver, run))
+        rules = with_one_line_scan(policy.rules, silver)
+        violations = saved(replace(policy, rules=rules).violations(silver, run))
         _, verdicts = together(
             warehouse.spark,
             lambda: audit.record(warehouse, violations, [run.run_id]),

@@ -1,11 +1,17 @@
 """The views of silver that the built-in rules look at."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.functions.text import is_blank
-from tillhouse.quality.rules import Subject
+from tillhouse.operators.rows import fits_broadcast
+from tillhouse.quality.rules import Rule, Subject
+from tillhouse.session import together
 from tillhouse.tables import SILVER_CART_ITEMS, SILVER_CARTS, SILVER_PRODUCTS, Silver
 
 
@@ -49,6 +55,34 @@ def carts_at_odds(silver: Silver) -> DataFrame:
     )
 
 
+def with_one_line_scan(rules: Sequence[Rule], silver: Silver) -> Sequence[Rule]:
+    """The same rules for these tables, with the three subjects of lines sharing one scan.
+
+    That scan keeps every line and marks the offenders. Offenders too many to be broadcast keep a
+    scan of their own, so that only the keys of the lines are ever shuffled.
+    """
+    if not {LINE, LINE_WITHOUT_PRODUCT, LINE_WITH_HEADER} <= {rule.subject for rule in rules}:
+        return rules
+    lines, marks = _lines(silver), {LINE: "true"}
+    searches = partial(_unknown_products, silver), partial(silver.stored, _numbered_odd_headers)
+    unknown, odd = together(lines.sparkSession, *searches)
+    if fits_broadcast(unknown):
+        lines = _lines_of_unknown_products(silver, among=lines)
+        marks[LINE_WITHOUT_PRODUCT] = "is_unknown IS TRUE"
+    if fits_broadcast(odd):
+        lines = _lines_of_odd_carts(silver, among=lines)
+        # A header that is stored twice repeats its lines, which the other rules must see once.
+        marks = {subject: f"{mark} AND ifnull(header_no, 1) = 1" for subject, mark in marks.items()}
+        marks[LINE_WITH_HEADER] = "header_no IS NOT NULL"
+    marked = replace(LINE, rows=lambda _: lines)
+
+    def on_marked(rule: Rule) -> Rule:
+        broken_when = f"{marks[rule.subject]} AND ({rule.broken_when})"
+        return replace(rule, subject=marked, broken_when=broken_when)
+
+    return [on_marked(rule) if rule.subject in marks else rule for rule in rules]
+
+
 def _catalogue(silver: Silver) -> DataFrame:
     unbranded = F.count_if(F.isnull("brand")).alias("unbranded")
     return with_unbranded_pct(silver.products.agg(F.count("*").alias("products"), unbranded))
@@ -67,13 +101,31 @@ def _lines(silver: Silver) -> DataFrame:
     return with_expected_total(silver.items)
 
 
-def _lines_of_unknown_products(silver: Silver) -> DataFrame:
-    return silver.items.join(silver.stored(unknown_product_ids), "product_id", "left_semi")
+def _unknown_products(silver: Silver) -> DataFrame:
+    return silver.stored(unknown_product_ids).withColumn("is_unknown", F.lit(True))
+
+
+def _odd_headers(silver: Silver) -> DataFrame:
+    return silver.stored(carts_at_odds).where("NOT same_user").select("cart_id", "header_user_id")
+
+
+def _numbered_odd_headers(silver: Silver) -> DataFrame:
+    same_cart = Window.partitionBy("cart_id").orderBy("header_user_id")
+    return _odd_headers(silver).withColumn("header_no", F.row_number().over(same_cart))
+
+
+def _lines_of_unknown_products(silver: Silver, among: DataFrame | None = None) -> DataFrame:
+    """Those lines alone, or `among` others, where only they have `is_unknown`."""
+    if among is None:
+        return silver.items.join(_unknown_products(silver), "product_id", "left_semi")
+    return among.join(_unknown_products(silver), "product_id", "left")
 
 
-def _lines_of_odd_carts(silver: Silver) -> DataFrame:
-    odd = silver.stored(carts_at_odds).where("NOT same_user")
-    return silver.items.join(odd.select("cart_id", "header_user_id"), "cart_id")
+def _lines_of_odd_carts(silver: Silver, among: DataFrame | None = None) -> DataFrame:
+    """Those lines alone, or `among` others, where only they have a `header_no`."""
+    if among is None:
+        return silver.items.join(_odd_headers(silver), "cart_id")
+    return among.join(silver.stored(_numbered_odd_headers), "cart_id", "left")
 
 
 PRODUCT = Subject(SILVER_PRODUCTS, SILVER_PRODUCTS.key, lambda silver: silver.products)
