@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -38,17 +39,20 @@ def computed_ahead(request, test: Callable, compute: Callable) -> Iterator[dict[
 
 @contextmanager
 def plans_run(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the block, holds the physical plan of each query that ran in it."""
-    store = spark._jsparkSession.sharedState().statusStore()
+    """A list that gains the physical plan of all rows written, collected or counted in a block."""
+    frame, plans = type(spark.range(0)), []
 
-    def executions() -> dict:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = store.executionsList()
-        return {it.executionId(): it for it in map(listed.apply, range(listed.size()))}
+    def noting(action: Callable) -> Callable:
+        def noted(rows: DataFrame) -> object:
+            query = rows._jdf.queryExecution()
+            plans.append(spark._jvm.PythonSQLUtils.explainString(query, "formatted"))
+            return action(rows)
 
-    plans, before = [], executions()
-    yield plans
-    plans += [it.physicalPlanDescription() for n, it in executions().items() if n not in before]
+        return noted
+
+    actions = {"collect": noting(frame.collect), "count": noting(frame.count)}
+    with patch.multiple(frame, write=property(noting(frame.write.fget)), **actions):
+        yield plans
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -1,6 +1,5 @@
 """The jobs read their large inputs as seldom as they can. Broken bodies here are made up."""
 
-import re
 from collections import Counter
 
 import pytest
@@ -8,7 +7,7 @@ import pytest
 from tests.builders import NOW, RUN, feed_of, product, response, write_table
 from tests.helpers import plans_run, values
 from tillhouse.feed.monitoring import ExtractError
-from tillhouse.plans import guarded
+from tillhouse.plans import gold, guarded
 from tillhouse.plans.ingest import IngestReport, ingest
 from tillhouse.plans.silver import check_silver
 from tillhouse.quality.rulebook import RULES
@@ -57,10 +56,7 @@ def mentions(plans, text):
 
 
 def line_scans(plan):
-    """An adaptive plan that has run lists its steps twice, so only the initial ones count."""
-    tree, *steps = map(str.strip, plan.split("\n\n"))
-    planned = tuple(re.findall(r"\(\d+\)", tree.rpartition("== Initial Plan ==")[2]))
-    return mentions((it for it in steps if it.startswith(planned)), "silver_cart_items.parquet")
+    return plan.count("silver_cart_items.parquet")
 
 
 def test_ingestion_reads_and_screens_the_feed_once(spark, warehouse, tmp_path):
@@ -117,3 +113,20 @@ def test_the_shared_scan_blames_no_line_of_an_empty_table(warehouse):
     check_silver(warehouse, RUN)
     found = values(warehouse.read(QUALITY_CHECK_LOG), "rule_name")
     assert found == [("carts_not_empty",), ("products_not_empty",)]
+
+
+def test_both_gold_tables_share_the_totals_per_product(spark, tmp_path):
+    # A line twice, a product twice, an unknown product, a missing amount and null keys.
+    items = [(1, 1, 5), (1, 1, 5), (2, 2, None), (2, 9, 7), (3, None, 2), (None, 1, 3)]
+    columns = ("cart_id", "product_id", "line_discounted_total")
+    write_table(tmp_path, SILVER_PRODUCTS, [{"product_id": key} for key in (1, 2, 2, None)])
+    write_table(tmp_path, SILVER_CART_ITEMS, [dict(zip(columns, it, strict=True)) for it in items])
+    data = TableFolder(spark, tmp_path)
+    warehouse = data.working_copy(SILVER_PRODUCTS, SILVER_CART_ITEMS)
+    with plans_run(spark) as plans:
+        gold.publish_gold(warehouse, RUN)
+
+    for table, alone in gold.DEFINITIONS.items():
+        expected = values(alone(data.silver.items, data.silver.products))
+        assert expected and values(warehouse.read(table).drop("computed_at")) == expected
+    assert sum(map(line_scans, plans)) == 2

@@ -61,10 +61,14 @@ def product_totals(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(*sums, F.count("*").alias("nb_paniers"))
 
 
-def by_product(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Units, net revenue and carts of every product sold."""
+def by_product(items: DataFrame, products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    """Units, net revenue and carts of every product sold.
+
+    A caller that already has the `product_totals` of the items passes them as `sold`.
+    """
     description = ("title", "category", "brand")
-    return with_attributes(product_totals(items), products, *description).select(
+    sold = product_totals(items) if sold is None else sold
+    return with_attributes(sold, products, *description).select(
         "product_id",
         *description,
         "quantite_vendue",
@@ -73,23 +77,27 @@ def by_product(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def top_products(items: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
+def top_products(
+    items: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS, sold: DataFrame | None = None
+) -> DataFrame:
     """The products with the highest net revenue, ranked in `rang`; ties go to the lower id.
 
     A product without any net amount comes first, where the gap in the data gets noticed.
     """
     order = [F.desc_nulls_first("ca_net"), F.asc("product_id")]
-    best = by_product(items, products).orderBy(*order).limit(count)
+    best = by_product(items, products, sold).orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rang"), "*")
 
 
-def by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+def by_category(items: DataFrame, products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """Products, carts, units, revenue, discount rate and average basket per category.
 
-    The discount rate is weighted by revenue. A cart counts in each of its categories.
+    The discount rate is weighted by revenue. A cart counts in each of its categories. `sold` is as
+    in `by_product`.
     """
+    sold = product_totals(items) if sold is None else sold
     totals = (
-        with_attributes(product_totals(items), products, "category")
+        with_attributes(sold, products, "category")
         .groupBy("category")
         .agg(F.count("*").alias("nb_produits"), *_sums())
     )

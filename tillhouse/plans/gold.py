@@ -2,9 +2,12 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tillhouse.analytics import sales
 from tillhouse.run import Run
 from tillhouse.session import together
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import GOLD_SALES_BY_CATEGORY, GOLD_TOP_PRODUCTS, Silver, Table
 
@@ -15,16 +18,26 @@ DEFINITIONS = {GOLD_SALES_BY_CATEGORY: sales.by_category, GOLD_TOP_PRODUCTS: sal
 def publish_gold(warehouse: Warehouse, run: Run, silver: Silver | None = None) -> None:
     """Replace both gold tables. No gate applies here; the daily job decides when to call it."""
     warehouse.create(*DEFINITIONS)
-    steps = [partial(publish_table, warehouse, table, run, silver) for table in DEFINITIONS]
-    together(warehouse.spark, *steps)
+    silver = silver or Silver(warehouse.read)
+    with Scratch(warehouse.spark) as scratch:
+        sold = scratch.save(sales.product_totals(silver.items))
+        steps = [partial(publish_table, warehouse, it, run, silver, sold) for it in DEFINITIONS]
+        together(warehouse.spark, *steps)
 
 
 def publish_table(
-    warehouse: Warehouse, table: Table, run: Run, silver: Silver | None = None
+    warehouse: Warehouse,
+    table: Table,
+    run: Run,
+    silver: Silver | None = None,
+    sold: DataFrame | None = None,
 ) -> None:
-    """Replace all rows of one gold table, by default from the warehouse's own silver."""
+    """Replace all rows of one gold table, by default from the warehouse's own silver.
+
+    `sold` holds that silver's `product_totals`, if they have been computed already.
+    """
     silver = silver or Silver(warehouse.read)
-    rows = DEFINITIONS[table](silver.items, silver.products)
+    rows = DEFINITIONS[table](silver.items, silver.products, sold=sold)
     warehouse.replace(table, rows.withColumn("computed_at", run.now), notes={"run_id": run.run_id})
 
 
