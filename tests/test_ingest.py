@@ -16,6 +16,7 @@ from tillhouse.quality.gate import GateError
 from tillhouse.queries.feed import scan_envelopes
 from tillhouse.run import Run
 from tillhouse.sources import envelopes
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BRONZE_PRODUCTS, FEED_PAYLOADS, FEED_REJECTS, SILVER_PRODUCTS
 
 
@@ -169,3 +170,20 @@ def test_valid_json_beyond_the_parser_fails_the_job_unless_it_is_cut_off(spark,
         validation_report(feed_of(spark, page)).collect()
     cut_off = feed_of(spark, page | {"body": page["body"][:-1]})
     assert values(validation_report(cut_off), "status") == [("malformed",)]
+
+
+def test_the_landed_elements_are_cached_before_the_writes_share_them(spark, tmp_path):
+    def filled_caches():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        stored = context.getRDDStorageInfo()
+        return {it.id() for it in stored if it.numCachedPartitions() == it.numPartitions()}
+
+    class Watching(Warehouse):
+        def upsert(self, *arguments, **options):
+            assert filled_caches() - before
+            super().upsert(*arguments, **options)
+
+    before, feed = filled_caches(), feed_of(spark, response(1, "products", [product(1), None]))
+    report = ingest(Watching(spark, str(tmp_path)), "products", feed, RUN)
+    assert report == IngestReport("products", 1, 1)

@@ -59,10 +59,11 @@ def ingest(warehouse: Warehouse, entity: str, payloads: DataFrame, run: Run) ->
         screened = _screened(payloads, entity, scratch)
         landed_runs = _land(landing, screened, scratch)
         with cached(landing.elements(landed_runs)) as elements:
+            # Counting fills the cache. Steps that started together would each read the files.
+            records, total = elements.agg(F.count("record_id"), F.count("*")).first()
             rejects = feed_rejects(screened, elements)
-            (records, total), *_ = together(
+            together(
                 warehouse.spark,
-                elements.agg(F.count("record_id"), F.count("*")).first,
                 lambda: _upsert_records(warehouse, table, elements, run),
                 lambda: warehouse.replace(FEED_REJECTS, rejects, parts_in(screened, FEED_REJECTS)),
             )
