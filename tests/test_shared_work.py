@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
-from tests.builders import NOW, RUN, feed_of, product, response, write_table
+from tests.builders import NOW, RUN, cart, feed_of, line, product, response, write_table
 from tests.helpers import plans_run, values
 from tillhouse.feed.monitoring import ExtractError
-from tillhouse.plans import gold, guarded
+from tillhouse.plans import daily, gold, guarded
+from tillhouse.plans.backfill import backfill
 from tillhouse.plans.ingest import IngestReport, ingest
 from tillhouse.plans.silver import check_silver
 from tillhouse.quality.rulebook import RULES
@@ -130,3 +131,33 @@ def test_both_gold_tables_share_the_totals_per_product(spark, tmp_path):
         expected = values(alone(data.silver.items, data.silver.products))
         assert expected and values(warehouse.read(table).drop("computed_at")) == expected
     assert sum(map(line_scans, plans)) == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_backfill_shares_its_passes_over_the_lines(spark, warehouse, setting, broadcast_limit):
+    # No net amount on the first day, product 2 known a day late, 9 never, and a copied response.
+    unpriced = cart(10, line(1)) | {"products": [line(1, discountedTotal=None)]}
+    sound = [cart(cart_id, line(1)) for cart_id in range(100, 160)]
+    odd = cart(11, line(2, discountedTotal=11), line(9))
+    feed = feed_of(
+        spark,
+        response(1, "products", [product(1)]),
+        response(2, "carts", [unpriced]),
+        *[response(3, "carts", [*sound, odd, None], run_id="day-2")] * 2,
+        response(4, "products", [product(2)], run_id="day-3"),
+        response(5, "carts", [cart(100, line(1, 3))], run_id="day-3"),
+    )
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    with plans_run(spark) as plans:
+        backfill(warehouse, feed, NOW)
+
+    lines = daily.run_history(warehouse).where("target_table = 'silver_cart_items'")
+    assert values(lines, "gold_run_id", "total_rows", "rejets", "gold_ca_net") == [
+        ("day-1", 1, 0, None),
+        ("day-2", 63, 3, 600),
+        ("day-3", 63, 2, 631),
+    ]
+    [summing] = [plan for plan in plans if "struct<product_id:bigint,line_discounted_total" in plan]
+    assert "AS total_rows" in summing and "AS net" in summing
+    [judging] = [plan for plan in plans if "items_domain_valid" in plan]
+    assert ("is_late" in judging) == (broadcast_limit == "-1")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.text import is_blank
 from tillhouse.operators import spans
-from tillhouse.operators.rows import stacked
+from tillhouse.operators.rows import fits_broadcast, stacked
 from tillhouse.quality import subjects
 from tillhouse.quality.policy import QualityPolicy
-from tillhouse.quality.rules import Subject, by_subject, violations_in
+from tillhouse.quality.rules import Rule, Subject, any_broken, by_subject, violations_in
 from tillhouse.run import Run
 from tillhouse.session import together
 from tillhouse.sources.scratch import saved
@@ -29,7 +29,8 @@ def violations(history: Silver, runs: Sequence[Run], policy: QualityPolicy) -> D
 
     SQL rules, and rules on subjects of their own, are given each run's tables in turn.
     """
-    views, now = _views(history, len(runs)), runs[0].now
+    now = runs[0].now
+    views = _views(history, len(runs)) | _line_views(history, policy.rules, now)
     built_in = by_subject(rule for rule in policy.rules if rule.subject in views)
     found = [
         by_run(violations_in(views[subject].withColumn("run_at", now), rules, spans.SPAN), runs)
@@ -58,11 +59,17 @@ def by_run(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return spans.by_step(rows).withColumn("run_id", run_id).drop("step")
 
 
-def totals(rows: DataFrame, end: int, **terms: Column) -> DataFrame:
-    """Sums over a whole table, as spans that cover every step, even before its first row."""
-    always = rows.sparkSession.sql(f"SELECT 0 AS since, {end} AS until")
-    given = rows.select(*spans.SPAN, *(term.alias(name) for name, term in terms.items()))
-    return spans.sums(stacked([given, always]), [], {name: F.col(name) for name in terms}, end)
+def totals(rows: DataFrame, end: int, tables: Sequence[str] = (), **terms: Column) -> DataFrame:
+    """Sums over a whole table, as spans that cover every step, even before its first row.
+
+    The rows of several `tables` are told apart by `target_table`.
+    """
+    always, key = rows.sparkSession.sql(f"SELECT 0 AS since, {end} AS until"), []
+    if tables:
+        key = ["target_table"]
+        always = always.withColumn("target_table", F.explode(F.lit(list(tables))))
+    given = rows.select(*key, *spans.SPAN, *(term.alias(name) for name, term in terms.items()))
+    return spans.sums(stacked([given, always]), key, {name: F.col(name) for name in terms}, end)
 
 
 def with_known_since(history: Silver) -> DataFrame:
@@ -79,11 +86,28 @@ def _late_products(history: Silver) -> DataFrame:
     return late.select("product_id", "known_since", F.lit(True).alias("is_late"))
 
 
+def _line_views(history: Silver, rules: Sequence[Rule], now: Column) -> dict[Subject, DataFrame]:
+    """The lines to judge by themselves, and the lines while their product is unknown.
+
+    One scan fetches the suspects of both kinds, unless that would shuffle whole lines.
+    """
+    lines, dated = history.items, with_known_since(history)
+    unknown_until = F.least("until", "known_since")
+    too_early = F.col("since") < unknown_until
+    own = [rule for rule in rules if rule.subject == subjects.LINE]
+    if own and fits_broadcast(history.stored(_late_products)):
+        judged = subjects.with_expected_total(dated).withColumn("run_at", now)
+        lines = dated = saved(judged.where(any_broken(own) | too_early).select(*dated.columns))
+    return {
+        subjects.LINE: subjects.with_expected_total(lines),
+        subjects.LINE_WITHOUT_PRODUCT: dated.where(too_early).withColumn("until", unknown_until),
+    }
+
+
 def _views(history: Silver, end: int) -> dict[Subject, DataFrame]:
     one, unbranded = F.lit(1), F.isnull("brand").cast("int")
     coded = history.products.where(~is_blank(F.col("sku")))
     catalogue = totals(history.products, end, products=one, unbranded=unbranded)
-    unknown = with_known_since(history).withColumn("until", F.least("until", "known_since"))
     owners = history.carts.select("cart_id", F.col("user_id").alias("header_user_id"), "since")
     owners = spans.versions(owners, ["cart_id"], end)
     terms = {
@@ -101,8 +125,6 @@ def _views(history: Silver, end: int) -> dict[Subject, DataFrame]:
         subjects.CATALOGUE: subjects.with_unbranded_pct(catalogue),
         subjects.CART: history.carts,
         subjects.CART_TABLE: totals(history.carts, end, carts=one),
-        subjects.LINE: subjects.with_expected_total(history.items),
-        subjects.LINE_WITHOUT_PRODUCT: unknown.where("since < until"),
         subjects.LINE_WITH_HEADER: spans.join(history.items, owners, "cart_id"),
         subjects.CART_WITH_LINE_SUMS: reconciled,
     }
