@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import NOW, cart, feed_of, line, product, response, write_table
-from tests.helpers import values
+from tests.helpers import plans_run, values
 from tillhouse import cli
 from tillhouse.feed.monitoring import ExtractError
 from tillhouse.plans import daily, gold, guarded, repair, silver
@@ -258,3 +258,23 @@ def test_a_lean_run_also_loads_the_extract_that_a_refused_run_let_in(spark, afte
     )
     guarded.run_guarded(warehouse, both, Run("day-3", NOW), delivered_only=True)
     assert values(served(warehouse), "category", "ca_net")[0] == ("bath", 10)
+
+
+def test_run_outcomes_reuse_the_line_count_of_the_last_gate(spark, after_day_1, tmp_path):
+    new_carts = [cart(12, line(1)), cart(12, line(1)), cart(None, line(2))]
+    feed = feed_of(
+        spark,
+        response(6, "products", [product(5)], run_id="day-2"),
+        response(7, "products", [product(6)], run_id="day-3"),
+        response(8, "carts", new_carts, run_id="day-3"),
+        response(9, "carts", run_id="day-4", body=None),
+    )
+    with plans_run(spark) as plans:
+        outcomes = guarded.run_each(copy_of(after_day_1, tmp_path), feed, NOW)
+
+    assert values(outcomes, "run_id", "outcome", "silver_item_rows") == [
+        ("day-2", "refused", 5),
+        ("day-3", "published", 6),
+        ("day-4", "refused", 6),
+    ]
+    assert sum("silver_item_rows" in it and "/silver_cart_items/" in it for it in plans) == 1
