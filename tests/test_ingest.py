@@ -176,7 +176,7 @@ def test_the_landed_elements_are_cached_before_the_writes_share_them(spark, tmp_
     def filled_caches():
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
-        stored = context.getRDDStorageInfo()
+        stored = [it for it in context.getRDDStorageInfo() if "record_no" in it.name()]
         return {it.id() for it in stored if it.numCachedPartitions() == it.numPartitions()}
 
     class Watching(Warehouse):
